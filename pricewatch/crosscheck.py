@@ -25,12 +25,17 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """A statement that runs on its own over the input tables."""
+    return expand(_files()[name].read_text(encoding="utf-8"))
 
-    def expand(placeholder: re.Match) -> str:
-        included = placeholder[1]
-        return _PATTERNS.get(included) or f"(\n{statement(included)})"
 
-    return re.sub(r"\{\{(\w+)\}\}", expand, _files()[name].read_text(encoding="utf-8"))
+def expand(sql: str) -> str:
+    """Fill in the placeholders of a query."""
+
+    def replacement(placeholder: re.Match) -> str:
+        name = placeholder[1]
+        return _PATTERNS.get(name) or f"(\n{statement(name)})"
+
+    return re.sub(r"\{\{(\w+)\}\}", replacement, sql)
 
 
 @cache

@@ -14,8 +14,8 @@ _SATURDAY = 5
 def parse_day_first(text: ColumnOrName) -> Column:
     """The date if the whole text is a real ``d/M/yyyy`` date, else null.
 
-    The parts are reordered and cast rather than parsed by pattern: this runs on every history row,
-    and a cast is faster and does not depend on the session's parser policy or time zone.
+    The parts are reordered and cast rather than parsed by pattern, so that the result does not
+    depend on the session's parser policy or time zone.
     """
     year = F.substring_index(text, "/", -1)
     month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)

@@ -38,13 +38,16 @@ def ledger_date(record: ColumnOrName) -> dict[str, Column]:
 
 def ledger_amounts(rest: ColumnOrName) -> dict[str, Column]:
     """The leftmost two adjacent amounts, the ``head`` before them and the account after them."""
-    head, from_debit = _cut_before(rest, f"{AMOUNT_PATTERN}{SPACE}+{AMOUNT_PATTERN}{SPACE}")
-    fields = rf"(?s)\A({NON_SPACE}+){SPACE}+({NON_SPACE}+)(.*)"
+    # The look-ahead changes no match; it rules out most positions with a single test.
+    amounts = rf"(?=\d){AMOUNT_PATTERN}{SPACE}++{AMOUNT_PATTERN}{SPACE}"
+    head, from_debit = _cut_before(rest, amounts)
+    figure, gap = r"[\d.,]++", f"{SPACE}++"
+    account = rf"(?s){figure}{gap}{figure}{gap}(.*{NON_SPACE}|)"
     return {
         "head": head,
-        "debit_text": F.regexp_extract(from_debit, fields, 1),
-        "credit_text": F.regexp_extract(from_debit, fields, 2),
-        "counter_account": stripped(F.regexp_extract(from_debit, fields, 3)),
+        "debit_text": F.regexp_extract(from_debit, figure, 0),
+        "credit_text": F.regexp_extract(from_debit, f"{figure}{gap}({figure})", 1),
+        "counter_account": F.regexp_extract(from_debit, account, 1),
     }
 
 
@@ -68,7 +71,7 @@ def ledger_org_tokens(tail: ColumnOrName) -> dict[str, Column]:
 
 def ends_inside_word(head: ColumnOrName) -> Column:
     """The debit was found in the middle of a word, such as ``U1`` or ``-30,00``."""
-    return stripped(F.right(head, F.lit(1))) != ""
+    return F.substring(head, -1, 1).rlike(NON_SPACE)
 
 
 def account_code(counter_account: ColumnOrName = "counter_account") -> Column:

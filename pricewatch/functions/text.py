@@ -8,13 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricewatch.functions import ColumnOrName
+from pricewatch.functions.nulls import is_true
 
-# The characters with Unicode's White_Space property, and the same set as regex classes.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode's white space, which includes the tab and the no-break space, as regex classes.
 SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
 
@@ -24,7 +20,7 @@ _LAST_ACCENTED_LETTER = 0x212B
 
 def stripped(text: ColumnOrName) -> Column:
     """The text without white space at either end; Spark's ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s){NON_SPACE}(?:.*{NON_SPACE})?", 0)
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
@@ -34,7 +30,7 @@ def null_if_empty(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty and all-white-space text."""
-    return F.coalesce(stripped(text), F.lit("")) == ""
+    return ~is_true(F.rlike(text, F.lit(NON_SPACE)))
 
 
 def text_after(text: ColumnOrName, marker: str) -> Column:

@@ -2,10 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.models.linear import fit_amount
+from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.feed_health import feed_status
 from pricewatch.operators.filters import distinct_days, keep_violations
 from pricewatch.sources.tables import Tables
@@ -46,10 +47,11 @@ def violation_volume_forecast(
         .fillna({"actual": 0})
         .withColumn("volume", F.when(is_past, F.col("actual")))
     )
-    examples = materialize(_examples(series))
+    last_known = len(whole_days) - 1
+    examples = materialize(_examples(series, last_known))
     fitted = fit_amount(examples.where(is_past), _FEATURES, "actual", penalty=0.001)
     forecast = F.greatest(F.col("last_week") if fitted is None else fitted, F.lit(0.0))
-    return examples.where(F.col("origin") == len(whole_days) - 1).select(
+    return examples.where(F.col("origin") == last_known).select(
         "product_code",
         F.col("snapshot_date").alias("forecast_day"),
         "actual",
@@ -57,12 +59,12 @@ def violation_volume_forecast(
     )
 
 
-def _dates(days: list[date]):
+def _dates(days: list[date]) -> Column:
     return F.split(F.lit(" ".join(map(str, days))), " ").cast("array<date>")
 
 
-def _examples(series: DataFrame) -> DataFrame:
-    """One row per product, known day (``origin``) and day up to a week of steps after it."""
+def _examples(series: DataFrame, last_known: int) -> DataFrame:
+    """Each product and day as seen from its ``origin``, as if forecasts had been made weekly."""
     in_time = Window.partitionBy("product_code").orderBy("step")
     same_weekday = Window.partitionBy("product_code", F.weekday("snapshot_date")).orderBy("step")
     levels = {
@@ -71,10 +73,11 @@ def _examples(series: DataFrame) -> DataFrame:
     lift = F.avg(F.expr("volume - last_week")).over(same_weekday.rowsBetween(-6, -1))
     target = F.struct("step", "snapshot_date", "actual", "weekday_lift")
     return (
-        series.withColumns(levels)
+        spread_by(series, "product_code")
+        .withColumns(levels)
         .withColumn("weekday_lift", F.zeroifnull(lift))
         .withColumn("targets", F.collect_list(target).over(in_time.rowsBetween(1, HORIZON_DAYS)))
-        .where("volume IS NOT NULL")
+        .where(f"step <= {last_known} AND ({last_known} - step) % {HORIZON_DAYS} = 0")
         .selectExpr(
             "product_code",
             "step AS origin",

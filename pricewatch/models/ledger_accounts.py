@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pricewatch.operators.joins import attach
 from pricewatch.operators.ledger import PLACE
 from pricewatch.plans.ledger.extraction import read_entries
+from pricewatch.settings import COMPANY_BANNER
+from pricewatch.sources.tables import Tables
 from pricewatch.storage.scratch import materialize
 
 PREDICT_FROM = date(2025, 2, 15)
@@ -17,7 +19,10 @@ _DOUBT = 3
 
 
 def ledger_account_model(
-    spark: SparkSession, data_dir: str, predict_from: date = PREDICT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    predict_from: date = PREDICT_FROM,
+    company_banner: str = COMPANY_BANNER,
 ) -> DataFrame:
     """Propose each recent entry's counter-account, to fill missing accounts and flag wrong ones.
 
@@ -26,7 +31,7 @@ def ledger_account_model(
     came with, and an entry follows the most reliable rule that it matches.
     """
     entries = materialize(
-        read_entries(spark, data_dir)
+        read_entries(Tables(spark, data_dir), company_banner)
         .where("NOT suspect AND entry_date IS NOT NULL")
         .withColumn("words", F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}+"), 0))
         .select(*PLACE, "account", "entry_date", _cues().alias("cues"))

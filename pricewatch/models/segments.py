@@ -38,7 +38,9 @@ def seller_behaviour_segments(
 
     vectors = with_vector(sellers, _TRAITS)
     scaled = StandardScaler(inputCol="features", outputCol="scaled").fit(vectors).transform(vectors)
-    learner = KMeans(featuresCol="scaled", predictionCol="cluster", k=segments, maxIter=50, tol=0.01)
+    # The default solver fails when there are fewer distinct sellers than segments.
+    learner = KMeans(k=segments, maxIter=50, tol=0.01, solver="row")
+    learner.setFeaturesCol("scaled").setPredictionCol("cluster")
     fits = (learner.setSeed(seed).fit(scaled) for seed in range(attempts))
     clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(scaled)
 

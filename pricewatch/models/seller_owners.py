@@ -15,47 +15,30 @@ from pricewatch.storage.scratch import materialize
 _CLUE = ["kind", "clue"]
 
 
-def seller_owner_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_owner_suggestion(
+    spark: SparkSession, data_dir: str, min_confidence: float = 0.1
+) -> DataFrame:
     """Suggest a client for each seller that never had one, with a confidence and the evidence.
 
     A seller leaves clues: its name, the words of its name, its listings, its products and its exact
     prices. Each clue points to the client most common among the known sellers that share it. A kind
-    of clue is trusted as far as known sellers that share one do have the same client. A seller whose
-    clues lead nowhere is listed without a suggestion.
+    of clue is trusted as far as known sellers that share one do have the same client. A seller
+    whose best lead is below ``min_confidence`` is listed without a suggestion.
     """
     sightings = Tables(spark, data_dir).snapshots().where(known("seller"))
-    owners = latest_seller_group(sightings.where(client_name() != "")).select(
-        "seller", client_name("latest_group").alias("client")
-    )
+    owned = latest_seller_group(sightings.where(client_name() != ""))
+    owners = materialize(owned.select("seller", client_name("latest_group").alias("client")))
     offers = sightings.select("seller", "listing_id", "product_code", "price").distinct()
-    return suggest_owners(materialize(offers), materialize(owners))
-
-
-def suggest_owners(offers: DataFrame, owners: DataFrame) -> DataFrame:
-    """Suggestions for the sellers in ``offers`` that ``owners`` (seller, client) does not list."""
     clues = materialize(attach(_seller_clues(offers), owners, ["seller"]))
+
     # A client's own name counts like one more of its shops.
     client_words = owners.select("client").distinct().select("client", *_name_words("client"))
-    pointers = materialize(
-        _pointers(clues.where(known("client")).drop("seller").unionByName(client_words))
-    )
-    # One row per kind of clue.
-    trust = pointers.groupBy("kind").agg(
-        ((F.zeroifnull(F.sum("agreement")) + 1) / (F.count("agreement") + 2)).alias("trust")
-    )
+    known_clues = clues.where(known("client")).unionByName(client_words, allowMissingColumns=True)
     unowned = clues.where("client IS NULL").drop("client")
-    candidates = (
-        attach(unowned, pointers, _CLUE, "inner")
-        .join(F.broadcast(trust), "kind")
-        .groupBy("seller", "suggested_client", "kind")
-        .agg(F.max(F.expr("trust * share")).alias("strength"))
-        .groupBy("seller", "suggested_client")
-        .agg(
-            F.round(1 - F.product(1 - F.col("strength")), 6).alias("confidence"),
-            F.array_join(F.sort_array(F.collect_list("kind")), ", ").alias("evidence"),
-        )
-    )
-    best = first_rows(candidates, ["seller"], [F.desc("confidence"), "suggested_client"], 1, "rank")
+    leads = _leads(unowned, materialize(_pointers(known_clues)))
+
+    credible = leads.where(F.col("confidence") >= min_confidence)
+    best = first_rows(credible, ["seller"], [F.desc("confidence"), "suggested_client"], 1, "rank")
     return unowned.select("seller").distinct().join(best.drop("rank"), "seller", "left")
 
 
@@ -67,24 +50,49 @@ def _seller_clues(offers: DataFrame) -> DataFrame:
         F.col("product_code").alias("product"),
         F.concat("product_code", F.lit(" at "), "price").alias("price"),
     ).unpivot("seller", None, *_CLUE)
-    by_name = sellers.select("seller", F.lit("name"), fold_name("seller"))
+    by_name = sellers.select("seller", F.lit("shop name"), fold_name("seller"))
     by_word = sellers.select("seller", *_name_words("seller"))
     return by_offer.union(by_name).union(by_word).distinct()
 
 
 def _name_words(name: str) -> list[Column]:
     words = F.regexp_extract_all(unaccented(name), F.lit("[a-z0-9]{3,}"), 0)
-    return [F.lit("name word").alias("kind"), F.explode(F.array_distinct(words)).alias("clue")]
+    return [F.lit("word").alias("kind"), F.explode(F.array_distinct(words)).alias("clue")]
 
 
 def _pointers(known_clues: DataFrame) -> DataFrame:
     """Per clue: its commonest client, that client's ``share`` of it, and the ``agreement``.
 
-    The agreement is the chance that two of the clue's bearers have the same client.
+    The agreement is the chance that two of the clue's bearers have the same client. A word that is
+    part of a client's name is ``evidence`` of a kind of its own.
     """
-    tallies = known_clues.where("clue != ''").groupBy(*_CLUE, "client").agg(F.count("*").alias("n"))
+    tallies = (
+        known_clues.where("clue != ''")
+        .groupBy(*_CLUE, "client")
+        .agg(F.count("*").alias("n"), F.bool_or(F.isnull("seller")).alias("in_client_name"))
+    )
     return tallies.groupBy(_CLUE).agg(
-        F.max(F.struct("n", "client"))["client"].alias("suggested_client"),
+        F.expr("IF(bool_or(in_client_name), 'client name', kind)").alias("evidence"),
+        F.max(F.struct("n", "in_client_name", "client"))["client"].alias("suggested_client"),
         F.expr("max(n) / sum(n)").alias("share"),
         F.expr("try_divide(sum(n * (n - 1D)), sum(n) * (sum(n) - 1D))").alias("agreement"),
     )
+
+
+def _leads(clues: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Per seller and client: the chance that the best clue of at least one kind is right."""
+    # One row per kind of evidence.
+    trust = pointers.groupBy("evidence").agg(
+        F.expr("(zeroifnull(sum(agreement)) + 1) / (count(agreement) + 2)").alias("trust")
+    )
+    return (
+        attach(clues, pointers, _CLUE, "inner")
+        .join(F.broadcast(trust), "evidence")
+        .groupBy("seller", "suggested_client", "evidence")
+        .agg(F.max(F.expr("trust * share")).alias("strength"))
+        .groupBy("seller", "suggested_client")
+        .agg(
+            F.round(1 - F.product(1 - F.col("strength")), 6).alias("confidence"),
+            F.array_join(F.sort_array(F.collect_list("evidence")), ", ").alias("evidence"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Control over how often costly columns and rows are computed."""
+"""Control over how often, and by how many tasks, costly work is done."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +18,20 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return boxed.withColumns({name: F.col(f"_once.{name}") for name in names}).drop("_once")
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all shuffle partitions.
+
+    Spark merges partitions by their size in bytes. That leaves too few tasks for work that is slow
+    for its size, such as matching patterns or creating thousands of small files.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle has in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several writes use them. Their lineage stays, so a lost part is redone."""

@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins.
 
-Each step is stored before the next begins, so plans stay short and a lost executor costs one step.
+Steps are stored as they go, so plans stay short and a lost executor costs little.
 Neighbours are only ever aggregated or joined, never gathered, so a node may have any degree.
 """
 
@@ -11,6 +11,8 @@ from pricewatch.functions.nulls import known
 from pricewatch.operators.joins import attach
 from pricewatch.storage.scratch import materialize
 
+_STEPS_PER_SAVE = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the smallest node that it is connected with, its ``root``.
@@ -50,27 +52,45 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` of the graph (``source``, ``target``, ``weight``).
 
-    A node without outgoing links passes its score evenly to all nodes, so the scores sum to 1.
+    Scores start even. In each iteration ``damping`` of a node's score travels along its links, and
+    whatever does not travel is divided evenly among all nodes, so the scores always sum to 1.
+
+    That even share depends on a total over all nodes, which would stop the cluster after every
+    iteration. But the update is linear, so it is enough to follow one unit per node along the links
+    and to weigh the steps of that walk afterwards. The result is the same.
     """
+    walks = _walk(links, iterations, damping)
+    steps = [f"arrived[{step}]" for step in range(iterations + 1)]
+    node_count, *under_way = walks.selectExpr(*(f"sum({step})" for step in steps)).first()
+    if node_count is None:
+        return walks.selectExpr("node", "0D AS score")
+    # even_shares[k] is what each node was handed k iterations ago.
+    even_shares = []
+    for _ in steps:
+        travelling = sum(share * total for share, total in zip(even_shares, under_way, strict=False))
+        even_shares.insert(0, (1 - travelling) / node_count)
+    score = " + ".join(f"{share!r}D * {step}" for share, step in zip(even_shares, steps, strict=True))
+    return walks.selectExpr("node", f"{score} AS score")
+
+
+def _walk(links: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Start one unit on every node; ``arrived[k]`` is how much of it is on the node k steps later."""
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = attach(links, outgoing, ["source"]).selectExpr(
-        "source AS node", "target", "weight / total AS share"
+    moves = attach(links, outgoing, ["source"]).selectExpr(
+        "source AS node", "target", f"{damping}D * weight / total AS share"
     )
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    # A share of nothing to itself keeps a node that nobody links to in every step's result.
-    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
-    received = materialize(nodes.withColumn("received", F.lit(0.0)))
-    for _ in range(iterations):
-        passed = attach(shares, _with_even_share(received), ["node"], "inner")
-        gathered = F.sum(F.col("score") * F.col("share") * damping).alias("received")
-        received = materialize(passed.groupBy(F.col("target").alias("node")).agg(gathered))
-    return _with_even_share(received)
-
-
-def _with_even_share(received: DataFrame) -> DataFrame:
-    """Whatever did not travel along a link is divided evenly among all nodes."""
-    even_share = received.selectExpr("(1 - sum(received)) / nullif(count(*), 0)").scalar()
-    return received.select("node", (F.col("received") + even_share).alias("score"))
+    nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
+    # A move of nothing to itself carries a node, and its earlier figures, into the next step.
+    moves = materialize(moves.union(nodes.selectExpr("node", "node", "0D")))
+    earlier = "first(IF(node = target, arrived, NULL), true)"
+    arrived = F.expr(f"array_append({earlier}, sum(share * element_at(arrived, -1)))")
+    walks = nodes.selectExpr("node", "array(1D) AS arrived")
+    for step in range(1, steps + 1):
+        moved = attach(moves, walks, ["node"], "inner")
+        walks = moved.groupBy("target").agg(arrived).toDF("node", "arrived")
+        if step % _STEPS_PER_SAVE == 0 or step == steps:
+            walks = materialize(walks)
+    return walks
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

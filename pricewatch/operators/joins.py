@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewatch.operators.evaluation import shuffle_partitions
+from pricewatch.storage.scratch import materialize
+
+_LANES_PER_PARTITION = 8
+
 
 def attach(
     rows: DataFrame,
@@ -26,6 +31,27 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "left"
+) -> DataFrame:
+    """``attach`` for keys that are known to be lopsided; ``weight`` is a key's number of rows.
+
+    A heavy key is dealt over lanes in proportion to its weight, with a copy of its lookup row in
+    each. The lookup is stored first, so that Spark skips the shuffle whenever it turns out small.
+    """
+    lookup = materialize(lookup)
+    all_lanes = shuffle_partitions(rows) * _LANES_PER_PARTITION
+    total = lookup.agg(F.sum(weight)).first()[0] or 1
+    laned = lookup.withColumn("_lanes", F.ceil(F.col(weight) / total * all_lanes))
+    # Fewer than all_lanes keys can have more than one lane's share of the total.
+    heavy = F.broadcast(laned.where("_lanes > 1").select(*keys, "_lanes"))
+    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    lane = F.when(F.col("_lanes") > 1, F.pmod(salt, "_lanes")).otherwise(0)
+    dealt = attach(rows, heavy, keys).withColumn("_lane", lane).drop("_lanes")
+    copies = laned.withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))")).drop("_lanes")
+    return attach(dealt, copies, [*keys, "_lane"], how).drop("_lane")
+
+
 def flag_matches(rows: DataFrame, listed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean that tells whether a row's key is in ``listed``. Null keys never are."""
     marks = listed.select(*keys).dropna().distinct().withColumn(name, F.lit(True))

@@ -1,16 +1,16 @@
 """From the numbered lines of printed ledgers to records, and from records to typed entries."""
 
-from collections.abc import Sequence
+import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions import ledger as fields
 from pricewatch.functions.amounts import parse_comma_decimal
 from pricewatch.functions.dates import parse_day_first
 from pricewatch.functions.nulls import known
-from pricewatch.functions.text import is_blank, stripped
-from pricewatch.operators.evaluation import computed_once
+from pricewatch.functions.text import SPACE, stripped
+from pricewatch.operators.evaluation import computed_once, spread_by
 from pricewatch.settings import COMPANY_BANNER
 
 # How the lines of a page header start, apart from the company's banner.
@@ -23,7 +23,8 @@ PAGE_HEADER_PREFIXES = (
 )
 
 # A file is worked on in blocks of this many lines, so that a long one is shared by many tasks.
-LINES_PER_BLOCK = 8192
+LINES_PER_BLOCK = 4096
+_BLOCK = ["file_name", "block"]
 
 PLACE = ["file_name", "line_no"]
 ENTRY_FIELDS = [
@@ -41,54 +42,66 @@ ENTRY_FIELDS = [
 ]
 
 
+def is_noise(company_banner: str = COMPANY_BANNER) -> Column:
+    """The ``line`` is blank or belongs to a page header. An indented line is never a header."""
+    headers = "|".join(map(re.escape, (company_banner, *PAGE_HEADER_PREFIXES)))
+    return F.col("line").rlike(rf"\A(?:{headers}|{SPACE}*+\z)")
+
+
 def drop_noise_lines(lines: DataFrame, company_banner: str = COMPANY_BANNER) -> DataFrame:
-    """Drop blank lines and page headers. An indented line is never a header."""
-    noise = is_blank("line")
-    for prefix in (company_banner, *PAGE_HEADER_PREFIXES):
-        noise |= F.startswith("line", F.lit(prefix))
-    return lines.where(~noise)
+    """Keep the lines that can be part of a record."""
+    return lines.where(~is_noise(company_banner))
 
 
 def assign_record_id(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Add ``record_id``, the number of the line that opened each line's record.
+    """Add ``record_id``, the number of the line that opened each line's record, and its ``block``.
 
-    Lines before a file's first record are dropped. A block only needs to know which record was
-    open when it began, and that comes from one row per block. ``on_edge`` marks the lines of the
-    records that may reach into another ``block``.
+    Continuation lines at the top of a block first move to the block in which their record opened,
+    which takes only one row per block to find. Lines before a file's first record are dropped.
     """
-    block = ["file_name", "block"]
-    marked = lines.withColumns(
-        {
-            "block": F.expr(f"line_no DIV {lines_per_block}"),
-            "opens": F.when(fields.opens_record("line"), F.col("line_no")),
-        }
-    )
+
+    def block_of(line_no: str) -> Column:
+        return F.expr(f"{line_no} DIV {lines_per_block}")
+
+    placed = lines.withColumn("block", block_of("line_no"))
+    openers = placed.where(fields.opens_record("line"))
+    opened_at = F.when(fields.opens_record("line"), F.col("line_no"))
     in_file = Window.partitionBy("file_name").orderBy("block")
-    open_before = F.max("open_at_end").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    edges = (
-        marked.groupBy(block)
-        .agg(F.max("opens").alias("open_at_end"))
-        .withColumn("open_at_start", open_before)
+    open_before = F.max("last_opened").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (
+        placed.groupBy(_BLOCK)
+        .agg(F.min(opened_at).alias("first_opened"), F.max(opened_at).alias("last_opened"))
+        .withColumn("open_before", open_before)
     )
-    opened_here = F.max("opens").over(Window.partitionBy(block).orderBy("line_no"))
-    return (
-        marked.join(edges, block)
-        .withColumn("record_id", F.coalesce(opened_here, "open_at_start"))
-        .where(known("record_id"))
-        .withColumn("on_edge", F.expr("record_id <=> open_at_start OR record_id <=> open_at_end"))
-        .drop("opens", "open_at_start", "open_at_end")
+    home = F.when(F.expr("line_no > first_opened"), F.col("block")).otherwise(block_of("open_before"))
+    continuations = (
+        placed.where(~fields.opens_record("line"))
+        .join(blocks, _BLOCK)
+        .select(*lines.columns, home.alias("block"))
+        .where(known("block"))
     )
+    at_home = openers.withColumn("record_id", F.col("line_no")).unionByName(
+        continuations, allowMissingColumns=True
+    )
+    record_id = F.max("record_id").over(Window.partitionBy(_BLOCK).orderBy("line_no"))
+    return spread_by(at_home, *_BLOCK).withColumn("record_id", record_id)
 
 
 def assemble_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Join each dated line with the lines that continue it.
-
-    Records inside a block are joined where the block lies; only those on its edges move again.
-    """
-    numbered = assign_record_id(lines, lines_per_block)
-    inside = _join_lines(numbered.where("NOT on_edge"), ["file_name", "block", "record_id"])
-    on_edge = _join_lines(numbered.where("on_edge"), ["file_name", "record_id"])
-    return inside.unionByName(on_edge)
+    """One row per record: its first line as printed, a space, then its stripped continuations."""
+    is_first = F.col("line_no") == F.col("record_id")
+    continuation = F.when(~is_first, F.struct("line_no", stripped("line").alias("text")))
+    first_line = F.max(F.when(is_first, F.col("line")))
+    other_lines = F.array_join(F.sort_array(F.collect_list(continuation))["text"], " ")
+    return (
+        assign_record_id(lines, lines_per_block)
+        .groupBy(*_BLOCK, "record_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.concat_ws(" ", first_line, other_lines).alias("record_text"),
+        )
+        .selectExpr("file_name", "record_id AS line_no", "line_count", "record_text")
+    )
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -133,18 +146,3 @@ def ledger_entries(lines: DataFrame, company_banner: str = COMPANY_BANNER) -> Da
     """The well-formed entries of the printed ledgers, each with its bare ``account`` code."""
     entries, _ = reject_malformed(parse_ledger(lines, company_banner))
     return entries.withColumn("account", fields.account_code())
-
-
-def _join_lines(numbered: DataFrame, record: Sequence[str]) -> DataFrame:
-    is_first = F.col("line_no") == F.col("record_id")
-    continuation = F.when(~is_first, F.struct("line_no", stripped("line").alias("text")))
-    first_line = F.max(F.when(is_first, F.col("line")))
-    other_lines = F.array_join(F.sort_array(F.collect_list(continuation))["text"], " ")
-    return (
-        numbered.groupBy(*record)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.concat_ws(" ", first_line, other_lines).alias("record_text"),
-        )
-        .select("file_name", F.col("record_id").alias("line_no"), "line_count", "record_text")
-    )

@@ -52,11 +52,18 @@ def number_rows(
 def paginate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rows_per_part: int
 ) -> DataFrame:
-    """Cut each group, in order, into parts of bounded size: adds ``part`` and ``row_in_part``."""
+    """Cut each group, in order, into parts of bounded size: adds ``part`` and ``row_in_part``.
+
+    The sort across partitions is needed only if some group turns out larger than one part.
+    """
+    rows = materialize(rows)
+    if rows.groupBy(*keys).count().where(F.col("count") > rows_per_part).isEmpty():
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumns({"part": F.lit(1).cast("long"), "row_in_part": position})
     return (
         number_rows(rows, keys, order, "_position")
         .withColumn("part", F.expr(f"(_position - 1) DIV {rows_per_part} + 1"))
-        .withColumn("row_in_part", F.expr(f"(_position - 1) % {rows_per_part} + 1"))
+        .withColumn("row_in_part", F.expr(f"int((_position - 1) % {rows_per_part} + 1)"))
         .drop("_position")
     )
 

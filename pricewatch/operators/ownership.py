@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions.nulls import is_true, known
-from pricewatch.operators.joins import attach
+from pricewatch.operators.joins import attach, attach_salted
 
 SELLER_DAY = ["seller", "snapshot_date"]
 
@@ -40,15 +40,18 @@ def fill_seller_group(snapshots: DataFrame) -> DataFrame:
 
 def latest_seller_group(snapshots: DataFrame) -> DataFrame:
     """Each seller's ``latest_group``: that of its newest day, and null if that day names none."""
-    latest = newest_sighting()["seller_group"].alias("latest_group")
-    return snapshots.where(known("seller")).groupBy("seller").agg(latest)
+    return (
+        snapshots.where(known("seller"))
+        .groupBy("seller")
+        .agg(newest_sighting()["seller_group"].alias("latest_group"), F.count("*").alias("sightings"))
+    )
 
 
 def restate_seller_group(rows: DataFrame, latest: DataFrame) -> DataFrame:
     """Overwrite groups that differ from the seller's ``latest`` one, and mark them ``restated``."""
     outdated = is_true(F.col("seller_group") != F.col("latest_group"))
     group = F.when(outdated, F.col("latest_group")).otherwise(F.col("seller_group"))
-    compared = attach(rows, latest, ["seller"])
+    compared = attach_salted(rows, latest, ["seller"], "sightings").drop("sightings")
     return compared.withColumns({"seller_group": group, "restated": outdated}).drop("latest_group")
 
 

@@ -5,22 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewatch.functions.listings import is_underpriced
 from pricewatch.functions.nulls import is_true, known
-from pricewatch.operators.filters import up_to_date
+from pricewatch.operators.filters import keep_violations, up_to_date
 from pricewatch.operators.streaks import LISTING_DAY, listing_days, streak_days
 
 
 def derive_violation_state(snapshots: DataFrame, as_of: date) -> DataFrame:
     """Start and length of the streak that each listing is in on ``as_of``, if it is in one."""
-    days = streak_days(up_to_date(snapshots, as_of).where(known("listing_id")))
-    last_streak = F.max("streak_id").over(Window.partitionBy("listing_id"))
+    sightings = up_to_date(snapshots, as_of).where(known("listing_id"))
+    resets = (
+        sightings.where(~is_underpriced())
+        .groupBy("listing_id")
+        .agg(F.max("snapshot_date").alias("reset_day"))
+    )
+    violating_days = keep_violations(sightings).groupBy(LISTING_DAY).count()
     return (
-        days.withColumn("last_streak", last_streak)
-        .where("violating AND streak_id = last_streak")
+        violating_days.join(resets, "listing_id", "left")
+        .where("reset_day IS NULL OR snapshot_date >= reset_day")
         .groupBy("listing_id")
         .agg(
             F.min("snapshot_date").alias("first_violation_date"),
-            F.sum("violating_rows").alias("violation_days"),
+            F.sum("count").alias("violation_days"),
         )
     )
 

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.amounts import MONEY, MONEY_TOTAL, money_total
 from pricewatch.functions.dates import month_start
-from pricewatch.operators.joins import attach
 from pricewatch.operators.ledger import PLACE
-from pricewatch.operators.ordering import number_rows, running_total
+from pricewatch.operators.ordering import running_total
 from pricewatch.operators.subtotals import with_subtotals
 from pricewatch.plans.ledger.extraction import read_entries
-from pricewatch.settings import RUN_DATE
+from pricewatch.settings import COMPANY_BANNER, RUN_DATE
+from pricewatch.sources.tables import Tables
+from pricewatch.storage.scratch import materialize
 
 _BOOKING_ORDER = ["entry_date", *PLACE]
 
 
-def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_trial_balance(
+    spark: SparkSession, data_dir: str, company_banner: str = COMPANY_BANNER
+) -> DataFrame:
     """Total debits and credits by month, establishment, business unit and account, with subtotals.
 
     Suspect entries are included and counted. Entries with an impossible date form a month of their
@@ -29,7 +32,7 @@ def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         "unit": "business_unit",
         "account": "account",
     }
-    entries = read_entries(spark, data_dir).withColumn("month_start", month_start("entry_date"))
+    entries = read_entries(Tables(spark, data_dir), company_banner).withColumn("month_start", month_start("entry_date"))
     totals = with_subtotals(
         entries,
         grains,
@@ -41,15 +44,17 @@ def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("net", F.expr("debit_total - credit_total").cast(MONEY_TOTAL))
 
 
-def ledger_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_running_balance(
+    spark: SparkSession, data_dir: str, company_banner: str = COMPANY_BANNER
+) -> DataFrame:
     """Give each sound entry the running balance of its establishment and account, from 0.
 
     Entries count in order of date, so a backdated one takes its place among those of its own day.
     """
     account = ["establishment", "account"]
     amount = F.expr("debit - credit").cast(MONEY).alias("amount")
-    entries = (
-        read_entries(spark, data_dir)
+    entries = materialize(
+        read_entries(Tables(spark, data_dir), company_banner)
         .where("NOT suspect AND entry_date IS NOT NULL")
         .select(*PLACE, *account, "entry_date", amount)
     )
@@ -57,35 +62,35 @@ def ledger_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced.withColumn("balance", F.col("balance").cast(MONEY_TOTAL))
 
 
-def ledger_open_items(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def ledger_open_items(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, company_banner: str = COMPANY_BANNER
+) -> DataFrame:
     """Clear debits against equal credits, oldest first, and list what stays open with its age.
 
     Within an establishment, business unit, account and amount, the nth debit clears the nth credit.
     So an entry is open if its place on its own side is beyond the length of the other side.
     """
     item = ["establishment", "business_unit", "account", "amount"]
-    entries = (
-        read_entries(spark, data_dir)
+    entries = materialize(
+        read_entries(Tables(spark, data_dir), company_banner)
         .where("NOT suspect AND debit != credit")
         .where(F.col("entry_date") <= as_of)
         .withColumn("amount", F.expr("abs(debit - credit)").cast(MONEY))
         .withColumn("side", F.expr("IF(debit > credit, 'debit', 'credit')"))
         .select(*item, "side", *_BOOKING_ORDER)
     )
-    queued = number_rows(entries, [*item, "side"], _BOOKING_ORDER, "place")
-    sides = [F.count_if(F.col("side") == side) for side in ("debit", "credit")]
-    cleared = queued.groupBy(item).agg(F.least(*sides).alias("cleared"))
-    return (
-        attach(queued, cleared, item)
-        .where("place > cleared")
-        .select(
-            *PLACE,
-            "establishment",
-            "business_unit",
-            "account",
-            "side",
-            "amount",
-            "entry_date",
-            F.datediff(F.lit(as_of), "entry_date").alias("age_days"),
-        )
+    # An undated row ahead of each side takes off as many entries as the other side can clear.
+    other_side = F.expr("IF(side = 'debit', 'credit', 'debit')").alias("side")
+    clearing = entries.groupBy(*item, other_side).agg((-F.count("*")).alias("step"))
+    queue = entries.withColumn("step", F.lit(1)).unionByName(clearing, allowMissingColumns=True)
+    counted = running_total(queue, [*item, "side"], _BOOKING_ORDER, F.col("step"), "uncleared")
+    return counted.where("uncleared > 0").select(
+        *PLACE,
+        "establishment",
+        "business_unit",
+        "account",
+        "side",
+        "amount",
+        "entry_date",
+        F.datediff(F.lit(as_of), "entry_date").alias("age_days"),
     )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.functions.amounts import money_total
-from pricewatch.operators.joins import attach
+from pricewatch.operators.joins import attach_salted
 from pricewatch.operators.ledger import PLACE
 from pricewatch.plans.ledger.extraction import read_entries
+from pricewatch.settings import COMPANY_BANNER
+from pricewatch.sources.tables import Tables
 from pricewatch.storage.scratch import materialize
 
 _SAME_BOOKING = [
@@ -21,7 +23,9 @@ _SAME_BOOKING = [
 ]
 
 
-def ledger_unbalanced_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_unbalanced_postings(
+    spark: SparkSession, data_dir: str, company_banner: str = COMPANY_BANNER
+) -> DataFrame:
     """Find postings whose debits and credits differ, or whose sequence is not 1, 2, 3 and so on.
 
     Either usually means that an entry was lost or doubled, in the books or in the extraction.
@@ -29,7 +33,7 @@ def ledger_unbalanced_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     posting_ref = F.substring_index("batch_ref", "/", 2).alias("posting_ref")
     sequence_no = F.substring_index("batch_ref", "/", -1).try_cast("bigint")
     postings = (
-        read_entries(spark, data_dir)
+        read_entries(Tables(spark, data_dir), company_banner)
         .withColumn("sequence_no", F.nullifzero(sequence_no))
         .groupBy("file_name", posting_ref)
         .agg(
@@ -49,21 +53,23 @@ def ledger_unbalanced_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ledger_duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_duplicate_entries(
+    spark: SparkSession, data_dir: str, company_banner: str = COMPANY_BANNER
+) -> DataFrame:
     """Find entries that seem to have been booked twice, in one file or across files.
 
     Sound entries are alike if all but their place and batch number agree. Each copy is listed
     against the first of its kind, with the number of entries of that kind.
     """
-    sound = read_entries(spark, data_dir).where("NOT suspect")
+    sound = read_entries(Tables(spark, data_dir), company_banner).where("NOT suspect")
     entries = materialize(sound.select(*PLACE, "batch_ref", *_SAME_BOOKING))
     repeated = (
         entries.groupBy(_SAME_BOOKING)
         .agg(F.min(F.struct(*PLACE)).alias("original"), F.count("*").alias("copy_count"))
         .where("copy_count > 1")
     )
-    is_copy = F.struct(*PLACE) > F.col("original")
-    return attach(entries, repeated, _SAME_BOOKING, "inner", where=is_copy).select(
+    alike = attach_salted(entries, repeated, _SAME_BOOKING, "copy_count", "inner")
+    return alike.where(F.struct(*PLACE) > F.col("original")).select(
         *PLACE,
         "batch_ref",
         "debit",

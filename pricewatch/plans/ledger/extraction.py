@@ -8,12 +8,14 @@ from pricewatch.functions.ledger import opens_record
 from pricewatch.operators.ledger import (
     PLACE,
     assemble_records,
+    assign_record_id,
     drop_noise_lines,
+    is_noise,
     ledger_entries,
     parse_ledger,
     reject_malformed,
 )
-from pricewatch.settings import COMPANY_BANNER
+from pricewatch.settings import COMPANY_BANNER, LEDGER_SHEET
 from pricewatch.sinks.ledger import delivered_name, drop_ledger_files, write_ledger
 from pricewatch.sinks.reports import ROWS_PER_FILE, part_manifest, report_parts
 from pricewatch.sinks.workbooks import publish_workbooks, table_workbooks
@@ -90,22 +92,45 @@ def ledger_rejects(
     return rejects
 
 
+def ledger_line_trace(
+    spark: SparkSession, data_dir: str, company_banner: str = COMPANY_BANNER
+) -> DataFrame:
+    """Account for every printed line: its ``role``, and the first line of the record it is part of.
+
+    A line ``opens`` or ``continues`` a record, is ``noise``, or is ``preamble`` before the first.
+    """
+    lines = Tables(spark, data_dir).read("ledger_lines")
+    members = assign_record_id(drop_noise_lines(lines, company_banner)).select(*PLACE, "record_id")
+    role = (
+        F.when(F.col("noise"), "noise")
+        .when(F.isnull("record_id"), "preamble")
+        .when(F.expr("record_id = line_no"), "opens")
+        .otherwise("continues")
+    )
+    return (
+        lines.select(*PLACE, is_noise(company_banner).alias("noise"))
+        .join(members, PLACE, "left")
+        .select(*PLACE, role.alias("role"), F.col("record_id").alias("record_line_no"))
+    )
+
+
 def ledger_workbook_export(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    company_banner: str = COMPANY_BANNER,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Render the entries of each printed ledger as a workbook, and return the files' manifest."""
-    entries = read_entries(spark, data_dir).withColumn("report_key", F.url_encode("file_name"))
-    parts = report_parts(entries, PLACE, rows_per_file)
-    workbooks = table_workbooks(parts, "Razão", LEDGER_HEADINGS)
+    entries = read_entries(Tables(spark, data_dir), company_banner)
+    keyed = entries.withColumn("report_key", F.url_encode("file_name"))
+    parts = report_parts(keyed, PLACE, rows_per_file)
+    workbooks = table_workbooks(parts, LEDGER_SHEET, LEDGER_HEADINGS)
     manifest = part_manifest(parts, F.col("file_name").alias("ledger_file"))
-    return publish_workbooks(workbooks, manifest, f"{output_folder(spark, out_dir)}/ledger_workbooks")
+    path = f"{output_folder(spark, out_dir)}/ledger_workbooks"
+    return publish_workbooks(workbooks, manifest, path)
 
 
-def read_entries(
-    spark: SparkSession, data_dir: str, company_banner: str = COMPANY_BANNER
-) -> DataFrame:
+def read_entries(tables: Tables, company_banner: str) -> DataFrame:
     """The entries of the printed ledgers with their account codes, without writing anything."""
-    return ledger_entries(Tables(spark, data_dir).read("ledger_lines"), company_banner)
+    return ledger_entries(tables.read("ledger_lines"), company_banner)

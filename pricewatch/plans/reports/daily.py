@@ -19,16 +19,15 @@ from pricewatch.storage.parquet import dated_folder
 from pricewatch.storage.scratch import materialize, output_folder
 
 
-def summary_rows(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The rows of one day's price summary, without writing anything."""
-    tables = Tables(spark, data_dir)
+def summary_rows(tables: Tables, as_of: date) -> DataFrame:
+    """The rows of one day's price summary."""
     return daily_summary(tables.snapshots(as_of), tables.violation_state(), as_of)
 
 
-def restricted_rows(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The rows of one day's client reports, without writing anything."""
-    tables = Tables(spark, data_dir)
-    return restricted_by_client(tables.restricted_snapshots(as_of), tables.restricted_state(), as_of)
+def restricted_rows(tables: Tables, as_of: date) -> DataFrame:
+    """The rows of one day's client reports."""
+    snapshot = tables.restricted_snapshots(as_of)
+    return restricted_by_client(snapshot, tables.restricted_state(), as_of)
 
 
 def daily_violation_summary(
@@ -40,7 +39,7 @@ def daily_violation_summary(
     its listing. Sellers whose group names no representative are left out.
     """
     path = f"{output_folder(spark, out_dir)}/summary"
-    return write_summary_report(summary_rows(spark, data_dir, as_of), path, as_of)
+    return write_summary_report(summary_rows(Tables(spark, data_dir), as_of), path, as_of)
 
 
 def summary_sheet_layout(
@@ -51,7 +50,7 @@ def summary_sheet_layout(
     Returns the title and every row of every section; the two empty rows below the title are only
     in the written sheet.
     """
-    summary = summary_rows(spark, data_dir, as_of).withColumn("report", F.lit("summary"))
+    summary = summary_rows(Tables(spark, data_dir), as_of).withColumn("report", F.lit("summary"))
     rows = sheet_rows(materialize(summary), ["report"], PRICE_REPORT_TITLE, as_of)
     sheet = layout_report_rows(rows, ["report"])
     path = dated_folder(f"{output_folder(spark, out_dir)}/summary_sheet", as_of)
@@ -77,7 +76,7 @@ def restricted_client_reports(
     A report has a section for each of the client's representatives, and a manifest tells where each
     report lies. Returns the reported rows with their ``report_key``.
     """
-    restricted = restricted_rows(spark, data_dir, as_of)
+    restricted = restricted_rows(Tables(spark, data_dir), as_of)
     parts = report_parts(restricted, SUMMARY_ORDER)
     write_client_reports(parts, f"{output_folder(spark, out_dir)}/client_reports", as_of)
     return parts.select(restricted.columns)

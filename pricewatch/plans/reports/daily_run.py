@@ -16,7 +16,7 @@ from pricewatch.plans.history.loading import load_exported_days, stored_history
 from pricewatch.settings import LAST_EXPORT_DATE
 from pricewatch.sinks.outbox import write_outbox
 from pricewatch.sinks.reports import write_summary_report
-from pricewatch.sinks.workbooks import published_workbooks, write_client_workbooks
+from pricewatch.sinks.workbooks import client_workbooks, publish_workbooks, published_workbooks
 from pricewatch.sources.schemas import STATE
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.folders import run_once
@@ -81,7 +81,8 @@ class DailyRun:
     def write_client_reports(self) -> None:
         """Write the restricted listings as a table, and as one workbook per client."""
         rows = save_table(self._restricted, self._folder("restricted_listings"))
-        write_client_workbooks(rows, f"{self.out_dir}/client_workbooks", self.as_of)
+        workbooks, manifest = client_workbooks(rows, self.as_of)
+        publish_workbooks(workbooks, manifest, self._folder("client_workbooks"))
 
     def queue_notices(self) -> None:
         """Queue a notice, with the new workbook attached, for each recipient of one."""

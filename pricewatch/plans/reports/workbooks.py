@@ -13,20 +13,18 @@ from pricewatch.functions.labels import dated_title
 from pricewatch.operators.sheets import SUMMARY_ORDER
 from pricewatch.operators.streaks import STREAK_COLUMNS, streak_order, violation_streaks
 from pricewatch.plans.reports.daily import restricted_rows, summary_rows
-from pricewatch.settings import PRICE_REPORT_TITLE, RUN_DATE
+from pricewatch.settings import PRICE_REPORT_TITLE, RUN_DATE, STREAK_SHEET
 from pricewatch.sinks.reports import ROWS_PER_FILE, part_manifest, report_parts
 from pricewatch.sinks.workbooks import (
+    client_workbooks,
     publish_workbooks,
     sectioned_workbooks,
     table_workbooks,
-    write_client_workbooks,
 )
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.parquet import dated_folder
 from pricewatch.storage.scratch import output_folder
 
-STREAK_SHEET = "DETALHADO"
-
 
 def client_workbook_export(
     spark: SparkSession,
@@ -36,9 +34,10 @@ def client_workbook_export(
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Render each client's restricted report as a workbook with banners, links and colours."""
-    path = f"{output_folder(spark, out_dir)}/client_workbooks"
-    restricted = restricted_rows(spark, data_dir, as_of)
-    return write_client_workbooks(restricted, path, as_of, rows_per_file)
+    restricted = restricted_rows(Tables(spark, data_dir), as_of)
+    workbooks, manifest = client_workbooks(restricted, as_of, rows_per_file)
+    path = dated_folder(f"{output_folder(spark, out_dir)}/client_workbooks", as_of)
+    return publish_workbooks(workbooks, manifest, path)
 
 
 def summary_workbook_export(
@@ -49,7 +48,7 @@ def summary_workbook_export(
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Render the daily price summary as a workbook with a section per representative and client."""
-    summary = summary_rows(spark, data_dir, as_of).withColumn("report_key", F.lit("summary"))
+    summary = summary_rows(Tables(spark, data_dir), as_of).withColumn("report_key", F.lit("summary"))
     parts = report_parts(summary, SUMMARY_ORDER, rows_per_file)
     workbooks = sectioned_workbooks(parts, PRICE_REPORT_TITLE, as_of)
     path = dated_folder(f"{output_folder(spark, out_dir)}/summary_workbooks", as_of)

@@ -58,4 +58,5 @@ def unassigned_seller_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     hints = latest_seller_group(sightings.where(is_assigned()))
-    return backlog.join(hints.withColumnRenamed("latest_group", "last_usable_group"), "seller", "left")
+    hints = hints.selectExpr("seller", "latest_group AS last_usable_group")
+    return backlog.join(hints, "seller", "left")

@@ -17,6 +17,9 @@ RESTRICTED_REPORT_TITLE = "Restricted products"
 REPRESENTATIVE_MARKER = "Representante:"
 CLIENT_MARKER = "Cliente:"
 UNKNOWN_REPRESENTATIVE = "Desconhecido"
+SUMMARY_SHEET = "Resumo"
+STREAK_SHEET = "DETALHADO"
+LEDGER_SHEET = "Razão"
 
 # Wording of a notice; {0} stands for the client.
 NOTICE_SENDER = "avisos@acme.example"

@@ -8,15 +8,6 @@ from pyspark.sql import DataFrame
 from pricewatch.storage.folders import full_uri, make_folder
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` over all shuffle partitions.
-
-    Creating a file costs more than filling a small one. Left to itself, Spark would judge by bytes
-    and hand thousands of small files to a single task.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
 def write_files(files: DataFrame, folder: str) -> None:
     """Store each row's ``file_bytes`` under its ``file_name`` in ``folder``.
 

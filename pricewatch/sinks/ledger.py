@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.operators.evaluation import cached
+from pricewatch.operators.evaluation import cached, spread_by
 from pricewatch.operators.ledger import reject_malformed
-from pricewatch.sinks.files import spread_by, write_files
+from pricewatch.sinks.files import write_files
 from pricewatch.storage.parquet import save_table
 
 # Spark skips files that start with "_" or "." and unpacks those that end like an archive, so a

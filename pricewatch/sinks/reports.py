@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pricewatch.functions import ColumnOrName
 from pricewatch.functions.labels import dated_title, file_stem
 from pricewatch.functions.text import null_if_empty, stripped
+from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.ordering import paginate, sort_rows
 from pricewatch.operators.sheets import SHEET_ORDER, SUMMARY_ORDER, sheet_cells, sheet_rows
 from pricewatch.operators.streaks import sort_streaks
 from pricewatch.settings import PRICE_REPORT_TITLE, RESTRICTED_REPORT_TITLE
-from pricewatch.sinks.files import spread_by
 from pricewatch.storage.delimited import write_delimited
 from pricewatch.storage.parquet import dated_folder, save_table
 

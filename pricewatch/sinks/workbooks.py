@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
 from pricewatch.functions.dates import format_day_first
+from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.sheets import SHEET_ORDER, SUMMARY_ORDER, sheet_rows
 from pricewatch.operators.summaries import DISPLAY_HEADINGS
-from pricewatch.settings import RESTRICTED_REPORT_TITLE
-from pricewatch.sinks.files import spread_by, write_files
+from pricewatch.settings import RESTRICTED_REPORT_TITLE, SUMMARY_SHEET
+from pricewatch.sinks.files import write_files
 from pricewatch.sinks.reports import ROWS_PER_FILE, client_manifest, report_parts
 from pricewatch.sinks.xlsx import number_cell, render_workbooks, text_cell, web_address
 from pricewatch.storage.parquet import dated_folder
 from pricewatch.storage.versions import VersionedTable
 
-SUMMARY_SHEET = "Resumo"
 _SUMMARY_WIDTHS = (12, 48, 48, 28, 12, 12, 12, 16, 16)
 _TABLE_WIDTH = 20
 
@@ -82,13 +82,12 @@ def table_workbooks(
     return render_workbooks(spread_by(rows, "file_name"), sheet_name, [_TABLE_WIDTH] * len(headings))
 
 
-def write_client_workbooks(
-    restricted: DataFrame, path: str, as_of: date, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Replace one day's workbook of every client, and return their manifest."""
+def client_workbooks(
+    restricted: DataFrame, as_of: date, rows_per_file: int = ROWS_PER_FILE
+) -> tuple[DataFrame, DataFrame]:
+    """The workbook of every client that has restricted listings, and their manifest."""
     parts = report_parts(restricted, SUMMARY_ORDER, rows_per_file)
-    workbooks = sectioned_workbooks(parts, RESTRICTED_REPORT_TITLE, as_of)
-    return publish_workbooks(workbooks, client_manifest(parts), dated_folder(path, as_of))
+    return sectioned_workbooks(parts, RESTRICTED_REPORT_TITLE, as_of), client_manifest(parts)
 
 
 def publish_workbooks(workbooks: DataFrame, manifest: DataFrame, path: str) -> DataFrame:

@@ -36,13 +36,12 @@ _STYLES = {
 
 def text_cell(text: ColumnOrName, style: Column | str = "plain") -> Column:
     """A cell that holds text. It is never read as a formula, whatever it starts with."""
-    content = F.concat(F.lit('<is><t xml:space="preserve">'), _as_xml(text), F.lit("</t></is>"))
-    return _cell("inlineStr", content, style)
+    return _cell(style, 't="inlineStr"><is><t xml:space="preserve">', _as_xml(text), "</t></is>")
 
 
-def number_cell(number: str, style: Column | str = "plain") -> Column:
+def number_cell(number: ColumnOrName, style: Column | str = "plain") -> Column:
     """A cell that holds a number."""
-    return _cell("n", F.concat(F.lit("<v>"), F.col(number).cast("string"), F.lit("</v>")), style)
+    return _cell(style, 't="n"><v>', number, "</v>")
 
 
 def web_address(url: str) -> Column:
@@ -116,10 +115,15 @@ def _as_xml(text: ColumnOrName) -> Column:
     return escape_markup(F.regexp_replace(text, _NOT_IN_XML, "\N{REPLACEMENT CHARACTER}"))
 
 
-def _cell(cell_type: str, content: Column, style: Column | str) -> Column:
-    style_id = F.array_position(F.lit(list(_STYLES)), style) - 1
-    filled = F.concat(F.lit(f'<c t="{cell_type}" s="'), style_id, F.lit('">'), content, F.lit("</c>"))
-    return F.coalesce(filled, F.lit("<c/>"))
+def _cell(style: Column | str, opening: str, value: ColumnOrName, closing: str) -> Column:
+    """The XML of a cell, which is an empty one if the value is null."""
+    names = list(_STYLES)
+    if isinstance(style, str):
+        start = F.lit(f'<c s="{names.index(style)}" {opening}')
+    else:
+        style_id = F.find_in_set(style, F.lit(",".join(names))) - 1
+        start = F.concat(F.lit('<c s="'), style_id, F.lit(f'" {opening}'))
+    return F.coalesce(F.concat(start, value, F.lit(f"{closing}</c>")), F.lit("<c/>"))
 
 
 def _sheet_opening(widths: Sequence[int]) -> str:

@@ -27,17 +27,14 @@ def write_delimited(rows: DataFrame, path: str, *partition_by: str, header: bool
     writer.options(**_DIALECT).csv(path, header=header)
 
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, header: bool = True
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_delimited`` wrote. A malformed row or a wrong header fails the job."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    rows = reader.csv(
+    return spark.read.options(**_DIALECT).csv(
         path,
-        header=header,
+        schema=schema,
+        header=True,
         nullValue=_NEVER_IN_TEXT,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
     )
-    return rows.select(schema.names)

@@ -97,6 +97,10 @@ class KeyedTable:
         if len(self._uncompacted_batches()) >= self.compact_every:
             self.full_copies.publish(self._newest_rows(), batch_id)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the changes of a batch are stored already."""
+        return batch_id in self.changes.versions()
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._newest_rows().select(self.columns)

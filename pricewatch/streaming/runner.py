@@ -73,5 +73,13 @@ def run_stream(
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a stored table, and return the table."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
-    run_stream(aggregate, folder, pace, table.upsert, output_mode="update")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # Nothing is left to store, but Spark advances its own state only if the batch is run.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id)
+
+    run_stream(aggregate, folder, pace, store, output_mode="update")
     return table.read()
