@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
+
 from pricewatch.catalog import Job, all_jobs
 from pricewatch.functions.dates import run_date
 from pricewatch.session import build_session
 from pricewatch.storage.parquet import save_table
+from pricewatch.storage.scratch import release_scratch
 
 _PARSERS = {date: date.fromisoformat, int: int, float: float}
 _PLACES = ("spark", "data_dir", "out_dir")
@@ -23,14 +26,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """
     jobs = all_jobs()
     options = build_parser(jobs).parse_args(argv)
-    job = jobs[options.job]
     spark = build_session(f"pricewatch {options.job}")
-    arguments = {parameter.name: _value(parameter, options) for parameter in _tunables(job)}
-    if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, options.data, options.out, **arguments)
-    else:
-        result = save_table(job(spark, options.data, **arguments), f"{options.out}/{options.job}")
-    result.show()
+    try:
+        _run(jobs[options.job], spark, options).show()
+    finally:
+        release_scratch(spark)
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -54,6 +54,13 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
+def _run(job: Job, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    arguments = {parameter.name: _value(parameter, options) for parameter in _tunables(job)}
+    if "out_dir" in inspect.signature(job).parameters:
+        return job(spark, options.data, options.out, **arguments)
+    return save_table(job(spark, options.data, **arguments), f"{options.out}/{options.job}")
+
+
 def _tunables(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.name not in _PLACES]

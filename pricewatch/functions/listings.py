@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricewatch.functions import ColumnOrName
-from pricewatch.functions.nulls import is_true
+from pricewatch.functions.nulls import is_true, known
 from pricewatch.functions.text import null_if_empty
 from pricewatch.settings import RESTRICTED_PREFIX, UNMONITORED_PREFIX
 
@@ -42,12 +42,12 @@ def discount() -> Column:
 
 def is_restricted(prefix: str = RESTRICTED_PREFIX) -> Column:
     """The feed marks the product as one that may not be sold online."""
-    return is_true(F.startswith("product", F.lit(prefix)))
+    return known("product") & F.startswith("product", F.lit(prefix))
 
 
 def is_unmonitored(prefix: str = UNMONITORED_PREFIX) -> Column:
     """The feed marks the product as one whose price is not watched."""
-    return is_true(F.startswith("product", F.lit(prefix)))
+    return known("product") & F.startswith("product", F.lit(prefix))
 
 
 def severity_band(days: str = "violation_days") -> dict[str, Column]:

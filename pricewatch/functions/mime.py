@@ -14,7 +14,7 @@ _CHARACTERS_PER_WORD = 11
 
 
 def mime_message(attachment: ColumnOrName) -> Column:
-    """The message for an outbox row: its HTML body, and the bytes of its report as an attachment."""
+    """The message for an outbox row: its HTML body, with the bytes of its report attached."""
     name = F.replace(F.url_encode("attachment_name"), F.lit("+"), F.lit("%20"))
     lines = [
         _address_header("From", "sender"),

@@ -9,9 +9,14 @@ from pricewatch.functions import ColumnOrName
 from pricewatch.functions.text import escape_markup, is_blank, null_if_empty
 
 
+def last_path_part(path: ColumnOrName = "attachment_path") -> Column:
+    """What follows the last separator of a Windows or POSIX path."""
+    return F.substring_index(F.substring_index(path, "/", -1), "\\", -1)
+
+
 def attachment_name(path: ColumnOrName = "attachment_path") -> Column:
-    """The last part of a Windows or POSIX path; null if the path names no file."""
-    return null_if_empty(F.substring_index(F.substring_index(path, "/", -1), "\\", -1))
+    """The name of the file that a path points to; null if it names none."""
+    return null_if_empty(last_path_part(path))
 
 
 def render_notice(

@@ -35,7 +35,9 @@ def violation_volume_forecast(
         .groupBy("product_code", "snapshot_date")
         .agg(F.count_distinct("listing_id").alias("actual"))
     )
-    whole_days = distinct_days(feed_status(tables.snapshots().where(is_past)).where("status = 'ok'"))
+    whole_days = distinct_days(
+        feed_status(tables.snapshots().where(is_past)).where("status = 'ok'")
+    )
     coming_days = [forecast_from + timedelta(days=ahead) for ahead in range(HORIZON_DAYS)]
     series = (
         volumes.where(is_past)
@@ -68,7 +70,8 @@ def _examples(series: DataFrame, last_known: int) -> DataFrame:
     in_time = Window.partitionBy("product_code").orderBy("step")
     same_weekday = Window.partitionBy("product_code", F.weekday("snapshot_date")).orderBy("step")
     levels = {
-        name: F.avg("volume").over(in_time.rowsBetween(1 - days, 0)) for name, days in _LEVELS.items()
+        name: F.avg("volume").over(in_time.rowsBetween(1 - days, 0))
+        for name, days in _LEVELS.items()
     }
     lift = F.avg(F.expr("volume - last_week")).over(same_weekday.rowsBetween(-6, -1))
     target = F.struct("step", "snapshot_date", "actual", "weekday_lift")

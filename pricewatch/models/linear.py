@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +42,13 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _labelled_vectors(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    return with_vector(rows, features).select("features", F.col(label).cast("double").alias("label"))
+    return with_vector(rows, features).selectExpr("features", f"double({label}) AS label")
 
 
-def _weighted_sum(model, features: Sequence[str]) -> Column:
+def _weighted_sum(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+) -> Column:
+    """Six places hide the noise that the order of summing leaves in a fit, so reruns agree."""
     weights = zip(features, model.coefficients.toArray(), strict=True)
-    terms = (F.col(name).cast("double") * float(weight) for name, weight in weights)
-    return sum(terms, F.lit(model.intercept))
+    terms = [f"{weight:.6f}D * double({name})" for name, weight in weights]
+    return F.expr(" + ".join([f"{model.intercept:.6f}D", *terms]))

@@ -34,7 +34,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while several writes use them. Their lineage stays, so a lost part is redone."""
+    """Keep ``rows`` while several writes use them. A part that is lost is computed again."""
     try:
         yield rows.persist()
     finally:

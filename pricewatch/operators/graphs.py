@@ -17,9 +17,9 @@ _STEPS_PER_SAVE = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the smallest node that it is connected with, its ``root``.
 
-    ``edges`` has two columns, the ends of each undirected edge. Roots themselves get no row. This is
-    the alternation of large-star and small-star steps by Kiveris et al. (2014), which needs about a
-    logarithmic number of steps even for one long chain.
+    ``edges`` has two columns, the ends of each undirected edge. Roots themselves get no row. This
+    is the alternation of large-star and small-star steps by Kiveris et al. (2014), which needs
+    about a logarithmic number of steps even for one long chain.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -67,14 +67,18 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     # even_shares[k] is what each node was handed k iterations ago.
     even_shares = []
     for _ in steps:
-        travelling = sum(share * total for share, total in zip(even_shares, under_way, strict=False))
+        travelling = sum(
+            share * total for share, total in zip(even_shares, under_way, strict=False)
+        )
         even_shares.insert(0, (1 - travelling) / node_count)
-    score = " + ".join(f"{share!r}D * {step}" for share, step in zip(even_shares, steps, strict=True))
+    score = " + ".join(
+        f"{share!r}D * {step}" for share, step in zip(even_shares, steps, strict=True)
+    )
     return walks.selectExpr("node", f"{score} AS score")
 
 
 def _walk(links: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Start one unit on every node; ``arrived[k]`` is how much of it is on the node k steps later."""
+    """Start one unit on every node; ``arrived[k]`` is how much is on a node k steps later."""
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("total"))
     moves = attach(links, outgoing, ["source"]).selectExpr(
         "source AS node", "target", f"{damping}D * weight / total AS share"

@@ -73,7 +73,8 @@ def assign_record_id(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -
         .agg(F.min(opened_at).alias("first_opened"), F.max(opened_at).alias("last_opened"))
         .withColumn("open_before", open_before)
     )
-    home = F.when(F.expr("line_no > first_opened"), F.col("block")).otherwise(block_of("open_before"))
+    opened_here = F.col("line_no") > F.col("first_opened")
+    home = F.when(opened_here, F.col("block")).otherwise(block_of("open_before"))
     continuations = (
         placed.where(~fields.opens_record("line"))
         .join(blocks, _BLOCK)

@@ -30,12 +30,13 @@ def owners_by_day(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def fill_seller_group(snapshots: DataFrame) -> DataFrame:
-    """Add ``filled_group`` and ``group_date``: the seller's owner as of each sighting's day.
+def fill_seller_group(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``filled_group`` and ``group_date``: the seller's owner as of each row's day.
 
-    Any listing of the seller can supply the owner, so filter the result and not the input.
+    Any listing of the seller can supply the owner, so ``history`` has to be unfiltered, while
+    ``rows`` can be any selection or summary of it.
     """
-    return attach(snapshots, owners_by_day(snapshots), SELLER_DAY)
+    return attach(rows, owners_by_day(history), SELLER_DAY)
 
 
 def latest_seller_group(snapshots: DataFrame) -> DataFrame:
@@ -43,7 +44,9 @@ def latest_seller_group(snapshots: DataFrame) -> DataFrame:
     return (
         snapshots.where(known("seller"))
         .groupBy("seller")
-        .agg(newest_sighting()["seller_group"].alias("latest_group"), F.count("*").alias("sightings"))
+        .agg(
+            newest_sighting()["seller_group"].alias("latest_group"), F.count("*").alias("sightings")
+        )
     )
 
 

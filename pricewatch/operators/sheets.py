@@ -39,11 +39,11 @@ SHEET_ORDER = [*SECTION, "kind_order", *_WITHIN_SECTION]
 
 
 def sheet_rows(summary: DataFrame, sheet_keys: Sequence[str], title: str, as_of: date) -> DataFrame:
-    """All rows of one sheet per value of ``sheet_keys``, unordered, with ``row_kind`` and ``label``.
+    """All rows of one sheet per value of ``sheet_keys``, unordered. No sheet is without data.
 
-    ``label`` is the text of the row's first cell. No sheet is made without data rows.
+    Each row gets its ``row_kind``, and as its ``label`` the text of its first cell.
     """
-    sections = sections_by_representative(summary, *sheet_keys).drop("row_count")
+    sections = sections_by_representative(summary, *sheet_keys).select(*sheet_keys, *SECTION)
     tops = _rows_of_kinds(sections.select(*sheet_keys).distinct(), "title", "margin", "margin")
     frames = _rows_of_kinds(sections, "representative", "client", "header", "blank")
     rows = (
@@ -59,9 +59,9 @@ def sheet_rows(summary: DataFrame, sheet_keys: Sequence[str], title: str, as_of:
     return rows.withColumns({"label": label, "kind_order": kind_order})
 
 
-def sort_sections(rows: DataFrame, sheet_keys: Sequence[str]) -> DataFrame:
-    """Put the result of ``sheet_rows`` in reading order."""
-    return sort_rows(rows, *sheet_keys, *SHEET_ORDER)
+def sort_sections(summary: DataFrame, sheet_keys: Sequence[str]) -> DataFrame:
+    """Put daily report rows in reading order: by representative, then client, then listing."""
+    return sort_rows(summary, *sheet_keys, *SUMMARY_ORDER)
 
 
 def layout_report_rows(rows: DataFrame, sheet_keys: Sequence[str]) -> DataFrame:

@@ -61,9 +61,9 @@ def streak_days(snapshots: DataFrame) -> DataFrame:
     return listing_days(snapshots).withColumn("streak_id", streak_id)
 
 
-def assign_streak_id(sightings: DataFrame, days: DataFrame) -> DataFrame:
-    """Give each sighting the ``streak_id`` of its row in ``days``, a result of ``streak_days``."""
-    return attach(sightings, days.select(*LISTING_DAY, "streak_id"), LISTING_DAY)
+def assign_streak_id(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Keep the rows that have one of ``days``, taken from ``streak_days``, and add its streak."""
+    return attach(rows, days.select(*LISTING_DAY, "streak_id"), LISTING_DAY, "inner")
 
 
 def aggregate_streaks(violations: DataFrame) -> DataFrame:
@@ -71,25 +71,26 @@ def aggregate_streaks(violations: DataFrame) -> DataFrame:
     return violations.groupBy("listing_id", "streak_id", "filled_group", *_OFFER).agg(
         F.min("snapshot_date").alias("first_violation_date"),
         F.max("snapshot_date").alias("last_violation_date"),
-        F.count("*").alias("violation_days"),
+        F.sum("copies").alias("violation_days"),
     )
 
 
-def streak_sightings(snapshots: DataFrame) -> DataFrame:
-    """The violating sightings, each with its streak and its seller's owner at the time."""
-    violations = keep_violations(fill_seller_group(snapshots))
-    return assign_streak_id(violations, streak_days(snapshots).where("violating"))
-
-
 def violation_streaks(snapshots: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Every streak of a watched product, in the ``restricted`` or ``monitored`` category."""
-    streaks = aggregate_streaks(drop_unmonitored(streak_sightings(snapshots)))
-    category = F.when(is_restricted(), "restricted").otherwise("monitored")
-    return (
-        exclude_listings(streaks, excluded)
-        .withColumns({"category": category, **split_group_lenient("filled_group")})
-        .select("category", *STREAK_COLUMNS)
+    """Every streak of a watched product, in the ``restricted`` or ``monitored`` category.
+
+    Owners and streaks are worked out on narrow daily summaries of the whole history. Only the
+    violations travel with all their columns, and copies of one travel as a single row.
+    """
+    violations = (
+        drop_unmonitored(keep_violations(snapshots))
+        .groupBy(*LISTING_DAY, *_OFFER)
+        .agg(F.count("*").alias("copies"))
     )
+    days = exclude_listings(streak_days(snapshots).where("violating"), excluded)
+    streaks = aggregate_streaks(assign_streak_id(fill_seller_group(violations, snapshots), days))
+    category = F.when(is_restricted(), "restricted").otherwise("monitored")
+    labelled = streaks.withColumns({"category": category, **split_group_lenient("filled_group")})
+    return labelled.select("category", *STREAK_COLUMNS)
 
 
 def streak_order() -> list[ColumnOrName]:

@@ -69,8 +69,12 @@ def restricted_by_client(restricted: DataFrame, state: DataFrame, as_of: date) -
 
 
 def sections_by_representative(summary: DataFrame, *sheet_keys: str) -> DataFrame:
-    """One row per section of a sheet, with its ``row_count``."""
-    return summary.groupBy(*sheet_keys, *SECTION).agg(F.count("*").alias("row_count"))
+    """One row per section of a sheet, with its size and how bad its violations are."""
+    return summary.groupBy(*sheet_keys, *SECTION).agg(
+        F.count("*").alias("row_count"),
+        F.expr("count_if(severity = 'high')").alias("high_rows"),
+        F.max("violation_days").alias("longest_days"),
+    )
 
 
 def sections_by_client(restricted: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def _report_rows(sightings: DataFrame, state: DataFrame, as_of: date) -> DataFra
 
 
 def _report_keys(rows: DataFrame) -> DataFrame:
-    """A key per client name. Names that share a slug get a suffix, so no report replaces another."""
+    """A key per client name. Names that share a slug get a suffix, to keep their reports apart."""
     names = rows.select("name").distinct().withColumn("slug", client_slug("name"))
     bearers = names.groupBy("slug").agg(F.count("*").alias("bearers"))
     suffixed = F.concat_ws("_", "slug", F.substring(F.md5("name"), 1, _KEY_SUFFIX_LENGTH))

@@ -52,7 +52,9 @@ def export_day_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     loaded = load_exported_days(tables, out_dir)
     stored = day_figures(stored_history(spark, out_dir).read())
     before = tables.snapshots().groupBy("snapshot_date").agg(F.count("*").alias("rows_before"))
-    days = flag_matches(attach(stored, before, ["snapshot_date"]), loaded, ["snapshot_date"], "loaded")
+    days = flag_matches(
+        attach(stored, before, ["snapshot_date"]), loaded, ["snapshot_date"], "loaded"
+    )
     return days.selectExpr(
         "snapshot_date",
         "IF(loaded, 'export', 'history') AS loaded_from",

@@ -68,7 +68,8 @@ def daily_severity_backfill(
 ) -> DataFrame:
     """Rebuild each listing's violation length and severity for every past day on which it violated.
 
-    Each day looks only backwards, so its rows are what a report issued on that day would have shown.
+    Each day looks only backwards, so its rows are what a report issued on that day would have
+    shown.
     """
     days = violation_state_by_day(Tables(spark, data_dir).snapshots())
     banded = days.withColumn("severity", severity_band()["severity"])

@@ -32,9 +32,9 @@ def ledger_trial_balance(
         "unit": "business_unit",
         "account": "account",
     }
-    entries = read_entries(Tables(spark, data_dir), company_banner).withColumn("month_start", month_start("entry_date"))
+    entries = read_entries(Tables(spark, data_dir), company_banner)
     totals = with_subtotals(
-        entries,
+        entries.withColumn("month_start", month_start("entry_date")),
         grains,
         entry_count=F.count("*"),
         suspect_count=F.count_if("suspect"),

@@ -47,7 +47,9 @@ def ledger_unbalanced_postings(
     )
     return (
         postings.withColumn("unbalanced", F.expr("debit_total != credit_total"))
-        .withColumn("broken_sequence", F.expr("numbers != entry_count OR last_number != entry_count"))
+        .withColumn(
+            "broken_sequence", F.expr("numbers != entry_count OR last_number != entry_count")
+        )
         .where("unbalanced OR broken_sequence")
         .drop("numbers", "last_number")
     )

@@ -1,7 +1,8 @@
 -- Each printed line with its role and its record.
 WITH marked AS (
     SELECT *,
-           regexp_matches(line, '^(-{64}|ACME|Página:|Período:|Cenário Contábil:|Data {7}Histórico)')
+           regexp_matches(
+               line, '^(-{64}|ACME|Página:|Período:|Cenário Contábil:|Data {7}Histórico)')
                OR NOT regexp_matches(line, '{{non_space}}') AS noise
     FROM ledger_lines
 )

@@ -18,12 +18,13 @@ def relisting_chains(
     """Trace each listing back, through its predecessors, to the first listing of the same offer.
 
     A predecessor is a listing of the same seller and product that was last seen up to
-    ``max_gap_days`` before this one first was. ``depth`` is the number of relistings since the root.
+    ``max_gap_days`` before this one first was. ``depth`` is the number of relistings since the
+    root.
     """
     sightings = Tables(spark, data_dir).dated_snapshots("listing_id", *_OFFER)
     listings = materialize(_lifetimes(sightings))
     predecessors = materialize(_predecessors(listings, max_gap_days))
-    paths = follow_to_root(predecessors.toDF("node", "parent")).withColumnRenamed("node", "listing_id")
+    paths = follow_to_root(predecessors.toDF("node", "parent")).toDF("listing_id", "root", "depth")
     traced = (
         listings.join(predecessors.join(paths, "listing_id"), "listing_id", "left")
         .withColumn("root_id", F.coalesce("root", "listing_id"))
@@ -46,7 +47,9 @@ def _lifetimes(sightings: DataFrame) -> DataFrame:
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     )
-    return listings.select("listing_id", "usual.seller", "usual.product_code", "first_day", "last_day")
+    return listings.select(
+        "listing_id", "usual.seller", "usual.product_code", "first_day", "last_day"
+    )
 
 
 def _predecessors(listings: DataFrame, max_gap_days: int) -> DataFrame:

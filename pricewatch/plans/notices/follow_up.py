@@ -46,7 +46,9 @@ def notice_cure_rates(
     tables = Tables(spark, data_dir)
     sightings = tables.dated_snapshots("listing_id")
     cases = (
-        listing_days(sightings).withColumn("later", violating_after(deadline_days)).where("violating")
+        listing_days(sightings)
+        .withColumn("later", violating_after(deadline_days))
+        .where("violating")
     )
     cited = _cited(sightings.where(violates()), tables.read("notice_log"))
     notified = cited.withColumnRenamed("notice_day", "snapshot_date")
@@ -69,4 +71,4 @@ def _cited(sightings: DataFrame, log: DataFrame) -> DataFrame:
         client_name().alias("client"), F.col("snapshot_date").alias("notice_day"), "listing_id"
     )
     notices = sent_notices(log).distinct()
-    return attach(owned, notices, ["client", "notice_day"], "left_semi").distinct()
+    return attach(owned.distinct(), notices, ["client", "notice_day"], "left_semi")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.functions.notices import attachment_name
+from pricewatch.functions.notices import last_path_part
 from pricewatch.functions.nulls import or_zero
 from pricewatch.operators.notices import (
     DEFAULT_WORDING,
@@ -76,9 +76,7 @@ def unclaimed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Recipients whose attachment differs from the file's name only in case are counted as near
     misses, and one of them is named.
     """
-    wanted = Tables(spark, data_dir).recipients().select(
-        "address", attachment_name().alias("file_name")
-    )
+    wanted = Tables(spark, data_dir).recipients().withColumn("file_name", last_path_part())
     lower_name = F.lower("file_name").alias("lower_name")
     near_misses = wanted.groupBy(lower_name).agg(
         F.count("*").alias("near_recipients"), F.min("address").alias("near_address")

@@ -38,15 +38,20 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     seller_moved = F.expr("price != old_price")
     list_moved = F.expr("suggested_price != old_suggested_price")
-    is_below, was_below = F.expr("price < suggested_price"), F.expr("old_price < old_suggested_price")
+    is_below = F.expr("price < suggested_price")
+    was_below = F.expr("old_price < old_suggested_price")
     cause = F.when(~list_moved, "seller").when(~seller_moved, "list").otherwise("both")
-    crossing = F.when(is_below == was_below, "none").when(is_below, "fell_below").otherwise("recovered")
-    return moves.where(seller_moved | list_moved).withColumns({"cause": cause, "crossing": crossing})
+    crossing = (
+        F.when(is_below == was_below, "none").when(is_below, "fell_below").otherwise("recovered")
+    )
+    changes = moves.where(seller_moved | list_moved)
+    return changes.withColumns({"cause": cause, "crossing": crossing})
 
 
 def product_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each product's lowest, exact median and highest offer per day, and who is cheapest."""
-    priced = Tables(spark, data_dir).dated_snapshots("listing_id", "product_code").where("price > 0")
+    sightings = Tables(spark, data_dir).dated_snapshots("listing_id", "product_code")
+    priced = sightings.where("price > 0")
     named_first = F.struct("price", F.isnull("seller"), "seller")
     sellers = (
         priced.groupBy(*_PRODUCT_DAY, "seller")
@@ -95,7 +100,9 @@ def price_outlier_listings(
         )
         .where("2 * odd_offers > judged_offers")
     )
-    return flag_matches(proposed, tables.read("excluded_listings"), ["listing_id"], "already_excluded")
+    return flag_matches(
+        proposed, tables.read("excluded_listings"), ["listing_id"], "already_excluded"
+    )
 
 
 def product_price_trend(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -12,5 +12,6 @@ SELECT q.listing_id, q.snapshot_date, p.snapshot_date AS previous_day,
             WHEN q.price = p.price THEN 'list' ELSE 'both' END AS cause,
        CASE WHEN q.below AND NOT p.below THEN 'fell_below'
             WHEN p.below AND NOT q.below THEN 'recovered' ELSE 'none' END AS crossing
-FROM quotes q ASOF JOIN quotes p ON q.listing_id = p.listing_id AND q.snapshot_date > p.snapshot_date
+FROM quotes q
+ASOF JOIN quotes p ON q.listing_id = p.listing_id AND q.snapshot_date > p.snapshot_date
 WHERE q.price <> p.price OR q.suggested_price <> p.suggested_price

@@ -11,7 +11,8 @@ WITH offers AS (
            CASE WHEN valid_from IS NULL THEN 'unlisted' WHEN is_restricted THEN 'restricted'
                 WHEN price < list_price THEN 'below' ELSE 'ok' END AS status
     FROM offers o
-    ASOF LEFT JOIN {{price_versions}} v ON o.product_code = v.product_code AND judged_on >= valid_from
+    ASOF LEFT JOIN {{price_versions}} v
+      ON o.product_code = v.product_code AND judged_on >= valid_from
 )
 SELECT listing_id, product_code, price,
        first(list_price ORDER BY judged_on) AS old_list_price,

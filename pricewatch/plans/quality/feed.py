@@ -20,7 +20,7 @@ _FLAWS = {
 
 
 def feed_outage_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the days on which the feed was ``missing``, or ``thin`` compared with the week before."""
+    """Spot the days on which the feed was ``missing``, or ``thin`` against the week before."""
     return feed_status(Tables(spark, data_dir).snapshots())
 
 
@@ -28,7 +28,8 @@ def snapshot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each day of the history, the flaws that distort streaks and reports.
 
     Besides repeats and nulls, these are differences whose sign contradicts the prices, listings
-    with two prices and sellers with two owners. Rows with an unreadable date form a day of their own.
+    with two prices and sellers with two owners. Rows with an unreadable date form a day of their
+    own.
     """
     tables = Tables(spark, data_dir)
     stored, typed = tables.read("listing_snapshots"), tables.snapshots()

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.functions.notices import attachment_name
-from pricewatch.functions.nulls import or_zero
+from pricewatch.functions.nulls import known
 from pricewatch.operators.filters import keep_restricted
+from pricewatch.operators.joins import attach
 from pricewatch.operators.notices import DEFAULT_WORDING, Wording, notification_outbox
 from pricewatch.operators.state import derive_restricted_state, derive_violation_state
-from pricewatch.operators.summaries import SECTION, daily_summary, restricted_by_client
+from pricewatch.operators.summaries import (
+    daily_summary,
+    restricted_by_client,
+    sections_by_client,
+    sections_by_representative,
+)
 from pricewatch.plans.history.loading import load_exported_days, stored_history
 from pricewatch.settings import LAST_EXPORT_DATE
 from pricewatch.sinks.outbox import write_outbox
@@ -91,7 +97,7 @@ class DailyRun:
         attachments = manifest.select(
             "file_name", F.concat(F.lit(f"{folder}/"), "path").alias("attachment_path")
         )
-        recipients = self._wanted_files().join(attachments, "file_name")
+        recipients = self._recipients().join(attachments, "file_name")
         outbox = notification_outbox(recipients, manifest, self.as_of, self.wording)
         write_outbox(outbox, f"{self.out_dir}/outbox", self.as_of)
 
@@ -99,18 +105,20 @@ class DailyRun:
         """One row per section of the stored reports."""
         summary = read_like(self._summary, self._folder("summary"))
         restricted = read_like(self._restricted, self._folder("restricted_listings"))
-        rows = summary.withColumn("report", F.lit("summary")).unionByName(
-            restricted.withColumn("report", F.lit("restricted")), allowMissingColumns=True
+        clients = sections_by_client(restricted).withColumns(
+            {"report": F.lit("restricted"), "file_name": F.concat("report_key", F.lit(".xlsx"))}
         )
-        file_name = F.concat("report_key", F.lit(".xlsx")).alias("file_name")
-        sections = rows.groupBy("report", *SECTION, file_name).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("severity") == "high").alias("high_rows"),
-            F.max("violation_days").alias("longest_days"),
+        sections = (
+            sections_by_representative(summary)
+            .select(F.lit("summary").alias("report"), "*")
+            .unionByName(clients, allowMissingColumns=True)
+        )
+        audience = self._recipients().where(known("file_name")).groupBy("file_name").count()
+        return (
+            attach(sections, audience, ["file_name"])
+            .withColumn("recipient_count", F.zeroifnull("count"))
+            .drop("report_key", "file_name", "count")
         )
-        audience = self._wanted_files().groupBy("file_name").agg(F.count("*").alias("recipient_count"))
-        counted = sections.join(audience, "file_name", "left").drop("file_name")
-        return counted.withColumn("recipient_count", or_zero("recipient_count"))
 
     @cached_property
     def _history(self) -> DataFrame:
@@ -125,8 +133,9 @@ class DailyRun:
         state = self._state("daily_restricted_state")
         return restricted_by_client(keep_restricted(self._history), state, self.as_of)
 
-    def _wanted_files(self) -> DataFrame:
-        return self.tables.recipients().select("address", "cc", attachment_name().alias("file_name"))
+    def _recipients(self) -> DataFrame:
+        wanted = attachment_name().alias("file_name")
+        return self.tables.recipients().select("address", "cc", wanted)
 
     def _state(self, name: str) -> DataFrame:
         return self.spark.read.schema(STATE).parquet(self._folder(name))

@@ -40,7 +40,9 @@ def violation_streak_report(
     return write_detail_report(streaks, f"{output_folder(spark, out_dir)}/streak_report", as_of)
 
 
-def streak_sheet_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def streak_sheet_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export both streak reports as sorted delimited text with day-first dates.
 
     Returns the identifying columns as read back from the text, with each streak's sheet row.
@@ -76,13 +78,16 @@ def streak_report_refresh(
 
     One late row can split or join streaks and change the owner of the seller's other listings, so
     the report is derived again and compared with the stored one. Each ``added`` and ``removed`` row
-    goes to a log. Exported rows are remembered from run to run, and applying them again is harmless.
+    goes to a log. Exported rows are remembered from run to run, and applying them again is
+    harmless.
     """
     tables = Tables(spark, data_dir)
     history, excluded = tables.snapshots(), tables.read("excluded_listings")
     folder = f"{output_folder(spark, out_dir)}/refreshed_streaks"
     report = VersionedTable(spark, f"{folder}/report")
-    old = report.read() if report.versions() else report.publish(violation_streaks(history, excluded))
+    if not report.versions():
+        report.publish(violation_streaks(history, excluded))
+    old = report.read()
 
     exported = latest_sightings(usable_rows(validate_exports(tables.exports())))
     applied = VersionedTable(spark, f"{folder}/exported_sightings", exported.schema)

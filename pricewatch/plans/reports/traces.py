@@ -25,7 +25,7 @@ def streak_report_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     snapshots = tables.snapshots()
-    placed = assign_streak_id(fill_seller_group(snapshots), streak_days(snapshots))
+    placed = assign_streak_id(fill_seller_group(snapshots, snapshots), streak_days(snapshots))
     flagged = flag_matches(placed, tables.read("excluded_listings"), ["listing_id"], "excluded")
     outcome = (
         F.when(F.col("is_violation") == 0, "compliant")
@@ -36,16 +36,21 @@ def streak_report_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("monitored")
     )
     return flag_violation(flagged).select(
-        *LISTING_DAY, "seller", "filled_group", "is_violation", "streak_id", outcome.alias("outcome")
+        *LISTING_DAY,
+        "seller",
+        "filled_group",
+        "is_violation",
+        "streak_id",
+        outcome.alias("outcome"),
     )
 
 
 def daily_report_trace(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Show what the ``summary`` and the ``restricted`` reports do with each sighting of the day.
 
-    A sighting is ``reported``, once for each of its ``stored_rows`` in the state, unless it is of an
-    ``other_product``, is ``not_in_state`` or is ``unassigned``. Its own price test is shown beside
-    that, since the reports go by the state alone.
+    A sighting is ``reported``, once for each of its ``stored_rows`` in the state, unless it is of
+    an ``other_product``, is ``not_in_state`` or is ``unassigned``. Its own price test is shown
+    beside that, since the reports go by the state alone.
     """
     tables = Tables(spark, data_dir)
     summary = _with_state(tables.snapshots(as_of), tables.violation_state(), "summary")
@@ -53,7 +58,9 @@ def daily_report_trace(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
         tables.restricted_snapshots(as_of), tables.restricted_state(), "restricted"
     )
     outcome = (
-        F.when((F.col("report") == "summary") & (is_restricted() | is_unmonitored()), "other_product")
+        F.when(
+            (F.col("report") == "summary") & (is_restricted() | is_unmonitored()), "other_product"
+        )
         .when(F.isnull("stored_rows"), "not_in_state")
         .when(~known("client", "representative"), "unassigned")
         .otherwise("reported")
@@ -72,4 +79,5 @@ def daily_report_trace(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
 
 
 def _with_state(snapshot: DataFrame, state: DataFrame, report: str) -> DataFrame:
-    return attach(snapshot, collapse_state(state), ["listing_id"]).withColumn("report", F.lit(report))
+    sightings = snapshot.withColumn("report", F.lit(report))
+    return attach(sightings, collapse_state(state), ["listing_id"])

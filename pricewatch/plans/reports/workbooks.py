@@ -48,7 +48,8 @@ def summary_workbook_export(
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Render the daily price summary as a workbook with a section per representative and client."""
-    summary = summary_rows(Tables(spark, data_dir), as_of).withColumn("report_key", F.lit("summary"))
+    rows = summary_rows(Tables(spark, data_dir), as_of)
+    summary = rows.withColumn("report_key", F.lit("summary"))
     parts = report_parts(summary, SUMMARY_ORDER, rows_per_file)
     workbooks = sectioned_workbooks(parts, PRICE_REPORT_TITLE, as_of)
     path = dated_folder(f"{output_folder(spark, out_dir)}/summary_workbooks", as_of)
@@ -68,6 +69,8 @@ def streak_workbook_export(
     keyed = streaks.withColumnRenamed("category", "report_key")
     parts = report_parts(keyed, streak_order(), rows_per_file)
     headings = {name: name for name in STREAK_COLUMNS}
-    workbooks = table_workbooks(parts, STREAK_SHEET, headings, dated_title(PRICE_REPORT_TITLE, as_of))
+    workbooks = table_workbooks(
+        parts, STREAK_SHEET, headings, dated_title(PRICE_REPORT_TITLE, as_of)
+    )
     path = f"{output_folder(spark, out_dir)}/streak_workbooks"
     return publish_workbooks(workbooks, part_manifest(parts), path)

@@ -14,7 +14,6 @@ from pricewatch.functions.listings import (
 )
 from pricewatch.functions.nulls import is_true
 from pricewatch.functions.owners import is_assigned, split_group_lenient
-from pricewatch.operators.joins import attach
 from pricewatch.operators.ordering import first_rows
 from pricewatch.operators.ownership import fill_seller_group
 from pricewatch.operators.streaks import LISTING_DAY
@@ -30,14 +29,16 @@ def compliance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     grains = {"month": "month_start", "representative": "representative", "client": "client"}
     offender = F.when(violates(), F.col("listing_id")).alias("offender")
+    history = Tables(spark, data_dir).dated_snapshots()
+    by_day = history.groupBy("seller", "snapshot_date", offender).agg(
+        F.count("*").alias("sightings"),
+        F.count_if(violates()).alias("violations"),
+        F.sum(shortfall()).alias("shortfall"),
+    )
     by_listing = (
-        fill_seller_group(Tables(spark, data_dir).dated_snapshots())
-        .groupBy(month_start().alias("month_start"), "filled_group", offender)
-        .agg(
-            F.count("*").alias("sightings"),
-            F.count_if(violates()).alias("violations"),
-            F.sum(shortfall()).alias("shortfall"),
-        )
+        fill_seller_group(by_day, history)
+        .groupBy(month_start().alias("month_start"), "filled_group", "offender")
+        .agg(*(F.sum(name).alias(name) for name in ("sightings", "violations", "shortfall")))
     )
     totals = with_subtotals(
         by_listing.withColumns(split_group_lenient("filled_group")),

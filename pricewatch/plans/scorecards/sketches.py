@@ -1,4 +1,4 @@
-"""Estimates from sketches of fixed size, which shuffle kilobytes where exact figures shuffle rows."""
+"""Estimates from sketches of fixed size, where exact figures would have to shuffle every row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +87,7 @@ def approx_discount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sellers, owners and products that each account for 0.2% or more of all violations."""
+    """Find the sellers, owners and products that each have 0.2% or more of all violations."""
     violations = keep_violations(Tables(spark, data_dir).read("listing_snapshots"))
     values = violations.unpivot([], _DIMENSIONS, "dimension", "item").where(known("item"))
     most_that_can_be_heavy = int(1 / HEAVY_SHARE) * 2

@@ -1,13 +1,6 @@
--- Every pair of client names compared outright.
-WITH names AS (
-    SELECT regexp_replace(split_part(seller_group, '-', 1), '{{outer_space}}', '', 'g') AS name,
-           regexp_replace(lower(strip_accents(name)), '[^a-z0-9]', '', 'g') AS fold,
-           count(*) AS n
+-- Client names that are at most one edit apart.
+WITH spellings AS (
+    SELECT regexp_replace(split_part(seller_group, '-', 1), '{{outer_space}}', '', 'g') AS name
     FROM listing_snapshots
-    WHERE seller_group IS NOT NULL
-    GROUP BY ALL
 )
-SELECT a.name AS name_a, b.name AS name_b, levenshtein(a.fold, b.fold)::INT AS distance,
-       a.n AS rows_a, b.n AS rows_b
-FROM names a JOIN names b ON a.name < b.name
-WHERE a.fold <> '' AND b.fold <> '' AND distance <= 1
+SELECT * FROM {{near_name_pairs}}

@@ -2,11 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.functions.nulls import known
-from pricewatch.functions.owners import client_name
+from pricewatch.functions.owners import client_name, split_group_lenient
 from pricewatch.functions.text import fold_name, null_if_empty
 from pricewatch.operators.graphs import connected_components
 from pricewatch.operators.joins import attach
@@ -23,30 +23,17 @@ def client_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     Case, accents, spaces and punctuation aside, the names of a pair are equal (``distance`` 0) or
     one edit apart (1). The row counts show which spelling is the usual one. No pair is missed.
     """
-    names = materialize(
-        Tables(spark, data_dir)
-        .read("listing_snapshots")
-        .groupBy(client_name().alias("name"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("word", fold_name("name"))
-        .where("word != ''")
-    )
-    words = names.select("word").distinct()
-    related = one_edit_pairs(words).selectExpr("word_a", "word_b", "1 AS distance")
-    related = related.union(words.selectExpr("word", "word", "0"))
-    spelling = F.struct("name", "rows")
-    pairs = (
-        related.join(names.select(F.col("word").alias("word_a"), spelling.alias("one")), "word_a")
-        .join(names.select(F.col("word").alias("word_b"), spelling.alias("other")), "word_b")
-        .where("distance = 1 OR one < other")
-    )
-    return pairs.selectExpr(
-        "least(one, other).name AS name_a",
-        "greatest(one, other).name AS name_b",
-        "distance",
-        "least(one, other).rows AS rows_a",
-        "greatest(one, other).rows AS rows_b",
-    )
+    return _near_matches(Tables(spark, data_dir).read("listing_snapshots"), client_name())
+
+
+def representative_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find spellings of one representative, each of which gets its own sections in the reports.
+
+    Pairs are found as in ``client_name_near_matches``. Names are not stripped, because the reports
+    do not strip them either.
+    """
+    representative = split_group_lenient()["representative"]
+    return _near_matches(Tables(spark, data_dir).read("listing_snapshots"), representative)
 
 
 def similar_seller_assortments(
@@ -103,3 +90,28 @@ def seller_client_networks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("seller_count"), F.zeroifnull(F.sum("clients")).alias("client_count")
     )
     return attach(members.drop("clients"), sizes, ["network"])
+
+
+def _near_matches(sightings: DataFrame, name: Column) -> DataFrame:
+    names = materialize(
+        sightings.groupBy(name.alias("name"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("word", fold_name("name"))
+        .where("word != ''")
+    )
+    words = names.select("word").distinct()
+    related = one_edit_pairs(words).selectExpr("word_a", "word_b", "1 AS distance")
+    related = related.union(words.selectExpr("word", "word", "0"))
+    spelling = F.struct("name", "rows")
+    pairs = (
+        related.join(names.select(F.col("word").alias("word_a"), spelling.alias("one")), "word_a")
+        .join(names.select(F.col("word").alias("word_b"), spelling.alias("other")), "word_b")
+        .where("distance = 1 OR one < other")
+    )
+    return pairs.selectExpr(
+        "least(one, other).name AS name_a",
+        "greatest(one, other).name AS name_b",
+        "distance",
+        "least(one, other).rows AS rows_a",
+        "greatest(one, other).rows AS rows_b",
+    )

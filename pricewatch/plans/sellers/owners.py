@@ -22,10 +22,9 @@ def seller_group_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     The owner is the last one that any listing of the seller named up to that day, on
     ``group_date``. Sightings without a seller or a readable date get none.
     """
-    filled = fill_seller_group(Tables(spark, data_dir).snapshots())
-    return filled.select(
-        "listing_id", "snapshot_date", "seller", "seller_group", "group_date", "filled_group"
-    ).withColumns(split_group_lenient("filled_group"))
+    history = Tables(spark, data_dir).snapshots()
+    sightings = history.select("listing_id", "snapshot_date", "seller", "seller_group")
+    return fill_seller_group(sightings, history).withColumns(split_group_lenient("filled_group"))
 
 
 def seller_ownership_history(

@@ -21,7 +21,9 @@ def undercut_followers(spark: SparkSession, data_dir: str, within_days: int = 3)
     ``within_days`` later follows it. Returns one row per leader and follower.
     """
     cuts = materialize(_cuts(Tables(spark, data_dir).dated_snapshots("seller", "product_code")))
-    days_after = F.sequence(F.date_add("snapshot_date", 1), F.date_add("snapshot_date", within_days))
+    days_after = F.sequence(
+        F.date_add("snapshot_date", 1), F.date_add("snapshot_date", within_days)
+    )
     leads = (
         cuts.groupBy(_PRODUCT_DAY)
         .agg(F.min(F.struct("cut_price", "seller"))["seller"].alias("leader"))
@@ -48,7 +50,8 @@ def price_leader_rank(spark: SparkSession, data_dir: str, iterations: int = 20)
             "follower AS source", "leader AS target", "follow_count AS weight"
         )
     )
-    followers = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("follower_count"))
+    leaders = links.groupBy(F.col("target").alias("node"))
+    followers = leaders.agg(F.count("*").alias("follower_count"))
     ranked = page_rank(links, iterations).join(followers, "node", "left")
     return ranked.select(F.col("node").alias("seller"), "score", or_zero("follower_count"))
 

@@ -2,8 +2,10 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row
 
 from pricewatch.storage.folders import full_uri, make_folder
 
@@ -18,9 +20,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     make_folder(spark, folder)
     uri = re.sub("^s3[an]:", "s3:", full_uri(spark, folder))
 
-    def store(rows) -> None:
-        from pyarrow.fs import FileSystem
-
+    def store(rows: Iterable[Row]) -> None:
         file_system, root = FileSystem.from_uri(uri)
         for file_name, file_bytes in rows:
             hidden = f"{root}/.{uuid.uuid4().hex}"

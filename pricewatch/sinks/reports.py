@@ -13,8 +13,8 @@ from pricewatch.functions import ColumnOrName
 from pricewatch.functions.labels import dated_title, file_stem
 from pricewatch.functions.text import null_if_empty, stripped
 from pricewatch.operators.evaluation import spread_by
-from pricewatch.operators.ordering import paginate, sort_rows
-from pricewatch.operators.sheets import SHEET_ORDER, SUMMARY_ORDER, sheet_cells, sheet_rows
+from pricewatch.operators.ordering import paginate
+from pricewatch.operators.sheets import SHEET_ORDER, sheet_cells, sheet_rows, sort_sections
 from pricewatch.operators.streaks import sort_streaks
 from pricewatch.settings import PRICE_REPORT_TITLE, RESTRICTED_REPORT_TITLE
 from pricewatch.storage.delimited import write_delimited
@@ -40,7 +40,7 @@ def write_summary_report(
 ) -> DataFrame:
     """Replace one day's summary, ordered by section, and return the stored rows."""
     titled = summary.withColumns({"report": F.lit("summary"), "title": dated_title(title, as_of)})
-    in_sections = sort_rows(titled, "report", *SUMMARY_ORDER)
+    in_sections = sort_sections(titled, ["report"])
     return save_table(in_sections, dated_folder(path, as_of), "report").select(summary.columns)
 
 

@@ -15,7 +15,6 @@ from pricewatch.settings import RESTRICTED_REPORT_TITLE, SUMMARY_SHEET
 from pricewatch.sinks.files import write_files
 from pricewatch.sinks.reports import ROWS_PER_FILE, client_manifest, report_parts
 from pricewatch.sinks.xlsx import number_cell, render_workbooks, text_cell, web_address
-from pricewatch.storage.parquet import dated_folder
 from pricewatch.storage.versions import VersionedTable
 
 _SUMMARY_WIDTHS = (12, 48, 48, 28, 12, 12, 12, 16, 16)
@@ -79,7 +78,9 @@ def table_workbooks(
     rows = data_rows.union(top_rows.selectExpr("file_name", "pos + 1", "col")).withColumns(
         {"merged": F.lit(False), "link": F.lit(None).cast("string")}
     )
-    return render_workbooks(spread_by(rows, "file_name"), sheet_name, [_TABLE_WIDTH] * len(headings))
+    return render_workbooks(
+        spread_by(rows, "file_name"), sheet_name, [_TABLE_WIDTH] * len(headings)
+    )
 
 
 def client_workbooks(
@@ -98,9 +99,10 @@ def publish_workbooks(workbooks: DataFrame, manifest: DataFrame, path: str) -> D
     """
     manifests = VersionedTable(manifest.sparkSession, f"{path}/manifest")
     version = manifests.next_version()
-    write_files(workbooks, f"{path}/files-{version}")
+    folder = f"files-{version}"
+    write_files(workbooks, f"{path}/{folder}")
     located = manifest.withColumns(
-        {"file_name": workbook_name(), "path": F.concat(F.lit(f"files-{version}/"), workbook_name())}
+        {"file_name": workbook_name(), "path": F.concat(F.lit(f"{folder}/"), workbook_name())}
     )
     return manifests.publish(located.drop("report"), version)
 

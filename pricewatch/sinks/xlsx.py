@@ -3,7 +3,9 @@
 Spark expressions render every cell; Python only zips the rows of one bounded file together.
 """
 
-from collections.abc import Sequence
+import io
+import zipfile
+from collections.abc import Callable, Sequence
 from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions import ColumnOrName
 from pricewatch.functions.listings import SEVERITY_COLOURS
-from pricewatch.functions.text import escape_markup, is_blank
+from pricewatch.functions.text import SPACE, escape_markup, null_if_empty, stripped
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+_LONGEST_LINK = 2079
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 _FONTS = {"regular": "", "bold": "<b/>", "link": '<u/><color rgb="FF0000FF"/>'}
@@ -45,10 +49,10 @@ def number_cell(number: ColumnOrName, style: Column | str = "plain") -> Column:
 
 
 def web_address(url: str) -> Column:
-    """A link target that can only open a web page, also for a URL without a scheme."""
-    address = F.col(url)
-    with_scheme = F.when(address.rlike(r"\A(?i)https?://"), address)
-    return F.when(~is_blank(address), F.coalesce(with_scheme, F.concat(F.lit("https://"), address)))
+    """A link target that can only open a web page; null if a spreadsheet would refuse it."""
+    address = null_if_empty(F.regexp_replace(stripped(url), SPACE, "%20"))
+    with_scheme = F.regexp_replace(address, r"(?i)\A(?!https?://)", "https://")
+    return F.when(F.length(with_scheme) <= _LONGEST_LINK, with_scheme)
 
 
 def render_workbooks(
@@ -56,9 +60,9 @@ def render_workbooks(
 ) -> DataFrame:
     """(``file_name``, ``file_bytes``) of one workbook per file.
 
-    Each row has its ``file_name``, ``row_no`` and rendered ``cells``, tells whether it is ``merged``
-    across the sheet, and may have a ``link`` for the cell at index ``link_column``. A file's rows
-    are brought together, so the caller has to bound their number.
+    Each row has its ``file_name``, ``row_no`` and rendered ``cells``, tells whether it is
+    ``merged`` across the sheet, and may have a ``link`` for the cell at index ``link_column``. A
+    file's rows are brought together, so the caller has to bound their number.
     """
     row_no, link = F.col("row_no"), F.col("link")
     last, linked = ascii_uppercase[len(widths) - 1], ascii_uppercase[link_column]
@@ -88,14 +92,11 @@ def render_workbooks(
     return files.select("file_name", _zipper(sheet_name)(sheet, links).alias("file_bytes"))
 
 
-def _zipper(sheet_name: str):
-    """A function from a sheet and its links to a workbook. It needs nothing of this package."""
+def _zipper(sheet_name: str) -> Callable[[Column, Column], Column]:
+    """From a sheet and its links to a workbook. As a closure, it runs without this package."""
     fixed_parts = _fixed_parts(sheet_name)
 
     def zip_workbook(sheet: str, links: str) -> bytes:
-        import io
-        import zipfile
-
         parts = {
             **fixed_parts,
             "xl/worksheets/sheet1.xml": sheet,
@@ -105,7 +106,7 @@ def _zipper(sheet_name: str):
         with zipfile.ZipFile(buffer, "w") as archive:
             for name, xml in parts.items():
                 # A bare ZipInfo has a fixed timestamp, so equal rows always give equal bytes.
-                archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
+                archive.writestr(zipfile.ZipInfo(name), _DECLARATION + xml, zipfile.ZIP_DEFLATED)
         return buffer.getvalue()
 
     return F.pandas_udf(lambda sheets, links: sheets.combine(links, zip_workbook), "binary")
@@ -173,9 +174,10 @@ def _style_sheet() -> str:
     fills = [f'<fill><patternFill patternType="{name}"/></fill>' for name in ("none", "gray125")]
     formats = []
     for font, colour, alignment in _STYLES.values():
+        font_id, fill_id = list(_FONTS).index(font), len(fills) if colour else 0
         formats.append(
-            f'<xf fontId="{list(_FONTS).index(font)}" fillId="{len(fills) if colour else 0}" '
-            f'applyFont="1" applyFill="1" applyAlignment="1"><alignment horizontal="{alignment}"/></xf>'
+            f'<xf fontId="{font_id}" fillId="{fill_id}" applyFont="1" applyFill="1" '
+            f'applyAlignment="1"><alignment horizontal="{alignment}"/></xf>'
         )
         if colour:
             fills.append(
@@ -183,7 +185,8 @@ def _style_sheet() -> str:
                 "</patternFill></fill>"
             )
     return (
-        f'<styleSheet xmlns="{_MAIN}"><fonts>{"".join(fonts)}</fonts><fills>{"".join(fills)}</fills>'
+        f'<styleSheet xmlns="{_MAIN}">'
+        f"<fonts>{''.join(fonts)}</fonts><fills>{''.join(fills)}</fills>"
         "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
-        f'<cellXfs>{"".join(formats)}</cellXfs></styleSheet>'
+        f"<cellXfs>{''.join(formats)}</cellXfs></styleSheet>"
     )

@@ -31,7 +31,7 @@ def scan_snapshots(
     With ``day``, only that day is read: the test is made on folder names or on the stored text,
     where the file reader can use it to skip data.
     """
-    if _is_stored_by_day(spark, path):
+    if is_stored_by_day(spark, path):
         rows = scan(spark, path, schemas.SNAPSHOTS_BY_DAY, fmt).select(schemas.SNAPSHOT_COLUMNS)
         return on_date(rows, day) if day else rows
     rows = scan(spark, path, schemas.TEXT_DATED_SNAPSHOTS, fmt)
@@ -42,7 +42,7 @@ def scan_snapshots(
 
 def scan_text_dated_snapshots(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A history with its dates as text, unreadable ones included, however it is stored."""
-    if not _is_stored_by_day(spark, path):
+    if not is_stored_by_day(spark, path):
         return scan(spark, path, schemas.TEXT_DATED_SNAPSHOTS, fmt)
     text = F.coalesce(format_day_first("snapshot_date"), "unread_date")
     rows = scan(spark, path, schemas.SNAPSHOTS_BY_DAY, fmt)
@@ -80,5 +80,6 @@ def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> None:
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
 
 
-def _is_stored_by_day(spark: SparkSession, path: str) -> bool:
+def is_stored_by_day(spark: SparkSession, path: str) -> bool:
+    """Whether a table has one folder per ``snapshot_date``."""
     return any_match(spark, f"{path}/snapshot_date=*")

@@ -1,5 +1,11 @@
 """A folder of XLSX client reports, which may have been edited by hand, as a table of cells."""
 
+import io
+import posixpath
+import zipfile
+import zlib
+from xml.etree import ElementTree
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +27,6 @@ def first_column_cells(files: DataFrame, sheet_name: str = SUMMARY_SHEET) -> Dat
     """
 
     def read_column(content: bytes) -> list[dict]:
-        import io
-        import posixpath
-        import zipfile
-        import zlib
-        from xml.etree import ElementTree
-
         def elements(part: str, tag: str) -> list[ElementTree.Element]:
             name = posixpath.join("/xl", part).lstrip("/")
             if name not in archive.namelist():

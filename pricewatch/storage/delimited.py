@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pricewatch.storage.parquet import replacing
+
 # Quotes are doubled, outer spaces are kept, null is an empty field and the empty text is "".
 _DIALECT = {
     "sep": ",",
@@ -23,7 +25,7 @@ _NEVER_IN_TEXT = uuid.uuid4().hex
 
 def write_delimited(rows: DataFrame, path: str, *partition_by: str, header: bool = True) -> None:
     """Replace the text files at ``path``. Rows keep their order, from one part file to the next."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer = replacing(rows.write).partitionBy(*partition_by)
     writer.options(**_DIALECT).csv(path, header=header)
 
 

@@ -1,13 +1,16 @@
 """An append-only table that holds each distinct row once, however often a stream delivers it."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewatch.operators.filters import on_days_of
+from pricewatch.operators.filters import distinct_days
 from pricewatch.operators.joins import attach
-from pricewatch.storage.folders import make_folder
-from pricewatch.storage.parquet import day_writer
+from pricewatch.storage.folders import make_folder, matching_paths
+from pricewatch.storage.parquet import day_writer, replacing_partitions
 
 
 class DistinctTable:
@@ -24,17 +27,24 @@ class DistinctTable:
         self._stored_schema = StructType(list(schema.fields)).add("batch_id", "long")
         make_folder(spark, path)
 
-    def append_new(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows that no earlier batch has stored. A replayed batch replaces its own files."""
-        earlier = on_days_of(self.read_with_batch(), rows).where(F.col("batch_id") < batch_id)
+    def append_new(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Add the rows that no earlier batch has stored, and return the days that ``rows`` have.
+
+        A replayed batch replaces its own files.
+        """
+        days = distinct_days(rows)
+        earlier = self.read_days(days).where(F.col("batch_id") < batch_id)
         fresh = attach(rows.select(self.columns).distinct(), earlier, self.columns, "left_anti")
         writer = day_writer(fresh.withColumn("batch_id", F.lit(batch_id)), "batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        replacing_partitions(writer).parquet(self.path)
+        return days
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self.read_with_batch().select(self.columns)
+        return self.spark.read.schema(self._stored_schema).parquet(self.path).select(self.columns)
 
-    def read_with_batch(self) -> DataFrame:
-        """All stored rows with their ``batch_id``."""
-        return self.spark.read.schema(self._stored_schema).parquet(self.path)
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days with their ``batch_id``. No other folder is even listed."""
+        wanted = ",".join(day.isoformat() for day in days)
+        folders = matching_paths(self.spark, f"{self.path}/snapshot_date={{{wanted}}}")
+        return self.spark.read.load(folders, "parquet", self._stored_schema, basePath=self.path)

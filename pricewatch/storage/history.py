@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from pricewatch.functions.dates import parse_day_first
 from pricewatch.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOTS_BY_DAY
 from pricewatch.storage.folders import run_once
-from pricewatch.storage.parquet import day_writer
+from pricewatch.storage.parquet import day_writer, replacing, replacing_partitions
 from pricewatch.storage.versions import VersionedTable
 
 
 def ingest_snapshot(rows: DataFrame, path: str) -> None:
     """Store ``rows`` in a history kept by day. They replace their days and touch no other."""
-    writer = day_writer(rows.select(SNAPSHOT_COLUMNS)).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    replacing_partitions(day_writer(rows.select(SNAPSHOT_COLUMNS))).parquet(path)
 
 
 class StoredHistory:
-    """A history in ordinary partitioned Parquet, with its progress markers in a folder beside it."""
+    """A history in ordinary partitioned Parquet, with progress markers in a folder beside it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -40,7 +39,7 @@ class StoredHistory:
         day_writer(rows.select(SNAPSHOT_COLUMNS)).mode("append").parquet(self.path)
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Replace whole days by rows that come from elsewhere, and so can simply be loaded again."""
+        """Replace whole days by rows from elsewhere, which a restart can simply load again."""
         ingest_snapshot(rows, self.path)
 
     def rewrite_days(self, rows: DataFrame) -> None:
@@ -57,7 +56,7 @@ class StoredHistory:
         typed = text_dated.withColumns(
             {"snapshot_date": day, "unread_date": F.when(day.isNull(), F.col("snapshot_date"))}
         )
-        day_writer(typed).mode("overwrite").parquet(self.path)
+        replacing(day_writer(typed)).parquet(self.path)
 
     def _apply_staged(self) -> None:
         if staged := self._staged.versions():

@@ -15,16 +15,26 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
     With ``partition_by``, a value that no row has gets neither a folder nor a file.
     """
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(rows.write).partitionBy(*partition_by).parquet(path)
     return read_like(rows, path)
 
 
 def save_by_day(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with one folder per day, and return the stored rows."""
-    day_writer(rows).mode("overwrite").parquet(path)
+    replacing(day_writer(rows)).parquet(path)
     return read_like(rows, path)
 
 
+def replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer replace its whole output, whatever the session's default."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def replacing_partitions(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer replace only the partitions that it has rows for."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 def day_writer(rows: DataFrame, *subfolders: str) -> DataFrameWriter:
     """A writer that stores rows by ``snapshot_date``.
 

@@ -8,14 +8,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewatch.storage.folders import resolve
 from pricewatch.storage.parquet import save_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER_NAME = f"pricewatch-{uuid.uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -31,6 +34,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made. Results that rest on it end with it."""
+    file_system, folder = resolve(spark, _own_folder(spark))
+    file_system.delete(folder, True)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/{_OWN_FOLDER_NAME}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

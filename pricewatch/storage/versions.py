@@ -95,22 +95,27 @@ class KeyedTable:
         tagged = rows.select(*self.columns, F.lit(batch_id).cast("long").alias("batch_id"))
         self.changes.publish(tagged, batch_id)
         if len(self._uncompacted_batches()) >= self.compact_every:
-            self.full_copies.publish(self._newest_rows(), batch_id)
+            self.full_copies.publish(self._newest(self._stored_rows()), batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the changes of a batch are stored already."""
         return batch_id in self.changes.versions()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest_rows().select(self.columns)
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or only of the keys that occur in ``keys_of``."""
+        rows = self._stored_rows()
+        if keys_of is not None:
+            rows = rows.join(keys_of, self.keys, "left_semi")
+        return self._newest(rows).select(self.columns)
 
     def _uncompacted_batches(self) -> list[int]:
         compacted_up_to = max(self.full_copies.versions(), default=-1)
         return [batch_id for batch_id in self.changes.versions() if batch_id > compacted_up_to]
 
-    def _newest_rows(self) -> DataFrame:
+    def _stored_rows(self) -> DataFrame:
         changed = self.changes.read_together(self._uncompacted_batches())
-        rows = self.full_copies.read().unionByName(changed)
+        return self.full_copies.read().unionByName(changed)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), "batch_id").alias("newest")
         return rows.groupBy(self.keys).agg(newest).select("newest.*")

@@ -53,7 +53,9 @@ def stream_restricted_alerts(
         exclude_listings(hits, tables.read("excluded_listings"))
         .groupBy("listing_id")
         .agg(earliest.alias("hit"))
-        .selectExpr("listing_id", "hit.snapshot_date AS first_day", "hit.product_code", "hit.seller")
+        .selectExpr(
+            "listing_id", "hit.snapshot_date AS first_day", "hit.product_code", "hit.seller"
+        )
     )
     folder = f"{output_folder(spark, out_dir)}/restricted_alerts"
     return keep_current(alerts, ["listing_id"], folder, pace)

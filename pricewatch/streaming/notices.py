@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pricewatch.functions.nulls import known
 from pricewatch.functions.owners import client_name, is_assigned
 from pricewatch.operators.evaluation import cached
-from pricewatch.operators.filters import on_days_of
 from pricewatch.operators.notices import sent_notices
 from pricewatch.settings import NOTICE_DEADLINE_DAYS
 from pricewatch.sources.tables import Tables
@@ -28,7 +27,8 @@ def stream_notice_followups(
     """Match sent notices with the client's restricted listings two or three days later.
 
     Either side may arrive first, however late, so no watermark could ever clear a stream join's
-    state. Both sides are stored by day instead, and a batch is joined only with the days it touches.
+    state. Both sides are stored by day instead, and a batch is joined only with the days it
+    touches.
     """
     tables = Tables(spark, data_dir)
     checks = (
@@ -49,8 +49,8 @@ def stream_notice_followups(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            seen.append_new(batch, batch_id)
-            matches = _completed_by(on_days_of(seen.read_with_batch(), batch), batch_id)
+            days = seen.append_new(batch, batch_id)
+        matches = _completed_by(seen.read_days(days), batch_id)
         save_table(matches, f"{folder}/table/batch_id={batch_id}")
 
     run_stream(arrivals, folder, pace, match)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from pricewatch.functions.nulls import known
-from pricewatch.sources.scans import with_typed_date
+from pricewatch.sources.scans import is_stored_by_day, with_typed_date
 from pricewatch.sources.schemas import TABLES
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.folders import is_file
@@ -18,7 +18,8 @@ from pricewatch.storage.versions import KeyedTable
 class Pace:
     """How a stream is cut into batches.
 
-    With ``poll_every``, such as ``"1 minute"``, the job keeps watching for files until it is stopped.
+    With ``poll_every``, such as ``"1 minute"``, the job keeps watching for files until it is
+    stopped.
     """
 
     files_per_batch: int = 10_000
@@ -35,6 +36,8 @@ CATCH_UP = Pace()
 def stream_table(tables: Tables, table: str, pace: Pace) -> DataFrame:
     """The files of a table as they arrive, in its declared schema."""
     path = tables.path(table)
+    if is_stored_by_day(tables.spark, path):
+        raise ValueError(f"{path} has its days replaced, and a stream needs files that stay put.")
     if is_file(tables.spark, path):
         # A file source wants a folder or a pattern, so a lone file is named by a pattern.
         folder, name = path.rsplit("/", 1)
@@ -71,7 +74,7 @@ def run_stream(
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a stored table, and return the table."""
+    """Upsert the changed rows of a streaming aggregate into a stored table, and return that."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
 
     def store(changed: DataFrame, batch_id: int) -> None:

@@ -38,7 +38,7 @@ def stream_violation_state(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         with cached(listing_days(batch).select(*LISTING_DAY, *_COUNTS)) as arrived:
-            touched = state.read().join(arrived, "listing_id", "left_semi")
+            touched = state.read(keys_of=arrived)
             days = arrived.unionByName(touched.select("listing_id", F.inline("open_days")))
             state.upsert(_summarise(days), batch_id)
 
@@ -51,7 +51,8 @@ def stream_violation_state(
 def _summarise(days: DataFrame) -> DataFrame:
     """State rows from daily counts, of which a listing has at most two for any day."""
     day = F.col("snapshot_date")
-    reset_day = F.max(F.when(F.col("compliant_rows") > 0, day)).over(Window.partitionBy("listing_id"))
+    compliant_on = F.when(F.col("compliant_rows") > 0, day)
+    reset_day = F.max(compliant_on).over(Window.partitionBy("listing_id"))
     open_days = (
         days.withColumn("reset_day", reset_day)
         .where("reset_day IS NULL OR snapshot_date >= reset_day")

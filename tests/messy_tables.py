@@ -59,8 +59,12 @@ URLS = [
     "https://",
     "",
 ]
-BAD_DATES = ["2025-03-14", "14/03/2025 00:00", " 14/03/2025", "14/03/2025\n", "31/02/2025", "1/1/25", ""]
-PRICES = ["0.00", "-5.00", "20.00", "80.00", "89.99", "90.00", "90.00", "100.00", "110.00", "900.00"]
+BAD_DATES = [
+    "2025-03-14", "14/03/2025 00:00", " 14/03/2025", "14/03/2025\n", "31/02/2025", "1/1/25", ""
+]
+PRICES = [
+    "0.00", "-5.00", "20.00", "80.00", "89.99", "90.00", "90.00", "100.00", "110.00", "900.00"
+]
 REPORTS = ["Ana.xlsx", "ana.XLSX", "Aná.xlsx", "C&D_<SP>.xlsx", "no_dot", "a.b.xlsx", "lone.xlsx"]
 BANNERS = [
     "Cliente: Ana",
@@ -155,7 +159,9 @@ def _history(dice):
         first = dice.randrange(len(DAYS))
         days = dice.choice([DAYS, DAYS[first:], DAYS[first : first + 2]])
         usual = _usual_offer(dice, listing_id)
-        rows += [_sighting(dice, usual, day) for day in days for _ in range(dice.choice([0, 1, 1, 2]))]
+        rows += [
+            _sighting(dice, usual, day) for day in days for _ in range(dice.choice([0, 1, 1, 2]))
+        ]
     return rows
 
 

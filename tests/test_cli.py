@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from pricewatch.catalog import all_jobs
@@ -31,3 +33,10 @@ def test_options_reach_the_job(messy_dir, out):
 def test_the_result_of_a_query_is_stored_under_its_name(messy_dir, out):
     main(["top_offending_sellers", "--data", messy_dir, "--out", str(out), "--top", "2"])
     assert {row["rank_no"] for row in stored_rows(out / "top_offending_sellers")} == {1, 2}
+
+
+def test_a_run_gives_back_its_own_scratch_space_and_nothing_else(spark, messy_dir, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (shared / "pricewatch-of-another-run").mkdir()
+    main(["undercut_followers", "--data", messy_dir, "--out", str(out)])
+    assert [folder.name for folder in shared.glob("pricewatch-*")] == ["pricewatch-of-another-run"]

@@ -45,12 +45,14 @@ def test_reach_estimates_are_close(spark, data_dir):
     assert found.keys() == truth.keys()
     pairs = [pair for key in truth for pair in zip(found[key], truth[key], strict=True)]
     assert all(abs(estimate - true) <= max(3, 0.15 * true) for estimate, true in pairs)
-    assert statistics.mean(abs(estimate - true) <= max(1, 0.05 * true) for estimate, true in pairs) >= 0.95
+    close = [abs(estimate - true) <= max(1, 0.05 * true) for estimate, true in pairs]
+    assert statistics.mean(close) >= 0.95
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     exact = """
-        SELECT month_start, product_code, list_sort(list((suggested_price - price) / suggested_price))
+        SELECT month_start, product_code,
+               list_sort(list((suggested_price - price) / suggested_price))
         FROM {{judged_sightings}}
         WHERE violates AND product_code IS NOT NULL AND suggested_price > 0
         GROUP BY month_start, ROLLUP (product_code)
@@ -87,7 +89,8 @@ def test_heavy_offenders_are_all_found_and_none_is_light(spark, data_dir):
 
 def test_the_audit_sample_is_full_and_fair(spark, sample_dir):
     ranked = """
-        SELECT representative, listing_id, snapshot_date, count(*) OVER (PARTITION BY representative),
+        SELECT representative, listing_id, snapshot_date,
+               count(*) OVER (PARTITION BY representative),
                rank() OVER (PARTITION BY representative ORDER BY snapshot_date, listing_id),
                rank() OVER (PARTITION BY representative ORDER BY listing_id, snapshot_date)
         FROM (SELECT DISTINCT representative, listing_id, snapshot_date FROM {{judged_sightings}}

@@ -39,7 +39,9 @@ def check(spark):
 
 def test_only_whole_real_day_first_dates_are_read(check):
     unreadable = ["2025-03-14", "14/03/2025 10:00", " 1/3/2025", "1/3/2025\n", "29/02/2025"]
-    unreadable += ["1/3/25", "001/3/2025", "0/3/2025", "1/13/2025", "1/1/0000", "١/3/2025", "", None]
+    unreadable += [
+        "1/3/25", "001/3/2025", "0/3/2025", "1/13/2025", "1/1/0000", "١/3/2025", "", None
+    ]
     readable = {"1/3/2025": date(2025, 3, 1), "29/02/2024": date(2024, 2, 29)}
     check(parse_day_first, dict.fromkeys(unreadable) | readable)
 
@@ -51,7 +53,9 @@ def test_every_spelling_of_a_day_reads_back(check, days):
 
 
 def test_a_day_has_up_to_four_spellings():
-    assert day_first_spellings(date(2025, 3, 4)) == ["04/03/2025", "04/3/2025", "4/03/2025", "4/3/2025"]
+    assert day_first_spellings(date(2025, 3, 4)) == [
+        "04/03/2025", "04/3/2025", "4/03/2025", "4/3/2025"
+    ]
     assert day_first_spellings(date(2024, 11, 15)) == ["15/11/2024"]
 
 
@@ -66,7 +70,8 @@ def test_a_given_run_date_wins_over_today():
 
 
 def test_stripping_knows_unicode_white_space(check):
-    check(stripped, {"\t a b\xa0\x85\n": "a b", "a\nb ": "a\nb", " ": "", "\x1ca": "\x1ca", None: None})
+    check(stripped, {"\t a b\xa0\x85\n": "a b", "a\nb ": "a\nb", " ": "", "\x1ca": "\x1ca"})
+    check(stripped, {"a": "a", None: None})
     check(is_blank, {None: True, "": True, "\xa0\t": True, " a": False})
 
 
@@ -74,13 +79,17 @@ def test_folding_agrees_with_unicode_decomposition(check):
     def folded(text):
         return re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", text).lower())
 
-    characters = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] != "C"]
+    characters = [
+        c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] != "C"
+    ]
     texts = ["".join(characters[start : start + 2000]) for start in range(0, len(characters), 2000)]
     check(fold_name, {text: folded(text) for text in texts})
 
 
 def test_price_differences_keep_one_decimal_at_least(check):
-    cases = {"-10": "-10.0", "-10.5": "-10.5", "-10.554": "-10.55", "-2.675": "-2.68", "-0.004": "0.0"}
+    cases = {
+        "-10": "-10.0", "-10.5": "-10.5", "-10.554": "-10.55", "-2.675": "-2.68", "-0.004": "0.0"
+    }
     cases = {Decimal(number): text for number, text in cases.items()}
     check(format_price_diff, cases | {None: None}, "decimal(18,6)")
 
@@ -115,7 +124,9 @@ def test_a_banner_names_the_client_after_its_last_marker(check):
 
 
 def test_attachment_names_come_from_either_kind_of_path(check):
-    check(attachment_name, {"a\\b/c.xlsx": "c.xlsx", "a/b\\c": "c", "c": "c", "a\\": None, "": None})
+    check(
+        attachment_name, {"a\\b/c.xlsx": "c.xlsx", "a/b\\c": "c", "c": "c", "a\\": None, "": None}
+    )
 
 
 def test_a_notice_escapes_the_client(check):

@@ -22,20 +22,25 @@ def test_components_follow_long_chains_and_large_stars(spark):
     chain, star, ring = nodes[:150], nodes[150:490], nodes[490:]
     edges = [*itertools.pairwise(chain), *itertools.product(star[:1], star)]
     edges += itertools.pairwise(ring + ring)
-    expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)
+    ]
     assert_same_rows(connected_components(spark.createDataFrame(edges, "a int, b int")), expected)
 
 
 def test_roots_are_found_at_any_depth(spark):
     parents = [(node, node - 1) for node in range(1, 40)] + [(100, 20), (201, 200)]
     expected = [(node, 0, node) for node in range(1, 40)] + [(100, 0, 21), (201, 200, 1)]
-    assert_same_rows(follow_to_root(spark.createDataFrame(parents, "node int, parent int")), expected)
+    assert_same_rows(
+        follow_to_root(spark.createDataFrame(parents, "node int, parent int")), expected
+    )
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
 def test_leader_scores_equal_twenty_plain_iterations(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    links = run_sql(data_dir, "SELECT follower, leader, follow_count FROM {{undercut_followers}}").fetchall()
+    votes = "SELECT follower, leader, follow_count FROM {{undercut_followers}}"
+    links = run_sql(data_dir, votes).fetchall()
     sellers = {seller for link in links for seller in link[:2]}
     outgoing = {s: sum(weight for follower, _, weight in links if follower == s) for s in sellers}
     scores = dict.fromkeys(sellers, 1 / len(sellers))

@@ -49,7 +49,8 @@ def test_a_folder_of_printed_ledgers_becomes_entries_and_rejects(spark, empty_di
     entries = ledger_extract(spark, empty_dir, str(out), "EXEMPLO", text_folder=str(folder))
 
     assert set(rows_of(entries, "file_name", "establishment")) == {("março 1+1.txt", "MTZ")}
-    assert rows_of(entries, "line_no", "entry_date", "description", "batch_ref", "business_unit") == [
+    wording = ["entry_date", "description", "batch_ref", "business_unit"]
+    assert rows_of(entries, "line_no", *wording) == [
         (5, march(5), "Compra de peças", "12/345/1", "COM"),
         (8, march(6), "Tarifa", "13/1/2", "ADM"),
         (11, march(9), "Frete", "15/3/1", "U"),

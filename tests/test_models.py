@@ -28,7 +28,9 @@ def area_under_roc(labels, scores):
 def history_without(*days):
     """The messy history less some days of March 2025."""
     spellings = {f"{day}/{month}/2025" for day in days for month in ("3", "03")}
-    return [row for row in messy_tables()["listing_snapshots"] if row["snapshot_date"] not in spellings]
+    return [
+        row for row in messy_tables()["listing_snapshots"] if row["snapshot_date"] not in spellings
+    ]
 
 
 @pytest.fixture(params=["sample_dir", "large_sample_dir"])
@@ -53,7 +55,9 @@ def test_persistence_scores_every_case_without_looking_ahead(spark, tables, mess
     assert_same_rows(cases.drop("probability"), run_sql(messy_dir, expected).fetchall())
     assert all(0 <= probability <= 1 for (probability,) in rows_of(cases, "probability"))
 
-    shorter = violation_persistence_model(spark, tables(listing_snapshots=history_without(13, 14, 15)))
+    shorter = violation_persistence_model(
+        spark, tables(listing_snapshots=history_without(13, 14, 15))
+    )
     assert_same_rows(shorter, cases.where(F.col("snapshot_date") < date(2025, 3, 11)).collect())
 
 
@@ -65,7 +69,9 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     week_before = {row[:2]: row[2] for row in run_sql(data_dir, volumes).fetchall()}
     rows = rows_of(violation_volume_forecast(spark, data_dir))
     error = sum((forecast - actual) ** 2 for _, _, actual, forecast in rows)
-    naive_error = sum((week_before.get((code, day), 0) - actual) ** 2 for code, day, actual, _ in rows)
+    naive_error = sum(
+        (week_before.get((code, day), 0) - actual) ** 2 for code, day, actual, _ in rows
+    )
     assert error <= 0.9 * naive_error
 
 
@@ -133,10 +139,13 @@ def test_faulty_listings_score_high(spark, data_dir):
 def test_no_listing_is_scored_by_its_own_label(spark, tables, messy_dir):
     given = messy_tables()
     given["excluded_listings"].append({"listing_id": "L5"})
-    scored, relabelled = faulty_listing_model(spark, messy_dir), faulty_listing_model(spark, tables(**given))
+    scored = faulty_listing_model(spark, messy_dir)
+    relabelled = faulty_listing_model(spark, tables(**given))
 
     ids = {row["listing_id"] for row in given["listing_snapshots"]} - {None}
-    assert rows_of(scored, "listing_id", "is_excluded") == [(i, i in ("L2", "007", "")) for i in sorted(ids)]
+    assert rows_of(scored, "listing_id", "is_excluded") == [
+        (i, i in ("L2", "007", "")) for i in sorted(ids)
+    ]
     assert all(0 <= score <= 1 for (score,) in rows_of(scored, "score"))
     before = scored.where("listing_id = 'L5'").first()
     assert_same_rows(relabelled.where("listing_id = 'L5'"), [("L5", True, before.score)])
@@ -148,8 +157,11 @@ def test_most_accounts_are_predicted_right(spark, data_dir):
 
 
 def test_accounts_are_learned_from_earlier_entries_only(spark, tables):
-    earlier = ["01/02/2025 Venda 1/1/1 A B C 5,00 0,00 3.1", "01/02/2025 Venda 1/1/2 A B C 0,00 5,00 1.1"]
-    recent = ["01/03/2025 Venda 2/1/1 A B C 0,00 7,00 9.9"] * 5 + ["01/03/2025 2/1/2 X Y Z 0,00 0,00"]
+    earlier = [
+        "01/02/2025 Venda 1/1/1 A B C 5,00 0,00 3.1", "01/02/2025 Venda 1/1/2 A B C 0,00 5,00 1.1"
+    ]
+    recent = ["01/03/2025 Venda 2/1/1 A B C 0,00 7,00 9.9"] * 5
+    recent.append("01/03/2025 2/1/2 X Y Z 0,00 0,00")
 
     def predictions(lines):
         result = ledger_account_model(spark, tables(ledger_lines=numbered(lines)))
@@ -174,7 +186,6 @@ def test_hidden_owners_are_recovered(spark, large_sample_dir, tmp_path):
     suggested = rows_of(seller_owner_suggestion(spark, str(tmp_path)), "seller", "suggested_client")
     held_out = [(seller, client) for seller, client in suggested if seller in owned]
     verdicts = [pair in truth for pair in held_out if pair[1]]
-    print("OWNERS", len(held_out), len(verdicts), sum(verdicts))
     assert len(verdicts) >= 0.2 * len(held_out)
     assert sum(verdicts) >= 0.65 * len(verdicts)
 
@@ -187,4 +198,5 @@ def test_a_misspelt_shop_is_given_the_owner_of_the_original(spark, tables):
         sighting(1, listing_id="L4", seller="Stranger", seller_group="", product_code="P9"),
     ]
     suggested = seller_owner_suggestion(spark, tables(listing_snapshots=history))
-    assert rows_of(suggested, "seller", "suggested_client") == [("LOJA_ACAO ", "Ana"), ("Stranger", None)]
+    clients = dict(rows_of(suggested, "seller", "suggested_client"))
+    assert clients == {"LOJA_ACAO ": "Ana", "Stranger": None}

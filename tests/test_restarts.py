@@ -54,13 +54,17 @@ def test_rejected_exports_are_quarantined_as_they_came(spark, tables, out):
 
 def test_exporting_a_day_again_replaces_only_that_day(spark, tables, out):
     stored = [sighting(13), sighting(14), sighting(14, listing_id="L2"), sighting("n/d")]
-    export_day_load(spark, tables(listing_snapshots=stored, listing_exports=[export_row(1, 14, 80.0)]), str(out))
+    export_day_load(
+        spark, tables(listing_snapshots=stored, listing_exports=[export_row(1, 14, 80.0)]), str(out)
+    )
     untouched = data_files(day_folder(out, 13))
 
     again = [export_row(2, 14, 70.0), export_row(3, 14, 60.0, data_coleta="13/03/2025")]
     export_day_load(spark, tables(listing_snapshots=stored, listing_exports=again), str(out))
 
-    assert stored_prices(spark, out) == [(None, "L1", 90), (march(13), "L1", 90), (march(14), "L1", 70)]
+    assert stored_prices(spark, out) == [
+        (None, "L1", 90), (march(13), "L1", 90), (march(14), "L1", 70)
+    ]
     assert data_files(day_folder(out, 13)) == untouched
     assert [row["reject_reason"] for row in stored_rows(out / "quarantine")] == ["other_day"]
 
@@ -97,12 +101,16 @@ def test_a_second_sync_appends_only_what_the_first_did_not(spark, tables, out):
     assert rows_of(restricted_feed_sync(spark, data, str(out)), "snapshot_date") == [(march(15),)]
     assert restricted_feed_sync(spark, data, str(out)).isEmpty()
     stored = Tables(spark, str(out)).restricted_snapshots()
-    assert rows_of(stored, "snapshot_date", "price") == [(march(13), 50), (march(14), 90), (march(15), 90)]
+    assert rows_of(stored, "snapshot_date", "price") == [
+        (march(13), 50), (march(14), 90), (march(15), 90)
+    ]
 
 
 def test_migrating_again_doubles_nothing(spark, messy_dir, out):
     history_migration(spark, messy_dir, str(out))
-    assert_matches_statement(history_migration(spark, messy_dir, str(out)), messy_dir, "history_migration")
+    assert_matches_statement(
+        history_migration(spark, messy_dir, str(out)), messy_dir, "history_migration"
+    )
 
 
 def test_a_restatement_that_loses_rows_is_never_seen(spark, messy_dir, out, monkeypatch):
@@ -131,12 +139,18 @@ def test_a_stopped_purge_goes_on_with_the_remaining_tables(spark, messy_dir, out
 
 def test_the_state_counts_each_day_once(spark, tables, out):
     data = tables(
-        listing_snapshots=[sighting(13), sighting(14), sighting(15), sighting(14, 100, listing_id="L2")],
+        listing_snapshots=[
+            sighting(13), sighting(14), sighting(15), sighting(14, 100, listing_id="L2")
+        ],
         violation_state=[state_row("L1"), state_row("L2")],
     )
-    results = [rows_of(violation_state_upsert(spark, data, str(out), march(d))) for d in (14, 14, 15)]
+    results = [
+        rows_of(violation_state_upsert(spark, data, str(out), march(d))) for d in (14, 14, 15)
+    ]
 
-    assert results[0] == results[1] == [("L1", "extend", march(12), 3), ("L2", "delete", None, None)]
+    assert results[0] == results[1] == [
+        ("L1", "extend", march(12), 3), ("L2", "delete", None, None)
+    ]
     state = VersionedTable(spark, str(out / "running_violation_state" / "state"))
     assert rows_of(state.read()) == [("L1", march(12), 4)]
     with pytest.raises(ValueError, match="advanced past"):
@@ -149,7 +163,9 @@ def test_a_refresh_remembers_earlier_exports(spark, tables, out):
     extending = tables(listing_snapshots=stored, listing_exports=[export_row(2, 4)])
 
     def refresh(data):
-        return rows_of(streak_report_refresh(spark, data, str(out)), "change_kind", "violation_days")
+        return rows_of(
+            streak_report_refresh(spark, data, str(out)), "change_kind", "violation_days"
+        )
 
     assert refresh(joining) == [("added", 3), ("removed", 1), ("removed", 1)]
     assert refresh(joining) == []
@@ -180,7 +196,9 @@ def test_a_daily_run_stopped_after_each_stage_ends_like_an_unbroken_one(
 
     def outputs(folder):
         tables = ["listing_snapshots.parquet", "daily_violation_state", "summary", "outbox"]
-        rows = [rows_of(spark.read.parquet(str(folder / t)).drop("attachment_path")) for t in tables]
+        rows = [
+            rows_of(spark.read.parquet(str(folder / t)).drop("attachment_path")) for t in tables
+        ]
         return rows, {file.name: file.read_bytes() for file in folder.rglob("*.xlsx")}
 
     assert outputs(broken) == outputs(unbroken)

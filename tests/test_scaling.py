@@ -28,7 +28,9 @@ LARGE = {
 def lopsided(spark, configured):
     """Rows of which a third have the ``key`` 0, in a session that treats them as large."""
     with configured(LARGE):
-        yield spark.range(ROWS, numPartitions=16).withColumn("key", F.expr("IF(id % 3 = 0, 0, id % 1000)"))
+        yield spark.range(ROWS, numPartitions=16).withColumn(
+            "key", F.expr("IF(id % 3 = 0, 0, id % 1000)")
+        )
 
 
 def largest_share(rows):
@@ -65,21 +67,28 @@ def test_numbering_spreads_a_heavy_group(lopsided):
 
 def test_owners_of_a_heavy_seller_are_filled_by_many_tasks(lopsided):
     sightings = lopsided.selectExpr(
-        "key AS seller", "date_add('2025-01-01', int(id % 119)) AS snapshot_date", "'A-B' AS seller_group"
+        "key AS seller",
+        "date_add('2025-01-01', int(id % 119)) AS snapshot_date",
+        "'A-B' AS seller_group",
     )
-    assert largest_share(fill_seller_group(sightings).where("filled_group = 'A-B'")) < 0.15
+    filled = fill_seller_group(sightings, sightings)
+    assert largest_share(filled.where("filled_group = 'A-B'")) < 0.15
 
 
 def test_a_long_ledger_file_is_assembled_by_many_tasks(lopsided):
     lines = lopsided.selectExpr(
-        "'only.txt' AS file_name", "id + 1 AS line_no", "IF(id % 7 = 0, '01/03/2025', 'more') AS line"
+        "'only.txt' AS file_name",
+        "id + 1 AS line_no",
+        "IF(id % 7 = 0, '01/03/2025', 'more') AS line",
     )
     assert largest_share(assign_record_id(lines, lines_per_block=256)) < 0.15
 
 
 def test_running_totals_carry_across_slices(spark, configured):
     dice = random.Random(3)
-    rows = [(dice.choice([None, "a", "a", "a", "b"]), step, dice.randint(-9, 9)) for step in range(500)]
+    rows = [
+        (dice.choice([None, "a", "a", "a", "b"]), step, dice.randint(-9, 9)) for step in range(500)
+    ]
     expected = {}
     for key in (None, "a", "b"):
         steps, values = zip(*((step, value) for k, step, value in rows if k == key), strict=True)

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricewatch.errors import MissingColumnsError
+from pricewatch.plans.history.importing import import_database_dumps
 from pricewatch.plans.history.loading import export_validation, stored_history
+from pricewatch.plans.reports.daily import daily_violation_summary, restricted_client_reports
 from pricewatch.sources.dumps import scan_snapshot_dump, scan_state_dump
 from pricewatch.sources.scans import scan_recipients, scan_snapshots
 from pricewatch.sources.tables import Tables
@@ -38,7 +40,9 @@ def test_a_history_stored_by_day_serves_as_input_and_is_pruned(spark, messy_dir,
 
 
 def test_one_day_of_a_text_dated_history_is_picked_by_the_file_reader(spark, messy_dir):
-    assert "PushedFilters: [In(snapshot_date" in plan_of(Tables(spark, messy_dir).snapshots(march(14)))
+    assert "PushedFilters: [In(snapshot_date" in plan_of(
+        Tables(spark, messy_dir).snapshots(march(14))
+    )
 
 
 def test_database_dumps_are_read_by_column_name(spark, tmp_path):
@@ -47,7 +51,9 @@ def test_database_dumps_are_read_by_column_name(spark, tmp_path):
         b"link,vendedor,grupo_nome\r\n"
         b"1,04/03/2025,007,P1,Kettle,89.995,n/d,-10,https://shop.example/1,Shop,\r\n"
     )
-    (tmp_path / "state.csv").write_text("id_anuncio,dias_irregular,data_irregular\n007,2,3/3/2025\n")
+    (tmp_path / "state.csv").write_text(
+        "id_anuncio,dias_irregular,data_irregular\n007,2,3/3/2025\n"
+    )
 
     (row,) = scan_snapshot_dump(spark, str(tmp_path / "history.csv")).collect()
     assert row.asDict() == sighting(4, listing_id="007", suggested_price=None, seller_group=None)
@@ -56,6 +62,24 @@ def test_database_dumps_are_read_by_column_name(spark, tmp_path):
         scan_state_dump(spark, str(tmp_path / "history.csv"))
 
 
+def test_imported_dumps_give_the_same_reports(spark, messy_dir, tmp_path, out):
+    history = ["id_anuncio", "data", "cod_produto", "produto", "preco", "preco_sugerido"]
+    history += ["diferenca_preco_sugerido", "link", "vendedor", "grupo_nome"]
+    state = ["id_anuncio", "data_irregular", "dias_irregular"]
+    dumps = {
+        "dados_marketplace": ("listing_snapshots", history),
+        "dados_restritos": ("restricted_snapshots", history),
+        "irregularidades": ("violation_state", state),
+        "irregularidades_restritos": ("restricted_state", state),
+    }
+    for name, (table, columns) in dumps.items():
+        Tables(spark, messy_dir).read(table).toDF(*columns).write.json(f"{tmp_path}/{name}.json")
+
+    assert import_database_dumps(spark, str(tmp_path), str(out), "json").count() == 4
+    for job in (daily_violation_summary, restricted_client_reports):
+        assert_matches_statement(job(spark, str(out)), messy_dir, job.__name__)
+
+
 def test_recipients_may_come_as_json_without_copies(spark, tmp_path):
     file = tmp_path / "recipients.json"
     file.write_text(json.dumps({"address": "a@example.com", "attachment_path": "A.xlsx"}))
@@ -76,7 +100,7 @@ def session_on(master, conf):
 
 def test_scratch_space_is_local_only_in_local_mode():
     shared = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_folder(shared, "step").startswith("hdfs:///shared/step-")
+    assert scratch_folder(shared, "step").startswith("hdfs:///shared/pricewatch-")
     assert scratch_folder(session_on("local[2]", {}), "step").startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session_on("yarn", {}), "step")

@@ -58,9 +58,13 @@ OWNER_HISTORY = [
 
 
 def test_streak_rules(spark, tables):
-    history = [row | {"listing_id": case} for case, (rows, _) in STREAK_CASES.items() for row in rows]
+    history = [
+        row | {"listing_id": case} for case, (rows, _) in STREAK_CASES.items() for row in rows
+    ]
     report = violation_streak_report(spark, tables(listing_snapshots=history))
-    found = rows_of(report, "listing_id", "first_violation_date", "last_violation_date", "violation_days")
+    found = rows_of(
+        report, "listing_id", "first_violation_date", "last_violation_date", "violation_days"
+    )
     for case, (_, streaks) in STREAK_CASES.items():
         assert [row[1:] for row in found if row[0] == case] == streaks, case
 
@@ -78,7 +82,9 @@ def test_products_and_exclusions_decide_the_report(spark, tables):
     products = ["(RESTRITOS) a", "(NÃO MONITORADO) a", "(restritos) a", None, "excluded"]
     history = [sighting(1, listing_id=product, product=product) for product in products]
     excluded = [{"listing_id": "excluded"}, {"listing_id": None}]
-    report = violation_streak_report(spark, tables(listing_snapshots=history, excluded_listings=excluded))
+    report = violation_streak_report(
+        spark, tables(listing_snapshots=history, excluded_listings=excluded)
+    )
     assert rows_of(report, "listing_id", "category") == [
         (None, "monitored"),
         ("(RESTRITOS) a", "restricted"),

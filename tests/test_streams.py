@@ -52,7 +52,7 @@ def stop_after_second_batch(monkeypatch):
 
 @pytest.mark.usefixtures("stop_after_second_batch")
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, messy_dir, tmp_path, out, name):
+def test_arrival_order_and_a_replayed_batch_change_nothing(spark, messy_dir, tmp_path, out, name):
     job, streamed, everything = all_jobs()[name], STREAMED_TABLES[name], messy_tables()
     data = tmp_path / "data"
     for table, rows in everything.items():
@@ -62,14 +62,18 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, messy_dir,
 
     def deliver(third):
         for table in streamed:
-            write_rows(data / f"{table}.parquet" / f"{third}.parquet", table, everything[table][third::3])
+            write_rows(
+                data / f"{table}.parquet" / f"{third}.parquet", table, everything[table][third::3]
+            )
 
     deliver(0)
     deliver(1)
     with pytest.raises(StreamingQueryException, match="Stop"):
         job(spark, str(data), str(out), Pace(files_per_batch=1))
     deliver(2)
-    assert_matches_statement(job(spark, str(data), str(out), Pace(files_per_batch=1)), messy_dir, name)
+    assert_matches_statement(
+        job(spark, str(data), str(out), Pace(files_per_batch=1)), messy_dir, name
+    )
 
 
 @pytest.mark.usefixtures("stop_after_second_batch")

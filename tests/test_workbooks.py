@@ -24,14 +24,18 @@ class Workbook:
 
     def __init__(self, file):
         with zipfile.ZipFile(file) as archive:
-            parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+            parts = {
+                name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()
+            }
         self.styles = parts["xl/styles.xml"]
         sheet = parts["xl/worksheets/sheet1.xml"]
         self.cells = sheet.findall(".//{*}row")
         assert [int(row.get("r")) for row in self.cells] == list(range(1, len(self.cells) + 1))
         self.rows = [["".join(cell.itertext()) for cell in row] for row in self.cells]
         self.merged = [merge.get("ref") for merge in sheet.findall(".//{*}mergeCell")]
-        targets = {r.get("Id"): r.get("Target") for r in parts["xl/worksheets/_rels/sheet1.xml.rels"]}
+        targets = {
+            r.get("Id"): r.get("Target") for r in parts["xl/worksheets/_rels/sheet1.xml.rels"]
+        }
         self.links = {}
         for link in sheet.findall(".//{*}hyperlink"):
             place, relation = link.attrib.values()
@@ -101,7 +105,8 @@ def test_streak_workbooks_hold_every_streak_in_order(spark, messy_dir, out):
         for row in Workbook(out / "streak_workbooks" / path).rows[2:]
     ]
     expected = """
-        SELECT category, coalesce(listing_id, ''), coalesce(first_day_text, ''), violation_days::TEXT
+        SELECT category, coalesce(listing_id, ''), coalesce(first_day_text, ''),
+               violation_days::TEXT
         FROM {{streak_sheet_export}} ORDER BY category, row_no
     """
     assert found == run_sql(messy_dir, expected).fetchall()
@@ -117,7 +122,9 @@ def test_ledger_workbooks_hold_every_entry_in_order(spark, messy_dir, out):
         SELECT file_name, entry_date_text, batch_ref, debit::TEXT
         FROM {{ledger_extract}} ORDER BY file_name, line_no
     """
-    found = [(name, row[0], row[2], row[6]) for name, book in books.items() for row in book.rows[1:]]
+    found = [
+        (name, row[0], row[2], row[6]) for name, book in books.items() for row in book.rows[1:]
+    ]
     assert found == run_sql(messy_dir, expected).fetchall()
     assert all(book.rows[0][:2] == ["Data", "Histórico"] for book in books.values())
 
@@ -129,14 +136,19 @@ def test_a_message_carries_the_notice_and_the_workbook(spark, tables):
         {"address": "a@example.com", "attachment_path": "x\\Ação_&_Cia.xlsx", "cc": copies},
         {"address": "z@example.com", "attachment_path": "x\\Other.xlsx"},
     ]
-    wording = Wording("us@example.com", "Atenção: anúncios de produtos restritos", "<p>Olá, {0}</p>")
-    messages = notice_message_export(spark, one_client(tables, notice_recipients=recipients), wording=wording)
+    wording = Wording(
+        "us@example.com", "Atenção: anúncios de produtos restritos", "<p>Olá, {0}</p>"
+    )
+    messages = notice_message_export(
+        spark, one_client(tables, notice_recipients=recipients), wording=wording
+    )
 
     (_, ready, text), skipped = rows_of(messages, "address", "status", "message")
     message = email.message_from_string(text, policy=email.policy.default)
     (attachment,) = message.iter_attachments()
     assert (ready, skipped) == ("ready", ("z@example.com", "missing_report", None))
-    assert (message["From"], message["To"], message["Bcc"]) == ("us@example.com", "a@example.com", None)
+    assert (message["From"], message["To"]) == ("us@example.com", "a@example.com")
+    assert "Bcc" not in message
     assert message["Subject"] == "Atenção: anúncios de produtos restritos (14/03/2025)"
     assert message.get_body().get_content() == "<p>Olá, Ação &amp; Cia</p>"
     assert attachment.get_filename() == "Ação_&_Cia.xlsx"
@@ -148,9 +160,11 @@ def test_hand_edited_and_broken_attachments_are_told_apart(spark, tables, tmp_pa
     # A workbook as a spreadsheet program saves it, and a deliberately broken one; both made up.
     with zipfile.ZipFile(tmp_path / "edited 1%.xlsx", "w") as archive:
         parts = {
-            "workbook.xml": '<w xmlns:r="r"><sheet name="Capa" r:id="a"/><sheet name="Resumo" r:id="b"/></w>',
+            "workbook.xml": (
+                '<w xmlns:r="r"><sheet name="Capa" r:id="a"/><sheet name="Resumo" r:id="b"/></w>'
+            ),
             "_rels/workbook.xml.rels": '<r><Relationship Id="b" Target="worksheets/s2.xml"/></r>',
-            "sharedStrings.xml": "<sst><si/><si><r><t>Cliente: </t></r><r><t>Ana</t></r></si></sst>",
+            "sharedStrings.xml": "<x><si/><si><r><t>Cliente: </t></r><r><t>Ana</t></r></si></x>",
             "worksheets/s2.xml": '<s><row r="5"><c r="A5" t="s"><v>1</v></c></row></s>',
         }
         for name, xml in parts.items():

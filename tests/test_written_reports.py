@@ -11,14 +11,17 @@ from pricewatch.plans.reports.daily import (
     summary_sheet_layout,
 )
 from pricewatch.plans.reports.streaks import streak_sheet_export, violation_streak_report
-from tests.support import data_files, march, sighting, state_row, stored_rows, text_rows
+from tests.support import data_files, march, rows_of, sighting, state_row, stored_rows, text_rows
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-HEADINGS = "codigo,nome,link,vendedor,preço,psi,diferença,inicio irregular,dias irregular".split(",")
+HEADINGS = "codigo,nome,link,vendedor,preço,psi,diferença,inicio irregular,dias irregular"
 
 
-def nulls_first(*values):
-    return [(value is not None, value) for value in values]
+def product_owner_seller(row):
+    """The order of a streak report, with nulls first."""
+    sides = [side for side in (row["client"], row["representative"]) if side is not None]
+    owner = "-".join(sides) if sides else None
+    return [(value is not None, value) for value in (row["product"], owner, row["seller"])]
 
 
 def test_streak_reports_are_titled_and_sorted_across_files(spark, configured, messy_dir, out):
@@ -28,14 +31,12 @@ def test_streak_reports_are_titled_and_sorted_across_files(spark, configured, me
     for category in ("monitored", "restricted"):
         folder = out / "streak_report" / f"category={category}"
         rows = stored_rows(folder)
-        owners = [
-            row["client"] if row["representative"] is None else "{client}-{representative}".format(**row)
-            for row in rows
-        ]
-        order = [nulls_first(r["product"], owner, r["seller"]) for r, owner in zip(rows, owners, strict=True)]
+        order = list(map(product_owner_seller, rows))
         assert len(data_files(folder)) > 1
         assert order == sorted(order)
-        assert {(r["title"], r["run_date"]) for r in rows} == {("Price monitoring - 15/03/2025", march(15))}
+        assert {(r["title"], r["run_date"]) for r in rows} == {
+            ("Price monitoring - 15/03/2025", march(15))
+        }
 
 
 def test_a_rerun_leaves_no_report_for_a_category_without_streaks(spark, tables, messy_dir, out):
@@ -55,7 +56,9 @@ def test_streak_sheets_hold_all_columns_in_row_order(spark, configured, messy_di
     assert numbers == list(range(3, 3 + len(numbers)))
 
 
-def test_the_summary_is_stored_in_sections_by_run_date(spark, configured, messy_dir, empty_dir, out):
+def test_the_summary_is_stored_in_sections_by_run_date(
+    spark, configured, messy_dir, empty_dir, out
+):
     with configured(MANY_FILES):
         for day in (13, 14):
             daily_violation_summary(spark, messy_dir, str(out), march(day))
@@ -86,7 +89,7 @@ def test_the_written_sheet_has_a_line_for_every_row(spark, configured, tables, o
         *("Representante: Eva", "Cliente: C", "codigo", "P1", ""),
         *("Representante: Rui", "Cliente: B", "codigo", "P1", "P2", ""),
     ]
-    assert sheet[5] == HEADINGS
+    assert ",".join(sheet[5]) == HEADINGS
     assert sheet[6][3:] == ["Shop", "90.00", "100.00", "-10.0", "12/03/2025", "2"]
 
 
@@ -94,7 +97,8 @@ def test_the_manifest_leads_to_one_whole_report_per_client(spark, messy_dir, out
     reported = restricted_client_reports(spark, messy_dir, str(out)).collect()
     manifest = stored_rows(out / "client_reports" / "run_date=2025-03-14" / "manifest")
 
-    assert sorted(entry["report_key"] for entry in manifest) == sorted({r.report_key for r in reported})
+    keys = sorted({row.report_key for row in reported})
+    assert sorted(entry["report_key"] for entry in manifest) == keys
     for entry in manifest:
         rows = [row for row in reported if row.report_key == entry["report_key"]]
         sections = sorted({(row.representative, row.client) for row in rows})
@@ -116,8 +120,10 @@ def test_clients_with_one_slug_keep_their_own_reports(spark, tables, messy_dir,
 
     folder = out / "client_reports" / "run_date=2025-03-14"
     manifest = stored_rows(folder / "manifest")
-    assert {e["client"]: e["row_count"] for e in manifest} == {"A/B": 1, "A B": 1, "C": 2, "50%: #1": 1}
-    assert {file.parent for file in data_files(folder / "reports")} == {Path(e["path"]) for e in manifest}
+    sizes = {entry["client"]: entry["row_count"] for entry in manifest}
+    assert sizes == {"A/B": 1, "A B": 1, "C": 2, "50%: #1": 1}
+    written = {file.parent for file in data_files(folder / "reports")}
+    assert written == {Path(entry["path"]) for entry in manifest}
 
 
 def test_the_outbox_replaces_only_its_own_run_date(spark, messy_dir, out):
@@ -127,7 +133,7 @@ def test_the_outbox_replaces_only_its_own_run_date(spark, messy_dir, out):
     notice_outbox(spark, messy_dir, str(out), march(14), wording)
 
     stored = spark.read.parquet(str(out / "outbox"))
-    assert sorted(map(tuple, stored.groupBy("run_date", "sender", "subject").count().collect())) == [
+    assert rows_of(stored.groupBy("run_date", "sender", "subject").count()) == [
         (date(2025, 3, 13), "avisos@acme.example", "Restricted products (13/03/2025)", 40),
         (date(2025, 3, 14), "us@example.com", "Second try (14/03/2025)", 40),
     ]
