@@ -44,7 +44,8 @@ ENTRY_FIELDS = [
 
 def is_noise(company_banner: str = COMPANY_BANNER) -> Column:
     """The ``line`` is blank or belongs to a page header. An indented line is never a header."""
-    headers = "|".join(map(re.escape, (company_banner, *PAGE_HEADER_PREFIXES)))
+    prefixes = (company_banner, *PAGE_HEADER_PREFIXES)
+    headers = "|".join(re.escape(prefix) for prefix in prefixes if prefix)
     return F.col("line").rlike(rf"\A(?:{headers}|{SPACE}*+\z)")
 
 

@@ -72,9 +72,7 @@ def ledger_extract(
         lines = scan_text_lines(spark, text_folder)
     else:
         lines = Tables(spark, data_dir).read("ledger_lines")
-    entries, rejects = write_ledger(
-        parse_ledger(lines, company_banner), f"{out_dir}/ledger", f"{out_dir}/quarantine/ledger"
-    )
+    entries, rejects = write_ledger(parse_ledger(lines, company_banner), f"{out_dir}/ledger")
     records = drop_noise_lines(lines, company_banner).where(opens_record("line"))
     reconcile("ledger entries and rejects", records.count(), entries.count() + rejects.count())
     return entries

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.operators.evaluation import cached, spread_by
+from pricewatch.functions.nulls import known
+from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.ledger import reject_malformed
 from pricewatch.sinks.files import write_files
 from pricewatch.storage.parquet import save_table
@@ -14,13 +15,20 @@ _DROP_PREFIX = "ledger-"
 _DROP_SUFFIX = ".prn"
 
 
-def write_ledger(
-    parsed: DataFrame, entries_path: str, rejects_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Replace the entries and the quarantined records, and return both as stored."""
-    with cached(parsed):
-        entries, rejects = reject_malformed(parsed)
-        return save_table(entries, entries_path), save_table(rejects, rejects_path)
+def write_ledger(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the entries and the malformed records, and return both as stored.
+
+    One pass writes the table of entries to ``status=accepted`` and the others, with their text and
+    reason, to ``status=quarantined``.
+    """
+    malformed = known("reject_reason")
+    sorted_out = parsed.withColumns(
+        {
+            "record_text": F.when(malformed, F.col("record_text")),
+            "status": F.when(malformed, "quarantined").otherwise("accepted"),
+        }
+    )
+    return reject_malformed(save_table(sorted_out, path, "status"))
 
 
 def drop_ledger_files(files: DataFrame, folder: str) -> None:

@@ -1,9 +1,9 @@
 """Reports as styled spreadsheet workbooks."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
@@ -32,7 +32,7 @@ def sectioned_workbooks(parts: DataFrame, title: str, as_of: date) -> DataFrame:
     Banners are merged and coloured, pages are linked, and the start and length of a violation are
     filled in the colour of its severity.
     """
-    rows = sheet_rows(parts.withColumn("file_name", workbook_name()), ["file_name"], title, as_of)
+    rows = sheet_rows(parts, ["report"], title, as_of)
     kind, band = F.col("row_kind"), F.coalesce("severity", F.lit("plain"))
     data_cells = F.concat(
         text_cell("product_code", "centred"),
@@ -50,9 +50,8 @@ def sectioned_workbooks(parts: DataFrame, title: str, as_of: date) -> DataFrame:
         .when(kind == "header", _heading_cells(DISPLAY_HEADINGS))
         .otherwise(text_cell("label", kind))
     )
-    laid_out = spread_by(rows, "file_name").select(
-        "file_name",
-        F.row_number().over(Window.partitionBy("file_name").orderBy(SHEET_ORDER)).alias("row_no"),
+    laid_out = _by_file(rows, SHEET_ORDER).select(
+        workbook_name().alias("file_name"),
         cells.alias("cells"),
         kind.isin("representative", "client").alias("merged"),
         web_address("url").alias("link"),
@@ -68,19 +67,15 @@ def table_workbooks(
     top = [_heading_cells(headings)]
     if title is not None:
         top.insert(0, text_cell(title, "title"))
-    named = parts.withColumn("file_name", workbook_name())
-    top_rows = named.where("row_in_part = 1").select("file_name", F.posexplode(F.array(*top)))
-    data_rows = named.select(
-        "file_name",
-        (F.col("row_in_part") + len(top)).alias("row_no"),
-        F.concat(*(_typed_cell(parts, name) for name in headings)).alias("cells"),
-    )
-    rows = data_rows.union(top_rows.selectExpr("file_name", "pos + 1", "col")).withColumns(
-        {"merged": F.lit(False), "link": F.lit(None).cast("string")}
-    )
-    return render_workbooks(
-        spread_by(rows, "file_name"), sheet_name, [_TABLE_WIDTH] * len(headings)
+    data = F.concat(*(_typed_cell(parts, name) for name in headings))
+    lines = F.when(F.col("row_in_part") == 1, F.array(*top, "data")).otherwise(F.array("data"))
+    laid_out = _by_file(parts.withColumn("data", data), ["row_in_part"]).select(
+        workbook_name().alias("file_name"),
+        F.explode(lines).alias("cells"),
+        F.lit(False).alias("merged"),
+        F.lit(None).cast("string").alias("link"),
     )
+    return render_workbooks(laid_out, sheet_name, [_TABLE_WIDTH] * len(headings))
 
 
 def client_workbooks(
@@ -112,6 +107,10 @@ def published_workbooks(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, f"{path}/manifest").read()
 
 
+def _by_file(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return spread_by(rows, "report").sortWithinPartitions("report", *order)
+
+
 def _heading_cells(headings: Mapping[str, str]) -> Column:
     cells = F.transform(F.lit(list(headings.values())), lambda text: text_cell(text, "header"))
     return F.array_join(cells, "")

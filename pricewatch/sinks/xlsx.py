@@ -1,13 +1,17 @@
 """One-sheet XLSX workbooks.
 
-Spark expressions render every cell; Python only zips the rows of one bounded file together.
+Spark expressions render every cell; Python only zips the rows of a file as they stream by. No part
+carries the time of writing, so equal rows always give equal bytes.
 """
 
 import io
+import itertools
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 from string import ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,56 +64,49 @@ def render_workbooks(
 ) -> DataFrame:
     """(``file_name``, ``file_bytes``) of one workbook per file.
 
-    Each row has its ``file_name``, ``row_no`` and rendered ``cells``, tells whether it is
-    ``merged`` across the sheet, and may have a ``link`` for the cell at index ``link_column``. A
-    file's rows are brought together, so the caller has to bound their number.
+    Each row has its ``file_name`` and rendered ``cells``, tells whether it is ``merged`` across the
+    sheet, and may have a ``link`` for the cell at index ``link_column``. The rows of a file have to
+    lie together, in sheet order.
     """
-    row_no, link = F.col("row_no"), F.col("link")
-    last, linked = ascii_uppercase[len(widths) - 1], ascii_uppercase[link_column]
-    relation = _relationship("r%d", "hyperlink", '%s" TargetMode="External')
-    target = F.replace(_as_xml(link), F.lit('"'), F.lit("&quot;"))
-    fragments = {
-        "sheetData": F.format_string('<row r="%d">%s</row>', row_no, "cells"),
-        "mergeCells": F.when(
-            F.col("merged"), F.format_string(f'<mergeCell ref="A%1$d:{last}%1$d"/>', row_no)
-        ),
-        "hyperlinks": F.when(
-            link.isNotNull(),
-            F.format_string(f'<hyperlink ref="{linked}%1$d" r:id="r%1$d"/>', row_no),
-        ),
-        "targets": F.when(link.isNotNull(), F.format_string(relation, row_no, target)),
-    }
-    row = F.struct(row_no, *(xml.alias(tag) for tag, xml in fragments.items()))
-    files = rows.groupBy("file_name").agg(F.sort_array(F.collect_list(row)).alias("rows"))
-
-    def element(tag: str) -> Column:
-        content = F.array_join(f"rows.{tag}", "")
-        return F.when(content != "", F.concat(F.lit(f"<{tag}>"), content, F.lit(f"</{tag}>")))
-
-    body = [element(tag) for tag in ("sheetData", "mergeCells", "hyperlinks")]
-    sheet = F.concat_ws("", F.lit(_sheet_opening(widths)), *body, F.lit("</worksheet>"))
-    links = F.format_string(_relationships("%s"), F.array_join("rows.targets", ""))
-    return files.select("file_name", _zipper(sheet_name)(sheet, links).alias("file_bytes"))
-
-
-def _zipper(sheet_name: str) -> Callable[[Column, Column], Column]:
-    """From a sheet and its links to a workbook. As a closure, it runs without this package."""
-    fixed_parts = _fixed_parts(sheet_name)
-
-    def zip_workbook(sheet: str, links: str) -> bytes:
-        parts = {
-            **fixed_parts,
-            "xl/worksheets/sheet1.xml": sheet,
-            "xl/worksheets/_rels/sheet1.xml.rels": links,
-        }
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w") as archive:
-            for name, xml in parts.items():
-                # A bare ZipInfo has a fixed timestamp, so equal rows always give equal bytes.
-                archive.writestr(zipfile.ZipInfo(name), _DECLARATION + xml, zipfile.ZIP_DEFLATED)
-        return buffer.getvalue()
-
-    return F.pandas_udf(lambda sheets, links: sheets.combine(links, zip_workbook), "binary")
+    fixed_parts, opening = _fixed_parts(sheet_name), _sheet_opening(widths)
+    merge = f'<mergeCell ref="A{{0}}:{ascii_uppercase[len(widths) - 1]}{{0}}"/>'
+    hyperlink = f'<hyperlink ref="{ascii_uppercase[link_column]}{{0}}" r:id="r{{0}}"/>'
+    target = _relationship("r{0}", "hyperlink", "{1}", mode="External")
+    targets = _relationships("{0}")
+
+    # These are closures over plain text, so that executors need nothing of this package.
+    def element(tag: str, children: Iterable[str]) -> str:
+        content = "".join(children)
+        return f"<{tag}>{content}</{tag}>" if content else ""
+
+    def write_workbook(archive: zipfile.ZipFile, sheet_rows: Iterable[dict]) -> None:
+        merged, links = [], {}
+        with io.TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8") as sheet:
+            sheet.write(f"{_DECLARATION}{opening}<sheetData>")
+            for row_no, row in enumerate(sheet_rows, start=1):
+                sheet.write(f'<row r="{row_no}">{row["cells"]}</row>')
+                if row["merged"]:
+                    merged.append(row_no)
+                if row["link"]:
+                    links[row_no] = row["link"]
+            sheet.write("</sheetData>" + element("mergeCells", map(merge.format, merged)))
+            sheet.write(element("hyperlinks", map(hyperlink.format, links)) + "</worksheet>")
+        linked = targets.format("".join(itertools.starmap(target.format, links.items())))
+        for name, xml in {**fixed_parts, "xl/worksheets/_rels/sheet1.xml.rels": linked}.items():
+            with archive.open(name, "w") as part:
+                part.write(f"{_DECLARATION}{xml}".encode())
+
+    def zip_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (row for batch in batches for row in batch.to_pylist())
+        for file_name, sheet_rows in itertools.groupby(arriving, itemgetter("file_name")):
+            buffer = io.BytesIO()
+            with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+                write_workbook(archive, sheet_rows)
+            yield pa.record_batch({"file_name": [file_name], "file_bytes": [buffer.getvalue()]})
+
+    link = F.replace(_as_xml("link"), F.lit('"'), F.lit("&quot;")).alias("link")
+    ready = rows.select("file_name", "cells", "merged", link)
+    return ready.mapInArrow(zip_files, "file_name string, file_bytes binary")
 
 
 def _as_xml(text: ColumnOrName) -> Column:
@@ -135,8 +132,11 @@ def _sheet_opening(widths: Sequence[int]) -> str:
     return f'<worksheet xmlns="{_MAIN}" xmlns:r="{_RELATION}"><cols>{columns}</cols>'
 
 
-def _relationship(identifier: str, kind: str, target: str) -> str:
-    return f'<Relationship Id="{identifier}" Type="{_RELATION}/{kind}" Target="{target}"/>'
+def _relationship(identifier: str, kind: str, target: str, mode: str = "Internal") -> str:
+    return (
+        f'<Relationship Id="{identifier}" Type="{_RELATION}/{kind}" '
+        f'Target="{target}" TargetMode="{mode}"/>'
+    )
 
 
 def _relationships(*entries: str) -> str:

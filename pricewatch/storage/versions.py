@@ -105,7 +105,7 @@ class KeyedTable:
         """The current row of every key, or only of the keys that occur in ``keys_of``."""
         rows = self._stored_rows()
         if keys_of is not None:
-            rows = rows.join(keys_of, self.keys, "left_semi")
+            rows = rows.join(keys_of.select(self.keys).distinct(), self.keys, "left_semi")
         return self._newest(rows).select(self.columns)
 
     def _uncompacted_batches(self) -> list[int]:

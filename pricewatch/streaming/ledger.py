@@ -58,13 +58,11 @@ def watch_ledger_folder(
     make_folder(spark, f"{folder}/files")
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        def part(table: str) -> str:
-            return f"{folder}/{table}/batch_id={batch_id}"
-
+        part = f"batch_id={batch_id}"
         with cached(number_lines(batch).withColumn("file_name", delivered_name())) as lines:
             parsed = parse_ledger(lines, company_banner)
-            entries, rejects = write_ledger(parsed, part("entries"), part("quarantine"))
-            save_table(_file_totals(lines, entries, rejects), part("files"))
+            entries, rejects = write_ledger(parsed, f"{folder}/ledger/{part}")
+            save_table(_file_totals(lines, entries, rejects), f"{folder}/files/{part}")
 
     run_stream(read_splits(pace.reader(spark), inbox), folder, pace, extract)
     return spark.read.schema(_FILE_TOTALS).parquet(f"{folder}/files").drop("batch_id")

@@ -64,7 +64,8 @@ def test_a_folder_of_printed_ledgers_becomes_entries_and_rejects(spark, empty_di
         (12, 30, 0, "Caixa", True),
         (15, 5, 7, "Caixa", False),
     ]
-    rejects = {row["line_no"]: row["reject_reason"] for row in stored_rows(out / "quarantine")}
+    quarantine = stored_rows(out / "ledger" / "status=quarantined")
+    rejects = {row["line_no"]: row["reject_reason"] for row in quarantine}
     assert rejects == {9: "no_batch", 10: "few_tokens", 13: "no_amounts", 14: "no_date"}
 
 

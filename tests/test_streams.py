@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pricewatch.catalog import all_jobs
+from pricewatch.operators.ledger import reject_malformed
 from pricewatch.storage.versions import KeyedTable
 from pricewatch.streaming.ledger import stream_ledger_folder
 from pricewatch.streaming.runner import Pace
@@ -95,9 +96,9 @@ def test_each_ledger_file_is_loaded_once(spark, tables, out):
         GROUP BY f.file_name
     """
     assert_same_rows(totals, run_sql(same_as_lines, expected).fetchall())
-    for table, statement in (("entries", "ledger_extract"), ("quarantine", "ledger_rejects")):
-        stored = spark.read.parquet(str(out / "live_ledger" / table)).drop("batch_id")
-        assert_matches_statement(stored, same_as_lines, statement)
+    entries, rejects = reject_malformed(spark.read.parquet(str(out / "live_ledger" / "ledger")))
+    assert_matches_statement(entries, same_as_lines, "ledger_extract")
+    assert_matches_statement(rejects, same_as_lines, "ledger_rejects")
 
 
 def test_a_keyed_table_keeps_the_newest_row_through_compactions(spark, out):
