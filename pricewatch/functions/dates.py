@@ -1,5 +1,6 @@
 """Day-first dates, as the feed and the ledgers write them."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -36,6 +37,11 @@ def day_first_spellings(day: date) -> list[str]:
     return sorted(f"{d}/{m}/{day.year:04}" for d in days for m in months)
 
 
+def date_literals(days: Iterable[date]) -> str:
+    """Days as a SQL list. Passed as Python dates, those with a mistyped, ancient year may shift."""
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days) or "NULL"
+
+
 def run_date(as_of: date | None = None) -> date:
     """The day that a run works on. Today is read once, so a run that passes midnight is sound."""
     return as_of or date.today()

@@ -2,9 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import date_literals
 from pricewatch.models.linear import fit_amount
 from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.feed_health import feed_status
@@ -17,6 +18,7 @@ HORIZON_DAYS = 7
 
 # The recent levels that a forecast starts from, by the number of days that each averages.
 _LEVELS = {"last_day": 1, "last_days": 3, "last_week": 7, "last_month": 28}
+_WEEKS_OF_LIFT = 6
 _FEATURES = [*_LEVELS, "origin_weekday_lift", "weekday_lift", "fading_surprise"]
 
 
@@ -35,25 +37,23 @@ def violation_volume_forecast(
         .groupBy("product_code", "snapshot_date")
         .agg(F.count_distinct("listing_id").alias("actual"))
     )
-    whole_days = distinct_days(
-        feed_status(tables.snapshots().where(is_past)).where("status = 'ok'")
-    )
+    feed_days = feed_status(tables.snapshots().where(is_past))
+    whole_days = distinct_days(feed_days.where("status = 'ok'"))
     coming_days = [forecast_from + timedelta(days=ahead) for ahead in range(HORIZON_DAYS)]
     series = (
         volumes.where(is_past)
         .select("product_code")
         .distinct()
-        .select("product_code", F.posexplode(_dates(whole_days + coming_days)))
-        .toDF("product_code", "step", "snapshot_date")
+        .selectExpr("product_code", f"posexplode(array({date_literals(whole_days + coming_days)}))")
+        .selectExpr("product_code", f"pos - {len(whole_days)} AS step", "col AS snapshot_date")
         .join(volumes, ["product_code", "snapshot_date"], "left")
         .fillna({"actual": 0})
         .withColumn("volume", F.when(is_past, F.col("actual")))
     )
-    last_known = len(whole_days) - 1
-    examples = materialize(_examples(series, last_known))
+    examples = materialize(_seen_from_the_week_before(_with_recent_levels(series)))
     fitted = fit_amount(examples.where(is_past), _FEATURES, "actual", penalty=0.001)
     forecast = F.greatest(F.col("last_week") if fitted is None else fitted, F.lit(0.0))
-    return examples.where(F.col("origin") == last_known).select(
+    return examples.where(~is_past).select(
         "product_code",
         F.col("snapshot_date").alias("forecast_day"),
         "actual",
@@ -61,32 +61,30 @@ def violation_volume_forecast(
     )
 
 
-def _dates(days: list[date]) -> Column:
-    return F.split(F.lit(" ".join(map(str, days))), " ").cast("array<date>")
-
-
-def _examples(series: DataFrame, last_known: int) -> DataFrame:
-    """Each product and day as seen from its ``origin``, as if forecasts had been made weekly."""
+def _with_recent_levels(series: DataFrame) -> DataFrame:
+    """Add the averages up to each day, and how far its weekday has lately been above the week."""
     in_time = Window.partitionBy("product_code").orderBy("step")
     same_weekday = Window.partitionBy("product_code", F.weekday("snapshot_date")).orderBy("step")
     levels = {
         name: F.avg("volume").over(in_time.rowsBetween(1 - days, 0))
         for name, days in _LEVELS.items()
     }
-    lift = F.avg(F.expr("volume - last_week")).over(same_weekday.rowsBetween(-6, -1))
-    target = F.struct("step", "snapshot_date", "actual", "weekday_lift")
-    return (
-        spread_by(series, "product_code")
-        .withColumns(levels)
-        .withColumn("weekday_lift", F.zeroifnull(lift))
-        .withColumn("targets", F.collect_list(target).over(in_time.rowsBetween(1, HORIZON_DAYS)))
-        .where(f"step <= {last_known} AND ({last_known} - step) % {HORIZON_DAYS} = 0")
-        .selectExpr(
-            "product_code",
-            "step AS origin",
-            "weekday_lift AS origin_weekday_lift",
-            *_LEVELS,
-            "inline(targets)",
-        )
-        .withColumn("fading_surprise", F.expr("(last_day - last_week) / (step - origin)"))
+    lift = F.avg(F.expr("volume - last_week")).over(same_weekday.rowsBetween(-_WEEKS_OF_LIFT, -1))
+    averaged = spread_by(series, "product_code").withColumns(levels)
+    return averaged.withColumn("weekday_lift", F.zeroifnull(lift))
+
+
+def _seen_from_the_week_before(days: DataFrame) -> DataFrame:
+    """Give each day the levels at its ``origin``, as if a forecast had been made every week.
+
+    ``step`` counts the usable days, from 0 at the first one to forecast.
+    """
+    origin = f"floor(step / {HORIZON_DAYS}) * {HORIZON_DAYS} - 1 AS origin"
+    targets = days.selectExpr(
+        "product_code", origin, "step", "snapshot_date", "actual", "weekday_lift"
+    )
+    origins = days.selectExpr(
+        "product_code", "step AS origin", "weekday_lift AS origin_weekday_lift", *_LEVELS
     )
+    surprise = F.expr("(last_day - last_week) / (step - origin)")
+    return targets.join(origins, ["product_code", "origin"]).withColumn("fading_surprise", surprise)

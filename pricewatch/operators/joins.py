@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from pricewatch.operators.evaluation import shuffle_partitions
 from pricewatch.storage.scratch import materialize
 
+MAX_BROADCAST_ROWS = 500_000
+
 _LANES_PER_PARTITION = 8
 
 
+def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
+    """Mark a narrow lookup for broadcast if the table that it was reduced from counts few rows.
+
+    No key can be heavy in a broadcast join. Beyond the limit the lookup is shuffled like any other.
+    """
+    return F.broadcast(lookup) if source.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,

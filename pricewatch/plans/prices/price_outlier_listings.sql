@@ -1,6 +1,6 @@
 -- Listings most of whose offers are far from the product's median of the day.
 WITH offers AS (
-    SELECT product_code, snapshot_date, listing_id, min(price) AS price
+    SELECT product_code, snapshot_date, listing_id, min(price)::DECIMAL(28, 2) AS price
     FROM {{judged_sightings}}
     WHERE listing_id IS NOT NULL AND product_code IS NOT NULL AND price IS NOT NULL
     GROUP BY ALL

@@ -11,7 +11,7 @@ from pricewatch.sources.schemas import SNAPSHOTS
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.distinct import DistinctTable
 from pricewatch.storage.parquet import save_table
-from pricewatch.storage.scratch import materialize, output_folder
+from pricewatch.storage.scratch import output_folder
 from pricewatch.streaming.runner import CATCH_UP, Pace, keep_current, run_stream, stream_table
 
 
@@ -46,16 +46,16 @@ def stream_restricted_alerts(
     """
     tables = Tables(spark, data_dir)
     exports = usable_rows(validate_exports(stream_table(tables, "listing_exports", pace)))
-    versions = materialize(price_versions(tables.read("price_list")).where("is_restricted"))
-    hits = with_price_version(exports, versions, F.col("snapshot_date")).where("is_restricted")
+    versions = price_versions(tables.read("price_list"))
     earliest = F.min(F.struct("snapshot_date", "row_id", "product_code", "seller"))
-    alerts = (
-        exclude_listings(hits, tables.read("excluded_listings"))
+    hits = (
+        with_price_version(exports, versions, F.col("snapshot_date"))
+        .where("is_restricted")
         .groupBy("listing_id")
         .agg(earliest.alias("hit"))
-        .selectExpr(
-            "listing_id", "hit.snapshot_date AS first_day", "hit.product_code", "hit.seller"
-        )
+    )
+    alerts = exclude_listings(hits, tables.read("excluded_listings")).selectExpr(
+        "listing_id", "hit.snapshot_date AS first_day", "hit.product_code", "hit.seller"
     )
     folder = f"{output_folder(spark, out_dir)}/restricted_alerts"
     return keep_current(alerts, ["listing_id"], folder, pace)

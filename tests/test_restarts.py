@@ -91,6 +91,15 @@ def test_a_merge_that_stops_with_a_day_dropped_loses_no_row(spark, tables, out,
     assert data_files(day_folder(out, 13)) == untouched
 
 
+def test_a_merge_keeps_the_other_rows_of_a_day_with_a_mistyped_year(spark, tables):
+    days = ["14/03/0025", "10/10/1582"]
+    data = tables(
+        listing_snapshots=[sighting(day, listing_id="L2") for day in days],
+        listing_exports=[export_row(n, 14, data_coleta=day) for n, day in enumerate(days)],
+    )
+    assert_matches_statement(export_history_upsert(spark, data), data, "export_history_upsert")
+
+
 def test_a_second_sync_appends_only_what_the_first_did_not(spark, tables, out):
     exports = [export_row(day, day, produto="(RESTRITOS) Drill") for day in (13, 14, 15)]
     data = tables(restricted_snapshots=[sighting(13, 50)], listing_exports=exports)

@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pricewatch.operators.joins import attach, attach_salted
+from pricewatch.operators import joins
+from pricewatch.operators.joins import attach, attach_salted, broadcast_if_small
 from pricewatch.operators.ledger import assign_record_id, parse_ledger
 from pricewatch.operators.ordering import first_rows, number_rows, running_total
 from pricewatch.operators.ownership import fill_seller_group
@@ -59,6 +60,14 @@ def test_adaptive_execution_can_split_a_heavy_key_of_a_lookup_join(lopsided, con
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_lookup_is_broadcast_only_up_to_the_limit(lopsided, monkeypatch):
+    sizes = lopsided.groupBy("key").count()
+    for limit, broadcast in ((ROWS, True), (ROWS - 1, False)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+        joined = attach(lopsided, broadcast_if_small(sizes, lopsided), ["key"])
+        assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+
+
 def test_numbering_spreads_a_heavy_group(lopsided):
     numbered = number_rows(lopsided, ["key"], ["id"], "position")
     assert rows_of(numbered.where("key = 0 AND id <= 9"), "position") == [(1,), (2,), (3,), (4,)]
