@@ -4,7 +4,7 @@ A stored history lies in the output folder, by day, and starts as a copy of the
 same name. That folder can in turn serve as the data folder of the other jobs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.functions.amounts import MONEY_TOTAL
@@ -22,7 +22,7 @@ from pricewatch.operators.filters import keep_restricted, on_days_of
 from pricewatch.operators.joins import attach, flag_matches
 from pricewatch.operators.streaks import LISTING_DAY
 from pricewatch.sources.schemas import SNAPSHOT_COLUMNS
-from pricewatch.sources.tables import Tables
+from pricewatch.sources.tables import Tables, table_path
 from pricewatch.storage.history import StoredHistory
 from pricewatch.storage.parquet import save_table
 from pricewatch.storage.scratch import materialize, output_folder
@@ -121,13 +121,14 @@ def stored_history(
     spark: SparkSession, out_dir: str, table: str = "listing_snapshots"
 ) -> StoredHistory:
     """The stored history of an output folder."""
-    return StoredHistory(spark, Tables(spark, out_dir).path(table))
+    return StoredHistory(spark, table_path(out_dir, table))
 
 
-def day_figures(history: DataFrame) -> DataFrame:
-    """Control totals of each day of a history."""
+def day_figures(history: DataFrame, *further: Column) -> DataFrame:
+    """Control totals of each day of a history, and any ``further`` aggregates."""
     return history.groupBy("snapshot_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("listing_id").alias("listing_count"),
         F.sum("price").cast(MONEY_TOTAL).alias("price_total"),
+        *further,
     )

@@ -13,10 +13,10 @@ from pricewatch.operators.joins import attach, flag_matches
 from pricewatch.operators.ownership import latest_seller_group, restate_seller_group
 from pricewatch.plans.history.loading import day_figures
 from pricewatch.settings import RUN_DATE
-from pricewatch.sources.tables import Tables
+from pricewatch.sources.tables import Tables, table_path
 from pricewatch.storage.folders import run_once
 from pricewatch.storage.parquet import dated_folder, read_like, save_by_day, save_table
-from pricewatch.storage.scratch import output_folder
+from pricewatch.storage.scratch import materialize, output_folder
 from pricewatch.storage.versions import VersionedTable
 
 PURGED_TABLES = ("listing_snapshots", "restricted_snapshots", "violation_state", "restricted_state")
@@ -44,33 +44,26 @@ def seller_group_restatement(
 def history_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move the text-dated history into a typed table stored by day, without exact repeats.
 
-    Rows whose date cannot be read go to quarantine as they are. Returns, for each day, how its
-    source rows divide into stored, repeated and quarantined ones.
+    Rows whose date cannot be read go to quarantine as they are, and a stored row records how many
+    ``repeats`` it stands for. Returns how each day's source rows divide into stored, repeated and
+    quarantined ones, and fails if they do not add up.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    typed = tables.snapshots()
-    undated = tables.read("listing_snapshots").where(parse_day_first("snapshot_date").isNull())
+    typed, day = tables.snapshots(), parse_day_first("snapshot_date")
+    undated = tables.read("listing_snapshots").where(day.isNull())
     quarantine = save_table(undated, f"{out_dir}/quarantine/history_migration")
-    stored = save_by_day(
-        typed.where(known("snapshot_date")).distinct(), f"{out_dir}/migrated_snapshots"
+    distinct = (
+        typed.where(known("snapshot_date"))
+        .groupBy(typed.columns)
+        .agg((F.count("*") - 1).alias("repeats"))
     )
+    stored = save_by_day(distinct, table_path(f"{out_dir}/migrated", "listing_snapshots"))
 
-    day = ["snapshot_date"]
-    read = typed.groupBy(day).agg(F.count("*").alias("source_rows"))
-    kept = day_figures(stored).withColumnRenamed("row_count", "stored_rows")
-    set_aside = quarantine.groupBy(parse_day_first("snapshot_date").alias("snapshot_date")).agg(
-        F.count("*").alias("quarantined_rows")
-    )
-    repeated = F.col("source_rows") - F.zeroifnull("stored_rows") - F.zeroifnull("quarantined_rows")
-    return attach(attach(read, kept, day), set_aside, day).select(
-        "snapshot_date",
-        "source_rows",
-        or_zero("stored_rows"),
-        repeated.alias("repeated_rows"),
-        or_zero("quarantined_rows"),
-        or_zero("listing_count"),
-        "price_total",
-    )
+    set_aside = quarantine.withColumn("snapshot_date", day)
+    days = materialize(_migration_figures(typed, stored, set_aside))
+    unbalanced = days.where("source_rows != stored_rows + repeated_rows + quarantined_rows")
+    reconcile("days whose rows do not add up", 0, unbalanced.count())
+    return days
 
 
 def excluded_listing_purge(
@@ -87,6 +80,22 @@ def excluded_listing_purge(
     return reduce(DataFrame.union, (_purge(tables, table, folder) for table in PURGED_TABLES))
 
 
+def _migration_figures(source: DataFrame, stored: DataFrame, quarantine: DataFrame) -> DataFrame:
+    day = ["snapshot_date"]
+    read = source.groupBy(day).agg(F.count("*").alias("source_rows"))
+    kept = day_figures(stored, F.sum("repeats").alias("repeated_rows"))
+    set_aside = quarantine.groupBy(day).agg(F.count("*").alias("quarantined_rows"))
+    return attach(attach(read, kept, day), set_aside, day).select(
+        "snapshot_date",
+        "source_rows",
+        F.zeroifnull("row_count").alias("stored_rows"),
+        or_zero("repeated_rows"),
+        or_zero("quarantined_rows"),
+        or_zero("listing_count"),
+        "price_total",
+    )
+
+
 def _purge(tables: Tables, table: str, folder: str) -> DataFrame:
     rows, path = tables.read(table), f"{folder}/{table}"
     flagged = flag_matches(rows, tables.read("excluded_listings"), ["listing_id"], "removed")

@@ -12,8 +12,9 @@ from pricewatch.operators.state import (
     violation_state_by_day,
 )
 from pricewatch.settings import RUN_DATE
-from pricewatch.sources.schemas import STATE
-from pricewatch.sources.tables import Tables
+from pricewatch.sinks.state import write_state
+from pricewatch.sources.scans import scan_violation_state
+from pricewatch.sources.tables import Tables, table_path
 from pricewatch.storage.parquet import dated_folder, save_by_day, save_table
 from pricewatch.storage.scratch import output_folder
 from pricewatch.storage.versions import VersionedTable
@@ -28,7 +29,7 @@ def violation_state_rebuild(
     number of violating sightings since. A listing need not have been seen on ``as_of``.
     """
     state = derive_violation_state(Tables(spark, data_dir).snapshots(), as_of)
-    return VersionedTable(spark, f"{output_folder(spark, out_dir)}/violation_state").publish(state)
+    return write_state(state, table_path(output_folder(spark, out_dir), "violation_state"))
 
 
 def restricted_state_rebuild(
@@ -36,7 +37,7 @@ def restricted_state_rebuild(
 ) -> DataFrame:
     """Derive since when, until when and how often each restricted listing has been seen."""
     state = derive_restricted_state(Tables(spark, data_dir).restricted_snapshots(), as_of)
-    return VersionedTable(spark, f"{output_folder(spark, out_dir)}/restricted_state").publish(state)
+    return write_state(state, table_path(output_folder(spark, out_dir), "restricted_state"))
 
 
 def violation_state_upsert(
@@ -49,17 +50,16 @@ def violation_state_upsert(
     """
     tables = Tables(spark, data_dir)
     folder = f"{output_folder(spark, out_dir)}/running_violation_state"
-    state = VersionedTable(spark, f"{folder}/state", STATE)
-    log = dated_folder(f"{folder}/actions", as_of)
-    day, applied_days = int(f"{as_of:%Y%m%d}"), state.versions()
+    path, log = f"{folder}/state", dated_folder(f"{folder}/actions", as_of)
+    day, applied_days = int(f"{as_of:%Y%m%d}"), VersionedTable(spark, path).versions()
     if day in applied_days:
         return spark.read.parquet(log)
     if applied_days and day < applied_days[-1]:
         raise ValueError(f"The state has advanced past {as_of}; rebuild it to include that day.")
 
-    previous = state.read() if applied_days else tables.violation_state()
+    previous = scan_violation_state(spark, path) if applied_days else tables.violation_state()
     actions = save_table(advance_state(previous, tables.snapshots(as_of), as_of), log)
-    state.publish(actions.where("merge_action != 'delete'").select(STATE.names), day)
+    write_state(actions.where("merge_action != 'delete'").drop("merge_action"), path, day)
     return actions
 
 

@@ -14,10 +14,12 @@ from pricewatch.operators.filters import on_date
 from pricewatch.sources import schemas
 from pricewatch.storage.delimited import read_delimited
 from pricewatch.storage.folders import any_match
+from pricewatch.storage.versions import VersionedTable
 
 
 def scan(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table as it is stored, with a declared schema."""
+    """Read a table as it is stored, with a declared schema; of a versioned one, the newest."""
+    path = VersionedTable(spark, path).newest_folder() or path
     if fmt == "csv":
         return read_delimited(spark, path, schema)
     return spark.read.format(fmt).schema(schema).load(path)

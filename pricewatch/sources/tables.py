@@ -9,8 +9,13 @@ from pricewatch.sources import scans
 from pricewatch.sources.schemas import TABLES, TEXT_DATED_SNAPSHOTS
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table, as one file or as a folder."""
+    return f"{data_dir}/{table}.parquet"
+
+
 class Tables:
-    """Reads ``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
+    """Typed access to the tables of a data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -18,7 +23,7 @@ class Tables:
 
     def path(self, table: str) -> str:
         """Where a table lies."""
-        return f"{self.data_dir}/{table}.parquet"
+        return table_path(self.data_dir, table)
 
     def read(self, table: str) -> DataFrame:
         """A table in its declared schema, with no value converted."""

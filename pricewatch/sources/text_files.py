@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from pricewatch.storage.scratch import materialize
+
 LATIN_1 = "ISO-8859-1"
 
 
@@ -29,10 +31,11 @@ def number_lines(splits: DataFrame) -> DataFrame:
     """Number the lines of ``read_splits``, which must not have been shuffled, from 1 in each file.
 
     A task reads its split in order, so a line's number is its place in the split plus the sizes of
-    the splits before it. A long file is thus never brought together.
+    the splits before it. A long file is thus never brought together. The lines are stored first,
+    because a second scan may cut other splits if the cluster has grown or shrunk meanwhile.
     """
     split = ["file_name", "split_start"]
-    counted = splits.withColumn("tick", F.monotonically_increasing_id())
+    counted = materialize(splits.withColumn("tick", F.monotonically_increasing_id()))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     offsets = (
         counted.groupBy(split)

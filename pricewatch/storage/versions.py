@@ -33,6 +33,11 @@ class VersionedTable:
         """The number that ``publish`` uses when it is given none."""
         return max(self.versions(), default=0) + 1
 
+    def newest_folder(self) -> str | None:
+        """Where the newest complete version lies, if there is one."""
+        versions = self.versions()
+        return self._folder(versions[-1]) if versions else None
+
     def read(self, version: int | None = None) -> DataFrame:
         """One version, by default the newest."""
         wanted = self.versions()[-1:] if version is None else [version]

@@ -17,9 +17,11 @@ from pricewatch.plans.history.maintenance import (
     history_migration,
     seller_group_restatement,
 )
-from pricewatch.plans.history.state import violation_state_upsert
+from pricewatch.plans.history.state import violation_state_rebuild, violation_state_upsert
+from pricewatch.plans.reports.daily import daily_violation_summary
 from pricewatch.plans.reports.daily_run import daily_compliance_run
 from pricewatch.plans.reports.streaks import streak_report_refresh
+from pricewatch.sources.scans import scan_violation_state
 from pricewatch.sources.tables import Tables
 from pricewatch.storage import folders, history
 from pricewatch.storage.versions import VersionedTable
@@ -160,12 +162,23 @@ def test_the_state_counts_each_day_once(spark, tables, out):
     assert results[0] == results[1] == [
         ("L1", "extend", march(12), 3), ("L2", "delete", None, None)
     ]
-    state = VersionedTable(spark, str(out / "running_violation_state" / "state"))
-    assert rows_of(state.read()) == [("L1", march(12), 4)]
+    state = scan_violation_state(spark, str(out / "running_violation_state" / "state"))
+    assert rows_of(state) == [("L1", march(12), 4)]
     with pytest.raises(ValueError, match="advanced past"):
         violation_state_upsert(spark, data, str(out), march(13))
 
 
+def test_an_output_folder_feeds_the_next_job_day_after_day(spark, tables, out):
+    reported = []
+    for day in (14, 15):
+        data = tables(listing_snapshots=[sighting(13)], listing_exports=[export_row(1, day)])
+        export_day_load(spark, data, str(out))
+        violation_state_rebuild(spark, str(out), str(out), march(day))
+        summary = daily_violation_summary(spark, str(out), str(out), march(day))
+        reported += rows_of(summary, "first_violation_date", "violation_days", "severity")
+    assert reported == [(march(13), 2, "medium"), (march(13), 3, "high")]
+
+
 def test_a_refresh_remembers_earlier_exports(spark, tables, out):
     stored = [sighting(1), sighting(2, 100), sighting(3)]
     joining = tables(listing_snapshots=stored, listing_exports=[export_row(1, 2)])
