@@ -73,15 +73,18 @@ def match_attachments(recipients: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def notification_outbox(
-    recipients: DataFrame, manifest: DataFrame, as_of: date, wording: Wording = DEFAULT_WORDING
+    recipients: DataFrame, manifest: DataFrame, as_of: date, wording: Wording, *kept: str
 ) -> DataFrame:
-    """One notice per recipient. One that cannot go out has a status that says why, and no body."""
+    """One notice per recipient, with the recipient's ``kept`` columns.
+
+    A notice that cannot go out has a status that says why, and no body.
+    """
     parts = {
         "sender": F.lit(wording.sender),
         **render_notice(wording.template, wording.subject, "client", as_of),
         **build_envelope(),
     }
-    return match_attachments(recipients, manifest).withColumns(parts).select(OUTBOX_COLUMNS)
+    return match_attachments(recipients, manifest).withColumns(parts).select(*OUTBOX_COLUMNS, *kept)
 
 
 def sent_notices(log: DataFrame) -> DataFrame:

@@ -75,11 +75,14 @@ def aggregate_streaks(violations: DataFrame) -> DataFrame:
     )
 
 
-def violation_streaks(snapshots: DataFrame, excluded: DataFrame) -> DataFrame:
+def violation_streaks(
+    snapshots: DataFrame, excluded: DataFrame, owners_from: DataFrame | None = None
+) -> DataFrame:
     """Every streak of a watched product, in the ``restricted`` or ``monitored`` category.
 
     Owners and streaks are worked out on narrow daily summaries of the whole history. Only the
-    violations travel with all their columns, and copies of one travel as a single row.
+    violations travel with all their columns, and copies of one travel as a single row. If
+    ``snapshots`` holds just some listings, ``owners_from`` has to be the whole history.
     """
     violations = (
         drop_unmonitored(keep_violations(snapshots))
@@ -87,7 +90,8 @@ def violation_streaks(snapshots: DataFrame, excluded: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     days = exclude_listings(streak_days(snapshots).where("violating"), excluded)
-    streaks = aggregate_streaks(assign_streak_id(fill_seller_group(violations, snapshots), days))
+    owned = fill_seller_group(violations, snapshots if owners_from is None else owners_from)
+    streaks = aggregate_streaks(assign_streak_id(owned, days))
     category = F.when(is_restricted(), "restricted").otherwise("monitored")
     labelled = streaks.withColumns({"category": category, **split_group_lenient("filled_group")})
     return labelled.select("category", *STREAK_COLUMNS)

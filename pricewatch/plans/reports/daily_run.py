@@ -91,14 +91,19 @@ class DailyRun:
         publish_workbooks(workbooks, manifest, self._folder("client_workbooks"))
 
     def queue_notices(self) -> None:
-        """Queue a notice, with the new workbook attached, for each recipient of one."""
+        """Queue a notice, with the new workbook attached, for each recipient of one.
+
+        ``workbooks`` tells the mail service how many files the client's report runs to.
+        """
         folder = self._folder("client_workbooks")
         manifest = published_workbooks(self.spark, folder)
-        attachments = manifest.select(
-            "file_name", F.concat(F.lit(f"{folder}/"), "path").alias("attachment_path")
+        reports = manifest.groupBy("report_key").agg(
+            F.min_by("file_name", "part").alias("file_name"),
+            F.concat(F.lit(f"{folder}/"), F.min_by("path", "part")).alias("attachment_path"),
+            F.count("*").alias("workbooks"),
         )
-        recipients = self._recipients().join(attachments, "file_name")
-        outbox = notification_outbox(recipients, manifest, self.as_of, self.wording)
+        recipients = attach(self._recipients(), reports, ["file_name"], "inner")
+        outbox = notification_outbox(recipients, manifest, self.as_of, self.wording, "workbooks")
         write_outbox(outbox, f"{self.out_dir}/outbox", self.as_of)
 
     def overview(self) -> DataFrame:

@@ -6,21 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.functions.dates import format_day_first
-from pricewatch.operators.changes import row_changes
-from pricewatch.operators.exports import (
-    latest_sightings,
-    overlay_sightings,
-    usable_rows,
-    validate_exports,
-)
 from pricewatch.operators.streaks import STREAK_COLUMNS, number_streaks, violation_streaks
 from pricewatch.settings import RUN_DATE
 from pricewatch.sinks.reports import write_detail_report
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.delimited import read_delimited, write_delimited
-from pricewatch.storage.parquet import save_table
 from pricewatch.storage.scratch import output_folder
-from pricewatch.storage.versions import VersionedTable
 
 # In the sheet, the title and the headings come before the first streak.
 _ROWS_ABOVE_DATA = 2
@@ -69,33 +60,3 @@ def streak_sheet_export(
         "last_day_text",
         "violation_days",
     )
-
-
-def streak_report_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Bring the stored streak report up to date with the exports, and return what changed.
-
-    One late row can split or join streaks and change the owner of the seller's other listings, so
-    the report is derived again and compared with the stored one. Each ``added`` and ``removed`` row
-    goes to a log. Exported rows are remembered from run to run, and applying them again is
-    harmless.
-    """
-    tables = Tables(spark, data_dir)
-    history, excluded = tables.snapshots(), tables.read("excluded_listings")
-    folder = f"{output_folder(spark, out_dir)}/refreshed_streaks"
-    report = VersionedTable(spark, f"{folder}/report")
-    if not report.versions():
-        report.publish(violation_streaks(history, excluded))
-    old = report.read()
-
-    exported = latest_sightings(usable_rows(validate_exports(tables.exports())))
-    applied = VersionedTable(spark, f"{folder}/exported_sightings", exported.schema)
-    winners = applied.publish(latest_sightings(applied.read().unionByName(exported)))
-
-    version = report.next_version()
-    new = report.stage(violation_streaks(overlay_sightings(history, winners), excluded), version)
-    changes = save_table(row_changes(old, new), f"{folder}/changes/version={version}")
-    if not changes.isEmpty():
-        report.commit(version)
-    return changes

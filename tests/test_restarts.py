@@ -20,7 +20,7 @@ from pricewatch.plans.history.maintenance import (
 from pricewatch.plans.history.state import violation_state_rebuild, violation_state_upsert
 from pricewatch.plans.reports.daily import daily_violation_summary
 from pricewatch.plans.reports.daily_run import daily_compliance_run
-from pricewatch.plans.reports.streaks import streak_report_refresh
+from pricewatch.plans.reports.refresh import streak_report_refresh
 from pricewatch.sources.scans import scan_violation_state
 from pricewatch.sources.tables import Tables
 from pricewatch.storage import folders, history
@@ -197,6 +197,25 @@ def test_a_refresh_remembers_earlier_exports(spark, tables, out):
     assert len(stored_rows(out / "refreshed_streaks" / "changes")) == 5
 
 
+def test_a_refresh_follows_an_owner_to_the_sellers_other_listings(spark, tables, out, monkeypatch):
+    stored = [
+        sighting(1, 100, seller_group="Old-Rep"),
+        sighting(5, listing_id="L2", seller_group=None),
+    ]
+    names_an_owner = export_row(1, 3, 100.0, grupo_nome="New-Rep")
+    was_another_seller = export_row(2, 3, 100.0, hour=9, vendedor="Other")
+
+    def refresh(row):
+        data = tables(listing_snapshots=stored, listing_exports=[row])
+        return rows_of(streak_report_refresh(spark, data, str(out)), "change_kind", "client")
+
+    assert refresh(names_an_owner) == [("added", "New"), ("removed", "Old")]
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(VersionedTable, "commit", stop)
+        refresh(was_another_seller)
+    assert refresh(was_another_seller) == [("added", "Old"), ("removed", "New")]
+
+
 def test_a_daily_run_stopped_after_each_stage_ends_like_an_unbroken_one(
     spark, messy_dir, tmp_path, monkeypatch
 ):

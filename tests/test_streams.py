@@ -1,6 +1,8 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,14 +14,17 @@ from pricewatch.operators.ledger import reject_malformed
 from pricewatch.storage.versions import KeyedTable
 from pricewatch.streaming.ledger import stream_ledger_folder
 from pricewatch.streaming.runner import Pace
+from pricewatch.streaming.sellers import stream_seller_directory
 from tests.messy_tables import messy_tables
 from tests.support import (
     Stop,
     assert_matches_statement,
     assert_same_rows,
+    march,
     numbered,
     rows_of,
     run_sql,
+    sighting,
     split_lines,
     write_rows,
 )
@@ -101,6 +106,30 @@ def test_each_ledger_file_is_loaded_once(spark, tables, out):
     assert_matches_statement(rejects, same_as_lines, "ledger_rejects")
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, out):
+    arrivals = tmp_path / "listing_snapshots.parquet"
+    write_rows(arrivals / "0.parquet", "listing_snapshots", [sighting(1)])
+
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not (out / "seller_directory" / "checkpoint" / "commits" / str(batch_id)).exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(poll_every="100 milliseconds")
+        job = pool.submit(stream_seller_directory, spark, str(tmp_path), str(out), pace)
+        try:
+            wait_for_batch(0)
+            write_rows(arrivals / ".1.parquet", "listing_snapshots", [sighting(2)])
+            (arrivals / ".1.parquet").rename(arrivals / "1.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.result(), "first_seen_date", "last_seen_date") == [(march(1), march(2))]
+
+
 def test_a_keyed_table_keeps_the_newest_row_through_compactions(spark, out):
     schema = StructType.fromDDL("key int, value int")
     table = KeyedTable(spark, str(out), schema, ["key"], compact_every=2)
