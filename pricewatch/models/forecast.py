@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions.dates import date_literals
@@ -18,9 +18,11 @@ HORIZON_DAYS = 7
 
 # The recent levels that a forecast starts from, by the number of days that each averages.
 _LEVELS = {"last_day": 1, "last_days": 3, "last_week": 7, "last_month": 28}
-_WEEKS_OF_LIFT = 6
 _FEATURES = [*_LEVELS, "origin_weekday_lift", "weekday_lift", "fading_surprise"]
 
+# The first days of a history show too little of the weekday pattern to be forecast from.
+_WARM_UP_DAYS = 21
+
 
 def violation_volume_forecast(
     spark: SparkSession, data_dir: str, forecast_from: date = FORECAST_FROM
@@ -40,20 +42,22 @@ def violation_volume_forecast(
     feed_days = feed_status(tables.snapshots().where(is_past))
     whole_days = distinct_days(feed_days.where("status = 'ok'"))
     coming_days = [forecast_from + timedelta(days=ahead) for ahead in range(HORIZON_DAYS)]
+    calendar = f"array({date_literals(whole_days + coming_days)})"
     series = (
         volumes.where(is_past)
         .select("product_code")
         .distinct()
-        .selectExpr("product_code", f"posexplode(array({date_literals(whole_days + coming_days)}))")
-        .selectExpr("product_code", f"pos - {len(whole_days)} AS step", "col AS snapshot_date")
+        .selectExpr("product_code", f"posexplode({calendar}) AS (step, snapshot_date)")
         .join(volumes, ["product_code", "snapshot_date"], "left")
         .fillna({"actual": 0})
         .withColumn("volume", F.when(is_past, F.col("actual")))
     )
-    examples = materialize(_seen_from_the_week_before(_with_recent_levels(series)))
-    fitted = fit_amount(examples.where(is_past), _FEATURES, "actual", penalty=0.001)
+    examples = _look_ahead(materialize(_with_recent_levels(series)))
+
+    warmed_up = F.col("origin") >= min(_WARM_UP_DAYS, len(whole_days) // 3)
+    fitted = fit_amount(examples.where(is_past & warmed_up), _FEATURES, "actual", penalty=0.001)
     forecast = F.greatest(F.col("last_week") if fitted is None else fitted, F.lit(0.0))
-    return examples.where(~is_past).select(
+    return examples.where(F.col("origin") == len(whole_days) - 1).select(
         "product_code",
         F.col("snapshot_date").alias("forecast_day"),
         "actual",
@@ -62,29 +66,32 @@ def violation_volume_forecast(
 
 
 def _with_recent_levels(series: DataFrame) -> DataFrame:
-    """Add the averages up to each day, and how far its weekday has lately been above the week."""
+    """Add how far each day's weekday is usually above the week, and averages without that lift."""
     in_time = Window.partitionBy("product_code").orderBy("step")
     same_weekday = Window.partitionBy("product_code", F.weekday("snapshot_date")).orderBy("step")
-    levels = {
-        name: F.avg("volume").over(in_time.rowsBetween(1 - days, 0))
-        for name, days in _LEVELS.items()
-    }
-    lift = F.avg(F.expr("volume - last_week")).over(same_weekday.rowsBetween(-_WEEKS_OF_LIFT, -1))
-    averaged = spread_by(series, "product_code").withColumns(levels)
-    return averaged.withColumn("weekday_lift", F.zeroifnull(lift))
 
+    def recent(expression: str, days: int) -> Column:
+        return F.avg(F.expr(expression)).over(in_time.rowsBetween(1 - days, 0))
 
-def _seen_from_the_week_before(days: DataFrame) -> DataFrame:
-    """Give each day the levels at its ``origin``, as if a forecast had been made every week.
-
-    ``step`` counts the usable days, from 0 at the first one to forecast.
-    """
-    origin = f"floor(step / {HORIZON_DAYS}) * {HORIZON_DAYS} - 1 AS origin"
-    targets = days.selectExpr(
-        "product_code", origin, "step", "snapshot_date", "actual", "weekday_lift"
+    lift = F.avg("above_week").over(same_weekday.rowsBetween(Window.unboundedPreceding, -1))
+    levels = {name: recent("volume - weekday_lift", days) for name, days in _LEVELS.items()}
+    return (
+        spread_by(series, "product_code")
+        .withColumn("above_week", F.col("volume") - recent("volume", 7))
+        .withColumn("weekday_lift", F.zeroifnull(lift))
+        .withColumns(levels)
     )
+
+
+def _look_ahead(days: DataFrame) -> DataFrame:
+    """Pair the levels of each day, the ``origin``, with each of the usable days soon after it."""
     origins = days.selectExpr(
         "product_code", "step AS origin", "weekday_lift AS origin_weekday_lift", *_LEVELS
     )
-    surprise = F.expr("(last_day - last_week) / (step - origin)")
-    return targets.join(origins, ["product_code", "origin"]).withColumn("fading_surprise", surprise)
+    targets = days.select("product_code", "step", "snapshot_date", "actual", "weekday_lift")
+    steps_ahead = F.expr(f"sequence(origin + 1, origin + {HORIZON_DAYS})")
+    return (
+        origins.withColumn("step", F.explode(steps_ahead))
+        .join(targets, ["product_code", "step"])
+        .withColumn("fading_surprise", F.expr("(last_day - last_week) / (step - origin)"))
+    )
