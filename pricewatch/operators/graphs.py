@@ -4,6 +4,8 @@ Steps are stored as they go, so plans stay short and a lost executor costs littl
 Neighbours are only ever aggregated or joined, never gathered, so a node may have any degree.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,19 +66,23 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     node_count, *under_way = walks.selectExpr(*(f"sum({step})" for step in steps)).first()
     if node_count is None:
         return walks.selectExpr("node", "0D AS score")
-    # even_shares[k] is what each node was handed k iterations ago.
-    even_shares = []
-    for _ in steps:
-        travelling = sum(
-            share * total for share, total in zip(even_shares, under_way, strict=False)
-        )
-        even_shares.insert(0, (1 - travelling) / node_count)
-    score = " + ".join(
-        f"{share!r}D * {step}" for share, step in zip(even_shares, steps, strict=True)
-    )
+    weighted = zip(_even_shares(node_count, under_way), steps, strict=True)
+    score = " + ".join(f"{share!r}D * {step}" for share, step in weighted)
     return walks.selectExpr("node", f"{score} AS score")
 
 
+def _even_shares(node_count: float, under_way: Sequence[float]) -> list[float]:
+    """What each node was handed in the last iteration, in the one before, and so on.
+
+    ``under_way`` is how much of one unit per node is still travelling after 1, 2, ... steps.
+    """
+    shares = [1 / node_count]
+    for _ in under_way:
+        travelling = sum(share * total for share, total in zip(shares, under_way, strict=False))
+        shares.insert(0, (1 - travelling) / node_count)
+    return shares
+
+
 def _walk(links: DataFrame, steps: int, damping: float) -> DataFrame:
     """Start one unit on every node; ``arrived[k]`` is how much is on a node k steps later."""
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("total"))

@@ -13,12 +13,12 @@ MAX_BROADCAST_ROWS = 500_000
 _LANES_PER_PARTITION = 8
 
 
-def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
-    """Mark a narrow lookup for broadcast if the table that it was reduced from counts few rows.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a narrow table, and whatever it is reduced to, for broadcast if it counts few rows.
 
-    No key can be heavy in a broadcast join. Beyond the limit the lookup is shuffled like any other.
+    No key can be heavy in a broadcast join. Beyond the limit the table is shuffled like any other.
     """
-    return F.broadcast(lookup) if source.count() <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
 def attach(

@@ -25,9 +25,8 @@ def running_total(
     its own rows and adds what its group brought forward from the slices before it. Slice bounds are
     sampled, so the slices are stored to give both passes the same ones.
     """
-    sliced = materialize(
-        sort_rows(rows, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    in_order = sort_rows(rows, *keys, *order)
+    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (

@@ -14,13 +14,13 @@ def price_versions(price_list: DataFrame) -> DataFrame:
     """
     terms = F.struct("list_price", is_true(F.col("is_restricted")).alias("is_restricted"))
     next_start = F.lead("valid_from").over(Window.partitionBy("product_code").orderBy("valid_from"))
-    versions = (
-        price_list.where(known("product_code", "valid_from"))
+    return (
+        broadcast_if_small(price_list)
+        .where(known("product_code", "valid_from"))
         .groupBy("product_code", "valid_from")
         .agg(F.max(terms).alias("terms"))
         .select("product_code", "valid_from", next_start.alias("valid_to"), "terms.*")
     )
-    return broadcast_if_small(versions, price_list)
 
 
 def with_price_version(rows: DataFrame, versions: DataFrame, day: Column) -> DataFrame:

@@ -14,13 +14,13 @@ from pricewatch.operators.exports import (
     merge_actions,
     overlay_sightings,
     reject_other_days,
-    rejected_rows,
     usable_rows,
     validate_exports,
 )
 from pricewatch.operators.filters import keep_restricted, on_days_of
 from pricewatch.operators.joins import attach, flag_matches
 from pricewatch.operators.streaks import LISTING_DAY
+from pricewatch.sinks.quarantine import quarantine_exports
 from pricewatch.sources.schemas import SNAPSHOT_COLUMNS
 from pricewatch.sources.tables import Tables, table_path
 from pricewatch.storage.history import StoredHistory
@@ -38,7 +38,7 @@ def export_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     validated = validate_exports(Tables(spark, data_dir).exports())
     typed = validated.select("row_id", *SNAPSHOT_COLUMNS, "lost_amounts", "reject_reason")
     save_table(usable_rows(typed).drop("reject_reason"), f"{out_dir}/validated_exports")
-    save_table(rejected_rows(validated), f"{out_dir}/quarantine/export_validation")
+    quarantine_exports(validated, f"{out_dir}/quarantine/export_validation")
     return typed
 
 
@@ -52,10 +52,8 @@ def export_day_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     loaded = load_exported_days(tables, out_dir)
     stored = day_figures(stored_history(spark, out_dir).read())
     before = tables.snapshots().groupBy("snapshot_date").agg(F.count("*").alias("rows_before"))
-    days = flag_matches(
-        attach(stored, before, ["snapshot_date"]), loaded, ["snapshot_date"], "loaded"
-    )
-    return days.selectExpr(
+    days = attach(stored, before, ["snapshot_date"])
+    return flag_matches(days, loaded, ["snapshot_date"], "loaded").selectExpr(
         "snapshot_date",
         "IF(loaded, 'export', 'history') AS loaded_from",
         "row_count",
@@ -76,7 +74,7 @@ def export_history_upsert(
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
     validated = validate_exports(tables.exports())
-    save_table(rejected_rows(validated), f"{out_dir}/quarantine/export_history_upsert")
+    quarantine_exports(validated, f"{out_dir}/quarantine/export_history_upsert")
 
     history = stored_history(spark, out_dir).open(tables.read("listing_snapshots"))
     usable = usable_rows(validated)
@@ -110,7 +108,7 @@ def restricted_feed_sync(
 def load_exported_days(tables: Tables, out_dir: str) -> DataFrame:
     """Replace each exported day of the stored history by its latest export; return those rows."""
     validated = reject_other_days(validate_exports(latest_export_per_day(tables.exports())))
-    save_table(rejected_rows(validated), f"{out_dir}/quarantine/export_day_load")
+    quarantine_exports(validated, f"{out_dir}/quarantine/export_day_load")
     loaded = usable_rows(validated)
     history = stored_history(tables.spark, out_dir).open(tables.read("listing_snapshots"))
     history.replace_days(loaded)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricewatch.errors import reconcile
 from pricewatch.functions.dates import parse_day_first
 from pricewatch.functions.nulls import known, or_zero
-from pricewatch.operators.joins import attach, flag_matches
+from pricewatch.operators.joins import attach, broadcast_if_small, flag_matches
 from pricewatch.operators.ownership import latest_seller_group, restate_seller_group
 from pricewatch.plans.history.loading import day_figures
 from pricewatch.settings import RUN_DATE
@@ -33,7 +33,8 @@ def seller_group_restatement(
     tables = Tables(spark, data_dir)
     history = tables.read("listing_snapshots")
     restated = restate_seller_group(history, latest_seller_group(tables.snapshots()))
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/restated_snapshots")
+    folder = f"{output_folder(spark, out_dir)}/restated"
+    table = VersionedTable(spark, table_path(folder, "listing_snapshots"))
     version = table.next_version()
     stored = table.stage(restated, version)
     reconcile("rows of the restated history", history.count(), stored.count())
@@ -77,7 +78,9 @@ def excluded_listing_purge(
     """
     tables = Tables(spark, data_dir)
     folder = dated_folder(f"{output_folder(spark, out_dir)}/purged", as_of)
-    return reduce(DataFrame.union, (_purge(tables, table, folder) for table in PURGED_TABLES))
+    excluded = broadcast_if_small(tables.read("excluded_listings"))
+    counts = [_purge(tables, table, excluded, folder) for table in PURGED_TABLES]
+    return reduce(DataFrame.union, counts)
 
 
 def _migration_figures(source: DataFrame, stored: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -96,9 +99,9 @@ def _migration_figures(source: DataFrame, stored: DataFrame, quarantine: DataFra
     )
 
 
-def _purge(tables: Tables, table: str, folder: str) -> DataFrame:
+def _purge(tables: Tables, table: str, excluded: DataFrame, folder: str) -> DataFrame:
     rows, path = tables.read(table), f"{folder}/{table}"
-    flagged = flag_matches(rows, tables.read("excluded_listings"), ["listing_id"], "removed")
+    flagged = flag_matches(rows, excluded, ["listing_id"], "removed")
     run_once(tables.spark, f"{path}/_PURGED", partial(save_table, flagged, path, "removed"))
     removed = F.col("removed")
     counts = read_like(flagged, path).agg(

@@ -9,7 +9,7 @@ from pricewatch.functions.listings import is_restricted, is_unmonitored, violate
 from pricewatch.functions.nulls import is_true, known, or_zero
 from pricewatch.functions.owners import split_group_strict
 from pricewatch.operators.filters import flag_violation
-from pricewatch.operators.joins import attach, flag_matches
+from pricewatch.operators.joins import attach, broadcast_if_small, flag_matches
 from pricewatch.operators.ownership import fill_seller_group
 from pricewatch.operators.state import collapse_state
 from pricewatch.operators.streaks import LISTING_DAY, assign_streak_id, streak_days
@@ -26,7 +26,8 @@ def streak_report_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     snapshots = tables.snapshots()
     placed = assign_streak_id(fill_seller_group(snapshots, snapshots), streak_days(snapshots))
-    flagged = flag_matches(placed, tables.read("excluded_listings"), ["listing_id"], "excluded")
+    excluded = broadcast_if_small(tables.read("excluded_listings"))
+    flagged = flag_matches(placed, excluded, ["listing_id"], "excluded")
     outcome = (
         F.when(F.col("is_violation") == 0, "compliant")
         .when(~is_true(violates()), "difference_disagrees")

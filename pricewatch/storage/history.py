@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.dates import parse_day_first
 from pricewatch.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOTS_BY_DAY
-from pricewatch.storage.folders import run_once
+from pricewatch.storage.folders import exists, run_once
 from pricewatch.storage.parquet import day_writer, replacing, replacing_partitions
 from pricewatch.storage.versions import VersionedTable
 
@@ -26,6 +26,7 @@ class StoredHistory:
 
     def open(self, text_dated: DataFrame) -> "StoredHistory":
         """Make the table ready: copy ``text_dated`` on first use, and finish a stopped rewrite."""
+        run_once(self.spark, f"{self._log}/claimed", self._require_vacant)
         run_once(self.spark, f"{self._log}/seeded", lambda: self._seed(text_dated))
         self._apply_staged()
         return self
@@ -51,6 +52,10 @@ class StoredHistory:
         self._staged.publish(rows.select(SNAPSHOT_COLUMNS))
         self._apply_staged()
 
+    def _require_vacant(self) -> None:
+        if exists(self.spark, self.path):
+            raise FileExistsError(f"{self.path} is not a history stored by these jobs.")
+
     def _seed(self, text_dated: DataFrame) -> None:
         day = parse_day_first("snapshot_date")
         typed = text_dated.withColumns(

@@ -32,12 +32,16 @@ def stream_ledger_folder(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
     company_banner: str = COMPANY_BANNER,
+    inbox: str | None = None,
 ) -> DataFrame:
-    """Put the delivered ledger files into the watched folder and extract each of them once.
+    """Extract ledger entries from Latin-1 files as they land in a folder, each file once.
 
-    Returns the control totals of every delivered file; those of an empty one are all 0.
+    Watches ``inbox``, or else a folder into which it unpacks the table of delivered files. Returns
+    each file's control totals; those of an empty delivered file are all 0.
     """
     folder = f"{output_folder(spark, out_dir)}/live_ledger"
+    if inbox:
+        return watch_ledger_folder(spark, inbox, folder, pace, company_banner)
     delivered = Tables(spark, data_dir).read("ledger_files")
     drop_ledger_files(delivered, f"{folder}/inbox")
     totals = watch_ledger_folder(spark, f"{folder}/inbox", folder, pace, company_banner)

@@ -13,6 +13,9 @@ from pricewatch.sources.tables import Tables
 from pricewatch.storage.folders import is_file
 from pricewatch.storage.versions import KeyedTable
 
+# By default Spark skips a file whose timestamp is a week older than that of the newest one.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,7 +30,8 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader that takes on no more files at a time than allowed."""
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
 
 CATCH_UP = Pace()

@@ -47,11 +47,25 @@ def day_folder(out, day):
     return out / "listing_snapshots.parquet" / f"snapshot_date={march(day)}"
 
 
-def test_rejected_exports_are_quarantined_as_they_came(spark, tables, out):
-    exports = [export_row(1, 14), export_row(2, 14, 1e18, data_coleta="2025-03-14")]
-    export_validation(spark, tables(listing_exports=exports), str(out))
-    assert stored_rows(out / "quarantine") == [exports[1] | {"reject_reason": "bad_date"}]
-    assert [row["row_id"] for row in stored_rows(out / "validated_exports")] == [1]
+def test_rejected_exports_stay_in_quarantine_as_they_came(spark, tables, out):
+    bad_date = export_row(1, 14, 1e18, data_coleta="2025-03-14")
+    no_id = export_row(2, 15, id_anuncio=" ")
+    for exports in ([bad_date], [no_id], [no_id, export_row(3, 15)]):
+        export_validation(spark, tables(listing_exports=exports), str(out))
+
+    quarantine = spark.read.parquet(str(out / "quarantine" / "export_validation"))
+    assert [row.asDict() for row in quarantine.orderBy("row_id").collect()] == [
+        bad_date | {"reject_reason": "bad_date"},
+        no_id | {"reject_reason": "no_listing_id"},
+    ]
+    assert [row["row_id"] for row in stored_rows(out / "validated_exports")] == [3]
+
+
+def test_loading_never_overwrites_a_history_that_it_did_not_store(spark, tables, messy_dir):
+    foreign = tables(listing_snapshots=[sighting(1)])
+    with pytest.raises(FileExistsError):
+        export_day_load(spark, messy_dir, foreign)
+    assert stored_prices(spark, foreign) == [(march(1), "L1", 90)]
 
 
 def test_exporting_a_day_again_replaces_only_that_day(spark, tables, out):
@@ -125,11 +139,11 @@ def test_migrating_again_doubles_nothing(spark, messy_dir, out):
 
 
 def test_a_restatement_that_loses_rows_is_never_seen(spark, messy_dir, out, monkeypatch):
-    good = rows_of(seller_group_restatement(spark, messy_dir, str(out)))
+    good = rows_of(seller_group_restatement(spark, messy_dir, str(out)).drop("restated"))
     monkeypatch.setattr(maintenance, "restate_seller_group", lambda rows, _: rows.limit(1))
     with pytest.raises(ReconciliationError):
         seller_group_restatement(spark, messy_dir, str(out))
-    assert rows_of(VersionedTable(spark, str(out / "restated_snapshots")).read()) == good
+    assert rows_of(Tables(spark, str(out / "restated")).read("listing_snapshots")) == good
 
 
 def test_a_stopped_purge_goes_on_with_the_remaining_tables(spark, messy_dir, out, monkeypatch):

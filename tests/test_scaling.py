@@ -61,10 +61,9 @@ def test_adaptive_execution_can_split_a_heavy_key_of_a_lookup_join(lopsided, con
 
 
 def test_a_lookup_is_broadcast_only_up_to_the_limit(lopsided, monkeypatch):
-    sizes = lopsided.groupBy("key").count()
     for limit, broadcast in ((ROWS, True), (ROWS - 1, False)):
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-        joined = attach(lopsided, broadcast_if_small(sizes, lopsided), ["key"])
+        joined = attach(lopsided, broadcast_if_small(lopsided).groupBy("key").count(), ["key"])
         assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
 
 

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -68,9 +69,11 @@ def test_arrival_order_and_a_replayed_batch_change_nothing(spark, messy_dir, tmp
 
     def deliver(third):
         for table in streamed:
-            write_rows(
-                data / f"{table}.parquet" / f"{third}.parquet", table, everything[table][third::3]
-            )
+            file = data / f"{table}.parquet" / f"{third}.parquet"
+            write_rows(file, table, everything[table][third::3])
+            # Each delivery bears a timestamp that is a year older than the one before.
+            written = time.time() - third * 365 * 24 * 3600
+            os.utime(file, (written, written))
 
     deliver(0)
     deliver(1)
