@@ -9,8 +9,8 @@ from pricewatch.functions import ColumnOrName
 from pricewatch.functions.text import stripped, text_after
 from pricewatch.settings import CLIENT_MARKER, REPRESENTATIVE_MARKER
 
-# File systems allow 255 bytes for a name, and Spark may write each byte of it as three.
-_MAX_KEY_BYTES = 75
+# File systems allow 255 bytes for a name, which also has to hold a part number and an extension.
+_MAX_KEY_BYTES = 230
 
 
 def dated_title(title: str, as_of: date) -> Column:

@@ -38,10 +38,11 @@ def ledger_date(record: ColumnOrName) -> dict[str, Column]:
 
 def ledger_amounts(rest: ColumnOrName) -> dict[str, Column]:
     """The leftmost two adjacent amounts, the ``head`` before them and the account after them."""
-    # The look-ahead changes no match; it rules out most positions with a single test.
-    amounts = rf"(?=\d){AMOUNT_PATTERN}{SPACE}++{AMOUNT_PATTERN}{SPACE}"
-    head, from_debit = _cut_before(rest, amounts)
-    figure, gap = r"[\d.,]++", f"{SPACE}++"
+    figure, gap = r"\d[\d.,]*+", f"{SPACE}++"
+    # The look-ahead changes no match; it rules out most positions without any backtracking.
+    two_figures = f"(?={figure}{gap}{figure}{SPACE})"
+    amounts = f"{AMOUNT_PATTERN}{gap}{AMOUNT_PATTERN}{SPACE}"
+    head, from_debit = _cut_before(rest, two_figures + amounts)
     account = rf"(?s){figure}{gap}{figure}{gap}(.*{NON_SPACE}|)"
     return {
         "head": head,

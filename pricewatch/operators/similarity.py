@@ -2,9 +2,10 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.joins import attach
 from pricewatch.storage.scratch import materialize
 
@@ -12,7 +13,7 @@ from pricewatch.storage.scratch import materialize
 HASHES_PER_BAND = 7
 BANDS = 64
 
-# A crowded bucket is compared in tiles of about this many sets a side, each under its own join key.
+# A crowded bucket or set is worked on in tiles of about this many members, each with its own key.
 _TILE_SIDE = 500
 
 
@@ -26,7 +27,8 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     shortened = words.selectExpr("word", "explode(sequence(1, length(word))) AS gap").selectExpr(
         "word", "gap", "overlay(word PLACING '' FROM gap FOR 1) AS remainder"
     )
-    left = shortened.withColumnRenamed("word", "word_a")
+    # Spark sizes these rows by the words they came from, and would broadcast far too many.
+    left = shortened.withColumnRenamed("word", "word_a").hint("merge")
     replaced = left.join(shortened.withColumnRenamed("word", "word_b"), ["remainder", "gap"])
     deleted = left.join(words.selectExpr("word AS remainder", "word AS word_b"), "remainder")
     pair = ["word_a", "word_b"]
@@ -43,24 +45,35 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     """
     members = materialize(members)
     owners = materialize(_owners_by_set(members, min_size))
-    exemplars = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"))
-    items = materialize(members.join(exemplars, "owner").drop("owner"))
+    sets = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"), _tile_count())
+    items = materialize(members.join(sets, "owner").select("set_id", "size", "item"))
 
     p, q = threshold.as_integer_ratio()
     candidates = _band_candidates(items).where(
         f"{q} * least(size_a, size_b) >= {p} * greatest(size_a, size_b)"
     )
     different = _overlaps(candidates, items).where(f"{q} * shared >= {p} * combined")
-    identical = exemplars.selectExpr(
+    identical = sets.selectExpr(
         "set_id AS set_a", "set_id AS set_b", "size AS shared", "size AS combined"
     )
-    pairs = (
-        different.unionByName(identical)
-        .join(owners.selectExpr("set_id AS set_a", "owner AS one"), "set_a")
-        .join(owners.selectExpr("set_id AS set_b", "owner AS other"), "set_b")
-        .where("set_a != set_b OR one < other")
+    tiled_owners = attach(owners, sets.select("set_id", "tiles"), ["set_id"])
+    return _owner_pairs(different.unionByName(identical), tiled_owners)
+
+
+def _tile_count() -> Column:
+    return F.ceil(F.count("*") / _TILE_SIDE).alias("tiles")
+
+
+def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Spell pairs of sets out as pairs of their owners, one tile of the second set at a time."""
+    ones = owners.selectExpr("set_id AS set_a", "owner AS one")
+    others = owners.selectExpr(
+        "set_id AS set_b", "pmod(xxhash64(owner), tiles) AS tile", "owner AS other"
     )
-    return pairs.selectExpr(
+    tiles = others.select("set_b", "tile").distinct()
+    halves = set_pairs.join(tiles, "set_b").join(ones, "set_a")
+    pairs = spread_by(halves, "set_b", "tile").join(others, ["set_b", "tile"])
+    return pairs.where("set_a != set_b OR one < other").selectExpr(
         "least(one, other) AS owner_a", "greatest(one, other) AS owner_b", "shared", "combined"
     )
 
@@ -75,19 +88,25 @@ def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _band_candidates(items: DataFrame) -> DataFrame:
-    """The distinct pairs of sets that agree on all minimum hashes of some band."""
-    minima = [F.min(F.xxhash64("band", F.lit(k), "item")) for k in range(HASHES_PER_BAND)]
-    buckets = (
-        items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+    """The distinct pairs of sets that agree on all minimum hashes of some band.
+
+    A set's items, no more than the catalogue has, are brought together before they are multiplied
+    by the bands, so that only the finished buckets are shuffled.
+    """
+    minima = [F.min(F.xxhash64("banded", F.lit(k))) for k in range(HASHES_PER_BAND)]
+    buckets = materialize(
+        spread_by(items, "set_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .withColumn("banded", F.xxhash64("band", "item"))
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
     shared_buckets = (
         buckets.groupBy("bucket")
-        .count()
-        .where("count > 1")
-        .select("bucket", F.ceil(F.col("count") / _TILE_SIDE).alias("tiles"))
+        .agg(F.count("*").alias("sets"), _tile_count())
+        .where("sets > 1")
+        .drop("sets")
     )
     tiled = attach(buckets, shared_buckets, ["bucket"], "inner").selectExpr(
         "bucket",
@@ -98,7 +117,8 @@ def _band_candidates(items: DataFrame) -> DataFrame:
     )
     rows = tiled.toDF("bucket", "tile_row", "tile_column", "set_a", "size_a")
     columns = tiled.toDF("bucket", "tile_column", "tile_row", "set_b", "size_b")
-    met = rows.join(columns, ["bucket", "tile_row", "tile_column"]).where("set_a < set_b")
+    tile = ["bucket", "tile_row", "tile_column"]
+    met = spread_by(rows, *tile).join(columns, tile).where("set_a < set_b")
     return met.select("set_a", "set_b", "size_a", "size_b").distinct()
 
 

@@ -2,7 +2,7 @@
 SELECT report_key, 1::BIGINT AS part,
        nullif(regexp_replace(client, '{{outer_space}}', '', 'g'), '') AS client,
        count(*) AS row_count,
-       if(strlen(report_key) > 75 OR regexp_matches(report_key, '[\p{Cc}\\]'),
+       if(strlen(report_key) > 230 OR regexp_matches(report_key, '[\p{Cc}\\]'),
           md5(report_key), report_key) || '.xlsx' AS file_name,
        'files-1/' || file_name AS path
 FROM {{restricted_client_reports}}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions import ColumnOrName
 from pricewatch.functions.labels import dated_title, file_stem
-from pricewatch.functions.text import null_if_empty, stripped
+from pricewatch.functions.text import null_if_empty, stripped, unaccented
 from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.ordering import paginate
 from pricewatch.operators.sheets import SHEET_ORDER, sheet_cells, sheet_rows, sort_sections
@@ -23,9 +23,6 @@ from pricewatch.storage.parquet import dated_folder, save_table
 # A spreadsheet holds at most 65,530 links. A longer report continues in further files.
 ROWS_PER_FILE = 50_000
 
-# The printable characters that Spark escapes in the name of a partition folder.
-_ESCAPED_IN_FOLDERS = "%\"#'*:=?[]^{"
-
 
 def write_detail_report(
     streaks: DataFrame, path: str, as_of: date, title: str = PRICE_REPORT_TITLE
@@ -55,10 +52,12 @@ def write_client_reports(
 ) -> DataFrame:
     """Replace one day's client reports, given as ``report_parts``; return their manifest."""
     folder = dated_folder(path, as_of)
-    rows = spread_by(sheet_rows(parts, ["report"], title, as_of), "report")
+    filed = parts.withColumn("report", _portable_name("report"))
+    rows = spread_by(sheet_rows(filed, ["report"], title, as_of), "report")
     write_sheets(rows.sortWithinPartitions("report", *SHEET_ORDER), f"{folder}/reports")
-    location = F.concat(F.lit(f"{folder}/reports/report="), _as_folder_name(F.col("report")))
-    return save_table(client_manifest(parts).withColumn("path", location), f"{folder}/manifest")
+    location = F.concat(F.lit(f"{folder}/reports/report="), "report")
+    manifest = client_manifest(filed).withColumn("path", location).drop("report")
+    return save_table(manifest, f"{folder}/manifest")
 
 
 def report_parts(
@@ -79,7 +78,7 @@ def client_manifest(parts: DataFrame) -> DataFrame:
     return part_manifest(parts, null_if_empty(stripped("client")).alias("client"))
 
 
-def _as_folder_name(value: Column) -> Column:
-    for character in _ESCAPED_IN_FOLDERS:
-        value = F.replace(value, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return value
+def _portable_name(name: str) -> Column:
+    """A distinct folder name that needs no escaping and suits any locale and file system."""
+    readable = F.regexp_replace(unaccented(name), "[^a-z0-9]+", "_")
+    return F.concat_ws("-", readable, F.substring(F.md5(name), 1, 16))

@@ -39,7 +39,7 @@ def sighting(day, price=90, **changes):
         "product": "Kettle",
         "price": price,
         "suggested_price": 100,
-        "price_diff": None if price is None else price - 100,
+        "price_diff": None if price is None else Decimal(str(price)) - 100,
         "url": "https://shop.example/1",
         "seller": "Shop",
         "seller_group": "Client-Rep",

@@ -1,11 +1,17 @@
 """Ledger extraction, from bytes to entries."""
 
+import random
 from decimal import Decimal
 
 import pytest
 
 from pricewatch.errors import ReconciliationError
-from pricewatch.operators.ledger import assemble_records, drop_noise_lines, parse_ledger
+from pricewatch.operators.ledger import (
+    assemble_records,
+    drop_noise_lines,
+    parse_ledger,
+    reject_malformed,
+)
 from pricewatch.plans.ledger import extraction
 from pricewatch.plans.ledger.extraction import ledger_extract, ledger_text_scan
 from pricewatch.sources.tables import Tables
@@ -82,6 +88,16 @@ def test_a_lost_record_fails_the_extraction(spark, messy_dir, monkeypatch):
         ledger_extract(spark, messy_dir)
 
 
+def test_random_jumbles_of_figures_are_parsed_like_the_plain_patterns(spark, tables):
+    dice = random.Random(4)
+    pieces = ["1", "23", "456", ".", ".000", ",", ",50", "/", "7/8/9", " a b ", " ", "\xa0", "-"]
+    jumbles = ["01/03/2025 " + "".join(dice.choices(pieces, k=30)) for _ in range(5000)]
+    data = tables(ledger_lines=numbered(jumbles))
+    entries, rejects = reject_malformed(parse_ledger(Tables(spark, data).read("ledger_lines")))
+    assert assert_matches_statement(entries, data, "ledger_extract") > 100
+    assert assert_matches_statement(rejects, data, "ledger_rejects") > 100
+
+
 @pytest.mark.parametrize("lines_per_block", [1, 3, 50])
 def test_records_do_not_depend_on_block_boundaries(spark, sample_dir, lines_per_block):
     lines = drop_noise_lines(Tables(spark, sample_dir).read("ledger_lines"))

@@ -1,7 +1,7 @@
 """Models are accurate on held-out rows, and learn from nothing that they should not see."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -18,6 +18,17 @@ from tests.messy_tables import messy_tables
 from tests.support import assert_same_rows, numbered, rows_of, run_sql, sighting
 
 TRAITS = ["violation_share", "mean_discount", "weekend_share"]
+ODD_ROWS = [
+    sighting("n/d"),
+    sighting(3, None),
+    sighting(3, 0, suggested_price=0),
+    sighting(3, listing_id=None, seller=None, product_code=None),
+]
+TEN_WEEKS = [date(2025, 1, 4) + timedelta(days=n) for n in range(70)]
+
+
+def seen_on(day, price, **changes):
+    return sighting(f"{day:%d/%m/%Y}", price, **changes)
 
 
 def area_under_roc(labels, scores):
@@ -61,6 +72,28 @@ def test_persistence_scores_every_case_without_looking_ahead(spark, tables, mess
     assert_same_rows(shorter, cases.where(F.col("snapshot_date") < date(2025, 3, 11)).collect())
 
 
+def test_habitual_offenders_are_told_from_slips(spark, tables):
+    def price(listing, day):
+        return 90 if listing < 5 or (day.toordinal() + listing) % 5 == 0 else 100
+
+    history = [seen_on(d, price(n, d), listing_id=f"N{n}") for n in range(20) for d in TEN_WEEKS]
+    cases = violation_persistence_model(spark, tables(listing_snapshots=history + ODD_ROWS))
+    outcomes = rows_of(cases, "still_violating", "probability")
+    assert {(lasted, chance > 0.5) for lasted, chance in outcomes} == {(True, True), (False, False)}
+
+
+def test_a_weekend_pattern_is_forecast_across_an_outage(spark, tables):
+    history = [
+        seen_on(day, 90 if n < 2 or day.weekday() >= 5 else 100, listing_id=f"N{n}")
+        for n in range(8)
+        for day in TEN_WEEKS
+        if day != date(2025, 3, 1)
+    ]
+    forecast = violation_volume_forecast(spark, tables(listing_snapshots=history + ODD_ROWS))
+    week = rows_of(forecast, "forecast_day", "actual", "forecast")
+    assert [(actual, round(value)) for _, actual, value in week] == [(8, 8)] * 2 + [(2, 2)] * 5
+
+
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     volumes = """
         SELECT product_code, snapshot_date + 7, count(DISTINCT listing_id)
@@ -126,6 +159,20 @@ def test_seller_traits_are_exact(spark, messy_dir):
     assert_same_rows(sellers.drop("segment"), run_sql(messy_dir, expected).fetchall())
 
 
+def test_four_kinds_of_seller_get_a_segment_each(spark, tables):
+    # Prices from Monday to Sunday, from the most compliant kind to the least.
+    kinds = [[100] * 7, [100] * 5 + [90] * 2, [40] * 4 + [100] * 3, [95] * 7]
+    history = [
+        sighting(3 + weekday, price + shop / 10, seller=f"{kind}/{shop}")
+        for kind, prices in enumerate(kinds)
+        for shop in range(5)
+        for weekday, price in enumerate(prices)
+    ]
+    sellers = seller_behaviour_segments(spark, tables(listing_snapshots=history + ODD_ROWS))
+    expected = [(f"{kind}/{shop}", kind) for kind in range(4) for shop in range(5)]
+    assert rows_of(sellers, "seller", "segment") == expected
+
+
 def test_sellers_that_behave_alike_share_a_segment(spark, tables):
     data = tables(listing_snapshots=[sighting(3, seller=seller) for seller in "AB"])
     assert rows_of(seller_behaviour_segments(spark, data), "segment") == [(0,), (0,)]
@@ -136,6 +183,15 @@ def test_faulty_listings_score_high(spark, data_dir):
     assert area_under_roc(listings.is_excluded, listings.score) >= 0.85
 
 
+def test_an_absurd_listing_that_the_list_lacks_is_brought_to_light(spark, tables):
+    absurd = [sighting(1, 10 if n % 2 else 900, listing_id=f"bad {n}") for n in range(20)]
+    sound = [sighting(1, 80 + n % 40, listing_id=f"good {n}") for n in range(100)]
+    listed = [{"listing_id": row["listing_id"]} for row in absurd[1:]]
+    data = tables(listing_snapshots=absurd + sound + ODD_ROWS, excluded_listings=listed)
+    unlisted = faulty_listing_model(spark, data).where("NOT is_excluded")
+    assert unlisted.orderBy(F.desc("score")).first().listing_id == "bad 0"
+
+
 def test_no_listing_is_scored_by_its_own_label(spark, tables, messy_dir):
     given = messy_tables()
     given["excluded_listings"].append({"listing_id": "L5"})
