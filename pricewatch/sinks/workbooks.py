@@ -14,7 +14,7 @@ from pricewatch.operators.summaries import DISPLAY_HEADINGS
 from pricewatch.settings import RESTRICTED_REPORT_TITLE, SUMMARY_SHEET
 from pricewatch.sinks.files import write_files
 from pricewatch.sinks.reports import ROWS_PER_FILE, client_manifest, report_parts
-from pricewatch.sinks.xlsx import number_cell, render_workbooks, text_cell, web_address
+from pricewatch.sinks.xlsx import Sheet, number_cell, render_workbooks, text_cell, web_address
 from pricewatch.storage.versions import VersionedTable
 
 _SUMMARY_WIDTHS = (12, 48, 48, 28, 12, 12, 12, 16, 16)
@@ -57,7 +57,7 @@ def sectioned_workbooks(parts: DataFrame, title: str, as_of: date) -> DataFrame:
         web_address("url").alias("link"),
     )
     link_column = list(DISPLAY_HEADINGS).index("url")
-    return render_workbooks(laid_out, SUMMARY_SHEET, _SUMMARY_WIDTHS, link_column)
+    return render_workbooks(laid_out, Sheet(SUMMARY_SHEET, _SUMMARY_WIDTHS, link_column))
 
 
 def table_workbooks(
@@ -75,7 +75,7 @@ def table_workbooks(
         F.lit(False).alias("merged"),
         F.lit(None).cast("string").alias("link"),
     )
-    return render_workbooks(laid_out, sheet_name, [_TABLE_WIDTH] * len(headings))
+    return render_workbooks(laid_out, Sheet(sheet_name, [_TABLE_WIDTH] * len(headings)))
 
 
 def client_workbooks(

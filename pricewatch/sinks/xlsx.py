@@ -6,12 +6,15 @@ carries the time of writing, so equal rows always give equal bytes.
 
 import io
 import itertools
+import sys
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 from string import ascii_uppercase
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,11 @@ from pricewatch.functions import ColumnOrName
 from pricewatch.functions.listings import SEVERITY_COLOURS
 from pricewatch.functions.text import SPACE, escape_markup, null_if_empty, stripped
 
+# Tasks carry these functions with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FILES = "file_name string, file_bytes binary"
+
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -42,6 +50,14 @@ _STYLES = {
 }
 
 
+class Sheet(NamedTuple):
+    """A sheet's name, the widths of its columns, and the index of the column that bears links."""
+
+    name: str
+    widths: Sequence[int]
+    link_column: int = 0
+
+
 def text_cell(text: ColumnOrName, style: Column | str = "plain") -> Column:
     """A cell that holds text. It is never read as a formula, whatever it starts with."""
     return _cell(style, 't="inlineStr"><is><t xml:space="preserve">', _as_xml(text), "</t></is>")
@@ -59,54 +75,55 @@ def web_address(url: str) -> Column:
     return F.when(F.length(with_scheme) <= _LONGEST_LINK, with_scheme)
 
 
-def render_workbooks(
-    rows: DataFrame, sheet_name: str, widths: Sequence[int], link_column: int = 0
-) -> DataFrame:
+def render_workbooks(rows: DataFrame, sheet: Sheet) -> DataFrame:
     """(``file_name``, ``file_bytes``) of one workbook per file.
 
     Each row has its ``file_name`` and rendered ``cells``, tells whether it is ``merged`` across the
-    sheet, and may have a ``link`` for the cell at index ``link_column``. The rows of a file have to
-    lie together, in sheet order.
+    sheet, and may have a ``link``. The rows of a file have to lie together, in sheet order.
     """
-    fixed_parts, opening = _fixed_parts(sheet_name), _sheet_opening(widths)
-    merge = f'<mergeCell ref="A{{0}}:{ascii_uppercase[len(widths) - 1]}{{0}}"/>'
-    hyperlink = f'<hyperlink ref="{ascii_uppercase[link_column]}{{0}}" r:id="r{{0}}"/>'
-    target = _relationship("r{0}", "hyperlink", "{1}", mode="External")
-    targets = _relationships("{0}")
-
-    # These are closures over plain text, so that executors need nothing of this package.
-    def element(tag: str, children: Iterable[str]) -> str:
-        content = "".join(children)
-        return f"<{tag}>{content}</{tag}>" if content else ""
-
-    def write_workbook(archive: zipfile.ZipFile, sheet_rows: Iterable[dict]) -> None:
-        merged, links = [], {}
-        with io.TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8") as sheet:
-            sheet.write(f"{_DECLARATION}{opening}<sheetData>")
-            for row_no, row in enumerate(sheet_rows, start=1):
-                sheet.write(f'<row r="{row_no}">{row["cells"]}</row>')
-                if row["merged"]:
-                    merged.append(row_no)
-                if row["link"]:
-                    links[row_no] = row["link"]
-            sheet.write("</sheetData>" + element("mergeCells", map(merge.format, merged)))
-            sheet.write(element("hyperlinks", map(hyperlink.format, links)) + "</worksheet>")
-        linked = targets.format("".join(itertools.starmap(target.format, links.items())))
-        for name, xml in {**fixed_parts, "xl/worksheets/_rels/sheet1.xml.rels": linked}.items():
-            with archive.open(name, "w") as part:
-                part.write(f"{_DECLARATION}{xml}".encode())
-
-    def zip_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arriving = (row for batch in batches for row in batch.to_pylist())
-        for file_name, sheet_rows in itertools.groupby(arriving, itemgetter("file_name")):
-            buffer = io.BytesIO()
-            with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-                write_workbook(archive, sheet_rows)
-            yield pa.record_batch({"file_name": [file_name], "file_bytes": [buffer.getvalue()]})
-
     link = F.replace(_as_xml("link"), F.lit('"'), F.lit("&quot;")).alias("link")
     ready = rows.select("file_name", "cells", "merged", link)
-    return ready.mapInArrow(zip_files, "file_name string, file_bytes binary")
+    return ready.mapInArrow(lambda batches: _zip_files(batches, sheet), _FILES)
+
+
+def _zip_files(batches: Iterator[pa.RecordBatch], sheet: Sheet) -> Iterator[pa.RecordBatch]:
+    fixed_parts = _fixed_parts(sheet.name)
+    arriving = (row for batch in batches for row in batch.to_pylist())
+    for file_name, rows in itertools.groupby(arriving, itemgetter("file_name")):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+            with _open_part(archive, "xl/worksheets/sheet1.xml") as part:
+                links = _write_sheet(part, rows, sheet)
+            for name, xml in {**fixed_parts, "xl/worksheets/_rels/sheet1.xml.rels": links}.items():
+                with _open_part(archive, name) as part:
+                    part.write(xml)
+        yield pa.record_batch({"file_name": [file_name], "file_bytes": [buffer.getvalue()]})
+
+
+def _open_part(archive: zipfile.ZipFile, name: str) -> io.TextIOWrapper:
+    part = io.TextIOWrapper(archive.open(name, "w"), "utf-8")
+    part.write(_DECLARATION)
+    return part
+
+
+def _write_sheet(part: io.TextIOWrapper, rows: Iterable[dict], sheet: Sheet) -> str:
+    """Write the sheet, and return the separate part that holds the targets of its links."""
+    last, linked = ascii_uppercase[len(sheet.widths) - 1], ascii_uppercase[sheet.link_column]
+    merges, hyperlinks, targets = [], [], []
+    part.write(f"{_sheet_opening(sheet.widths)}<sheetData>")
+    for row_no, row in enumerate(rows, start=1):
+        part.write(f'<row r="{row_no}">{row["cells"]}</row>')
+        if row["merged"]:
+            merges.append(f'<mergeCell ref="A{row_no}:{last}{row_no}"/>')
+        if row["link"]:
+            hyperlinks.append(f'<hyperlink ref="{linked}{row_no}" r:id="r{row_no}"/>')
+            targets.append(_relationship(f"r{row_no}", "hyperlink", row["link"], "External"))
+    part.write("</sheetData>")
+    for tag, children in (("mergeCells", merges), ("hyperlinks", hyperlinks)):
+        if children:
+            part.write(f"<{tag}>{''.join(children)}</{tag}>")
+    part.write("</worksheet>")
+    return _relationships(*targets)
 
 
 def _as_xml(text: ColumnOrName) -> Column:

@@ -2,16 +2,24 @@
 
 import io
 import posixpath
+import sys
 import zipfile
 import zlib
-from xml.etree import ElementTree
+from collections.abc import Sequence
+from string import digits
+from xml.etree.ElementTree import Element, ParseError, fromstring
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.settings import SUMMARY_SHEET
 
+# Tasks carry these functions with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CELLS = "array<struct<row_no bigint, cell_text string>>"
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError)
 
 
 def scan_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,39 +28,49 @@ def scan_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
 
 
-def first_column_cells(files: DataFrame, sheet_name: str = SUMMARY_SHEET) -> DataFrame:
-    """The first column of a sheet of each file, in the layout of the ``report_cells`` input.
+def first_column_cells(files: DataFrame) -> DataFrame:
+    """The first column of each report, in the layout of the ``report_cells`` input.
 
     A file that is no workbook, or lacks the sheet, has one empty cell: it exists but names nobody.
     """
-
-    def read_column(content: bytes) -> list[dict]:
-        def elements(part: str, tag: str) -> list[ElementTree.Element]:
-            name = posixpath.join("/xl", part).lstrip("/")
-            if name not in archive.namelist():
-                return []
-            return ElementTree.fromstring(archive.read(name)).findall(f".//{{*}}{tag}")
-
-        def text_of(cell: ElementTree.Element) -> str | None:
-            if cell.get("t") == "s":
-                return text_of(shared_texts[int(cell.findtext("{*}v"))])
-            return "".join(t.text or "" for t in cell.findall(".//{*}t")) or cell.findtext("{*}v")
-
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-            shared_texts = elements("sharedStrings.xml", "si")
-            sheet = {s.get("name"): s for s in elements("workbook.xml", "sheet")}[sheet_name]
-            (relation,) = (value for key, value in sheet.items() if key.endswith("}id"))
-            targets = {r.get("Id"): r for r in elements("_rels/workbook.xml.rels", "Relationship")}
-            column = [
-                {"row_no": int(row.attrib["r"]), "cell_text": text_of(cell)}
-                for row in elements(targets[relation].get("Target"), "row")
-                for cell in row[:1]
-                if cell.get("r", "A").rstrip("0123456789") == "A"
-            ]
-        except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError):
-            column = []
-        return column or [{"row_no": 1, "cell_text": None}]
-
-    read = F.pandas_udf(lambda contents: contents.map(read_column), _CELLS)
+    read = F.pandas_udf(lambda contents: contents.map(_first_column), _CELLS)
     return files.select("file_name", F.inline(read("file_bytes")))
+
+
+def _first_column(content: bytes) -> list[dict]:
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            shared_texts = list(map(_text_in, _elements(archive, "sharedStrings.xml", "si")))
+            rows = _elements(archive, _part_of_sheet(archive, SUMMARY_SHEET), "row")
+        cells = [
+            {"row_no": int(row.attrib["r"]), "cell_text": _value(row[0], shared_texts)}
+            for row in rows
+            if len(row) and row[0].get("r", "A").rstrip(digits) == "A"
+        ]
+    except _UNREADABLE:
+        cells = []
+    return cells or [{"row_no": 1, "cell_text": None}]
+
+
+def _part_of_sheet(archive: zipfile.ZipFile, name: str) -> str:
+    sheets = {sheet.get("name"): sheet for sheet in _elements(archive, "workbook.xml", "sheet")}
+    (relation_id,) = (value for key, value in sheets[name].items() if key.endswith("}id"))
+    relations = _elements(archive, "_rels/workbook.xml.rels", "Relationship")
+    return {relation.get("Id"): relation.attrib["Target"] for relation in relations}[relation_id]
+
+
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> list[Element]:
+    name = posixpath.join("/xl", part).lstrip("/")
+    if name not in archive.namelist():
+        return []
+    return fromstring(archive.read(name)).findall(f".//{{*}}{tag}")
+
+
+def _value(cell: Element, shared_texts: Sequence[str]) -> str | None:
+    if cell.get("t") == "s":
+        return shared_texts[int(cell.findtext("{*}v", ""))]
+    return _text_in(cell) or cell.findtext("{*}v")
+
+
+def _text_in(element: Element) -> str:
+    return "".join(run.text or "" for run in element.findall(".//{*}t"))
