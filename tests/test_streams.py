@@ -109,6 +109,22 @@ def test_each_ledger_file_is_loaded_once(spark, tables, out):
     assert_matches_statement(rejects, same_as_lines, "ledger_rejects")
 
 
+def test_a_branch_folder_can_be_watched_directly(spark, empty_dir, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("first.txt", "second (2).txt"):
+        (inbox / name).write_bytes(b"01/03/2025 Venda 1/1/1 A B C 1,50 0,00 Caixa\r")
+        totals = stream_ledger_folder(spark, empty_dir, str(out), inbox=str(inbox))
+    loaded = rows_of(totals, "file_name", "entry_count", "debit_total")
+    assert loaded == [("first.txt", 1, 1.5), ("second (2).txt", 1, 1.5)]
+
+
+def test_a_history_whose_days_get_replaced_is_refused_as_a_stream(spark, tmp_path):
+    (tmp_path / "listing_snapshots.parquet" / "snapshot_date=2025-03-14").mkdir(parents=True)
+    with pytest.raises(ValueError, match="days replaced"):
+        stream_seller_directory(spark, str(tmp_path))
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, out):
     arrivals = tmp_path / "listing_snapshots.parquet"
     write_rows(arrivals / "0.parquet", "listing_snapshots", [sighting(1)])

@@ -112,8 +112,9 @@ def test_streak_workbooks_hold_every_streak_in_order(spark, messy_dir, out):
     assert found == run_sql(messy_dir, expected).fetchall()
 
 
-def test_ledger_workbooks_hold_every_entry_in_order(spark, messy_dir, out):
-    manifest = ledger_workbook_export(spark, messy_dir, str(out))
+def test_ledger_workbooks_hold_every_entry_in_order(spark, configured, messy_dir, out):
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        manifest = ledger_workbook_export(spark, messy_dir, str(out))
     books = {
         name: Workbook(out / "ledger_workbooks" / path)
         for name, path in rows_of(manifest, "ledger_file", "path")
