@@ -1,0 +1,15 @@
+"""Applying decisions that were made on ids to the documents themselves."""
+
+from pyspark.sql import DataFrame
+
+from pricewatch.operators.joins import broadcast_if_small
+from pricewatch.storage.scratch import materialize
+
+
+def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``.
+
+    The ids are counted first. While they are few enough to broadcast, no text is shuffled.
+    """
+    ids = broadcast_if_small(materialize(rejected.select("doc_id")))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
