@@ -98,16 +98,21 @@ def learn_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
 
 
 def _stems(words: DataFrame) -> DataFrame:
-    """Beginnings that go on with several different letters, with the counts of all their words."""
+    """Beginnings that go on with several different letters, with the counts of their words.
+
+    The most toxic of those branches is not counted. One insult would otherwise cast suspicion on
+    every harmless word that starts like it.
+    """
     length = F.explode(F.lit(list(_STEM_LENGTHS))).alias("length")
-    beginnings = words.select("*", length).where("length < length(word)")
-    stems = beginnings.groupBy(F.expr("concat(left(word, length), '*')").alias("stem")).agg(
-        F.sum("toxic").alias("toxic"),
-        F.sum("texts").alias("texts"),
-        F.expr("bit_or(shiftleft(1L, ascii(substr(word, length + 1)) % 64))").alias("next_letters"),
-    )
-    branching = stems.where(F.bit_count("next_letters") >= _MIN_STEM_BRANCHES)
-    return branching.selectExpr("stem AS word", "toxic", "texts")
+    beginnings = words.select("*", length).where("length <= length(word)")
+    branches = beginnings.groupBy(
+        F.expr("concat(left(word, length), '*')").alias("stem"), F.expr("substr(word, length + 1, 1)")
+    ).agg(F.struct(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")).alias("branch"))
+    others = [
+        (F.sum(f"branch.{name}") - F.max("branch")[name]).alias(name) for name in ("toxic", "texts")
+    ]
+    stems = branches.groupBy(F.col("stem").alias("word")).agg(*others, F.count("*").alias("n"))
+    return stems.where(F.col("n") >= _MIN_STEM_BRANCHES).drop("n")
 
 
 def _surprise(share: Column, expected: float) -> Column:
