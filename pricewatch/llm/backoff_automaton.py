@@ -6,9 +6,9 @@ token, at the price of the backoff weight. The root, the empty history, has an a
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 
 from pricewatch.llm.words import chain_hash
 
@@ -33,6 +33,27 @@ class Smoothing:
         return self.strength * np.maximum(counts, 1) ** self.growth
 
 
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and the place of each given one among them.
+
+    Sorting values is several times faster than sorting their positions. So the positions ride in
+    the low bits, and the rare hashes that differ only there are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.uint32)
+    order.sort()
+    order &= low_bits
+    ordered = hashes.take(order.view(np.int64))
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered.sort(kind="stable")
+    is_new = np.append(True, ordered[1:] != ordered[:-1])
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[order.view(np.int64)] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], numbers
+
+
 class NGrams:
     """The distinct n-grams of a stream of texts, in which each text closes with the end token.
 
@@ -52,8 +73,8 @@ class NGrams:
             exists = exists if length == 2 else np.roll(exists, 1) & ~after_end
             keys.append(hashes[exists] & ~np.uint64(1))
             places.append(exists)
-        self.keys, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-        singles, *longer = np.split(numbers.astype(np.int32), np.cumsum(list(map(len, keys[:-1]))))
+        self.keys, numbers = number_hashes(np.concatenate(keys))
+        singles, *longer = np.split(numbers, np.cumsum(list(map(len, keys)))[:-1])
         self.ending = np.full((order, len(tokens)), -1, np.int32)
         self.ending[0] = singles[tokens]
         for row, where, found in zip(self.ending[1:], places, longer, strict=True):
@@ -73,58 +94,53 @@ class BackoffAutomaton:
 
     def __init__(self, grams: NGrams, counts: np.ndarray, outcomes: int, smoothing: Smoothing):
         """``counts`` are corpus-wide, and ``outcomes`` is the denominator for single tokens."""
+        self.ending = grams.ending
         self.root = len(counts)
-        self.alphabet = int(grams.tokens.max()) + 1
+        self.is_arc = counts > 0
+        self.depth = np.append(np.ones(len(counts), np.int8), np.int8(0))
         self.failure = np.full(len(counts), self.root, np.int32)
-        self.target = np.full(len(counts), self.root, np.int32)
         mass = smoothing.prior_mass(counts)
         probability = (counts + 1) / outcomes
-        arc_keys = np.full(len(counts), -1)
-        arc_keys[grams.ending[0]] = self._arc_keys(np.int64(self.root), grams.tokens)
-        for shorter, ending in zip(grams.ending, grams.ending[1:], strict=False):
-            states = shorter[(shorter >= 0) & (counts[shorter] > 0)]
-            self.target[states] = states
-            seen = np.flatnonzero((ending >= 0) & (counts[ending] > 0))
+        for length, (shorter, ending) in enumerate(pairwise(grams.ending), start=2):
+            seen = np.flatnonzero((ending >= 0) & self.is_arc.take(ending))
             arcs, history, suffix = ending[seen], shorter[seen - 1], shorter[seen]
-            expected = mass[history] * probability[suffix]
-            probability[arcs] = (counts[arcs] + expected) / (counts[history] + mass[history])
-            arc_keys[arcs] = self._arc_keys(history, grams.tokens[seen])
-            self.failure[arcs] = self.target[arcs] = suffix
+            prior = mass.take(history)
+            expected = prior * probability.take(suffix)
+            probability[arcs] = (counts.take(arcs) + expected) / (counts.take(history) + prior)
+            self.failure[arcs], self.depth[arcs] = suffix, length
+        is_state = self.is_arc & (self.depth[:-1] < len(grams.ending))
+        self.target = np.where(is_state, np.arange(len(counts), dtype=np.int32), self.failure)
         ends = grams.ending[:, grams.tokens == grams.tokens[-1]]
         self.target[ends[ends >= 0]] = self.target[grams.ending[0, -1]]
-        self.weight = np.log10(probability)
-        self.backoff_weight = np.log10(mass / (counts + mass))
-        self.arcs = np.flatnonzero(arc_keys >= 0)
-        self.arc_index = pd.Index(arc_keys[self.arcs])
+        self.is_arc |= self.depth[:-1] == 1
+        self.weight = np.log10(probability, out=probability)
+        self.backoff_weight = np.log10(mass / (counts + mass), out=mass)
 
-    def traverse(self, tokens: np.ndarray, order: int) -> np.ndarray:
+    def traverse(self) -> np.ndarray:
         """Read the stream from left to right, and return the weight that each token collects.
 
-        A state remembers less than ``order`` tokens. So the stream is read in many lanes at once,
-        each of which finds its first state from the few tokens before it.
+        A state remembers fewer tokens than the model's order. So the stream is read in many lanes
+        at once, each of which finds its first state from the few tokens before it.
         """
-        starts = np.arange(0, len(tokens), _LANE_TOKENS)
+        order, n_tokens = self.ending.shape
+        starts = np.arange(0, n_tokens, _LANE_TOKENS)
         states = np.full(len(starts), self.root)
-        weights = np.zeros((len(starts), _LANE_TOKENS))
-        for step in range(1 - order, min(_LANE_TOKENS, len(tokens))):
-            states, collected = self.advance(states, tokens.take(starts + step, mode="wrap"))
-            if step >= 0:
-                weights[:, step] = collected
-        return weights.ravel()[: len(tokens)]
-
-    def advance(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Take each token's arc, after as many failure arcs as needed: new states and weights."""
-        states, weights = states.copy(), np.zeros(len(states))
-        waiting = np.arange(len(states))
-        while len(waiting):
-            found = self.arc_index.get_indexer(self._arc_keys(states[waiting], tokens[waiting]))
-            moving, arcs = waiting[found >= 0], self.arcs[found[found >= 0]]
-            weights[moving] += self.weight[arcs]
-            states[moving] = self.target[arcs]
-            waiting = waiting[found < 0]
-            weights[waiting] += self.backoff_weight[states[waiting]]
-            states[waiting] = self.failure[states[waiting]]
-        return states, weights
-
-    def _arc_keys(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        return states.astype(np.int64) * self.alphabet + tokens
+        weights = []
+        for step in range(1 - order, min(_LANE_TOKENS, n_tokens)):
+            states, collected = self._advance(states, (starts + step) % n_tokens)
+            weights.append(collected)
+        return np.stack(weights[order - 1 :], axis=1).ravel()[:n_tokens]
+
+    def _advance(self, states: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read the tokens at ``places``, after as many failure arcs as needed."""
+        weights = np.zeros(len(states))
+        arcs = self._arcs(states, places)
+        while len(stuck := np.flatnonzero(~self.is_arc.take(arcs))):
+            weights[stuck] += self.backoff_weight.take(states[stuck])
+            states[stuck] = self.failure.take(states[stuck])
+            arcs[stuck] = self._arcs(states[stuck], places[stuck])
+        return self.target.take(arcs), weights + self.weight.take(arcs)
+
+    def _arcs(self, states: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A state's history and the next token make up the n-gram that ends with that token."""
+        return self.ending[self.depth.take(states), places]

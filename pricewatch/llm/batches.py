@@ -1,5 +1,7 @@
 """Handing texts to Python in batches of a bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -9,7 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+
+# Options of glibc's allocator: the free memory that it may keep, and the largest block that it
+# serves from there.
+_ALLOCATOR_OPTIONS = {-1: 512 << 20, -3: 32 << 20}
 
 
 def utf8(text: Column | str) -> Column:
@@ -26,6 +32,7 @@ def map_texts(
     """
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reuse_memory()
         for texts in columns:
             for rows in text_runs(texts):
                 yield function(texts[rows].to_pylist())
@@ -33,6 +40,18 @@ def map_texts(
     return F.arrow_udf(apply, returns)(utf8(text))
 
 
+def reuse_memory() -> None:
+    """Let this worker keep the memory of one batch for the next.
+
+    By default large arrays go back to the system at once, and every page of the next batch's arrays
+    has to be faulted in again. On a virtual machine that can cost more than the work itself.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        pa.set_memory_pool(pa.system_memory_pool())
+        for option, value in _ALLOCATOR_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(option, value)
+
+
 def text_runs(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut a column of texts into runs of about ``limit`` bytes."""
     return runs(pc.binary_length(texts).to_numpy(), limit)

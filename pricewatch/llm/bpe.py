@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pricewatch.llm.batches import BATCH_BYTES, map_texts, offsets_of, runs
+from pricewatch.llm.batches import BATCH_BYTES, map_texts, offsets_of, reuse_memory, runs
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -83,6 +83,7 @@ class ByteBpe:
         """The bytes that ids stand for; null for null, or if an id is null or of no token."""
 
         def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            reuse_memory()
             pieces = self.processor.id_to_piece(list(range(self.processor.unk_id())))
             tokens = pa.array([_as_bytes(piece) for piece in pieces], pa.binary())
             for lists in columns:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions.nulls import known
-from pricewatch.llm.batches import map_texts, struct_array, text_runs, utf8
+from pricewatch.llm.batches import map_texts, reuse_memory, struct_array, text_runs, utf8
 from pricewatch.llm.scripts import GRAM_BUCKETS, GRAM_LENGTHS, SCRIPTS, ScriptWords
 
 UNDETERMINED = "und"
@@ -161,6 +161,7 @@ def _spans(words: ScriptWords, path: np.ndarray, names: pa.Array) -> pa.ListArra
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts for each language. The features are the n-gram buckets, then the scripts."""
+    reuse_memory()
     totals = {}
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions.nulls import is_true
-from pricewatch.llm.backoff_automaton import BackoffAutomaton, NGrams, Smoothing
-from pricewatch.llm.batches import offsets_of, text_runs, utf8
-from pricewatch.llm.words import number_words
+from pricewatch.llm.backoff_automaton import BackoffAutomaton, NGrams, Smoothing, number_hashes
+from pricewatch.llm.batches import offsets_of, reuse_memory, text_runs, utf8
+from pricewatch.llm.words import split_words
 from pricewatch.operators.evaluation import spread_by
 from pricewatch.storage.scratch import materialize
 
@@ -35,8 +35,6 @@ SMOOTHING = Smoothing()
 BLOCK_BYTES = 6 << 20
 SHARD_TOKENS = 1 << 20
 
-# No word is empty, so no word can be mistaken for the end of a text.
-_END = b""
 _BLOCKS = (
     "doc_ids array<long>, trains array<boolean>, lengths array<long>, tokens binary,"
     " token_hashes binary, n_tokens long, train_tokens long"
@@ -88,11 +86,12 @@ def score_texts(
 
 
 def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    reuse_memory()
     for batch in batches:
         for rows in text_runs(batch["text"], block_bytes):
             docs = batch[rows]
             texts = docs["text"].to_pylist()
-            words = number_words([[*text.lower().split(), _END] for text in texts])
+            words = split_words(list(map(bytes.lower, texts)), mark_ends=True)
             # Frequent words get the small numbers, which compress best.
             by_frequency = np.argsort(-np.bincount(words.ids))
             lengths = np.diff(words.offsets).astype(np.int64)
@@ -134,9 +133,10 @@ def _make_requests(
 
 def _answer(requests: pa.Table) -> pa.Table:
     """The totals for each request. The first answer also says how many tokens the shard knows."""
+    reuse_memory()
     asked = [np.cumsum(_unpack(gaps.as_py()).view(np.uint64)) for gaps in requests["keys"]]
     cuts = offsets_of(list(map(len, asked)))[1:-1]
-    keys, numbers = np.unique(np.concatenate(asked), return_inverse=True)
+    keys, numbers = number_hashes(np.concatenate(asked))
     numbers = np.split(numbers, cuts)
     totals = np.zeros(len(keys), np.int64)
     for own, counts in zip(numbers, requests["counts"], strict=True):
@@ -169,12 +169,13 @@ def _score_block(
             "n_known": per_text(counts[grams.ending[0]] > 0, dtype=np.int64),
             "train_tokens": [train_tokens] * len(block["lengths"]),
             "base_score": per_text(automaton.weight[grams.ending[0]]),
-            "score": per_text(automaton.traverse(grams.tokens, order)),
+            "score": per_text(automaton.traverse()),
         }
     )
 
 
 def _n_grams(block: dict, order: int) -> NGrams:
+    reuse_memory()
     return NGrams(_unpack(block["tokens"]), np.frombuffer(block["token_hashes"], np.uint64), order)
 
 

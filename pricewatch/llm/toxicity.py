@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.batches import map_texts, text_runs, utf8
+from pricewatch.llm.batches import map_texts, reuse_memory, text_runs, utf8
 from pricewatch.llm.toxic_lexicon import EXCEPTION_PHRASES, MATCHES, SEED_TERMS, Lexicon, unmask
 from pricewatch.llm.training import Calibration, calibrate, labelled_sample
 from pricewatch.llm.words import number_words
@@ -126,10 +126,12 @@ def _density(matches: Column) -> Column:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of a batch each word occurs, and in how many toxic ones."""
+    reuse_memory()
     for batch in batches:
         for rows in text_runs(batch["text"]):
             texts, labels = batch["text"][rows].to_pylist(), batch["label"][rows].to_numpy()
-            words = number_words([list(set(text.split())) for text in unmask(texts)])
+            distinct = [list(set(text.split())) for text in unmask(texts)]
+            words = number_words(pa.array(distinct, pa.list_(pa.binary())))
             in_toxic = words.ids[labels[words.owners()] == 1]
             yield pa.record_batch(
                 {

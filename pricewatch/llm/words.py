@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from pricewatch.llm.batches import offsets_of
@@ -40,15 +41,17 @@ class Words(NamedTuple):
         return hashes[whole], first_owners[whole]
 
 
-def split_words(texts: list[bytes]) -> Words:
-    """Split texts at ASCII white space."""
-    return number_words([text.split() for text in texts])
+def split_words(texts: list[bytes], mark_ends: bool = False) -> Words:
+    """Split texts at ASCII white space. With ``mark_ends``, each closes with an empty word."""
+    stripped = map(bytes.strip, texts)
+    # Arrow finds one empty word in an empty text and after a final space, and none in a null.
+    ready = [text and text + b" " if mark_ends else text or None for text in stripped]
+    return number_words(pc.ascii_split_whitespace(pa.array(ready, pa.binary()).view(pa.string())))
 
 
-def number_words(texts: list[list[bytes]]) -> Words:
-    """Give each distinct word of some texts a number."""
-    lists = pa.array(texts, pa.list_(pa.binary()))
-    numbered = lists.flatten().dictionary_encode()
+def number_words(lists: pa.ListArray) -> Words:
+    """Give each distinct word in some lists of words a number."""
+    numbered = lists.flatten().view(pa.binary()).dictionary_encode()
     return Words(numbered.dictionary, numbered.indices.to_numpy(), lists.offsets.to_numpy())
 
 
