@@ -35,6 +35,7 @@ SMOOTHING = Smoothing()
 BLOCK_BYTES = 6 << 20
 SHARD_TOKENS = 1 << 20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS = (
     "doc_ids array<long>, trains array<boolean>, lengths array<long>, tokens binary,"
     " token_hashes binary, n_tokens long, train_tokens long"
@@ -75,7 +76,7 @@ def score_texts(
     shards = math.ceil((n_tokens or 1) / shard_tokens)
     requests = blocks.mapInArrow(partial(_make_requests, order=order, shards=shards), _REQUESTS)
     by_shard = spread_by(requests, "shard").groupBy("shard")
-    answers = materialize(by_shard.applyInArrow(_answer, _ANSWERS))
+    answers = _materialize_and_free_shuffle(by_shard.applyInArrow(_answer, _ANSWERS))
     vocabulary = answers.agg(F.sum("vocabulary")).first()[0]
 
     def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
@@ -85,6 +86,17 @@ def score_texts(
     return by_block[0].cogroup(by_block[1]).applyInArrow(score, _SCORES)
 
 
+def _materialize_and_free_shuffle(rows: DataFrame) -> DataFrame:
+    """Have Spark drop the shuffle files behind ``rows`` once they are stored, not much later."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     reuse_memory()
     for batch in batches:
@@ -181,7 +193,10 @@ def _n_grams(block: dict, order: int) -> NGrams:
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress 64-bit integers byte plane by byte plane, so that unused high bytes cost nothing."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(values.nbytes), []
+    for plane in values.view(np.uint8).reshape(-1, 8).T:
+        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
 
 
 def _unpack(packed: bytes) -> np.ndarray:
