@@ -46,7 +46,7 @@ class LanguageIdentifier:
     switch_penalty: float = SWITCH_PENALTY
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of the text's main ``lang``, a ``score``, ``n_words`` and the labelled ``spans``.
+        """A struct of the text's main ``lang``, a ``score``, ``n_words`` and its ``spans``.
 
         The main language covers the most letters; a tie goes to the first in alphabetical order.
         The score is the share of letters that it covers in one of its scripts, times the

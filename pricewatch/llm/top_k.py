@@ -7,7 +7,6 @@ the group, in slices of a bounded size. Each slice is solved locally, and the be
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +66,7 @@ def top_k_join(
     summaries = _summarize(data, pivots, k + 1)
     grouped = _grouped(queries, min(task_rows, math.ceil(query_rows / _MIN_GROUPS)))
     needs = _needs(grouped, summaries, task_rows)
-    best = _solve_slices(grouped, data, needs, partial(_best_of_slice, k=k, width=width))
+    best = _solve_slices(grouped, data, needs, k, width)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -149,7 +148,9 @@ def _needs(grouped: DataFrame, summaries: CellSummaries, task_rows: int) -> Data
     return broadcast_if_small(materialize(needs.withColumn("slices", slices).drop("n")))
 
 
-def _solve_slices(grouped: DataFrame, data: DataFrame, needs: DataFrame, solve) -> DataFrame:
+def _solve_slices(
+    grouped: DataFrame, data: DataFrame, needs: DataFrame, k: int, width: int
+) -> DataFrame:
     """Deal each group's data over its slices, and give every slice all of the group's queries."""
     needed = attach(data, needs, ["cell"], "inner", F.col("distance") >= F.col("min_distance"))
     dealt = needed.selectExpr("group", "pmod(hash(vec_id), slices) AS slice", "vec_id", "vector")
@@ -163,7 +164,8 @@ def _solve_slices(grouped: DataFrame, data: DataFrame, needs: DataFrame, solve)
         spread_by(side, *side.columns[:2]).groupBy(*side.columns[:2]) for side in (asking, dealt)
     ]
     return by_slice[0].cogroup(by_slice[1]).applyInArrow(
-        lambda queries, rows: solve(queries, rows), "query_id long, vec_id long, score long"
+        lambda queries, rows: _best_of_slice(queries, rows, k, width),
+        "query_id long, vec_id long, score long",
     )
 
 
@@ -173,7 +175,8 @@ def _best_of_slice(queries: pa.Table, data: pa.Table, k: int, width: int) -> pa.
     if len(queries) and len(data):
         data = data.sort_by("vec_id")
         query_ids, ids = queries["query_id"].to_numpy(), data["vec_id"].to_numpy()
-        asked, vectors = _exact(as_matrix(queries["query"], width), as_matrix(data["vector"], width))
+        asked, vectors = as_matrix(queries["query"], width), as_matrix(data["vector"], width)
+        asked, vectors = _exact(asked, vectors)
         at_once = max(1, _SCORES_AT_ONCE // len(ids))
         for start in range(0, len(asked), at_once):
             scores = _as_longs(asked[start : start + at_once] @ vectors.T)

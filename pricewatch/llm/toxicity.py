@@ -105,9 +105,10 @@ def _stems(words: DataFrame) -> DataFrame:
     """
     length = F.explode(F.lit(list(_STEM_LENGTHS))).alias("length")
     beginnings = words.select("*", length).where("length <= length(word)")
-    branches = beginnings.groupBy(
-        F.expr("concat(left(word, length), '*')").alias("stem"), F.expr("substr(word, length + 1, 1)")
-    ).agg(F.struct(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")).alias("branch"))
+    stem = F.expr("concat(left(word, length), '*')").alias("stem")
+    branches = beginnings.groupBy(stem, F.expr("substr(word, length + 1, 1)")).agg(
+        F.struct(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")).alias("branch")
+    )
     others = [
         (F.sum(f"branch.{name}") - F.max("branch")[name]).alias(name) for name in ("toxic", "texts")
     ]

@@ -5,7 +5,7 @@ Executors stream the files themselves, one record at a time, through PyArrow's f
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import groupby
@@ -87,7 +87,8 @@ def read_archives(
             yield pa.RecordBatch.from_pylist(list(run), _RECORDS)
 
     files = archives.select("archive").where(known("archive")).distinct()
-    return files.repartition(shuffle_partitions(files)).mapInArrow(read, from_arrow_schema(_RECORDS))
+    dealt = files.repartition(shuffle_partitions(files))
+    return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def write_archives(
@@ -149,7 +150,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     keys = ["response_id", "payload_digest"]
     responses = pages.where(~is_revisit & F.isnull("error")).groupBy(*keys)
-    originals = responses.agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("n"))
+    originals = responses.agg(F.expr("min(page_id) AS refers_to"), F.expr("min(payload_bytes) n"))
     revisits = attach(pages.where(is_revisit), originals, keys).withColumns(
         {
             "payload_bytes": F.col("n"),
@@ -166,13 +167,13 @@ def _with_originals(payloads: DataFrame, min_bytes: int) -> DataFrame:
     hashed = payloads.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     eligible = hashed.where(known("page_id") & (F.length("payload") >= min_bytes))
     digests = materialize(eligible.select("page_id", "digest"))
-    groups = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(F.expr("min(page_id) AS original"), F.expr("count(*) n"))
     copies = attach_salted(digests, groups.where("n > 1"), ["digest"], "n", "inner")
     revisits = materialize(copies.where("page_id != original").drop("n").distinct())
     return hashed.join(broadcast_if_small(revisits), ["page_id", "digest"], "left").drop("digest")
 
 
-def _fit_dictionary(payloads: DataFrame, make_record) -> bytes:
+def _fit_dictionary(payloads: DataFrame, make_record: Callable[..., bytes]) -> bytes:
     """A dictionary from a bounded sample of records, or none if they are too few to train on."""
     excerpt = F.substring("payload", 1, _DICTIONARY_PAGE_BYTES)
     sample = payloads.withColumn("payload", excerpt).take(_DICTIONARY_PAGES)

@@ -19,7 +19,7 @@ BYTES = [bytes([byte]) for byte in range(256)]
 
 def tiktoken_of(tokens):
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def awkward_texts():

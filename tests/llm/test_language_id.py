@@ -33,12 +33,14 @@ def test_viterbi_finds_the_best_of_all_paths():
 
     found = viterbi(scores, offsets, 0.8)
     for start, stop in pairwise(offsets):
-        best = max(worth(scores[start:stop], path) for path in product(range(3), repeat=stop - start))
+        paths = product(range(3), repeat=stop - start)
+        best = max(worth(scores[start:stop], path) for path in paths)
         assert worth(scores[start:stop], found[start:stop]) == pytest.approx(best)
 
 
 def test_the_spans_of_a_mixed_text_get_their_languages(identifier, documents):
-    parts = [prose(99, words, lang) for lang, words in [("en", 20), ("de", 60), ("uk", 9), ("ru", 9)]]
+    lengths = {"en": 20, "de": 60, "uk": 9, "ru": 9}
+    parts = [prose(99, words, lang) for lang, words in lengths.items()]
     text = "😀 " + ". ".join(parts)
     found = identified(identifier, documents([(1, text)]))[1]
     assert [span.lang for span in found.spans] == ["en", "de", "uk", "ru"]

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, rows_of
 def events(text, order):
     """Each token of a text with its history."""
     tokens = ["start", *ascii_words(text), "end"]
-    return [(tuple(tokens[max(0, at - order + 1) : at]), tokens[at]) for at in range(1, len(tokens))]
+    places = range(1, len(tokens))
+    return [(tuple(tokens[max(0, at - order + 1) : at]), tokens[at]) for at in places]
 
 
 def direct_scores(rows, trains, order):

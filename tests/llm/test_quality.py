@@ -27,8 +27,10 @@ def scores_of(classifier, docs):
 
 def test_whole_texts_are_scored_and_odd_rows_too(spark, documents):
     training = [(100 + n, prose(n) if n % 2 else junk(n)) for n in range(1000)]
-    labels = [(doc_id, doc_id % 2) for doc_id, _ in training] + [(1, 1), (2, 0), (4, None), (None, 1)]
-    classifier = fit_quality_classifier(documents(training + ODD_DOCUMENTS), labels_of(spark, labels))
+    labels = [(doc_id, doc_id % 2) for doc_id, _ in training]
+    labels += [(1, 1), (2, 0), (4, None), (None, 1)]
+    docs = documents(training + ODD_DOCUMENTS)
+    classifier = fit_quality_classifier(docs, labels_of(spark, labels))
     unseen = [(20, prose(-1)), (21, junk(-1)), (22, f"{prose(-2, 2000)} {junk(-2, 20_000)}")]
     scores = scores_of(classifier, documents(unseen + ODD_DOCUMENTS))
     assert min(scores[20], scores[2**62]) > 0.9
@@ -40,7 +42,8 @@ def test_whole_texts_are_scored_and_odd_rows_too(spark, documents):
 
 def test_without_labels_every_score_is_one_half(spark, odd_documents, documents):
     classifier = fit_quality_classifier(odd_documents, labels_of(spark, []))
-    assert all(score == pytest.approx(0.5) for score in scores_of(classifier, odd_documents).values())
+    scores = scores_of(classifier, odd_documents)
+    assert scores == pytest.approx(dict.fromkeys(scores, 0.5))
     assert scores_of(classifier, documents([])) == {}
 
 

@@ -45,13 +45,15 @@ def test_no_link_is_lost_in_chains_and_crowded_cells(spark, radius, cell_rows):
     for _ in range(20):
         values.append(draw.getrandbits(64))
         for _ in range(20):
-            values.append(values[-1] ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))))
+            flipped = draw.sample(range(64), draw.randint(0, 4))
+            values.append(values[-1] ^ sum(1 << bit for bit in flipped))
     values += [values[0] ^ sum(1 << bit for bit in draw.sample(range(40), 4)) for _ in range(600)]
     draw.shuffle(values)
     signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in enumerate(values)]
     prints = spark.createDataFrame(signed, "doc_id long, fingerprint long")
     found = group_fingerprints(prints, radius, cell_rows)
-    assert dict(rows_of(found, "doc_id", "component_id")) == components(list(enumerate(values)), radius)
+    expected = components(list(enumerate(values)), radius)
+    assert dict(rows_of(found, "doc_id", "component_id")) == expected
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(odd_documents, documents):

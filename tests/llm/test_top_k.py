@@ -62,7 +62,8 @@ def test_large_components_are_multiplied_exactly(spark):
 
 def test_embeddings_are_rounded_down_and_broken_ones_take_no_part(spark, tmp_path):
     usable = [(0, [0.5, -0.0001]), (-100, [1.0]), (1, [0.25, 0.75]), (2, []), (3, [0.25, 0.75])]
-    broken = [(200, None), (300, [None, 1.0]), (4, [math.nan, 1.0]), (5, [-math.inf]), (None, [1.0])]
+    broken = [(200, None), (300, [None, 1.0]), (4, [math.nan, 1.0]), (5, [-math.inf])]
+    broken.append((None, [1.0]))
     table = spark.createDataFrame(usable * 2 + broken, "vec_id long, embedding array<float>")
     table.write.parquet(str(tmp_path / "embeddings.parquet"))
     data = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in usable]

@@ -18,7 +18,8 @@ FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(pages)
 
 
 def expected_pages(rows, min_bytes=0):
@@ -37,7 +38,7 @@ def frames_of(content, **limits):
 
 def test_pages_come_back_with_each_payload_stored_once(spark, out):
     rows = [(page_id, None, html) for page_id, html in ODD_DOCUMENTS]
-    rows += [(100 + n, f"http://a.example/{n} x\r\nWARC-Type: y", prose(n % 150)) for n in range(200)]
+    rows += [(100 + n, f"a.example/{n} x\r\nWARC-Type: y", prose(n % 150)) for n in range(200)]
     rows.append((99, "", "WARC/1.1\r\n\r\nContent-Length: 1\r\n\r\n"))
     manifest = write_archives(pages_of(spark, rows), str(out / "a b"), archive_bytes=2000)
     assert_same_rows(resolve_revisits(read_archives(manifest)), expected_pages(rows))
