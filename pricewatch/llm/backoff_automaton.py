@@ -48,18 +48,17 @@ def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if (ordered[1:] < ordered[:-1]).any():
         order = order.take(np.argsort(ordered, kind="stable"))
         ordered.sort(kind="stable")
-    is_new = np.append(True, ordered[1:] != ordered[:-1])
+    is_new = np.append(True, ordered[1:] != ordered[:-1])[: len(hashes)]
     numbers = np.empty(len(hashes), np.int32)
     numbers[order.view(np.int64)] = np.cumsum(is_new, dtype=np.int32) - 1
     return ordered[is_new], numbers
 
 
 class NGrams:
-    """The distinct n-grams of a stream of texts, in which each text closes with the end token.
+    """The n-grams of a stream of texts, in which each text closes with the end token.
 
-    The end of one text serves as the start of the next, and no n-gram reaches further back.
-    ``keys`` are their sorted hashes, odd for single tokens. ``ending[n - 1][i]`` is the place in
-    ``keys`` of the n-gram that ends with token ``i``, or -1.
+    The end of one text serves as the start of the next, and no n-gram reaches further back. An
+    n-gram's key is a hash, which is odd for single tokens.
     """
 
     def __init__(self, tokens: np.ndarray, token_hashes: np.ndarray, order: int) -> None:
@@ -67,22 +66,31 @@ class NGrams:
         last = token_hashes[tokens]
         after_end = np.roll(tokens == tokens[-1], 1)
         hashes, exists = last, np.ones(len(tokens), bool)
-        keys, places = [token_hashes | np.uint64(1)], []
+        self._keys, self._places = [token_hashes | np.uint64(1)], []
         for length in range(2, order + 1):
             hashes = chain_hash(np.roll(hashes, 1), last)
             exists = exists if length == 2 else np.roll(exists, 1) & ~after_end
-            keys.append(hashes[exists] & ~np.uint64(1))
-            places.append(exists)
-        self.keys, numbers = number_hashes(np.concatenate(keys))
-        singles, *longer = np.split(numbers, np.cumsum(list(map(len, keys)))[:-1])
-        self.ending = np.full((order, len(tokens)), -1, np.int32)
-        self.ending[0] = singles[tokens]
-        for row, where, found in zip(self.ending[1:], places, longer, strict=True):
+            self._keys.append(hashes[exists] & ~np.uint64(1))
+            self._places.append(exists)
+
+    def count(self, counted: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys from ``low`` to ``high``, and how often each ends on a counted token."""
+        singles = np.bincount(self.tokens[counted], minlength=len(self._keys[0])).astype(np.int32)
+        occurrences = np.concatenate([singles, *(counted[where] for where in self._places)])
+        keys = np.concatenate(self._keys)
+        wanted = np.flatnonzero((keys >= low) & (keys <= high))
+        keys, numbers = number_hashes(keys[wanted])
+        return keys, np.bincount(numbers, occurrences[wanted]).astype(np.int64)
+
+    def numbered(self) -> np.ndarray:
+        """At ``[n - 1, i]``: the n-gram that ends with token i, by its key's rank; else -1."""
+        _, numbers = number_hashes(np.concatenate(self._keys))
+        singles, *longer = np.split(numbers, np.cumsum(list(map(len, self._keys)))[:-1])
+        ending = np.full((len(self._keys), len(self.tokens)), -1, np.int32)
+        ending[0] = singles[self.tokens]
+        for row, where, found in zip(ending[1:], self._places, longer, strict=True):
             row[where] = found
-
-    def count(self, counted: np.ndarray) -> np.ndarray:
-        """How often each n-gram ends with one of the tokens that are marked as ``counted``."""
-        return np.bincount(self.ending[(self.ending >= 0) & counted], minlength=len(self.keys))
+        return ending
 
 
 class BackoffAutomaton:
@@ -94,24 +102,24 @@ class BackoffAutomaton:
 
     def __init__(self, grams: NGrams, counts: np.ndarray, outcomes: int, smoothing: Smoothing):
         """``counts`` are corpus-wide, and ``outcomes`` is the denominator for single tokens."""
-        self.ending = grams.ending
+        self.ending = grams.numbered()
         self.root = len(counts)
         self.is_arc = counts > 0
         self.depth = np.append(np.ones(len(counts), np.int8), np.int8(0))
         self.failure = np.full(len(counts), self.root, np.int32)
         mass = smoothing.prior_mass(counts)
         probability = (counts + 1) / outcomes
-        for length, (shorter, ending) in enumerate(pairwise(grams.ending), start=2):
+        for length, (shorter, ending) in enumerate(pairwise(self.ending), start=2):
             seen = np.flatnonzero((ending >= 0) & self.is_arc.take(ending))
             arcs, history, suffix = ending[seen], shorter[seen - 1], shorter[seen]
             prior = mass.take(history)
             expected = prior * probability.take(suffix)
             probability[arcs] = (counts.take(arcs) + expected) / (counts.take(history) + prior)
             self.failure[arcs], self.depth[arcs] = suffix, length
-        is_state = self.is_arc & (self.depth[:-1] < len(grams.ending))
+        is_state = self.is_arc & (self.depth[:-1] < len(self.ending))
         self.target = np.where(is_state, np.arange(len(counts), dtype=np.int32), self.failure)
-        ends = grams.ending[:, grams.tokens == grams.tokens[-1]]
-        self.target[ends[ends >= 0]] = self.target[grams.ending[0, -1]]
+        ends = self.ending[:, grams.tokens == grams.tokens[-1]]
+        self.target[ends[ends >= 0]] = self.target[self.ending[0, -1]]
         self.is_arc |= self.depth[:-1] == 1
         self.weight = np.log10(probability, out=probability)
         self.backoff_weight = np.log10(mass / (counts + mass), out=mass)

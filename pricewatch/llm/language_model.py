@@ -15,17 +15,17 @@ N-grams are told apart by 63-bit hashes.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions.nulls import is_true
 from pricewatch.llm.backoff_automaton import BackoffAutomaton, NGrams, Smoothing, number_hashes
 from pricewatch.llm.batches import offsets_of, reuse_memory, text_runs, utf8
+from pricewatch.llm.packing import pack_hashes, pack_numbers, unpack_hashes, unpack_numbers
 from pricewatch.llm.words import split_words
 from pricewatch.operators.evaluation import spread_by
 from pricewatch.storage.scratch import materialize
@@ -34,13 +34,14 @@ ORDER = 3
 SMOOTHING = Smoothing()
 BLOCK_BYTES = 6 << 20
 SHARD_TOKENS = 1 << 20
+WAVES = 2
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS = (
     "doc_ids array<long>, trains array<boolean>, lengths array<long>, tokens binary,"
     " token_hashes binary, n_tokens long, train_tokens long"
 )
-_REQUESTS = "block long, shard long, keys binary, counts binary"
+_REQUESTS = "block long, shard long, key_steps binary, key_bytes binary, counts binary"
 _ANSWERS = "block long, shard long, counts binary, vocabulary long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
@@ -55,6 +56,7 @@ def score_texts(
     smoothing: Smoothing = SMOOTHING,
     block_bytes: int = BLOCK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
+    waves: int = WAVES,
 ) -> DataFrame:
     """Score the ``text`` of every row by a model of all rows for which ``trains`` is true.
 
@@ -65,7 +67,8 @@ def score_texts(
     whole model as ``score``. Repeated rows count and are scored as often as they occur, and a null
     id is passed on. Without training rows every token is unknown and both scores are 0.
 
-    ``block_bytes`` and ``shard_tokens`` bound the memory of a task, and never change a result.
+    ``block_bytes`` and ``shard_tokens`` bound the memory of a task. The hashes are asked for in
+    ``waves``, so that only a share of the requests is on disk at a time. None changes a result.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"), utf8("text").alias("text"), is_true(trains).alias("trains")
@@ -73,10 +76,14 @@ def score_texts(
     packed = texts.mapInArrow(partial(_make_blocks, block_bytes=block_bytes), _BLOCKS)
     blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
     n_tokens, train_tokens = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first()
-    shards = math.ceil((n_tokens or 1) / shard_tokens)
-    requests = blocks.mapInArrow(partial(_make_requests, order=order, shards=shards), _REQUESTS)
-    by_shard = spread_by(requests, "shard").groupBy("shard")
-    answers = _materialize_and_free_shuffle(by_shard.applyInArrow(_answer, _ANSWERS))
+    shards = waves * math.ceil((n_tokens or 1) / shard_tokens / waves)
+
+    def answers_of(wave: int) -> DataFrame:
+        ask = partial(_make_requests, order=order, shards=shards, wave=wave, waves=waves)
+        by_shard = spread_by(blocks.mapInArrow(ask, _REQUESTS), "shard").groupBy("shard")
+        return _materialize_and_free_shuffle(by_shard.applyInArrow(_answer, _ANSWERS))
+
+    answers = reduce(DataFrame.union, map(answers_of, range(waves)))
     vocabulary = answers.agg(F.sum("vocabulary")).first()[0]
 
     def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
@@ -106,6 +113,7 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
             words = split_words(list(map(bytes.lower, texts)), mark_ends=True)
             # Frequent words get the small numbers, which compress best.
             by_frequency = np.argsort(-np.bincount(words.ids))
+            tokens = np.argsort(by_frequency)[words.ids]
             lengths = np.diff(words.offsets).astype(np.int64)
             as_one_row = partial(pa.ListArray.from_arrays, [0, len(texts)])
             yield pa.record_batch(
@@ -113,7 +121,7 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
                     "doc_ids": as_one_row(docs["doc_id"]),
                     "trains": as_one_row(docs["trains"]),
                     "lengths": as_one_row(lengths),
-                    "tokens": [_pack(np.argsort(by_frequency)[words.ids])],
+                    "tokens": pack_numbers(tokens, np.array([0, len(tokens)])),
                     "token_hashes": [words.hashes()[by_frequency].tobytes()],
                     "n_tokens": [lengths.sum()],
                     "train_tokens": [lengths[docs["trains"].to_pylist()].sum()],
@@ -122,83 +130,72 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
 
 
 def _make_requests(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int
+    batches: Iterator[pa.RecordBatch], order: int, shards: int, wave: int, waves: int
 ) -> Iterator[pa.RecordBatch]:
-    """Shards are ranges of hashes, so a request is a run of the sorted keys, sent as their gaps."""
-    for batch in batches:
-        for row in range(len(batch)):
-            [block] = batch.slice(row, 1).to_pylist()
-            grams = _n_grams(block, order)
-            counts = grams.count(np.repeat(block["trains"], block["lengths"]))
-            shard_of = (grams.keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            cuts = np.flatnonzero(np.diff(shard_of)) + 1
-            runs = np.split(grams.keys, cuts)
-            yield pa.record_batch(
-                {
-                    "block": [block["block"]] * len(runs),
-                    "shard": shard_of[[0, *cuts]].astype(np.int64),
-                    "keys": [_pack(np.diff(keys, prepend=np.uint64(0))) for keys in runs],
-                    "counts": list(map(_pack, np.split(counts, cuts))),
-                }
-            )
+    """Shards and waves are ranges of hashes, so a request is a run of a block's sorted keys."""
+    half_width = 2**63 // shards + 1
+    low, high = (2 * half_width * (shards * edge // waves) for edge in (wave, wave + 1))
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        trains = np.repeat(_listed(block, "trains"), _listed(block, "lengths"))
+        keys, counts = _n_grams(block, order).count(trains, low, high - 1)
+        shard_of = (keys // np.uint64(half_width)).view(np.int64) >> 1
+        offsets = np.append(np.flatnonzero(np.diff(shard_of, prepend=-1)), len(keys))
+        key_steps, key_bytes = pack_hashes(keys, offsets)
+        yield pa.record_batch(
+            {
+                "block": pa.repeat(block["block"][0], len(key_steps)),
+                "shard": shard_of[offsets[:-1]],
+                "key_steps": key_steps,
+                "key_bytes": key_bytes,
+                "counts": pack_numbers(counts, offsets),
+            }
+        )
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """The totals for each request. The first answer also says how many tokens the shard knows."""
     reuse_memory()
-    asked = [np.cumsum(_unpack(gaps.as_py()).view(np.uint64)) for gaps in requests["keys"]]
-    cuts = offsets_of(list(map(len, asked)))[1:-1]
-    keys, numbers = number_hashes(np.concatenate(asked))
-    numbers = np.split(numbers, cuts)
-    totals = np.zeros(len(keys), np.int64)
-    for own, counts in zip(numbers, requests["counts"], strict=True):
-        totals[own] += _unpack(counts.as_py())
+    asked, offsets = unpack_hashes(requests["key_steps"], requests["key_bytes"])
+    keys, numbers = number_hashes(asked)
+    totals = np.bincount(numbers, unpack_numbers(requests["counts"])).astype(np.int64)
     vocabulary = np.zeros(len(requests), np.int64)
-    vocabulary[0] = np.count_nonzero(keys[totals > 0] & np.uint64(1))
+    vocabulary[0] = np.count_nonzero(keys & (totals > 0))
     answers = requests.select(["block", "shard"])
-    answers = answers.append_column("counts", [[_pack(totals[own]) for own in numbers]])
+    answers = answers.append_column("counts", pack_numbers(totals.take(numbers), offsets))
     return answers.append_column("vocabulary", [vocabulary])
 
 
 def _score_block(
-    stored: pa.Table,
+    block: pa.Table,
     answers: pa.Table,
     order: int,
     smoothing: Smoothing,
     train_tokens: int,
     vocabulary: int,
 ) -> pa.Table:
-    [block] = stored.to_pylist()
-    grams = _n_grams(block, order)
-    counts = np.concatenate(list(map(_unpack, answers.sort_by("shard")["counts"].to_pylist())))
-    automaton = BackoffAutomaton(grams, counts, train_tokens + vocabulary + 1, smoothing)
-    per_text = partial(np.add.reduceat, indices=offsets_of(block["lengths"])[:-1])
+    counts = unpack_numbers(answers.sort_by("shard")["counts"])
+    outcomes = train_tokens + vocabulary + 1
+    automaton = BackoffAutomaton(_n_grams(block, order), counts, outcomes, smoothing)
+    lengths, singles = _listed(block, "lengths"), automaton.ending[0]
+    per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
     return pa.table(
         {
-            "doc_id": pa.array(block["doc_ids"], pa.int64()),
-            "held_out": np.logical_not(block["trains"]),
-            "n_tokens": block["lengths"],
-            "n_known": per_text(counts[grams.ending[0]] > 0, dtype=np.int64),
-            "train_tokens": [train_tokens] * len(block["lengths"]),
-            "base_score": per_text(automaton.weight[grams.ending[0]]),
+            "doc_id": block["doc_ids"][0].values,
+            "held_out": ~_listed(block, "trains"),
+            "n_tokens": lengths,
+            "n_known": per_text(counts[singles] > 0, dtype=np.int64),
+            "train_tokens": np.full(len(lengths), train_tokens),
+            "base_score": per_text(automaton.weight[singles]),
             "score": per_text(automaton.traverse()),
         }
     )
 
 
-def _n_grams(block: dict, order: int) -> NGrams:
+def _n_grams(block: pa.Table | pa.RecordBatch, order: int) -> NGrams:
     reuse_memory()
-    return NGrams(_unpack(block["tokens"]), np.frombuffer(block["token_hashes"], np.uint64), order)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, so that unused high bytes cost nothing."""
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(values.nbytes), []
-    for plane in values.view(np.uint8).reshape(-1, 8).T:
-        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
+    token_hashes = np.frombuffer(block["token_hashes"][0].as_py(), np.uint64)
+    return NGrams(unpack_numbers(block["tokens"]), token_hashes, order)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view(np.int64).ravel()
+def _listed(block: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return block[name][0].values.to_numpy(zero_copy_only=False)
