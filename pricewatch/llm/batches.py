@@ -24,7 +24,10 @@ def utf8(text: Column | str) -> Column:
 
 
 def map_texts(
-    text: Column | str, function: Callable[[list[bytes]], pa.Array], returns: str
+    text: Column | str,
+    function: Callable[[list[bytes]], pa.Array],
+    returns: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Column:
     """The column that ``function`` computes from batches of UTF-8 texts, one value for each.
 
@@ -34,7 +37,7 @@ def map_texts(
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reuse_memory()
         for texts in columns:
-            for rows in text_runs(texts):
+            for rows in text_runs(texts, batch_bytes):
                 yield function(texts[rows].to_pylist())
 
     return F.arrow_udf(apply, returns)(utf8(text))

@@ -42,7 +42,12 @@ _NEWER_CHARACTERS = (
     "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
     "\U0003d000-\U0003fc3f"
 )
-_NEWER = re.compile(f"[^\0-՗](?<=[{_NEWER_CHARACTERS}])")
+_NEWER = re.compile(f"[^\\0-\\u0557](?<=[{_NEWER_CHARACTERS}])")
+# None of those starts with one of these bytes in UTF-8, so most texts need no search for them.
+_OLDER_BYTES = bytes(range(0xD5))
+
+# The larger a batch, the fewer of its pre-tokens are distinct.
+_ENCODING_BATCH_BYTES = 3 << 20
 
 _LETTER_OF_BYTE = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTE_OF_LETTER = {ord(letter): byte for byte, letter in enumerate(_LETTER_OF_BYTE)}
@@ -77,7 +82,7 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, without special tokens; none for a null or empty text."""
-        return map_texts(text, self._encode_batch, "array<int>")
+        return map_texts(text, self._encode_batch, "array<int>", _ENCODING_BATCH_BYTES)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that ids stand for; null for null, or if an id is null or of no token."""
@@ -101,10 +106,9 @@ class ByteBpe:
 
     def _split(self, encoded: bytes) -> list[str]:
         text = encoded.decode(errors="replace")
-        masked, newer = _NEWER.subn("�", text)
-        pre_tokens = self.splitter.findall(masked)
-        if not newer:
-            return pre_tokens
+        if not encoded.translate(None, _OLDER_BYTES) or not _NEWER.search(text):
+            return self.splitter.findall(text, concurrent=False)
+        pre_tokens = self.splitter.findall(_NEWER.sub("\N{REPLACEMENT CHARACTER}", text))
         return [text[a:b] for a, b in pairwise(accumulate(map(len, pre_tokens), initial=0))]
 
     def _encode_pre_tokens(self, pre_tokens: list[bytes]) -> pa.ListArray:
