@@ -25,7 +25,7 @@ from pricewatch.llm import warc_format
 from pricewatch.llm.batches import BATCH_BYTES, text_runs, utf8
 from pricewatch.llm.dictionaries import COMPRESSION_LEVEL, train_dictionary
 from pricewatch.operators.evaluation import shuffle_partitions
-from pricewatch.operators.joins import attach, attach_salted, broadcast_if_small
+from pricewatch.operators.joins import attach_salted, broadcast_if_small
 from pricewatch.storage.folders import full_uri, make_folder
 from pricewatch.storage.scratch import materialize
 
@@ -149,9 +149,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     pages = materialize(described)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     keys = ["response_id", "payload_digest"]
-    responses = pages.where(~is_revisit & F.isnull("error")).groupBy(*keys)
-    originals = responses.agg(F.expr("min(page_id) AS refers_to"), F.expr("min(payload_bytes) n"))
-    revisits = attach(pages.where(is_revisit), originals, keys).withColumns(
+    is_response = ~is_revisit & F.isnull("error")
+    originals = pages.groupBy(*keys).agg(
+        F.min(F.when(is_response, F.col("page_id"))).alias("refers_to"),
+        F.min(F.when(is_response, F.col("payload_bytes"))).alias("n"),
+        F.count_if(is_revisit).alias("revisits"),
+    )
+    revisited = originals.where("revisits > 0")
+    revisits = attach_salted(pages.where(is_revisit), revisited, keys, "revisits").withColumns(
         {
             "payload_bytes": F.col("n"),
             "error": F.coalesce("error", F.when(F.isnull("n"), "missing_response")),
