@@ -120,7 +120,7 @@ class BackoffAutomaton:
         self.target = np.where(is_state, np.arange(len(counts), dtype=np.int32), self.failure)
         ends = self.ending[:, grams.tokens == grams.tokens[-1]]
         self.target[ends[ends >= 0]] = self.target[self.ending[0, -1]]
-        self.is_arc |= self.depth[:-1] == 1
+        self.is_arc[self.ending[0]] = True
         self.weight = np.log10(probability, out=probability)
         self.backoff_weight = np.log10(mass / (counts + mass), out=mass)
 
