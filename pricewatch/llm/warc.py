@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import groupby
+from string import punctuation
 from typing import TypeVar
 from urllib.parse import quote
 
@@ -240,7 +241,7 @@ def _read_archive(uri: str, max_record_bytes: int) -> Iterator[tuple[int, dict]]
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=punctuation)))
 
 
 def _sized_runs(sized: Iterable[tuple[int, Item]], limit: int) -> Iterator[Iterator[Item]]:
