@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.nulls import known
 from pricewatch.llm.batches import offsets_of, struct_array
-from pricewatch.llm.voronoi import CellSummaries, as_matrix, choose_pivots, nearest_pivots
+from pricewatch.llm.voronoi import CellSummaries, as_matrix, as_points, choose_pivots, distances
 from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.joins import attach, broadcast_if_small
 from pricewatch.storage.scratch import materialize
@@ -54,18 +54,17 @@ def top_k_join(
     either side. Neither setting changes the result.
     """
     queries, data = _usable(queries), _usable(data)
-    (query_rows, query_width), (data_rows, data_width) = (
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, data)
-    )
+    query_rows, query_width, _ = _extent(queries)
+    data_rows, data_width, max_norm = _extent(data)
     if not query_rows or not data_rows:
         return data.sparkSession.createDataFrame([], _RESULT)
     width = max(query_width, data_width, 1)
     task_rows = max(task_components // width, 1)
-    pivots = _pivots(data, min(max_pivots, math.isqrt(data_rows)), width)
-    queries, data = _located(queries, pivots), _located(data, pivots)
+    pivots = _pivots(data, min(max_pivots, math.isqrt(data_rows)), width, max_norm)
+    queries, data = _located(queries, pivots), _located(data, pivots, max_norm)
     summaries = _summarize(data, pivots, k + 1)
     grouped = _grouped(queries, min(task_rows, math.ceil(query_rows / _MIN_GROUPS)))
-    needs = _needs(grouped, summaries, task_rows)
+    needs = _needs(grouped, summaries, width, task_rows)
     best = _solve_slices(grouped, data, needs, k, width)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -76,40 +75,46 @@ def _usable(rows: DataFrame) -> DataFrame:
     return whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
 
 
-def _pivots(data: DataFrame, count: int, width: int) -> np.ndarray:
+def _extent(rows: DataFrame) -> tuple[int, int | None, float]:
+    """The number of vectors, their most components, and their greatest norm but at least 1."""
+    norm = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
+    return rows.agg(F.count("*"), F.max(F.size("vector")), F.greatest(F.max(norm), F.lit(1))).head()
+
+
+def _pivots(data: DataFrame, count: int, width: int, max_norm: float) -> np.ndarray:
     ids = data.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(count * _SAMPLE_PER_PIVOT)
     sample = data.join(F.broadcast(ids), "vec_id", "left_semi").orderBy(F.xxhash64("vec_id"))
     vectors = sample.limit(count * _SAMPLE_PER_PIVOT).toArrow()["vector"]
-    return choose_pivots(as_matrix(vectors, width), count)
+    return choose_pivots(as_points(as_matrix(vectors, width), max_norm), count)
 
 
-def _located(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """One stored row per id, with its ``cell``, its ``distance`` to the pivot and its ``norm``."""
+def _located(rows: DataFrame, pivots: np.ndarray, max_norm: float | None = None) -> DataFrame:
+    """One stored row per id, with its point's ``cell`` and ``distance`` to the pivot."""
 
     def locate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for start in range(0, len(column), _ROWS_AT_ONCE):
-                vectors = as_matrix(column.slice(start, _ROWS_AT_ONCE), pivots.shape[1])
-                cells = nearest_pivots(vectors, pivots)
-                distances = np.linalg.norm(vectors - pivots[cells], axis=1)
-                norms = np.linalg.norm(vectors, axis=1)
-                yield struct_array(cell=cells, distance=distances, norm=norms)
+                vectors = as_matrix(column.slice(start, _ROWS_AT_ONCE), pivots.shape[1] - 1)
+                points = as_points(vectors, max_norm)
+                cells = distances(points, pivots).argmin(axis=1)
+                to_pivots = np.linalg.norm(points - pivots[cells], axis=1)
+                yield struct_array(cell=cells, distance=to_pivots)
 
-    place = F.arrow_udf(locate, "cell long, distance double, norm double")("vector")
+    place = F.arrow_udf(locate, "cell long, distance double")("vector")
     distinct = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     return materialize(distinct.withColumn("place", place).select("vec_id", "vector", "place.*"))
 
 
 def _summarize(data: DataFrame, pivots: np.ndarray, nearest: int) -> CellSummaries:
     """Both aggregates are taken per task first, and give one row for each pivot at most."""
-    sizes = data.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max("norm"))
-    cells, rows, radii, max_norms = map(np.array, zip(*sorted(sizes.collect()), strict=True))
+    sizes = data.groupBy("cell").agg(F.count("*"), F.max("distance"))
+    cells, rows, radii = map(np.array, zip(*sorted(sizes.collect()), strict=True))
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
     closest = data.select("cell", "distance", place.alias("place")).where(F.col("place") <= nearest)
-    distances = np.full((len(pivots), nearest), np.inf)
+    smallest = np.full((len(pivots), nearest), np.inf)
     for cell, distance, number in closest.collect():
-        distances[cell, number - 1] = distance
-    return CellSummaries(cells, pivots[cells], rows, radii, max_norms, distances[cells])
+        smallest[cell, number - 1] = distance
+    return CellSummaries(cells, pivots[cells], rows, radii, smallest[cells])
 
 
 def _grouped(queries: DataFrame, group_rows: int) -> DataFrame:
@@ -126,14 +131,14 @@ def _grouped(queries: DataFrame, group_rows: int) -> DataFrame:
     return placed.selectExpr(group, "vec_id", "vector")
 
 
-def _needs(grouped: DataFrame, summaries: CellSummaries, task_rows: int) -> DataFrame:
+def _needs(grouped: DataFrame, summaries: CellSummaries, width: int, task_rows: int) -> DataFrame:
     """The cells that each group needs, from which ``min_distance`` on, and its ``slices``."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch["group"].to_numpy()
             for group in np.unique(groups):
-                own = as_matrix(batch["vector"].filter(groups == group), summaries.pivots.shape[1])
+                own = as_points(as_matrix(batch["vector"].filter(groups == group), width))
                 parts = np.array_split(own, math.ceil(len(own) / _ROWS_AT_ONCE))
                 least = np.min([summaries.min_distances(part) for part in parts], axis=0)
                 bounds = {"cell": summaries.cells, "n": summaries.rows, "min_distance": least}

@@ -1,7 +1,8 @@
-"""Voronoi cells of integer vectors, and the bounds on inner products that their summaries give.
+"""Voronoi cells of vectors, and the distance bounds that their summaries give.
 
-For a vector x at distance d from the pivot p of its cell, the product of a query q with x lies
-within |q| d of the product of q with p.
+Inner products are first turned into distances (Bachrach et al. 2014). Data is scaled into the unit
+ball and lifted onto the sphere by one more coordinate, and a query is scaled to length 1. The
+higher a vector's product with a query, the nearer its point then lies to the query's.
 """
 
 from dataclasses import dataclass
@@ -10,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 _LLOYD_STEPS = 5
-# Bounds are widened by this share of the largest norm, far more than rounding can move them.
-_SLACK = 1e-9
+# Bounds are widened by this distance, far more than rounding can move them.
+_SLACK = 1e-6
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -24,26 +25,34 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def as_points(vectors: np.ndarray, max_norm: float | None = None) -> np.ndarray:
+    """The points of data vectors no longer than ``max_norm``, or without it those of queries."""
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    if max_norm is None:
+        return np.hstack([vectors / norms.clip(1), np.zeros_like(norms)])
+    return np.hstack([vectors / max_norm, np.sqrt((1 - np.square(norms / max_norm)).clip(0))])
+
+
+def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The distance from each point (row) to each of the others (column)."""
+    squares = np.square(points).sum(axis=1, keepdims=True) + np.square(others).sum(axis=1)
+    return np.sqrt((squares - 2 * points @ others.T).clip(0))
+
+
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """At most ``count`` centres of a shuffled sample, by a few steps of k-means."""
-    sample = sample.astype(np.float64)
     pivots = np.unique(sample[:count], axis=0)
     for _ in range(_LLOYD_STEPS):
-        cells = nearest_pivots(sample, pivots)
+        cells = distances(sample, pivots).argmin(axis=1)
         pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
     return pivots
 
 
-def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The cell of each vector."""
-    return np.argmin(np.square(pivots).sum(axis=1) - 2 * (vectors @ pivots.T), axis=1)
-
-
 @dataclass(frozen=True)
 class CellSummaries:
     """What is known of the cells that hold data, one entry for each.
 
-    ``nearest`` has the distances of a cell's vectors closest to its pivot, one column more than a
+    ``nearest`` has the distances of a cell's points closest to its pivot, one column more than a
     query wants results, and infinity where a cell runs out.
     """
 
@@ -51,21 +60,20 @@ class CellSummaries:
     pivots: np.ndarray
     rows: np.ndarray
     radii: np.ndarray
-    max_norms: np.ndarray
     nearest: np.ndarray
 
     def min_distances(self, queries: np.ndarray) -> np.ndarray:
-        """For each cell: how far from the pivot a vector must lie to matter to any of the queries.
+        """For each cell: how far from the pivot a point must lie to matter to any of the queries.
 
-        The summaries guarantee each query a certain score for its last result, even if one of the
-        vectors behind them is its own. A vector nearer to its pivot than the distance returned
-        cannot reach that score. All scores are taken per unit of the query's length; a query of
-        length 0 ties with everything and so needs everything.
+        The summaries tell each query a reach within which all its results lie, even if one of the
+        points behind them is its own. A cell whose border is out of reach is not needed at all, and
+        in the others the triangle inequality rules out the points near the pivot.
         """
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        at_pivots = queries / lengths.clip(1) @ self.pivots.T
-        assured = (at_pivots[:, :, None] - self.nearest).reshape(len(queries), -1)
-        wanted = self.nearest.shape[1]
-        floors = np.partition(assured, -wanted, axis=1)[:, [-wanted]]
-        floors -= _SLACK * self.max_norms.max()
-        return np.where(self.max_norms < floors, np.inf, floors - at_pivots).min(axis=0)
+        to_pivots = distances(queries, self.pivots)
+        assured = (to_pivots[:, :, None] + self.nearest).reshape(len(queries), -1)
+        last = self.nearest.shape[1] - 1
+        reach = np.partition(assured, last, axis=1)[:, [last]] + _SLACK
+        between_pivots = distances(self.pivots[to_pivots.argmin(axis=1)], self.pivots)
+        lead = np.square(to_pivots) - np.square(to_pivots.min(axis=1, keepdims=True))
+        to_borders = (lead - _SLACK) / (2 * between_pivots + _SLACK)
+        return np.where(to_borders > reach, np.inf, to_pivots - reach).min(axis=0)

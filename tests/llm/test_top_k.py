@@ -42,16 +42,15 @@ def test_the_join_is_exact_whatever_the_cells_and_slices(spark, limits):
     assert_same_rows(found, best(queries, data, 5))
 
 
-def test_a_far_cell_and_the_core_of_a_wide_one_are_not_needed():
+def test_a_far_cell_and_the_core_of_a_near_one_are_not_needed():
     summaries = CellSummaries(
         cells=np.arange(3),
-        pivots=np.array([[100.0, 0], [-100, 0], [0, 100]]),
+        pivots=np.array([[0.0], [10], [-8]]),
         rows=np.array([9, 9, 9]),
-        radii=np.array([5.0, 5, 120]),
-        max_norms=np.array([105.0, 105, 220]),
-        nearest=np.array([[1.0, 2]] * 3),
+        radii=np.array([5.0, 5, 50]),
+        nearest=np.array([[0.5, 1]] * 3),
     )
-    assert summaries.min_distances(np.array([[7, 0]])) == pytest.approx([-2, 198, 98])
+    assert summaries.min_distances(np.array([[3.0]])) == pytest.approx([-1, 3, math.inf], abs=1e-5)
 
 
 def test_large_components_are_multiplied_exactly(spark):
