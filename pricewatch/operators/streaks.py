@@ -21,6 +21,7 @@ from pricewatch.operators.filters import (
 from pricewatch.operators.joins import attach
 from pricewatch.operators.ordering import number_rows
 from pricewatch.operators.ownership import fill_seller_group
+from pricewatch.settings import FEED_MARKS, ProductMarks
 
 LISTING_DAY = ["listing_id", "snapshot_date"]
 
@@ -71,24 +72,22 @@ def aggregate_streaks(violations: DataFrame) -> DataFrame:
     return violations.groupBy("listing_id", "streak_id", "filled_group", *_OFFER).agg(
         F.min("snapshot_date").alias("first_violation_date"),
         F.max("snapshot_date").alias("last_violation_date"),
-        F.sum("copies").alias("violation_days"),
+        F.count("*").alias("violation_days"),
     )
 
 
-def violation_streaks(snapshots: DataFrame, excluded: DataFrame) -> DataFrame:
+def violation_streaks(
+    snapshots: DataFrame, excluded: DataFrame, marks: ProductMarks = FEED_MARKS
+) -> DataFrame:
     """Every streak of a watched product, in the ``restricted`` or ``monitored`` category.
 
     Owners and streaks are worked out on narrow daily summaries of the whole history. Only the
-    violations travel with all their columns, and copies of one travel as a single row.
+    violations travel with all their columns, through joins in which Spark can split a heavy key.
     """
-    violations = (
-        drop_unmonitored(keep_violations(snapshots))
-        .groupBy(*LISTING_DAY, *_OFFER)
-        .agg(F.count("*").alias("copies"))
-    )
+    violations = drop_unmonitored(keep_violations(snapshots), marks.unmonitored_prefix)
     days = exclude_listings(streak_days(snapshots).where("violating"), excluded)
     streaks = aggregate_streaks(assign_streak_id(fill_seller_group(violations, snapshots), days))
-    category = F.when(is_restricted(), "restricted").otherwise("monitored")
+    category = F.when(is_restricted(marks.restricted_prefix), "restricted").otherwise("monitored")
     labelled = streaks.withColumns({"category": category, **split_group_lenient("filled_group")})
     return labelled.select("category", *STREAK_COLUMNS)
 

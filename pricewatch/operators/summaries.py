@@ -19,7 +19,9 @@ from pricewatch.operators.filters import (
     drop_unmonitored,
     on_date,
 )
-from pricewatch.operators.joins import attach
+from pricewatch.operators.joins import attach, broadcast_if_small
+from pricewatch.settings import FEED_MARKS, ProductMarks
+from pricewatch.storage.scratch import materialize
 
 SECTION = ["representative", "client"]
 
@@ -55,17 +57,28 @@ def project_report_columns(reported: DataFrame) -> DataFrame:
     return reported.withColumns(derived).select(SUMMARY_COLUMNS)
 
 
-def daily_summary(snapshots: DataFrame, state: DataFrame, as_of: date) -> DataFrame:
+def daily_summary(
+    snapshots: DataFrame, state: DataFrame, as_of: date, marks: ProductMarks = FEED_MARKS
+) -> DataFrame:
     """The price violations of monitored products on ``as_of``."""
-    return _report_rows(drop_unmonitored(drop_restricted(snapshots)), state, as_of)
+    unrestricted = drop_restricted(snapshots, marks.restricted_prefix)
+    return _report_rows(drop_unmonitored(unrestricted, marks.unmonitored_prefix), state, as_of)
 
 
 def restricted_by_client(restricted: DataFrame, state: DataFrame, as_of: date) -> DataFrame:
-    """The restricted listings of ``as_of``, each with the key of its client's report."""
-    rows = _report_rows(restricted, state, as_of).withColumns(
-        {"representative": default_representative(), "name": stripped("client")}
-    )
-    return attach(rows, _report_keys(rows), ["name"]).select("report_key", *SUMMARY_COLUMNS)
+    """The restricted listings of ``as_of``, each with the key of its client's report.
+
+    The day's rows are stored first, so that the state is joined only once.
+    """
+    derived = {"representative": default_representative(), "name": stripped("client")}
+    rows = materialize(_report_rows(restricted, state, as_of).withColumns(derived))
+    slugged = rows.withColumn("slug", client_slug("name"))
+    bearers = slugged.groupBy("slug").agg((F.min("name") != F.max("name")).alias("shared"))
+    shared = broadcast_if_small(materialize(bearers.where("shared")))
+    # Names that share a slug get a suffix, to keep their reports apart.
+    suffixed = F.concat_ws("_", "slug", F.substring(F.md5("name"), 1, _KEY_SUFFIX_LENGTH))
+    key = F.when(F.expr("slug = '' OR shared"), suffixed).otherwise(F.col("slug"))
+    return attach(slugged, shared, ["slug"]).select(key.alias("report_key"), *SUMMARY_COLUMNS)
 
 
 def sections_by_representative(summary: DataFrame, *sheet_keys: str) -> DataFrame:
@@ -85,12 +98,3 @@ def sections_by_client(restricted: DataFrame) -> DataFrame:
 def _report_rows(sightings: DataFrame, state: DataFrame, as_of: date) -> DataFrame:
     reported = join_violation_state(on_date(sightings, as_of), state)
     return drop_unassigned(project_report_columns(reported))
-
-
-def _report_keys(rows: DataFrame) -> DataFrame:
-    """A key per client name. Names that share a slug get a suffix, to keep their reports apart."""
-    names = rows.select("name").distinct().withColumn("slug", client_slug("name"))
-    bearers = names.groupBy("slug").agg(F.count("*").alias("bearers"))
-    suffixed = F.concat_ws("_", "slug", F.substring(F.md5("name"), 1, _KEY_SUFFIX_LENGTH))
-    key = F.when(F.expr("slug = '' OR bearers > 1"), suffixed).otherwise(F.col("slug"))
-    return attach(names, bearers, ["slug"]).select("name", key.alias("report_key"))

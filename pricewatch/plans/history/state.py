@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewatch.functions.dates import run_date
 from pricewatch.functions.listings import severity_band
 from pricewatch.operators.state import (
     advance_state,
@@ -21,33 +22,36 @@ from pricewatch.storage.versions import VersionedTable
 
 
 def violation_state_rebuild(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = RUN_DATE
 ) -> DataFrame:
     """Derive from the history the start and length of each listing's running price violation.
 
     The violation runs from the listing's last day with a compliant sighting, and its length is the
     number of violating sightings since. A listing need not have been seen on ``as_of``.
     """
+    as_of = run_date(as_of)
     state = derive_violation_state(Tables(spark, data_dir).snapshots(), as_of)
     return write_state(state, table_path(output_folder(spark, out_dir), "violation_state"))
 
 
 def restricted_state_rebuild(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = RUN_DATE
 ) -> DataFrame:
     """Derive since when, until when and how often each restricted listing has been seen."""
+    as_of = run_date(as_of)
     state = derive_restricted_state(Tables(spark, data_dir).restricted_snapshots(), as_of)
     return write_state(state, table_path(output_folder(spark, out_dir), "restricted_state"))
 
 
 def violation_state_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = RUN_DATE
 ) -> DataFrame:
     """Advance the stored violation state by one day's snapshot, reading no older history.
 
     The first run starts from the input's state table. Each version of the stored state is numbered
     by the day it includes, so a day is never counted twice: its rerun returns the logged actions.
     """
+    as_of = run_date(as_of)
     tables = Tables(spark, data_dir)
     folder = f"{output_folder(spark, out_dir)}/running_violation_state"
     path, log = f"{folder}/state", dated_folder(f"{folder}/actions", as_of)

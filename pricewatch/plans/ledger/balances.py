@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.functions.amounts import MONEY, MONEY_TOTAL, money_total
-from pricewatch.functions.dates import month_start
+from pricewatch.functions.dates import month_start, run_date
 from pricewatch.operators.ledger import PLACE
 from pricewatch.operators.ordering import running_total
 from pricewatch.operators.subtotals import with_subtotals
@@ -63,13 +63,17 @@ def ledger_running_balance(
 
 
 def ledger_open_items(
-    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, company_banner: str = COMPANY_BANNER
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = RUN_DATE,
+    company_banner: str = COMPANY_BANNER,
 ) -> DataFrame:
     """Clear debits against equal credits, oldest first, and list what stays open with its age.
 
     Within an establishment, business unit, account and amount, the nth debit clears the nth credit.
     So an entry is open if its place on its own side is beyond the length of the other side.
     """
+    as_of = run_date(as_of)
     item = ["establishment", "business_unit", "account", "amount"]
     entries = materialize(
         read_entries(Tables(spark, data_dir), company_banner)

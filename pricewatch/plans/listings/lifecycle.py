@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import run_date
 from pricewatch.operators.streaks import episodes, listing_days, listing_timeline
 from pricewatch.settings import MAX_ABSENCE_DAYS, RUN_DATE
 from pricewatch.sources.tables import Tables
@@ -12,13 +13,17 @@ from pricewatch.storage.scratch import materialize
 
 
 def listing_online_spells(
-    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, max_gap_days: int = MAX_ABSENCE_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = RUN_DATE,
+    max_gap_days: int = MAX_ABSENCE_DAYS,
 ) -> DataFrame:
     """Track how long each listing stays online, and on how many of those days it offends.
 
     A spell ends when the listing is not seen again within ``max_gap_days``, and is open while that
     time has not run out by ``as_of``.
     """
+    as_of = run_date(as_of)
     timeline = listing_timeline()
     gap = F.datediff("snapshot_date", F.lag("snapshot_date").over(timeline))
     days = (

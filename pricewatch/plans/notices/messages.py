@@ -2,50 +2,95 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import run_date
 from pricewatch.functions.mime import mime_message
-from pricewatch.operators.joins import attach
+from pricewatch.operators.joins import attach, broadcast_if_small
 from pricewatch.operators.notices import (
     DEFAULT_WORDING,
     Wording,
     notification_outbox,
     report_manifest,
 )
+from pricewatch.operators.sheets import CLIENT_ROW
 from pricewatch.plans.reports.daily import restricted_rows
-from pricewatch.settings import RUN_DATE
+from pricewatch.settings import RESTRICTED_REPORT_TITLE, RUN_DATE
 from pricewatch.sinks.outbox import write_outbox
-from pricewatch.sinks.workbooks import client_workbooks
+from pricewatch.sinks.reports import ROWS_PER_FILE
+from pricewatch.sinks.workbooks import client_workbooks, workbook_name
 from pricewatch.sources.tables import Tables
-from pricewatch.sources.workbooks import first_column_cells, scan_workbook_files
+from pricewatch.sources.workbooks import report_sheet_cells, scan_workbook_files
 from pricewatch.storage.scratch import materialize, output_folder
 
+_PART_SUFFIX = r" \((\d{1,9})\)\.xlsx\z"
+_SHOWN = ["address", "status", "client", "sender", "envelope", "attachment_name", "part", "parts"]
+
 
 def notice_message_export(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: date = RUN_DATE,
+    as_of: date | None = RUN_DATE,
     wording: Wording = DEFAULT_WORDING,
     attachment_folder: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+    title: str = RESTRICTED_REPORT_TITLE,
 ) -> DataFrame:
-    """Compose each recipient's notice as a MIME message with the client's workbook attached.
+    """Compose each recipient's notice as MIME messages with the client's whole report attached.
 
-    The workbooks are those in ``attachment_folder``, or else that day's, rendered on the spot. The
-    client is read from the attachment itself, so a greeting always matches the file it comes with.
-    A recipient that cannot be served has a ``status`` that says why, and no ``message``.
+    The workbooks are that day's, rendered on the spot, or else those in ``attachment_folder``, each
+    of which tells its own client. A report that runs to several workbooks goes out in as many
+    messages, whose subjects say which ``part`` of how many ``parts`` they carry. A recipient that
+    cannot be served has one row, with a ``status`` that says why and no ``message``.
     """
+    as_of = run_date(as_of)
+    tables = Tables(spark, data_dir)
     if attachment_folder:
         files = scan_workbook_files(spark, attachment_folder)
+        parts = _parts_in_folder(files)
     else:
-        rendered, _ = client_workbooks(restricted_rows(Tables(spark, data_dir), as_of), as_of)
-        files = materialize(rendered)
-    manifest = report_manifest(first_column_cells(files))
-    outbox = notification_outbox(Tables(spark, data_dir).recipients(), manifest, as_of, wording)
-    attachments = files.withColumnRenamed("file_name", "attachment_name")
-    message = F.when(F.col("status") == "ready", mime_message("file_bytes")).alias("message")
-    messages = attach(outbox, attachments, ["attachment_name"]).select(
-        "address", "status", "client", "sender", "envelope", "attachment_name", message
-    )
+        restricted = restricted_rows(tables, as_of)
+        files, manifest = client_workbooks(restricted, as_of, rows_per_file, title)
+        names = {"report_name": workbook_name("report_key"), "file_name": workbook_name()}
+        parts = manifest.withColumns(names)
+    notices = materialize(_notice_per_part(tables.recipients(), parts, as_of, wording))
+
+    # While the notices are few they travel to the files, and no workbook is shuffled.
+    ready = broadcast_if_small(notices.where("status = 'ready'"))
+    attached = attach(files.toDF("attachment_name", "bytes"), ready, ["attachment_name"], "inner")
+    composed = attached.select(*_SHOWN, mime_message("bytes").alias("message"))
+    skipped = notices.where("status != 'ready'").select(_SHOWN)
+    messages = composed.unionByName(skipped, allowMissingColumns=True)
     return write_outbox(messages, f"{output_folder(spark, out_dir)}/messages", as_of)
+
+
+def _parts_in_folder(files: DataFrame) -> DataFrame:
+    """Each file is a report, and ``A (2).xlsx`` also continues ``A.xlsx`` of the same client."""
+    found = materialize(report_manifest(report_sheet_cells(files, last_row=CLIENT_ROW)))
+    firsts = found.selectExpr("file_name AS report_name", "client", "file_name", "1L AS part")
+    further = found.where(F.col("file_name").rlike(_PART_SUFFIX)).select(
+        F.regexp_replace("file_name", _PART_SUFFIX, ".xlsx").alias("report_name"),
+        "client",
+        "file_name",
+        F.regexp_extract("file_name", _PART_SUFFIX, 1).try_cast("long").alias("part"),
+    )
+    return firsts.union(further.where("part > 1").join(firsts, firsts.columns[:2], "left_semi"))
+
+
+def _notice_per_part(
+    recipients: DataFrame, parts: DataFrame, as_of: date, wording: Wording
+) -> DataFrame:
+    """``parts`` has each ``file_name`` with the ``report_name`` that recipients know it by."""
+    reports = parts.where("part = 1").selectExpr("report_name AS file_name", "client")
+    count = F.count("*").over(Window.partitionBy("report_name")).alias("parts")
+    files = parts.select(F.col("report_name").alias("attachment_name"), "file_name", "part", count)
+    outbox = notification_outbox(recipients, reports, as_of, wording)
+    marking = F.when(F.col("parts") > 1, F.format_string("[%d of %d]", "part", "parts"))
+    return attach(outbox, files, ["attachment_name"], where=F.col("status") == "ready").withColumns(
+        {
+            "attachment_name": F.coalesce("file_name", "attachment_name"),
+            "subject": F.concat_ws(" ", "subject", marking),
+        }
+    )

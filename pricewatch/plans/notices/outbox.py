@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import run_date
 from pricewatch.functions.notices import last_path_part
 from pricewatch.functions.nulls import or_zero
 from pricewatch.operators.notices import (
@@ -33,7 +34,7 @@ def notice_outbox(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: date = RUN_DATE,
+    as_of: date | None = RUN_DATE,
     wording: Wording = DEFAULT_WORDING,
 ) -> DataFrame:
     """Compose one notice per recipient, addressed to the client that its report names.
@@ -41,15 +42,17 @@ def notice_outbox(
     A recipient whose report is missing, or names no client, is listed with that reason and holds up
     nobody else.
     """
+    as_of = run_date(as_of)
     recipients = Tables(spark, data_dir).recipients()
     outbox = notification_outbox(recipients, report_manifest_scan(spark, data_dir), as_of, wording)
     return write_outbox(outbox, f"{output_folder(spark, out_dir)}/outbox", as_of)
 
 
 def notice_resend_queue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = RUN_DATE
 ) -> DataFrame:
     """After a notice run that stopped midway, queue the ready notices not yet sent that day."""
+    as_of = run_date(as_of)
     tables = Tables(spark, data_dir)
     matched = match_attachments(tables.recipients(), report_manifest_scan(spark, data_dir))
     attempts = (

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import run_date
 from pricewatch.functions.listings import price_ratio
 from pricewatch.operators.joins import attach, flag_matches
 from pricewatch.operators.ordering import middle_values
@@ -105,11 +106,14 @@ def price_outlier_listings(
     )
 
 
-def product_price_trend(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def product_price_trend(
+    spark: SparkSession, data_dir: str, as_of: date | None = RUN_DATE
+) -> DataFrame:
     """Fit a line to each product's price relative to its suggested price, to see which erode.
 
     ``level`` is the fitted ratio on ``as_of``. Products seen on a single day have no trend.
     """
+    as_of = run_date(as_of)
     sightings = Tables(spark, data_dir).dated_snapshots("product_code")
     days = (
         sightings.where("price > 0 AND suggested_price > 0")

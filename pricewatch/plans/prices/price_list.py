@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import run_date
 from pricewatch.functions.listings import is_restricted
 from pricewatch.functions.nulls import known
 from pricewatch.operators.price_list import price_versions, with_price_version
@@ -41,13 +42,14 @@ def suggested_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_list_impact(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = RUN_DATE,
+    as_of: date | None = RUN_DATE,
     effective: date = NEXT_PRICE_LIST_DATE,
 ) -> DataFrame:
     """Show which offers of ``as_of`` would change status under the list in force on ``effective``.
 
     An offer is ``unlisted``, ``restricted``, ``below`` the list price, or ``ok``.
     """
+    as_of = run_date(as_of)
     tables = Tables(spark, data_dir)
     versions = price_versions(tables.read("price_list"))
     offer = ["listing_id", "product_code"]

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import run_date
 from pricewatch.functions.nulls import known, or_zero
 from pricewatch.operators.filters import keep_restricted
 from pricewatch.operators.state import collapse_state, derive_violation_state
@@ -13,12 +14,15 @@ from pricewatch.settings import RUN_DATE
 from pricewatch.sources.tables import Tables
 
 
-def state_drift_audit(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def state_drift_audit(
+    spark: SparkSession, data_dir: str, as_of: date | None = RUN_DATE
+) -> DataFrame:
     """Check the stored violation state, which the daily summary trusts, against the history.
 
     The state is expected to be that of the day before ``as_of``. A listing gets the first finding
     that applies: ``missing``, ``stale``, ``repeated``, ``wrong_start`` or ``wrong_days``.
     """
+    as_of = run_date(as_of)
     tables = Tables(spark, data_dir)
     expected = derive_violation_state(tables.snapshots(), as_of - timedelta(days=1)).toDF(
         "listing_id", "expected_first_date", "expected_days"

@@ -5,23 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.operators.sheets import SUMMARY_ORDER, layout_report_rows, sheet_rows
+from pricewatch.functions.dates import run_date
+from pricewatch.operators.sheets import layout_report_rows, sheet_rows
 from pricewatch.operators.summaries import daily_summary, restricted_by_client
-from pricewatch.settings import PRICE_REPORT_TITLE, RUN_DATE
-from pricewatch.sinks.reports import (
-    report_parts,
-    write_client_reports,
-    write_sheets,
-    write_summary_report,
+from pricewatch.settings import (
+    FEED_MARKS,
+    PRICE_REPORT_TITLE,
+    RESTRICTED_REPORT_TITLE,
+    RUN_DATE,
+    ProductMarks,
 )
+from pricewatch.sinks.reports import write_client_reports, write_sheets, write_summary_report
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.parquet import dated_folder
 from pricewatch.storage.scratch import materialize, output_folder
 
 
-def summary_rows(tables: Tables, as_of: date) -> DataFrame:
+def summary_rows(tables: Tables, as_of: date, marks: ProductMarks = FEED_MARKS) -> DataFrame:
     """The rows of one day's price summary."""
-    return daily_summary(tables.snapshots(as_of), tables.violation_state(), as_of)
+    return daily_summary(tables.snapshots(as_of), tables.violation_state(), as_of, marks)
 
 
 def restricted_rows(tables: Tables, as_of: date) -> DataFrame:
@@ -31,27 +33,40 @@ def restricted_rows(tables: Tables, as_of: date) -> DataFrame:
 
 
 def daily_violation_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date | None = RUN_DATE,
+    title: str = PRICE_REPORT_TITLE,
+    marks: ProductMarks = FEED_MARKS,
 ) -> DataFrame:
     """Report one day's price violations by representative and client, banded by their length.
 
     A sighting of a monitored product is reported once for each row that the stored state has for
     its listing. Sellers whose group names no representative are left out.
     """
+    as_of = run_date(as_of)
     path = f"{output_folder(spark, out_dir)}/summary"
-    return write_summary_report(summary_rows(Tables(spark, data_dir), as_of), path, as_of)
+    summary = summary_rows(Tables(spark, data_dir), as_of, marks)
+    return write_summary_report(summary, path, as_of, title)
 
 
 def summary_sheet_layout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date | None = RUN_DATE,
+    title: str = PRICE_REPORT_TITLE,
+    marks: ProductMarks = FEED_MARKS,
 ) -> DataFrame:
     """Lay the daily summary out as numbered sheet rows, and write the sheet as delimited text.
 
     Returns the title and every row of every section; the two empty rows below the title are only
     in the written sheet.
     """
-    summary = summary_rows(Tables(spark, data_dir), as_of).withColumn("report", F.lit("summary"))
-    rows = sheet_rows(materialize(summary), ["report"], PRICE_REPORT_TITLE, as_of)
+    as_of = run_date(as_of)
+    summary = materialize(summary_rows(Tables(spark, data_dir), as_of, marks))
+    rows = sheet_rows(summary.withColumn("report", F.lit("summary")), ["report"], title, as_of)
     sheet = layout_report_rows(rows, ["report"])
     path = dated_folder(f"{output_folder(spark, out_dir)}/summary_sheet", as_of)
     write_sheets(sheet.orderBy("report", "row_no"), path)
@@ -69,14 +84,19 @@ def summary_sheet_layout(
 
 
 def restricted_client_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date | None = RUN_DATE,
+    title: str = RESTRICTED_REPORT_TITLE,
 ) -> DataFrame:
     """Write one report per client with that day's listings of restricted products.
 
     A report has a section for each of the client's representatives, and a manifest tells where each
     report lies. Returns the reported rows with their ``report_key``.
     """
+    as_of = run_date(as_of)
     restricted = restricted_rows(Tables(spark, data_dir), as_of)
-    parts = report_parts(restricted, SUMMARY_ORDER)
-    write_client_reports(parts, f"{output_folder(spark, out_dir)}/client_reports", as_of)
-    return parts.select(restricted.columns)
+    path = f"{output_folder(spark, out_dir)}/client_reports"
+    write_client_reports(restricted, path, as_of, title)
+    return restricted

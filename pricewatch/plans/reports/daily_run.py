@@ -1,11 +1,13 @@
 """The whole working day from one entry point: exports in, reports and notices out."""
 
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import run_date
 from pricewatch.functions.notices import attachment_name
 from pricewatch.functions.nulls import known
 from pricewatch.operators.filters import keep_restricted
@@ -19,10 +21,21 @@ from pricewatch.operators.summaries import (
     sections_by_representative,
 )
 from pricewatch.plans.history.loading import load_exported_days, stored_history
-from pricewatch.settings import LAST_EXPORT_DATE
+from pricewatch.settings import (
+    FEED_MARKS,
+    LAST_EXPORT_DATE,
+    PRICE_REPORT_TITLE,
+    RESTRICTED_REPORT_TITLE,
+    ProductMarks,
+)
 from pricewatch.sinks.outbox import write_outbox
-from pricewatch.sinks.reports import write_summary_report
-from pricewatch.sinks.workbooks import client_workbooks, publish_workbooks, published_workbooks
+from pricewatch.sinks.reports import ROWS_PER_FILE, write_summary_report
+from pricewatch.sinks.workbooks import (
+    client_workbooks,
+    publish_workbooks,
+    published_workbooks,
+    workbook_name,
+)
 from pricewatch.sources.schemas import STATE
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.folders import run_once
@@ -34,28 +47,38 @@ def daily_compliance_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: date = LAST_EXPORT_DATE,
+    as_of: date | None = LAST_EXPORT_DATE,
     wording: Wording = DEFAULT_WORDING,
+    rows_per_file: int = ROWS_PER_FILE,
+    title: str = PRICE_REPORT_TITLE,
+    client_title: str = RESTRICTED_REPORT_TITLE,
+    marks: ProductMarks = FEED_MARKS,
 ) -> DataFrame:
     """Load the exports, rebuild both states, write the reports and queue the notices.
 
     Finished stages are recorded per run date, so a second start resumes where the first stopped and
     never queues a notice twice. Returns the size and severity of each section of each report.
     """
-    day = DailyRun(Tables(spark, data_dir), output_folder(spark, out_dir), as_of, wording)
+    as_of = run_date(as_of)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    day = DailyRun(spark, tables, folder, as_of, wording, rows_per_file, title, client_title, marks)
     day.run()
     return day.overview()
 
 
+@dataclass
 class DailyRun:
     """The stages of one run date. They hand their results on only through the output folder."""
 
-    def __init__(self, tables: Tables, out_dir: str, as_of: date, wording: Wording) -> None:
-        self.spark = tables.spark
-        self.tables = tables
-        self.out_dir = out_dir
-        self.as_of = as_of
-        self.wording = wording
+    spark: SparkSession
+    tables: Tables
+    out_dir: str
+    as_of: date
+    wording: Wording
+    rows_per_file: int
+    title: str
+    client_title: str
+    marks: ProductMarks
 
     def run(self) -> None:
         """Run the stages that have not finished yet."""
@@ -76,42 +99,45 @@ class DailyRun:
     def rebuild_states(self) -> None:
         """Derive both state tables from the stored history."""
         prices = derive_violation_state(self._history, self.as_of)
-        restricted = derive_restricted_state(keep_restricted(self._history), self.as_of)
+        restricted = derive_restricted_state(self._restricted_history(), self.as_of)
         save_table(prices, self._folder("daily_violation_state"))
         save_table(restricted, self._folder("daily_restricted_state"))
 
     def write_summary(self) -> None:
         """Write the price summary."""
-        write_summary_report(self._summary, f"{self.out_dir}/summary", self.as_of)
+        write_summary_report(self._summary, f"{self.out_dir}/summary", self.as_of, self.title)
 
     def write_client_reports(self) -> None:
         """Write the restricted listings as a table, and as one workbook per client."""
-        rows = save_table(self._restricted, self._folder("restricted_listings"))
-        workbooks, manifest = client_workbooks(rows, self.as_of)
-        publish_workbooks(workbooks, manifest, self._folder("client_workbooks"))
+        state = self._state("daily_restricted_state")
+        restricted = restricted_by_client(self._restricted_history(), state, self.as_of)
+        rows = save_table(restricted, self._folder("restricted_listings"))
+        files, manifest = client_workbooks(rows, self.as_of, self.rows_per_file, self.client_title)
+        publish_workbooks(files, manifest, self._folder("client_workbooks"))
 
     def queue_notices(self) -> None:
-        """Queue a notice, with the new workbook attached, for each recipient of one.
+        """Queue one notice for each recipient of a new report.
 
-        ``workbooks`` tells the mail service how many files the client's report runs to.
+        ``attachment_paths`` lists all workbooks of the report in order, whatever they are named.
         """
         folder = self._folder("client_workbooks")
         manifest = published_workbooks(self.spark, folder)
-        reports = manifest.groupBy("report_key").agg(
-            F.min_by("file_name", "part").alias("file_name"),
-            F.concat(F.lit(f"{folder}/"), F.min_by("path", "part")).alias("attachment_path"),
-            F.count("*").alias("workbooks"),
+        place = F.struct("part", F.concat(F.lit(f"{folder}/"), "path").alias("path"))
+        reports = (
+            manifest.groupBy(workbook_name("report_key").alias("file_name"))
+            .agg(F.sort_array(F.collect_list(place))["path"].alias("attachment_paths"))
+            .withColumn("attachment_path", F.get("attachment_paths", 0))
         )
-        recipients = attach(self._recipients(), reports, ["file_name"], "inner")
-        outbox = notification_outbox(recipients, manifest, self.as_of, self.wording, "workbooks")
+        served = attach(self._recipients(), reports, ["file_name"], "inner")
+        outbox = notification_outbox(served, manifest, self.as_of, self.wording, "attachment_paths")
         write_outbox(outbox, f"{self.out_dir}/outbox", self.as_of)
 
     def overview(self) -> DataFrame:
         """One row per section of the stored reports."""
         summary = read_like(self._summary, self._folder("summary"))
-        restricted = read_like(self._restricted, self._folder("restricted_listings"))
+        restricted = self.spark.read.parquet(self._folder("restricted_listings"))
         clients = sections_by_client(restricted).withColumns(
-            {"report": F.lit("restricted"), "file_name": F.concat("report_key", F.lit(".xlsx"))}
+            {"report": F.lit("restricted"), "file_name": workbook_name("report_key")}
         )
         sections = (
             sections_by_representative(summary)
@@ -131,12 +157,11 @@ class DailyRun:
 
     @cached_property
     def _summary(self) -> DataFrame:
-        return daily_summary(self._history, self._state("daily_violation_state"), self.as_of)
+        state = self._state("daily_violation_state")
+        return daily_summary(self._history, state, self.as_of, self.marks)
 
-    @cached_property
-    def _restricted(self) -> DataFrame:
-        state = self._state("daily_restricted_state")
-        return restricted_by_client(keep_restricted(self._history), state, self.as_of)
+    def _restricted_history(self) -> DataFrame:
+        return keep_restricted(self._history, self.marks.restricted_prefix)
 
     def _recipients(self) -> DataFrame:
         wanted = attachment_name().alias("file_name")

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.functions.dates import format_day_first
+from pricewatch.functions.dates import format_day_first, run_date
 from pricewatch.operators.streaks import STREAK_COLUMNS, number_streaks, violation_streaks
-from pricewatch.settings import RUN_DATE
+from pricewatch.settings import FEED_MARKS, PRICE_REPORT_TITLE, RUN_DATE, ProductMarks
 from pricewatch.sinks.reports import write_detail_report
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.delimited import read_delimited, write_delimited
@@ -18,7 +18,12 @@ _ROWS_ABOVE_DATA = 2
 
 
 def violation_streak_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date | None = RUN_DATE,
+    title: str = PRICE_REPORT_TITLE,
+    marks: ProductMarks = FEED_MARKS,
 ) -> DataFrame:
     """Report every streak below the suggested price, with the seller's owner at the time.
 
@@ -26,20 +31,22 @@ def violation_streak_report(
     are left out. A streak is split wherever price or owner change, and ``violation_days`` counts
     its sightings. ``as_of`` only dates the title: the whole history is reported.
     """
+    as_of = run_date(as_of)
     tables = Tables(spark, data_dir)
-    streaks = violation_streaks(tables.snapshots(), tables.read("excluded_listings"))
-    return write_detail_report(streaks, f"{output_folder(spark, out_dir)}/streak_report", as_of)
+    streaks = violation_streaks(tables.snapshots(), tables.read("excluded_listings"), marks)
+    path = f"{output_folder(spark, out_dir)}/streak_report"
+    return write_detail_report(streaks, path, as_of, title)
 
 
 def streak_sheet_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, marks: ProductMarks = FEED_MARKS
 ) -> DataFrame:
     """Export both streak reports as sorted delimited text with day-first dates.
 
     Returns the identifying columns as read back from the text, with each streak's sheet row.
     """
     tables = Tables(spark, data_dir)
-    streaks = violation_streaks(tables.snapshots(), tables.read("excluded_listings"))
+    streaks = violation_streaks(tables.snapshots(), tables.read("excluded_listings"), marks)
     as_text = {"first_violation_date": "first_day_text", "last_violation_date": "last_day_text"}
     sheet = number_streaks(streaks).select(
         (F.col("position") + _ROWS_ABOVE_DATA).alias("row_no"),

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import run_date
 from pricewatch.functions.listings import is_restricted, is_unmonitored, violates
 from pricewatch.functions.nulls import is_true, known, or_zero
 from pricewatch.functions.owners import split_group_strict
@@ -46,13 +47,16 @@ def streak_report_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_report_trace(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def daily_report_trace(
+    spark: SparkSession, data_dir: str, as_of: date | None = RUN_DATE
+) -> DataFrame:
     """Show what the ``summary`` and the ``restricted`` reports do with each sighting of the day.
 
     A sighting is ``reported``, once for each of its ``stored_rows`` in the state, unless it is of
     an ``other_product``, is ``not_in_state`` or is ``unassigned``. Its own price test is shown
     beside that, since the reports go by the state alone.
     """
+    as_of = run_date(as_of)
     tables = Tables(spark, data_dir)
     summary = _with_state(tables.snapshots(as_of), tables.violation_state(), "summary")
     restricted = _with_state(

@@ -9,11 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import run_date
 from pricewatch.functions.labels import dated_title
 from pricewatch.operators.sheets import SUMMARY_ORDER
 from pricewatch.operators.streaks import STREAK_COLUMNS, streak_order, violation_streaks
 from pricewatch.plans.reports.daily import restricted_rows, summary_rows
-from pricewatch.settings import PRICE_REPORT_TITLE, RUN_DATE, STREAK_SHEET
+from pricewatch.settings import (
+    FEED_MARKS,
+    PRICE_REPORT_TITLE,
+    RESTRICTED_REPORT_TITLE,
+    RUN_DATE,
+    STREAK_SHEET,
+    ProductMarks,
+)
 from pricewatch.sinks.reports import ROWS_PER_FILE, part_manifest, report_parts
 from pricewatch.sinks.workbooks import (
     client_workbooks,
@@ -30,12 +38,14 @@ def client_workbook_export(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: date = RUN_DATE,
+    as_of: date | None = RUN_DATE,
     rows_per_file: int = ROWS_PER_FILE,
+    title: str = RESTRICTED_REPORT_TITLE,
 ) -> DataFrame:
     """Render each client's restricted report as a workbook with banners, links and colours."""
+    as_of = run_date(as_of)
     restricted = restricted_rows(Tables(spark, data_dir), as_of)
-    workbooks, manifest = client_workbooks(restricted, as_of, rows_per_file)
+    workbooks, manifest = client_workbooks(restricted, as_of, rows_per_file, title)
     path = dated_folder(f"{output_folder(spark, out_dir)}/client_workbooks", as_of)
     return publish_workbooks(workbooks, manifest, path)
 
@@ -44,33 +54,37 @@ def summary_workbook_export(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: date = RUN_DATE,
+    as_of: date | None = RUN_DATE,
     rows_per_file: int = ROWS_PER_FILE,
+    title: str = PRICE_REPORT_TITLE,
+    marks: ProductMarks = FEED_MARKS,
 ) -> DataFrame:
     """Render the daily price summary as a workbook with a section per representative and client."""
-    rows = summary_rows(Tables(spark, data_dir), as_of)
+    as_of = run_date(as_of)
+    rows = summary_rows(Tables(spark, data_dir), as_of, marks)
     summary = rows.withColumn("report_key", F.lit("summary"))
     parts = report_parts(summary, SUMMARY_ORDER, rows_per_file)
-    workbooks = sectioned_workbooks(parts, PRICE_REPORT_TITLE, as_of)
+    workbooks = sectioned_workbooks(parts, title, as_of)
     path = dated_folder(f"{output_folder(spark, out_dir)}/summary_workbooks", as_of)
-    return publish_workbooks(workbooks, part_manifest(parts), path)
+    return publish_workbooks(workbooks, part_manifest(parts, linked=True), path)
 
 
 def streak_workbook_export(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: date = RUN_DATE,
+    as_of: date | None = RUN_DATE,
     rows_per_file: int = ROWS_PER_FILE,
+    title: str = PRICE_REPORT_TITLE,
+    marks: ProductMarks = FEED_MARKS,
 ) -> DataFrame:
     """Render the restricted and the monitored streak report as a workbook each."""
+    as_of = run_date(as_of)
     tables = Tables(spark, data_dir)
-    streaks = violation_streaks(tables.snapshots(), tables.read("excluded_listings"))
+    streaks = violation_streaks(tables.snapshots(), tables.read("excluded_listings"), marks)
     keyed = streaks.withColumnRenamed("category", "report_key")
     parts = report_parts(keyed, streak_order(), rows_per_file)
     headings = {name: name for name in STREAK_COLUMNS}
-    workbooks = table_workbooks(
-        parts, STREAK_SHEET, headings, dated_title(PRICE_REPORT_TITLE, as_of)
-    )
+    workbooks = table_workbooks(parts, STREAK_SHEET, headings, dated_title(title, as_of))
     path = f"{output_folder(spark, out_dir)}/streak_workbooks"
     return publish_workbooks(workbooks, part_manifest(parts), path)

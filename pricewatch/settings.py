@@ -1,8 +1,9 @@
 """Business defaults. Jobs take these as parameters and fall back on the values here."""
 
+from dataclasses import dataclass
 from datetime import date
 
-# Days that a job works on when the caller names none. The command line always names one.
+# Days that a job works on by default. ``as_of=None`` means today, as on the command line.
 RUN_DATE = date(2025, 3, 14)
 LAST_EXPORT_DATE = date(2025, 3, 17)
 NEXT_PRICE_LIST_DATE = date(2025, 4, 1)
@@ -34,3 +35,14 @@ MAX_ABSENCE_DAYS = 3
 
 # How the company's own banner starts on each page of a printed ledger.
 COMPANY_BANNER = "ACME"
+
+
+@dataclass(frozen=True)
+class ProductMarks:
+    """How a product's name starts if it is restricted, and if its price is not watched."""
+
+    restricted_prefix: str = RESTRICTED_PREFIX
+    unmonitored_prefix: str = UNMONITORED_PREFIX
+
+
+FEED_MARKS = ProductMarks()

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions import ColumnOrName
 from pricewatch.functions.labels import dated_title, file_stem
-from pricewatch.functions.text import null_if_empty, stripped, unaccented
-from pricewatch.operators.evaluation import spread_by
+from pricewatch.functions.text import is_blank, null_if_empty, stripped, unaccented
+from pricewatch.operators.evaluation import shuffle_partitions
 from pricewatch.operators.ordering import paginate
 from pricewatch.operators.sheets import SHEET_ORDER, sheet_cells, sheet_rows, sort_sections
 from pricewatch.operators.streaks import sort_streaks
 from pricewatch.settings import PRICE_REPORT_TITLE, RESTRICTED_REPORT_TITLE
+from pricewatch.sinks.xlsx import web_address
 from pricewatch.storage.delimited import write_delimited
 from pricewatch.storage.parquet import dated_folder, save_table
 
-# A spreadsheet holds at most 65,530 links. A longer report continues in further files.
+# A spreadsheet holds at most 65,530 links. A longer report continues in further workbooks.
 ROWS_PER_FILE = 50_000
 
 
@@ -48,16 +49,21 @@ def write_sheets(ordered_rows: DataFrame, path: str) -> None:
 
 
 def write_client_reports(
-    parts: DataFrame, path: str, as_of: date, title: str = RESTRICTED_REPORT_TITLE
+    restricted: DataFrame, path: str, as_of: date, title: str = RESTRICTED_REPORT_TITLE
 ) -> DataFrame:
-    """Replace one day's client reports, given as ``report_parts``; return their manifest."""
+    """Replace one day's client reports, and return their manifest.
+
+    Each ``report_key`` gets one folder and one manifest row. All rows are dealt into even ranges,
+    so a long report is written by many tasks, as part files whose names give their order.
+    """
     folder = dated_folder(path, as_of)
-    filed = parts.withColumn("report", _portable_name("report"))
-    rows = spread_by(sheet_rows(filed, ["report"], title, as_of), "report")
-    write_sheets(rows.sortWithinPartitions("report", *SHEET_ORDER), f"{folder}/reports")
-    location = F.concat(F.lit(f"{folder}/reports/report="), "report")
-    manifest = client_manifest(filed).withColumn("path", location).drop("report")
-    return save_table(manifest, f"{folder}/manifest")
+    filed = restricted.withColumn("report", _portable_name("report_key"))
+    rows, order = sheet_rows(filed, ["report"], title, as_of), ["report", *SHEET_ORDER]
+    in_ranges = rows.repartitionByRange(shuffle_partitions(rows), *order)
+    write_sheets(in_ranges.sortWithinPartitions(order), f"{folder}/reports")
+    location = F.concat(F.lit(f"{folder}/reports/report="), "report").alias("path")
+    reports = filed.groupBy("report_key", _notified_client(), location)
+    return save_table(reports.agg(F.count("*").alias("row_count")), f"{folder}/manifest")
 
 
 def report_parts(
@@ -67,18 +73,29 @@ def report_parts(
     return paginate(rows, ["report_key"], order, rows_per_file).withColumn("report", file_stem())
 
 
-def part_manifest(parts: DataFrame, *details: Column) -> DataFrame:
-    """One row per file of ``report_parts``, with its ``row_count``."""
+def part_manifest(parts: DataFrame, *details: Column, linked: bool = False) -> DataFrame:
+    """One row per file of ``report_parts``, with its ``row_count``.
+
+    For files whose pages are ``linked``, ``unlinked_rows`` counts the addresses that are too long
+    for a spreadsheet's link and so stand as text only.
+    """
+    too_long = ~is_blank("url") & web_address("url").isNull()
+    unlinked = [F.count_if(too_long).alias("unlinked_rows")] if linked else []
     files = parts.groupBy("report_key", "part", "report", *details)
-    return files.agg(F.count("*").alias("row_count"))
+    return files.agg(F.count("*").alias("row_count"), *unlinked)
 
 
 def client_manifest(parts: DataFrame) -> DataFrame:
-    """One row per file of the client reports, with the client as a notice would name it."""
-    return part_manifest(parts, null_if_empty(stripped("client")).alias("client"))
+    """One row per workbook of the client reports."""
+    return part_manifest(parts, _notified_client(), linked=True)
+
+
+def _notified_client() -> Column:
+    """The client as a notice would name it."""
+    return null_if_empty(stripped("client")).alias("client")
 
 
 def _portable_name(name: str) -> Column:
     """A distinct folder name that needs no escaping and suits any locale and file system."""
-    readable = F.regexp_replace(unaccented(name), "[^a-z0-9]+", "_")
+    readable = F.substring(F.regexp_replace(unaccented(name), "[^a-z0-9]+", "_"), 1, 100)
     return F.concat_ws("-", readable, F.substring(F.md5(name), 1, 16))

@@ -1,9 +1,9 @@
 """Reports as styled spreadsheet workbooks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
@@ -21,9 +21,9 @@ _SUMMARY_WIDTHS = (12, 48, 48, 28, 12, 12, 12, 16, 16)
 _TABLE_WIDTH = 20
 
 
-def workbook_name() -> Column:
-    """The file name of the workbook that a row's ``report`` stands for."""
-    return F.concat("report", F.lit(".xlsx"))
+def workbook_name(stem: str = "report") -> Column:
+    """The file name of the workbook that a row's ``report``, or another ``stem``, stands for."""
+    return F.concat(stem, F.lit(".xlsx"))
 
 
 def sectioned_workbooks(parts: DataFrame, title: str, as_of: date) -> DataFrame:
@@ -50,8 +50,9 @@ def sectioned_workbooks(parts: DataFrame, title: str, as_of: date) -> DataFrame:
         .when(kind == "header", _heading_cells(DISPLAY_HEADINGS))
         .otherwise(text_cell("label", kind))
     )
-    laid_out = _by_file(rows, SHEET_ORDER).select(
+    laid_out = spread_by(rows, "report").select(
         workbook_name().alias("file_name"),
+        F.row_number().over(Window.partitionBy("report").orderBy(SHEET_ORDER)).alias("row_no"),
         cells.alias("cells"),
         kind.isin("representative", "client").alias("merged"),
         web_address("url").alias("link"),
@@ -69,9 +70,12 @@ def table_workbooks(
         top.insert(0, text_cell(title, "title"))
     data = F.concat(*(_typed_cell(parts, name) for name in headings))
     lines = F.when(F.col("row_in_part") == 1, F.array(*top, "data")).otherwise(F.array("data"))
-    laid_out = _by_file(parts.withColumn("data", data), ["row_in_part"]).select(
+    in_order = spread_by(parts, "report").sortWithinPartitions("report", "row_in_part")
+    listed = in_order.withColumn("data", data).select("*", F.posexplode(lines))
+    laid_out = listed.select(
         workbook_name().alias("file_name"),
-        F.explode(lines).alias("cells"),
+        F.expr(f"IF(row_in_part = 1, pos + 1, row_in_part + {len(top)})").alias("row_no"),
+        F.col("col").alias("cells"),
         F.lit(False).alias("merged"),
         F.lit(None).cast("string").alias("link"),
     )
@@ -79,11 +83,14 @@ def table_workbooks(
 
 
 def client_workbooks(
-    restricted: DataFrame, as_of: date, rows_per_file: int = ROWS_PER_FILE
+    restricted: DataFrame,
+    as_of: date,
+    rows_per_file: int = ROWS_PER_FILE,
+    title: str = RESTRICTED_REPORT_TITLE,
 ) -> tuple[DataFrame, DataFrame]:
     """The workbook of every client that has restricted listings, and their manifest."""
     parts = report_parts(restricted, SUMMARY_ORDER, rows_per_file)
-    return sectioned_workbooks(parts, RESTRICTED_REPORT_TITLE, as_of), client_manifest(parts)
+    return sectioned_workbooks(parts, title, as_of), client_manifest(parts)
 
 
 def publish_workbooks(workbooks: DataFrame, manifest: DataFrame, path: str) -> DataFrame:
@@ -107,10 +114,6 @@ def published_workbooks(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, f"{path}/manifest").read()
 
 
-def _by_file(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return spread_by(rows, "report").sortWithinPartitions("report", *order)
-
-
 def _heading_cells(headings: Mapping[str, str]) -> Column:
     cells = F.transform(F.lit(list(headings.values())), lambda text: text_cell(text, "header"))
     return F.array_join(cells, "")

@@ -1,6 +1,6 @@
 """One-sheet XLSX workbooks.
 
-Spark expressions render every cell; Python only zips the rows of a file as they stream by. No part
+Spark expressions render every cell, row and link; Python only zips whole columns of them. No part
 carries the time of writing, so equal rows always give equal bytes.
 """
 
@@ -8,12 +8,13 @@ import io
 import itertools
 import sys
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 from string import ascii_uppercase
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pricewatch.functions.text import SPACE, escape_markup, null_if_empty, strip
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILES = "file_name string, file_bytes binary"
+_SHEET_SECTIONS = ("sheetData", "mergeCells", "hyperlinks")
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
@@ -78,52 +80,64 @@ def web_address(url: str) -> Column:
 def render_workbooks(rows: DataFrame, sheet: Sheet) -> DataFrame:
     """(``file_name``, ``file_bytes``) of one workbook per file.
 
-    Each row has its ``file_name`` and rendered ``cells``, tells whether it is ``merged`` across the
-    sheet, and may have a ``link``. The rows of a file have to lie together, in sheet order.
+    Each row has its ``file_name``, ``row_no`` and rendered ``cells``, tells whether it is
+    ``merged`` across the sheet, and may have a ``link``. The rows of a file have to lie together,
+    in sheet order.
     """
-    link = F.replace(_as_xml("link"), F.lit('"'), F.lit("&quot;")).alias("link")
-    ready = rows.select("file_name", "cells", "merged", link)
+    last, linked = ascii_uppercase[len(sheet.widths) - 1], ascii_uppercase[sheet.link_column]
+    link = F.replace(_as_xml("link"), F.lit('"'), F.lit("&quot;"))
+
+    def element(wanted: Column, template: str, *values: ColumnOrName) -> Column:
+        return F.when(wanted, F.format_string(template, "row_no", *values)).otherwise("")
+
+    has_link = F.isnotnull("link")
+    ready = rows.select(
+        "file_name",
+        F.concat(F.lit('<row r="'), "row_no", F.lit('">'), "cells", F.lit("</row>")),
+        element(F.col("merged"), f'<mergeCell ref="A%1$s:{last}%1$s"/>'),
+        element(has_link, f'<hyperlink ref="{linked}%1$s" r:id="r%1$s"/>'),
+        element(has_link, _relationship("r%s", "hyperlink", "%s", "External"), link),
+    ).toDF("file_name", *_SHEET_SECTIONS, "targets")
     return ready.mapInArrow(lambda batches: _zip_files(batches, sheet), _FILES)
 
 
 def _zip_files(batches: Iterator[pa.RecordBatch], sheet: Sheet) -> Iterator[pa.RecordBatch]:
-    fixed_parts = _fixed_parts(sheet.name)
-    arriving = (row for batch in batches for row in batch.to_pylist())
-    for file_name, rows in itertools.groupby(arriving, itemgetter("file_name")):
+    fixed_parts = {name: [xml] for name, xml in _fixed_parts(sheet.name).items()}
+    for file_name, runs in itertools.groupby(_runs_of_files(batches), itemgetter(0)):
+        parts = _sheet_parts(pa.Table.from_batches(rows for _, rows in runs), sheet) | fixed_parts
         buffer = io.BytesIO()
         with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-            with _open_part(archive, "xl/worksheets/sheet1.xml") as part:
-                links = _write_sheet(part, rows, sheet)
-            for name, xml in {**fixed_parts, "xl/worksheets/_rels/sheet1.xml.rels": links}.items():
-                with _open_part(archive, name) as part:
-                    part.write(xml)
+            for name, pieces in parts.items():
+                with archive.open(name, "w") as part:
+                    for piece in (_DECLARATION, *pieces):
+                        part.write(piece.encode() if isinstance(piece, str) else piece)
         yield pa.record_batch({"file_name": [file_name], "file_bytes": [buffer.getvalue()]})
 
 
-def _open_part(archive: zipfile.ZipFile, name: str) -> io.TextIOWrapper:
-    part = io.TextIOWrapper(archive.open(name, "w"), "utf-8")
-    part.write(_DECLARATION)
-    return part
+def _runs_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_name"])
+        bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
+        for file_name, (start, stop) in zip(runs.values.to_pylist(), bounds, strict=True):
+            yield file_name, batch[start:stop]
 
 
-def _write_sheet(part: io.TextIOWrapper, rows: Iterable[dict], sheet: Sheet) -> str:
-    """Write the sheet, and return the separate part that holds the targets of its links."""
-    last, linked = ascii_uppercase[len(sheet.widths) - 1], ascii_uppercase[sheet.link_column]
-    merges, hyperlinks, targets = [], [], []
-    part.write(f"{_sheet_opening(sheet.widths)}<sheetData>")
-    for row_no, row in enumerate(rows, start=1):
-        part.write(f'<row r="{row_no}">{row["cells"]}</row>')
-        if row["merged"]:
-            merges.append(f'<mergeCell ref="A{row_no}:{last}{row_no}"/>')
-        if row["link"]:
-            hyperlinks.append(f'<hyperlink ref="{linked}{row_no}" r:id="r{row_no}"/>')
-            targets.append(_relationship(f"r{row_no}", "hyperlink", row["link"], "External"))
-    part.write("</sheetData>")
-    for tag, children in (("mergeCells", merges), ("hyperlinks", hyperlinks)):
-        if children:
-            part.write(f"<{tag}>{''.join(children)}</{tag}>")
-    part.write("</worksheet>")
-    return _relationships(*targets)
+def _sheet_parts(rows: pa.Table, sheet: Sheet) -> dict[str, list[str | pa.Buffer]]:
+    """The pieces of the sheet, and of the separate part that holds the targets of its links."""
+    pieces = [_sheet_opening(sheet.widths)]
+    for tag in _SHEET_SECTIONS:
+        if children := _joined(rows[tag]):
+            pieces += [f"<{tag}>", children, f"</{tag}>"]
+    opening, closing = _relationships("|").split("|")
+    return {
+        "xl/worksheets/sheet1.xml": [*pieces, "</worksheet>"],
+        "xl/worksheets/_rels/sheet1.xml.rels": [opening, _joined(rows["targets"]), closing],
+    }
+
+
+def _joined(texts: pa.ChunkedArray) -> pa.Buffer:
+    as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts.combine_chunks())
+    return pc.binary_join(as_one_list, "")[0].as_buffer()
 
 
 def _as_xml(text: ColumnOrName) -> Column:

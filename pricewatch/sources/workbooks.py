@@ -1,25 +1,32 @@
-"""A folder of XLSX client reports, which may have been edited by hand, as a table of cells."""
+"""XLSX client reports, which may have been edited by hand, as a table of cells."""
 
 import io
 import posixpath
+import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from string import digits
-from xml.etree.ElementTree import Element, ParseError, fromstring
+from xml.etree.ElementTree import Element, ParseError, iterparse
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricewatch.settings import SUMMARY_SHEET
 
 # Tasks carry these functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CELLS = "array<struct<row_no bigint, cell_text string>>"
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError)
+_CELLS = pa.schema(
+    {"file_name": "string", "row_no": "int64", "column_no": "int32"}
+    | dict.fromkeys(["kind", "cell_text", "problem"], "string")
+)
+_KINDS = {"n": "number", "s": "text", "str": "text", "inlineStr": "text"}
+_DAMAGE = (zlib.error, ParseError, LookupError, ValueError, EOFError, RuntimeError)
 
 
 def scan_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,49 +35,80 @@ def scan_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
 
 
-def first_column_cells(files: DataFrame) -> DataFrame:
-    """The first column of each report, in the layout of the ``report_cells`` input.
+def report_sheet_cells(files: DataFrame, last_row: int = sys.maxsize) -> DataFrame:
+    """The cells of each file's report sheet, which is read no further than ``last_row``.
 
-    A file that is no workbook, or lacks the sheet, has one empty cell: it exists but names nobody.
+    A cell has its ``row_no`` and ``column_no``, its stored ``cell_text``, and the ``kind`` text,
+    number or other. Each file also has one row without a place, which names the ``problem`` if the
+    file cannot be read.
     """
-    read = F.pandas_udf(lambda contents: contents.map(_first_column), _CELLS)
-    return files.select("file_name", F.inline(read("file_bytes")))
 
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*batch.columns, strict=True):
+                cells = [(name.as_py(), *cell) for cell in _read(content.as_py(), last_row)]
+                yield pa.RecordBatch.from_struct_array(pa.array(cells, pa.struct(_CELLS)))
 
-def _first_column(content: bytes) -> list[dict]:
+    return files.select("file_name", "file_bytes").mapInArrow(unpack, from_arrow_schema(_CELLS))
+
+
+def _read(content: bytes, last_row: int) -> list[tuple]:
+    cells, problem = [], None
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            shared_texts = list(map(_text_in, _elements(archive, "sharedStrings.xml", "si")))
-            rows = _elements(archive, _part_of_sheet(archive, SUMMARY_SHEET), "row")
-        cells = [
-            {"row_no": int(row.attrib["r"]), "cell_text": _value(row[0], shared_texts)}
-            for row in rows
-            if len(row) and row[0].get("r", "A").rstrip(digits) == "A"
-        ]
-    except _UNREADABLE:
-        cells = []
-    return cells or [{"row_no": 1, "cell_text": None}]
-
-
-def _part_of_sheet(archive: zipfile.ZipFile, name: str) -> str:
-    sheets = {sheet.get("name"): sheet for sheet in _elements(archive, "workbook.xml", "sheet")}
-    (relation_id,) = (value for key, value in sheets[name].items() if key.endswith("}id"))
+            if part := _part_of_sheet(archive, SUMMARY_SHEET):
+                cells = list(_cells(archive, part, last_row))
+            else:
+                problem = "no_report_sheet"
+    except zipfile.BadZipFile:
+        problem = "not_a_workbook"
+    except _DAMAGE:
+        problem = "damaged"
+    return [*cells, (None, None, None, None, problem)]
+
+
+def _cells(archive: zipfile.ZipFile, part: str, last_row: int) -> Iterator[tuple]:
+    """A row or cell that does not state its place follows the one before it."""
+    has_texts = "xl/sharedStrings.xml" in archive.namelist()
+    texts = list(map(_text_in, _elements(archive, "sharedStrings.xml", "si"))) if has_texts else []
+    row_no = 0
+    for row in _elements(archive, part, "row"):
+        row_no, column_no = int(row.get("r", row_no + 1)), 0
+        if row_no > last_row:
+            return
+        for cell in row.findall("{*}c"):
+            letters = cell.get("r", "").rstrip(digits).encode()
+            column_no = reduce(lambda n, letter: 26 * n + letter % 32, letters, 0) or column_no + 1
+            kind = _KINDS.get(cell.get("t", "n"), "other")
+            yield row_no, column_no, kind, _value(cell, texts), None
+
+
+def _part_of_sheet(archive: zipfile.ZipFile, name: str) -> str | None:
     relations = _elements(archive, "_rels/workbook.xml.rels", "Relationship")
-    return {relation.get("Id"): relation.attrib["Target"] for relation in relations}[relation_id]
+    targets = {relation.get("Id"): relation.get("Target") for relation in relations}
+    for sheet in _elements(archive, "workbook.xml", "sheet"):
+        if sheet.get("name") == name:
+            (relation_id,) = (value for key, value in sheet.items() if key.endswith("}id"))
+            return targets[relation_id]
+    return None
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> list[Element]:
-    name = posixpath.join("/xl", part).lstrip("/")
-    if name not in archive.namelist():
-        return []
-    return fromstring(archive.read(name)).findall(f".//{{*}}{tag}")
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+    with archive.open(posixpath.join("/xl", part).lstrip("/")) as xml:
+        for _, element in iterparse(xml):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
 
 
 def _value(cell: Element, shared_texts: Sequence[str]) -> str | None:
     if cell.get("t") == "s":
         return shared_texts[int(cell.findtext("{*}v", ""))]
-    return _text_in(cell) or cell.findtext("{*}v")
+    inline = cell.find("{*}is")
+    return cell.findtext("{*}v") if inline is None else _text_in(inline)
 
 
 def _text_in(element: Element) -> str:
-    return "".join(run.text or "" for run in element.findall(".//{*}t"))
+    runs = [*element.findall("{*}t"), *element.findall("{*}r/{*}t")]
+    text = "".join(run.text or "" for run in runs)
+    return re.sub("_x(00[0-9A-F]{2})_", lambda escape: chr(int(escape[1], 16)), text)
