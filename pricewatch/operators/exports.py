@@ -9,7 +9,7 @@ from pricewatch.functions.text import is_blank
 from pricewatch.operators.joins import attach, flag_matches
 from pricewatch.operators.ordering import first_rows
 from pricewatch.operators.streaks import LISTING_DAY
-from pricewatch.sources.schemas import EXPORTS, FEED_NAMES, SNAPSHOT_COLUMNS, SNAPSHOTS
+from pricewatch.sources.schemas import EXPORTS, FEED_NAMES, PROVENANCE, SNAPSHOT_COLUMNS, SNAPSHOTS
 
 _AMOUNTS = ("price", "suggested_price", "price_diff")
 
@@ -57,14 +57,22 @@ def latest_export_per_day(exports: DataFrame) -> DataFrame:
 def latest_sightings(usable: DataFrame) -> DataFrame:
     """The feed's last word on each listing and day."""
     newest_first = [F.desc("received_at"), F.desc("row_id")]
-    rows = usable.select(*SNAPSHOT_COLUMNS, "received_at", "row_id")
+    rows = usable.select(*SNAPSHOT_COLUMNS, *PROVENANCE)
     return first_rows(rows, LISTING_DAY, newest_first, 1, "recency").drop("recency")
 
 
+def drop_superseded(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """Drop the rows for whose listing and day a row that came later is stored already."""
+    arrival = F.struct("received_at", "row_id")
+    loaded = stored.where(known("received_at")).groupBy(LISTING_DAY)
+    newest = loaded.agg(F.max(arrival).alias("stored_arrival"))
+    return attach(winners, newest, LISTING_DAY, "left_anti", F.col("stored_arrival") > arrival)
+
+
 def overlay_sightings(history: DataFrame, winners: DataFrame) -> DataFrame:
     """The history with each winner in place of all rows of its listing and day."""
     kept = attach(history, winners.select(LISTING_DAY), LISTING_DAY, "left_anti")
-    return kept.unionByName(winners.select(SNAPSHOT_COLUMNS))
+    return kept.unionByName(winners.select(history.columns))
 
 
 def merge_actions(history: DataFrame, winners: DataFrame) -> DataFrame:

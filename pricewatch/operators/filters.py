@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.functions.dates import date_literals
 from pricewatch.functions.listings import is_restricted, is_underpriced, is_unmonitored, violates
 from pricewatch.functions.nulls import known
 from pricewatch.settings import RESTRICTED_PREFIX, UNMONITORED_PREFIX
@@ -31,11 +30,6 @@ def up_to_date(sightings: DataFrame, as_of: date) -> DataFrame:
     return sightings.where(F.col("snapshot_date") <= as_of)
 
 
-def on_days_of(sightings: DataFrame, rows: DataFrame) -> DataFrame:
-    """Keep the days that ``rows`` have, so that a table stored by day reads only their folders."""
-    return sightings.where(f"snapshot_date IN ({date_literals(distinct_days(rows))})")
-
-
 def distinct_days(rows: DataFrame) -> list[date]:
     """The days that occur, in order. The list is never longer than the calendar."""
     days = rows.select("snapshot_date").where(known("snapshot_date")).distinct()

@@ -4,11 +4,11 @@ A stored history lies in the output folder, by day, and starts as a copy of the
 same name. That folder can in turn serve as the data folder of the other jobs.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.functions.amounts import MONEY_TOTAL
 from pricewatch.operators.exports import (
+    drop_superseded,
     latest_export_per_day,
     latest_sightings,
     merge_actions,
@@ -17,8 +17,8 @@ from pricewatch.operators.exports import (
     usable_rows,
     validate_exports,
 )
-from pricewatch.operators.filters import keep_restricted, on_days_of
-from pricewatch.operators.joins import attach, flag_matches
+from pricewatch.operators.filters import distinct_days, keep_restricted
+from pricewatch.operators.joins import attach
 from pricewatch.operators.streaks import LISTING_DAY
 from pricewatch.sinks.quarantine import quarantine_exports
 from pricewatch.sources.schemas import SNAPSHOT_COLUMNS
@@ -45,19 +45,16 @@ def export_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_day_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add each dated export to the stored history; exporting a day again replaces that day.
 
-    Returns the figures of every stored day, with where it came from and how many rows of the input
-    history it replaced.
+    An export never replaces a later export of its day. Returns the figures of every stored day,
+    with whether this run loaded it and how many stored rows it replaced.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
     loaded = load_exported_days(tables, out_dir)
-    stored = day_figures(stored_history(spark, out_dir).read())
-    before = tables.snapshots().groupBy("snapshot_date").agg(F.count("*").alias("rows_before"))
-    days = attach(stored, before, ["snapshot_date"])
-    return flag_matches(days, loaded, ["snapshot_date"], "loaded").selectExpr(
+    return attach(stored_history(spark, out_dir).figures(), loaded, ["snapshot_date"]).selectExpr(
         "snapshot_date",
-        "IF(loaded, 'export', 'history') AS loaded_from",
+        "IF(replaced_rows IS NULL, 'history', 'export') AS loaded_from",
         "row_count",
-        "IF(loaded, zeroifnull(rows_before), 0) AS replaced_rows",
+        "zeroifnull(replaced_rows) AS replaced_rows",
         "listing_count",
         "price_total",
     )
@@ -68,9 +65,9 @@ def export_history_upsert(
 ) -> DataFrame:
     """Merge the exports, late and corrected rows included, into the history by listing and day.
 
-    The row received last replaces all stored rows of its listing and day, and only days that have
-    such a row are rewritten. Returns the merged history, each row ``inserted``, ``updated`` or
-    ``kept``.
+    The row received last, in this run or an earlier one, replaces all stored rows of its listing
+    and day, and only days with such a row are rewritten. Returns the merged history, each row
+    ``inserted``, ``updated`` or ``kept``.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
     validated = validate_exports(tables.exports())
@@ -78,9 +75,9 @@ def export_history_upsert(
 
     history = stored_history(spark, out_dir).open(tables.read("listing_snapshots"))
     usable = usable_rows(validated)
-    affected = on_days_of(history.read(), usable)
-    winners = materialize(merge_actions(affected, latest_sightings(usable)))
-    history.rewrite_days(overlay_sightings(affected, winners))
+    stored = history.read_days(distinct_days(usable))
+    winners = materialize(merge_actions(stored, drop_superseded(latest_sightings(usable), stored)))
+    history.rewrite_days(overlay_sightings(history.read_days(distinct_days(winners)), winners))
 
     actions = winners.select(*LISTING_DAY, "merge_action")
     return attach(history.read(), actions, LISTING_DAY).fillna({"merge_action": "kept"})
@@ -98,7 +95,7 @@ def restricted_feed_sync(
     history = stored_history(spark, output_folder(spark, out_dir), "restricted_snapshots")
     history.open(tables.read("restricted_snapshots"))
     exported = keep_restricted(usable_rows(validate_exports(tables.exports())))
-    stored = on_days_of(history.read(), exported).select(LISTING_DAY).distinct()
+    stored = history.read_days(distinct_days(exported)).select(LISTING_DAY).distinct()
     missing = latest_sightings(exported).join(stored, LISTING_DAY, "left_anti")
     appended = materialize(missing.select(SNAPSHOT_COLUMNS))
     history.append(appended)
@@ -106,13 +103,30 @@ def restricted_feed_sync(
 
 
 def load_exported_days(tables: Tables, out_dir: str) -> DataFrame:
-    """Replace each exported day of the stored history by its latest export; return those rows."""
+    """Replace each exported day of the stored history by its latest export.
+
+    Returns the ``snapshot_date`` and the ``replaced_rows`` of each day that was loaded.
+    """
     validated = reject_other_days(validate_exports(latest_export_per_day(tables.exports())))
     quarantine_exports(validated, f"{out_dir}/quarantine/export_day_load")
-    loaded = usable_rows(validated)
+    usable = usable_rows(validated)
     history = stored_history(tables.spark, out_dir).open(tables.read("listing_snapshots"))
-    history.replace_days(loaded)
-    return loaded
+
+    exported_days = distinct_days(tables.exports().selectExpr("export_date AS snapshot_date"))
+    stored = history.read_days(exported_days).groupBy("snapshot_date").agg(
+        F.count("*").alias("stored_rows"),
+        F.expr("max(received_at) FILTER (WHERE export_date = snapshot_date)").alias("stored_at"),
+    )
+    days = materialize(
+        usable.groupBy("snapshot_date")
+        .agg(F.max("received_at").alias("offered_at"))
+        .join(stored, "snapshot_date", "left")
+        .where("stored_at IS NULL OR stored_at <= offered_at")
+        .selectExpr("snapshot_date", "zeroifnull(stored_rows) AS replaced_rows")
+    )
+    # One row per calendar day.
+    history.replace_days(attach(usable, F.broadcast(days), ["snapshot_date"], "left_semi"))
+    return days
 
 
 def stored_history(
@@ -120,13 +134,3 @@ def stored_history(
 ) -> StoredHistory:
     """The stored history of an output folder."""
     return StoredHistory(spark, table_path(out_dir, table))
-
-
-def day_figures(history: DataFrame, *further: Column) -> DataFrame:
-    """Control totals of each day of a history, and any ``further`` aggregates."""
-    return history.groupBy("snapshot_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("listing_id").alias("listing_count"),
-        F.sum("price").cast(MONEY_TOTAL).alias("price_total"),
-        *further,
-    )

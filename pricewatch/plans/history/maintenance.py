@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.errors import reconcile
-from pricewatch.functions.dates import parse_day_first
+from pricewatch.functions.dates import parse_day_first, run_date
 from pricewatch.functions.nulls import known, or_zero
 from pricewatch.operators.joins import attach, broadcast_if_small, flag_matches
 from pricewatch.operators.ownership import latest_seller_group, restate_seller_group
-from pricewatch.plans.history.loading import day_figures
 from pricewatch.settings import RUN_DATE
 from pricewatch.sources.tables import Tables, table_path
-from pricewatch.storage.folders import run_once
+from pricewatch.storage.folders import fingerprint, run_once
+from pricewatch.storage.history import day_figures
 from pricewatch.storage.parquet import dated_folder, read_like, save_by_day, save_table
 from pricewatch.storage.scratch import materialize, output_folder
 from pricewatch.storage.versions import VersionedTable
@@ -68,14 +68,15 @@ def history_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def excluded_listing_purge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = RUN_DATE
 ) -> DataFrame:
     """Delete the excluded listings from both histories and both state tables.
 
     One pass over a table writes what stays to ``removed=false`` and archives the rest in
-    ``removed=true``. A restart on the same run date does only the tables that were not finished.
-    Returns each table's row counts before and after.
+    ``removed=true``. A restart on the same run date does only the tables that were not finished,
+    or whose input or exclusion list has changed since. Returns the row counts before and after.
     """
+    as_of = run_date(as_of)
     tables = Tables(spark, data_dir)
     folder = dated_folder(f"{output_folder(spark, out_dir)}/purged", as_of)
     excluded = broadcast_if_small(tables.read("excluded_listings"))
@@ -102,7 +103,8 @@ def _migration_figures(source: DataFrame, stored: DataFrame, quarantine: DataFra
 def _purge(tables: Tables, table: str, excluded: DataFrame, folder: str) -> DataFrame:
     rows, path = tables.read(table), f"{folder}/{table}"
     flagged = flag_matches(rows, excluded, ["listing_id"], "removed")
-    run_once(tables.spark, f"{path}/_PURGED", partial(save_table, flagged, path, "removed"))
+    stamp = fingerprint(tables.spark, tables.path(table), tables.path("excluded_listings"))
+    run_once(tables.spark, f"{path}/_PURGED-{stamp}", partial(save_table, flagged, path, "removed"))
     removed = F.col("removed")
     counts = read_like(flagged, path).agg(
         F.count_if(removed).alias("rows_removed"),

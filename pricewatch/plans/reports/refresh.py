@@ -10,7 +10,7 @@ from pricewatch.operators.exports import (
     validate_exports,
 )
 from pricewatch.operators.streaks import violation_streaks
-from pricewatch.sources.schemas import SNAPSHOT_COLUMNS
+from pricewatch.sources.schemas import PROVENANCE, SNAPSHOT_COLUMNS
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.parquet import save_table
 from pricewatch.storage.scratch import output_folder
@@ -47,6 +47,6 @@ def streak_report_refresh(
 def _all_exported(tables: Tables, path: str) -> DataFrame:
     """The feed's last word on each listing and day, over this run and all earlier ones."""
     usable = usable_rows(validate_exports(tables.exports()))
-    exported = usable.select(*SNAPSHOT_COLUMNS, "received_at", "row_id")
+    exported = usable.select(*SNAPSHOT_COLUMNS, *PROVENANCE)
     remembered = VersionedTable(tables.spark, path, exported.schema)
     return remembered.publish(latest_sightings(remembered.read().unionByName(exported)))

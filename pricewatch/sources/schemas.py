@@ -43,9 +43,6 @@ TEXT_DATED_SNAPSHOTS = _snapshots(_TEXT)
 SNAPSHOTS = _snapshots(DateType())
 SNAPSHOT_COLUMNS = SNAPSHOTS.names
 
-# A history stored by day also keeps the text of any date that could not be read.
-SNAPSHOTS_BY_DAY = _snapshots(DateType()).add("unread_date", _TEXT)
-
 # row_id is unique; it, export_date and received_at are never null.
 EXPORTS = _table(
     row_id=LongType(),
@@ -63,6 +60,13 @@ EXPORTS = _table(
     grupo_nome=_TEXT,
 )
 
+# A history stored by day also keeps the text of any date that could not be read, and where each
+# row came from that was loaded from an export.
+PROVENANCE = ["export_date", "received_at", "row_id"]
+SNAPSHOTS_BY_DAY = StructType(
+    [*SNAPSHOTS, StructField("unread_date", _TEXT), *(EXPORTS[name] for name in PROVENANCE)]
+)
+
 # The feed's name for each column of a sighting.
 FEED_NAMES = {
     "listing_id": "id_anuncio",
@@ -104,4 +108,6 @@ TABLES = {
     ),
     "ledger_lines": _table(file_name=_TEXT, line_no=LongType(), line=_TEXT),
     "ledger_files": _table(file_name=_TEXT, file_bytes=BinaryType()),
+    "report_files": _table(file_name=_TEXT, file_bytes=BinaryType()),
+    "database_dumps": _table(file_name=_TEXT, table_name=_TEXT, file_bytes=BinaryType()),
 }

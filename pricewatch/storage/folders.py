@@ -30,6 +30,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of all files at and below some paths."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    digest = "hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
+    return files.selectExpr(digest).first()[0]
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same outside the JVM."""
     file_system, location = resolve(spark, path)

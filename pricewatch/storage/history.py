@@ -1,18 +1,40 @@
 """The listing history as a typed table with one folder per day."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterable
+from datetime import date
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.functions.amounts import MONEY_TOTAL
 from pricewatch.functions.dates import parse_day_first
-from pricewatch.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOTS_BY_DAY
-from pricewatch.storage.folders import exists, run_once
+from pricewatch.sources.schemas import PROVENANCE, SNAPSHOT_COLUMNS, SNAPSHOTS_BY_DAY
+from pricewatch.storage.folders import exists, matching_paths, run_once
 from pricewatch.storage.parquet import day_writer, replacing, replacing_partitions
 from pricewatch.storage.versions import VersionedTable
 
+_FIGURES = (
+    f"snapshot_date date, row_count bigint, listing_count bigint, price_total {MONEY_TOTAL},"
+    " stamp string"
+)
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def day_figures(history: DataFrame, *further: Column) -> DataFrame:
+    """Control totals of each day of a history, and any ``further`` aggregates."""
+    return history.groupBy("snapshot_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("listing_id").alias("listing_count"),
+        F.sum("price").cast(MONEY_TOTAL).alias("price_total"),
+        *further,
+    )
+
 
 def ingest_snapshot(rows: DataFrame, path: str) -> None:
     """Store ``rows`` in a history kept by day. They replace their days and touch no other."""
-    replacing_partitions(day_writer(rows.select(SNAPSHOT_COLUMNS))).parquet(path)
+    replacing_partitions(day_writer(_stored_columns(rows))).parquet(path)
 
 
 class StoredHistory:
@@ -35,9 +57,30 @@ class StoredHistory:
         """The stored sightings. A filter on ``snapshot_date`` reads only the matching folders."""
         return self.spark.read.schema(SNAPSHOTS_BY_DAY).parquet(self.path).select(SNAPSHOT_COLUMNS)
 
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The sightings of some days, with their provenance. No other folder is even listed."""
+        wanted = ",".join(day.isoformat() for day in days)
+        folders = matching_paths(self.spark, f"{self.path}/snapshot_date={{{wanted}}}")
+        rows = self.spark.read.load(folders, "parquet", SNAPSHOTS_BY_DAY, basePath=self.path)
+        return rows.select(*SNAPSHOT_COLUMNS, *PROVENANCE)
+
+    def figures(self) -> DataFrame:
+        """The ``day_figures`` of the whole history, of which only changed days are read.
+
+        The figures are kept with a stamp of the files that they were taken from, so they stay right
+        whichever job has changed a day since, and wherever it stopped.
+        """
+        rows = self.read()
+        stamp = _stamp_of_day(rows.inputFiles())
+        kept = VersionedTable(self.spark, f"{self._log}/figures", _FIGURES)
+        valid = kept.read().where(F.col("stamp") == stamp)
+        changed = rows.where(~stamp.isin([row.stamp for row in valid.select("stamp").collect()]))
+        fresh = day_figures(changed).withColumn("stamp", stamp)
+        return kept.publish(valid.unionByName(fresh)).drop("stamp")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files; existing files are not touched."""
-        day_writer(rows.select(SNAPSHOT_COLUMNS)).mode("append").parquet(self.path)
+        day_writer(_stored_columns(rows)).mode("append").parquet(self.path)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace whole days by rows from elsewhere, which a restart can simply load again."""
@@ -49,7 +92,7 @@ class StoredHistory:
         A stop between dropping a day and moving its successor in would lose rows for good, so the
         new days are staged first, and ``open`` applies a staged change that was left unfinished.
         """
-        self._staged.publish(rows.select(SNAPSHOT_COLUMNS))
+        self._staged.publish(_stored_columns(rows))
         self._apply_staged()
 
     def _require_vacant(self) -> None:
@@ -67,3 +110,15 @@ class StoredHistory:
         if staged := self._staged.versions():
             marker = f"{self._log}/applied-{staged[-1]}"
             run_once(self.spark, marker, lambda: self.replace_days(self._staged.read()))
+
+
+def _stored_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(*SNAPSHOT_COLUMNS, *(name for name in PROVENANCE if name in rows.columns))
+
+
+def _stamp_of_day(files: Iterable[str]) -> Column:
+    """A digest of the names of the files of a row's day; Spark never uses such a name twice."""
+    by_day = groupby(sorted(files), lambda file: file.split("/")[-2].removeprefix("snapshot_date="))
+    stamps = [f"{day}:{hashlib.md5(''.join(own).encode()).hexdigest()}" for day, own in by_day]
+    day = F.coalesce(F.col("snapshot_date").cast("string"), F.lit(_NO_DAY))
+    return F.str_to_map(F.lit(",".join(stamps)))[day]

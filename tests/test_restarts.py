@@ -36,6 +36,7 @@ from tests.support import (
     state_row,
     stop,
     stored_rows,
+    write_rows,
 )
 
 
@@ -251,9 +252,8 @@ def test_a_daily_run_stopped_after_each_stage_ends_like_an_unbroken_one(
 
     def outputs(folder):
         tables = ["listing_snapshots.parquet", "daily_violation_state", "summary", "outbox"]
-        rows = [
-            rows_of(spark.read.parquet(str(folder / t)).drop("attachment_path")) for t in tables
-        ]
+        paths = ["attachment_path", "attachment_paths"]
+        rows = [rows_of(spark.read.parquet(str(folder / t)).drop(*paths)) for t in tables]
         return rows, {file.name: file.read_bytes() for file in folder.rglob("*.xlsx")}
 
     assert outputs(broken) == outputs(unbroken)
@@ -267,3 +267,37 @@ def test_a_finished_daily_run_queues_nothing_again(spark, messy_dir, out):
     assert data_files(out) == queued
     assert 0 < len(notices) == len({notice["address"] for notice in notices})
     assert all(Path(notice["attachment_path"]).is_file() for notice in notices)
+
+
+@pytest.mark.parametrize("load", [export_day_load, export_history_upsert])
+def test_an_older_export_in_a_later_run_does_not_replace_a_newer_one(spark, tables, out, load):
+    noon = [export_row(1, 14, 70.0, hour=12)]
+    morning = [export_row(2, 14, 80.0, hour=6), export_row(3, 15, 60.0)]
+    for exports in (noon, morning):
+        load(spark, tables(listing_snapshots=[sighting(14)], listing_exports=exports), str(out))
+    assert stored_prices(spark, out) == [(march(14), "L1", 70), (march(15), "L1", 60)]
+
+
+def test_load_figures_come_from_the_stored_days_and_skip_unchanged_ones(spark, tables, out):
+    def run(job, *exports):
+        stored = [sighting(12), sighting(13)]
+        return job(spark, tables(listing_snapshots=stored, listing_exports=exports), str(out))
+
+    run(export_day_load, export_row(1, 14), export_row(2, 14))
+    run(export_history_upsert, export_row(3, 13, 5.0, id_anuncio="L2"))
+    # Spoilt on purpose: the job would fail if it read this unchanged day again.
+    data_files(day_folder(out, 12))[0].write_bytes(b"unreadable")
+
+    assert rows_of(run(export_day_load, export_row(4, 14, 70.0, hour=9))) == [
+        (march(12), "history", 1, 0, 1, 90),
+        (march(13), "history", 2, 0, 2, 95),
+        (march(14), "export", 1, 2, 1, 70),
+    ]
+
+
+def test_a_purge_is_redone_when_the_list_has_changed(spark, tables, out):
+    rows = [sighting(1), sighting(1, listing_id="L2")]
+    data = tables(listing_snapshots=rows, excluded_listings=[{"listing_id": "L1"}])
+    excluded_listing_purge(spark, data, str(out))
+    write_rows(f"{data}/excluded_listings.parquet", "excluded_listings", rows)
+    assert rows_of(excluded_listing_purge(spark, data, str(out)))[0][1:] == (2, 2, 2, 0)
