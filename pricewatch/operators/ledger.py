@@ -55,54 +55,46 @@ def drop_noise_lines(lines: DataFrame, company_banner: str = COMPANY_BANNER) ->
 
 
 def assign_record_id(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Add ``record_id``, the number of the line that opened each line's record, and its ``block``.
+    """Add ``record_id``, the number of the line that opened each line's record; null before any.
 
-    Continuation lines at the top of a block first move to the block in which their record opened,
-    which takes only one row per block to find. Lines before a file's first record are dropped.
+    Every line stays in its own block. A record that is still open at the top of a block is found
+    from one row per block.
     """
-
-    def block_of(line_no: str) -> Column:
-        return F.expr(f"{line_no} DIV {lines_per_block}")
-
-    placed = lines.withColumn("block", block_of("line_no"))
-    openers = placed.where(fields.opens_record("line"))
-    opened_at = F.when(fields.opens_record("line"), F.col("line_no"))
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    open_before = F.max("last_opened").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    blocks = (
-        placed.groupBy(_BLOCK)
-        .agg(F.min(opened_at).alias("first_opened"), F.max(opened_at).alias("last_opened"))
-        .withColumn("open_before", open_before)
-    )
-    opened_here = F.col("line_no") > F.col("first_opened")
-    home = F.when(opened_here, F.col("block")).otherwise(block_of("open_before"))
-    continuations = (
-        placed.where(~fields.opens_record("line"))
-        .join(blocks, _BLOCK)
-        .select(*lines.columns, home.alias("block"))
-        .where(known("block"))
-    )
-    at_home = openers.withColumn("record_id", F.col("line_no")).unionByName(
-        continuations, allowMissingColumns=True
-    )
-    record_id = F.max("record_id").over(Window.partitionBy(_BLOCK).orderBy("line_no"))
-    return spread_by(at_home, *_BLOCK).withColumn("record_id", record_id)
+    placed = _in_blocks(lines, lines_per_block)
+    record_id = F.coalesce("opened_at", "open_before").alias("record_id")
+    return placed.join(_block_summary(placed), _BLOCK).select(*lines.columns, record_id)
 
 
 def assemble_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """One row per record: its first line as printed, a space, then its stripped continuations."""
-    is_first = F.col("line_no") == F.col("record_id")
-    continuation = F.when(~is_first, F.struct("line_no", stripped("line").alias("text")))
-    first_line = F.max(F.when(is_first, F.col("line")))
-    other_lines = F.array_join(F.sort_array(F.collect_list(continuation))["text"], " ")
-    return (
-        assign_record_id(lines, lines_per_block)
-        .groupBy(*_BLOCK, "record_id")
+    """One row per record: its first line as printed, a space, then its stripped continuations.
+
+    The lines are read, classified and shuffled once. Only those at the top of a block that continue
+    an earlier record then move, to the block in which it opened.
+    """
+    placed = _in_blocks(lines, lines_per_block)
+    piece = F.struct("line_no", stripped("line").alias("text"))
+    on_top = F.collect_list(F.when(F.isnull("opened_at"), piece)).alias("pieces")
+    overflows = (
+        _block_summary(placed, on_top)
+        .where("size(pieces) > 0 AND open_before IS NOT NULL")
+        .groupBy("file_name", F.expr(f"open_before DIV {lines_per_block}").alias("block"))
+        .agg(F.max("open_before").alias("owner"), F.flatten(F.collect_list("pieces")).alias("more"))
+    )
+    records = (
+        placed.where(known("opened_at"))
+        .groupBy(*_BLOCK, "opened_at")
         .agg(
-            F.count("*").alias("line_count"),
-            F.concat_ws(" ", first_line, other_lines).alias("record_text"),
+            F.max(F.when(F.col("opens"), F.col("line"))).alias("first_line"),
+            F.collect_list(F.when(~F.col("opens"), piece)).alias("pieces"),
         )
-        .selectExpr("file_name", "record_id AS line_no", "line_count", "record_text")
+        .join(overflows, _BLOCK, "left")
+        .withColumn("pieces", F.expr("IF(opened_at = owner, concat(pieces, more), pieces)"))
+    )
+    return records.selectExpr(
+        "file_name",
+        "opened_at AS line_no",
+        "size(pieces) + 1L AS line_count",
+        "concat_ws(' ', first_line, array_join(sort_array(pieces).text, ' ')) AS record_text",
     )
 
 
@@ -148,3 +140,21 @@ def ledger_entries(lines: DataFrame, company_banner: str = COMPANY_BANNER) -> Da
     """The well-formed entries of the printed ledgers, each with its bare ``account`` code."""
     entries, _ = reject_malformed(parse_ledger(lines, company_banner))
     return entries.withColumn("account", fields.account_code())
+
+
+def _in_blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """Add each line's ``block``, whether it ``opens`` a record, and the block's last that did."""
+    block = F.expr(f"zeroifnull(line_no DIV {lines_per_block})")
+    classified = lines.withColumns({"block": block, "opens": fields.opens_record("line")})
+    in_block = Window.partitionBy(_BLOCK).orderBy("line_no")
+    opened_at = F.max(F.when(F.col("opens"), F.col("line_no"))).over(in_block)
+    placed = spread_by(classified.where(known("file_name")), *_BLOCK)
+    return placed.withColumn("opened_at", opened_at)
+
+
+def _block_summary(placed: DataFrame, *further: Column) -> DataFrame:
+    """One row per block, with the record that was ``open_before`` it and ``further`` aggregates."""
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    open_before = F.max("last_opened").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = placed.groupBy(_BLOCK).agg(F.max("opened_at").alias("last_opened"), *further)
+    return blocks.withColumn("open_before", open_before)

@@ -16,11 +16,12 @@ from pricewatch.operators.ledger import (
     reject_malformed,
 )
 from pricewatch.settings import COMPANY_BANNER, LEDGER_SHEET
-from pricewatch.sinks.ledger import delivered_name, drop_ledger_files, write_ledger
+from pricewatch.sinks.ledger import write_ledger
 from pricewatch.sinks.reports import ROWS_PER_FILE, part_manifest, report_parts
 from pricewatch.sinks.workbooks import publish_workbooks, table_workbooks
 from pricewatch.sources.tables import Tables
 from pricewatch.sources.text_files import scan_text_lines
+from pricewatch.storage.drop_folder import DropFolder
 from pricewatch.storage.parquet import save_table
 from pricewatch.storage.scratch import output_folder, scratch_folder
 
@@ -40,9 +41,9 @@ LEDGER_HEADINGS = {
 
 def ledger_text_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the delivered Latin-1 files into a folder and store their lines, numbered in order."""
-    folder = scratch_folder(spark, "ledger-files")
-    drop_ledger_files(Tables(spark, data_dir).read("ledger_files"), folder)
-    lines = scan_text_lines(spark, folder).withColumn("file_name", delivered_name())
+    folder = DropFolder(spark, scratch_folder(spark, "ledger-files"))
+    folder.place(Tables(spark, data_dir).read("ledger_files"))
+    lines = folder.with_delivered_names(scan_text_lines(spark, folder.path))
     return save_table(lines, f"{output_folder(spark, out_dir)}/scanned_ledger_lines")
 
 
@@ -98,18 +99,16 @@ def ledger_line_trace(
     A line ``opens`` or ``continues`` a record, is ``noise``, or is ``preamble`` before the first.
     """
     lines = Tables(spark, data_dir).read("ledger_lines")
-    members = assign_record_id(drop_noise_lines(lines, company_banner)).select(*PLACE, "record_id")
+    noise = is_noise(company_banner)
+    classified = lines.withColumns({"noise": noise, "line": F.when(~noise, F.col("line"))})
     role = (
         F.when(F.col("noise"), "noise")
         .when(F.isnull("record_id"), "preamble")
         .when(F.expr("record_id = line_no"), "opens")
         .otherwise("continues")
     )
-    return (
-        lines.select(*PLACE, is_noise(company_banner).alias("noise"))
-        .join(members, PLACE, "left")
-        .select(*PLACE, role.alias("role"), F.col("record_id").alias("record_line_no"))
-    )
+    record = F.when(~F.col("noise"), F.col("record_id")).alias("record_line_no")
+    return assign_record_id(classified).select(*PLACE, role.alias("role"), record)
 
 
 def ledger_workbook_export(

@@ -1,19 +1,12 @@
-"""The extracted ledger with its quarantine, and the drop folder of raw ledger files."""
+"""The extracted ledger with its quarantine."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions.nulls import known
-from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.ledger import reject_malformed
-from pricewatch.sinks.files import write_files
 from pricewatch.storage.parquet import save_table
 
-# Spark skips files that start with "_" or "." and unpacks those that end like an archive, so a
-# delivered name is escaped and wrapped before it becomes the name of a file.
-_DROP_PREFIX = "ledger-"
-_DROP_SUFFIX = ".prn"
-
 
 def write_ledger(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Replace the entries and the malformed records, and return both as stored.
@@ -29,17 +22,3 @@ def write_ledger(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
         }
     )
     return reject_malformed(save_table(sorted_out, path, "status"))
-
-
-def drop_ledger_files(files: DataFrame, folder: str) -> None:
-    """Unpack a table of (``file_name``, ``file_bytes``) into a folder, bytes unchanged."""
-    stored_name = F.concat(F.lit(_DROP_PREFIX), F.url_encode("file_name"), F.lit(_DROP_SUFFIX))
-    write_files(spread_by(files, "file_name").withColumn("file_name", stored_name), folder)
-
-
-def delivered_name(stored_name: str = "file_name") -> Column:
-    """The name that a file had before ``drop_ledger_files``; any other file keeps its own."""
-    wrapped = rf"\A\Q{_DROP_PREFIX}\E(.*)\Q{_DROP_SUFFIX}\E\z"
-    name = F.col(stored_name)
-    original = F.when(name.rlike(wrapped), F.try_url_decode(F.regexp_extract(name, wrapped, 1)))
-    return F.coalesce(original, name)

@@ -1,33 +1,70 @@
 """A folder of text files as numbered lines."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import re
+from codecs import BOM_UTF8
+from string import punctuation
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pricewatch.storage.scratch import materialize
+from pricewatch.storage.parquet import save_table
+from pricewatch.storage.scratch import scratch_folder
 
 LATIN_1 = "ISO-8859-1"
 
-
-def scan_text_lines(spark: SparkSession, folder: str, charset: str = LATIN_1) -> DataFrame:
-    """(``file_name``, ``line_no``, ``line``) for each line; CRLF, LF and CR all end a line."""
-    return number_lines(read_splits(spark.read, folder, charset))
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_splits(
-    reader: DataFrameReader | DataStreamReader, folder: str, charset: str = LATIN_1
+def scan_text_lines(
+    spark: SparkSession,
+    folder: str,
+    charset: str = LATIN_1,
+    only: list[str] | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
+    """(``file_name``, ``line_no``, ``line``) for each line; CRLF, LF and CR all end a line.
+
+    ``only`` limits the scan to some ``path`` values of ``list_files``. Intermediate tables replace
+    those in ``staging``, by default a new scratch folder.
+
+    Spark's line reader swallows the bytes EF BB BF at the start of a file, although they are text
+    in a single-byte charset. So each file's first bytes are looked at, and put back if need be.
+    """
+    staging = staging or scratch_folder(spark, "lines")
+    wanted = F.lit(True) if only is None else _is_one_of(only)
+    splits = read_splits(spark.read, folder, charset).where(wanted).drop("path")
+    lines = number_lines(splits, f"{staging}/lines")
+    files = list_files(spark.read, folder).where(wanted)
+    marked = save_table(files.where(_starts_with(BOM_UTF8, "path")), f"{staging}/marked")
+    if marked.isEmpty():
+        return lines
+    swallowed = marked.select(
+        "file_name", F.lit(1).alias("line_no"), F.decode(F.lit(BOM_UTF8), charset).alias("lead")
+    )
+    restored = lines.join(swallowed, ["file_name", "line_no"], "full")
+    return restored.withColumn("line", F.concat_ws("", "lead", "line")).drop("lead")
+
+
+def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``path`` and ``file_name`` of each file that is not empty. No content is read."""
+    files = reader.format("binaryFile").schema(_BINARY_FILES).load(folder)
+    return files.select(*_file_columns())
+
+
+def read_splits(reader: DataFrameReader, folder: str, charset: str = LATIN_1) -> DataFrame:
     """The decoded lines, each with its file and the offset of the split it was read from."""
-    # Spark reports the name as part of a URI, where a plus sign is not a space.
-    escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     return reader.text(folder).select(
-        F.url_decode(escaped_name).alias("file_name"),
+        *_file_columns(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.decode(F.col("value").cast("binary"), charset).alias("line"),
     )
 
 
-def number_lines(splits: DataFrame) -> DataFrame:
+def number_lines(splits: DataFrame, staging: str) -> DataFrame:
     """Number the lines of ``read_splits``, which must not have been shuffled, from 1 in each file.
 
     A task reads its split in order, so a line's number is its place in the split plus the sizes of
@@ -35,7 +72,7 @@ def number_lines(splits: DataFrame) -> DataFrame:
     because a second scan may cut other splits if the cluster has grown or shrunk meanwhile.
     """
     split = ["file_name", "split_start"]
-    counted = materialize(splits.withColumn("tick", F.monotonically_increasing_id()))
+    counted = save_table(splits.withColumn("tick", F.monotonically_increasing_id()), staging)
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     offsets = (
         counted.groupBy(split)
@@ -43,3 +80,28 @@ def number_lines(splits: DataFrame) -> DataFrame:
         .select(*split, (lines_so_far - F.col("last_tick")).alias("offset"))
     )
     return counted.join(offsets, split).selectExpr("file_name", "tick + offset AS line_no", "line")
+
+
+def _file_columns() -> list[Column]:
+    # Spark reports the name as part of a URI, where a plus sign is not a space.
+    escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    path = F.col("_metadata.file_path")
+    return [path.alias("path"), F.url_decode(escaped_name).alias("file_name")]
+
+
+def _is_one_of(paths: list[str]) -> Column:
+    """As SQL text, which spares a call to the JVM for each path."""
+    return F.expr("path IN ('{}')".format("', '".join(p.replace("'", r"\'") for p in paths)))
+
+
+def _starts_with(prefix: bytes, path: str) -> Column:
+    def opens_so(uri: str) -> bool:
+        in_ascii = quote(uri, safe=punctuation)
+        file_system, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", in_ascii))
+        with file_system.open_input_file(location) as file:
+            return file.read(len(prefix)) == prefix
+
+    def look(uris: pa.Array) -> pa.Array:
+        return pa.array(list(map(opens_so, uris.to_pylist())), pa.bool_())
+
+    return F.arrow_udf(look, "boolean")(path)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,7 @@ from pricewatch.storage.folders import leave_marker, matching_paths
 from pricewatch.storage.parquet import save_table
 
 _COMPLETE = "_COMPLETE"
+_KEY_BUCKETS = 4096
 
 
 class VersionedTable:
@@ -19,7 +20,9 @@ class VersionedTable:
     stay in place for the storage's own retention rules to expire.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -78,6 +81,7 @@ class KeyedTable:
 
     Each batch stores only the rows it changed, and readers take each key's newest row. Every
     ``compact_every`` batches the changes are folded into a full copy, which keeps reads short.
+    Files are sorted by a hash bucket of the key, so a lookup skips the pages of other buckets.
     """
 
     def __init__(
@@ -88,7 +92,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_every: int = 20,
     ) -> None:
-        with_batch = StructType(list(schema.fields)).add("batch_id", "long")
+        with_batch = StructType(list(schema.fields)).add("batch_id", "long").add("bucket", "long")
         self.changes = VersionedTable(spark, f"{path}/changes", with_batch)
         self.full_copies = VersionedTable(spark, f"{path}/compacted", with_batch)
         self.columns = schema.names
@@ -98,9 +102,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         tagged = rows.select(*self.columns, F.lit(batch_id).cast("long").alias("batch_id"))
-        self.changes.publish(tagged, batch_id)
+        self.changes.publish(self._by_bucket(tagged), batch_id)
         if len(self._uncompacted_batches()) >= self.compact_every:
-            self.full_copies.publish(self._newest(self._stored_rows()), batch_id)
+            self.full_copies.publish(self._by_bucket(self._newest(self._stored_rows())), batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the changes of a batch are stored already."""
@@ -110,9 +114,17 @@ class KeyedTable:
         """The current row of every key, or only of the keys that occur in ``keys_of``."""
         rows = self._stored_rows()
         if keys_of is not None:
+            buckets = [str(row[0]) for row in keys_of.select(self._bucket()).distinct().collect()]
+            rows = rows.where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
             rows = rows.join(keys_of.select(self.keys).distinct(), self.keys, "left_semi")
         return self._newest(rows).select(self.columns)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_KEY_BUCKETS))
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket()).sortWithinPartitions("bucket")
+
     def _uncompacted_batches(self) -> list[int]:
         compacted_up_to = max(self.full_copies.versions(), default=-1)
         return [batch_id for batch_id in self.changes.versions() if batch_id > compacted_up_to]

@@ -7,9 +7,10 @@ from pricewatch.functions.amounts import money_total
 from pricewatch.operators.evaluation import cached
 from pricewatch.operators.ledger import parse_ledger
 from pricewatch.settings import COMPANY_BANNER
-from pricewatch.sinks.ledger import delivered_name, drop_ledger_files, write_ledger
+from pricewatch.sinks.ledger import write_ledger
 from pricewatch.sources.tables import Tables
-from pricewatch.sources.text_files import number_lines, read_splits
+from pricewatch.sources.text_files import list_files, scan_text_lines
+from pricewatch.storage.drop_folder import DropFolder
 from pricewatch.storage.folders import make_folder
 from pricewatch.storage.parquet import save_table
 from pricewatch.storage.scratch import output_folder
@@ -36,14 +37,14 @@ def stream_ledger_folder(
 ) -> DataFrame:
     """Extract ledger entries from Latin-1 files as they land in a folder, each file once.
 
-    Watches ``inbox``, or else a folder into which it unpacks the table of delivered files. Returns
+    Watches ``inbox``, or else a folder into which it unpacks the newly delivered files. Returns
     each file's control totals; those of an empty delivered file are all 0.
     """
     folder = f"{output_folder(spark, out_dir)}/live_ledger"
     if inbox:
         return watch_ledger_folder(spark, inbox, folder, pace, company_banner)
     delivered = Tables(spark, data_dir).read("ledger_files")
-    drop_ledger_files(delivered, f"{folder}/inbox")
+    DropFolder(spark, f"{folder}/inbox").place(delivered)
     totals = watch_ledger_folder(spark, f"{folder}/inbox", folder, pace, company_banner)
     return delivered.select("file_name").join(totals, "file_name", "full").fillna(0)
 
@@ -57,18 +58,22 @@ def watch_ledger_folder(
 ) -> DataFrame:
     """Append the entries and rejects of each new file in ``inbox`` to the tables in ``folder``.
 
-    Returns the control totals of all files with at least one line that have been loaded so far.
+    The stream only tells which files are new, at most ``pace.files_per_batch`` of them. Their lines
+    pass through one staging folder, which every batch replaces. Returns the control totals of all
+    files with at least one line that have been loaded so far.
     """
     make_folder(spark, f"{folder}/files")
 
     def extract(batch: DataFrame, batch_id: int) -> None:
         part = f"batch_id={batch_id}"
-        with cached(number_lines(batch).withColumn("file_name", delivered_name())) as lines:
+        paths = [row.path for row in batch.select("path").distinct().collect()]
+        scanned = scan_text_lines(spark, inbox, only=paths, staging=f"{folder}/staging")
+        with cached(DropFolder(spark, inbox).with_delivered_names(scanned)) as lines:
             parsed = parse_ledger(lines, company_banner)
             entries, rejects = write_ledger(parsed, f"{folder}/ledger/{part}")
             save_table(_file_totals(lines, entries, rejects), f"{folder}/files/{part}")
 
-    run_stream(read_splits(pace.reader(spark), inbox), folder, pace, extract)
+    run_stream(list_files(pace.reader(spark), inbox), folder, pace, extract)
     return spark.read.schema(_FILE_TOTALS).parquet(f"{folder}/files").drop("batch_id")
 
 

@@ -10,7 +10,7 @@ from pricewatch.functions.nulls import known
 from pricewatch.sources.scans import is_stored_by_day, with_typed_date
 from pricewatch.sources.schemas import TABLES
 from pricewatch.sources.tables import Tables
-from pricewatch.storage.folders import is_file
+from pricewatch.storage.folders import any_match, is_file
 from pricewatch.storage.versions import KeyedTable
 
 # By default Spark skips a file whose timestamp is a week older than that of the newest one.
@@ -42,6 +42,8 @@ def stream_table(tables: Tables, table: str, pace: Pace) -> DataFrame:
     path = tables.path(table)
     if is_stored_by_day(tables.spark, path):
         raise ValueError(f"{path} has its days replaced, and a stream needs files that stay put.")
+    if any_match(tables.spark, f"{path}/version=*"):
+        raise ValueError(f"{path} holds whole versions, and a stream would count their rows again.")
     if is_file(tables.spark, path):
         # A file source wants a folder or a pattern, so a lone file is named by a pattern.
         folder, name = path.rsplit("/", 1)

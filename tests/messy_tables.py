@@ -250,5 +250,7 @@ def _ledger_files(dice):
     for name in ("a (2).txt", "_hidden", ".dot", "a+b%20c.txt", "razão:1/2.txt", "plain.gz"):
         text = "".join(ledger_line(dice) + dice.choice(["\r\n", "\n", "\r"]) for _ in range(60))
         files[name] = (text + dice.choice(["", "no line end"])).encode("latin-1", "replace")
+    files["a*.txt"], files["ab.txt"] = b"\xef\xbb\xbf", b"one line"
+    files["ã" * 42 + ".txt"] = b"\xef\xbb\xbf01/03/2025 Venda 1/1/1 A B C 1,50 0,00 Caixa"
     files["same bytes.txt"] = files["plain.gz"]
     return [{"file_name": name, "file_bytes": content} for name, content in files.items()]

@@ -137,6 +137,21 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+def rows_scanned(frame):
+    """How many rows the file scans of a frame handed on when it was collected."""
+
+    def below(node):
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        return sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def data_files(folder):
     """The data files below a folder, in reading order."""
     return sorted(Path(folder).rglob("part-*"))

@@ -12,8 +12,9 @@ from pricewatch.operators.ledger import assign_record_id, parse_ledger
 from pricewatch.operators.ordering import first_rows, number_rows, running_total
 from pricewatch.operators.ownership import fill_seller_group
 from pricewatch.operators.streaks import violation_streaks
+from pricewatch.plans.reports.daily import restricted_rows
 from pricewatch.sources.tables import Tables
-from tests.support import plan_of, rows_of
+from tests.support import march, plan_of, rows_of, rows_scanned
 
 ROWS = 60_000
 
@@ -128,3 +129,26 @@ def test_dates_are_parsed_once_and_other_filters_reach_the_scan(spark, configure
     assert plan.count("RLIKE") == 1
     assert "PushedFilters: [IsNotNull(seller)]" in plan
     assert "ReadSchema: struct<snapshot_date:string,seller:string>" in plan
+
+
+def test_ledger_lines_are_scanned_and_shuffled_once(spark, configured, messy_dir):
+    lines = Tables(spark, messy_dir).read("ledger_lines")
+    with configured(LARGE):
+        parsed = parse_ledger(lines)
+        parsed.collect()
+    assert rows_scanned(parsed) == lines.count()
+
+
+def test_wide_streak_rows_are_shuffled_three_times_at_most(spark, configured, messy_dir):
+    tables = Tables(spark, messy_dir)
+    with configured(LARGE):
+        plan = plan_of(violation_streaks(tables.snapshots(), tables.read("excluded_listings")))
+    wide_branch = plan[: plan.index("FileScan")]
+    assert wide_branch.count("Exchange") <= 3
+
+
+def test_client_rows_do_not_repeat_the_state_join(spark, configured, messy_dir):
+    with configured({**LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(restricted_rows(Tables(spark, messy_dir), march(14)))
+    assert "restricted_state.parquet" not in plan
+    assert "Exchange hashpartitioning" not in plan

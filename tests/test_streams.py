@@ -3,7 +3,9 @@
 import os
 import random
 import time
+from codecs import BOM_UTF8
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,9 +26,11 @@ from tests.support import (
     march,
     numbered,
     rows_of,
+    rows_scanned,
     run_sql,
     sighting,
     split_lines,
+    stored_rows,
     write_rows,
 )
 
@@ -157,3 +161,46 @@ def test_a_keyed_table_keeps_the_newest_row_through_compactions(spark, out):
         table.upsert(spark.createDataFrame(rows, schema), batch_id)
     assert table.full_copies.versions() == [1, 3]
     assert rows_of(table.read()) == [(1, 11), (2, None), (3, 31)]
+
+
+def test_a_versioned_history_is_refused_as_a_stream(spark, tmp_path):
+    (tmp_path / "listing_snapshots.parquet" / "version=1").mkdir(parents=True)
+    with pytest.raises(ValueError, match="versions"):
+        stream_seller_directory(spark, str(tmp_path))
+
+
+def test_odd_inbox_files_are_read_once_and_scratch_stays_flat(spark, empty_dir, tmp_path, out):
+    inbox, shared = tmp_path / "in box", Path(spark.conf.get("spark.checkpoint.dir"))
+    inbox.mkdir()
+    entry = b"01/03/2025 Venda 1/1/1 A B C 1,50 0,00 Caixa"
+    contents = {"a*.txt": entry, "ab.txt": entry, "[it's]": BOM_UTF8 + entry, "{%+}": BOM_UTF8}
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content)
+    scratch = set(shared.glob("*/*"))
+
+    totals = stream_ledger_folder(spark, empty_dir, str(out), Pace(2), inbox=str(inbox))
+
+    assert rows_of(totals, "file_name", "line_count", "entry_count") == [
+        ("[it's]", 1, 0), ("a*.txt", 1, 1), ("ab.txt", 1, 1), ("{%+}", 1, 0)
+    ]
+    assert set(shared.glob("*/*")) == scratch
+    assert len(stored_rows(out / "live_ledger" / "staging" / "lines")) <= 2
+
+
+def test_a_restart_places_only_new_ledger_files(spark, tables, out):
+    data = tables(ledger_files=[{"file_name": "a.txt", "file_bytes": b"line"}])
+    placed = []
+    for _ in range(2):
+        stream_ledger_folder(spark, data, str(out))
+        placed += [file.stat().st_mtime_ns for file in (out / "live_ledger" / "inbox").iterdir()]
+    assert len(placed) == 2
+    assert placed[0] == placed[1]
+
+
+def test_a_lookup_of_few_keys_skips_most_of_a_keyed_table(spark, out):
+    rows = spark.range(400_000, numPartitions=1).selectExpr("id AS key", "id AS value")
+    table = KeyedTable(spark, str(out), rows.schema, ["key"])
+    table.upsert(rows, 0)
+    found = table.read(keys_of=spark.range(7, 8).toDF("key"))
+    assert found.collect() == [(7, 7)]
+    assert 0 < rows_scanned(found) < 100_000
