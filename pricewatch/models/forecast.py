@@ -21,16 +21,21 @@ _LEVELS = {"last_day": 1, "last_days": 3, "last_week": 7, "last_month": 28}
 _FEATURES = [*_LEVELS, "origin_weekday_lift", "weekday_lift", "fading_surprise"]
 
 # The first days of a history show too little of the weekday pattern to be forecast from.
-_WARM_UP_DAYS = 21
+WARM_UP_DAYS = 21
 
 
 def violation_volume_forecast(
-    spark: SparkSession, data_dir: str, forecast_from: date = FORECAST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    forecast_from: date = FORECAST_FROM,
+    warm_up_days: int = WARM_UP_DAYS,
 ) -> DataFrame:
     """Forecast each product's daily number of violating listings for the week from a given day.
 
     One regression over all products weighs recent levels and each product's weekday pattern. It
-    learns only from earlier days on which the feed was whole. ``actual`` is there for comparison.
+    learns only from earlier days on which the feed was whole, and starts no example in the first
+    ``warm_up_days`` of them. A history without examples is forecast by its last week's level.
+    ``actual`` is there for comparison.
     """
     tables = Tables(spark, data_dir)
     is_past = F.col("snapshot_date") < forecast_from
@@ -54,7 +59,7 @@ def violation_volume_forecast(
     )
     examples = _look_ahead(materialize(_with_recent_levels(series)))
 
-    warmed_up = F.col("origin") >= min(_WARM_UP_DAYS, len(whole_days) // 3)
+    warmed_up = F.col("origin") >= warm_up_days
     fitted = fit_amount(examples.where(is_past & warmed_up), _FEATURES, "actual", penalty=0.001)
     forecast = F.greatest(F.col("last_week") if fitted is None else fitted, F.lit(0.0))
     return examples.where(F.col("origin") == len(whole_days) - 1).select(

@@ -36,29 +36,26 @@ def ledger_account_model(
         .withColumn("words", F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}+"), 0))
         .select(*PLACE, "account", "entry_date", _cues().alias("cues"))
     )
-    cues = entries.withColumn("cue", F.explode("cues"))
     is_past = F.col("entry_date") < predict_from
-    rules = (
-        cues.where(is_past & (F.col("account") != ""))
-        .groupBy("cue", F.col("account").alias("predicted_account"))
-        .agg(F.count("*").alias("votes"))
-        .groupBy("cue")
-        .agg(
-            (F.max("votes") / (F.sum("votes") + _DOUBT)).alias("reliability"),
-            _account_with_most("votes"),
-        )
-    )
-    matched = attach(cues.where(~is_past), rules, ["cue"])
-    return matched.groupBy(*PLACE, "account").agg(_account_with_most("reliability"))
+    examples = entries.where(is_past & (F.col("account") != ""))
+    rules = _rules(examples.withColumn("cue", F.explode("cues")), "cue")
+    matched = attach(entries.where(~is_past).withColumn("cue", F.explode("cues")), rules, ["cue"])
+    best = matched.groupBy(*PLACE, "account").agg(F.max("rule").alias("rule"))
+    # The rule that needs no cue is one value for all entries, and so no key to join on.
+    followed = F.greatest("rule", _rules(examples).scalar())
+    return best.select(*PLACE, "account", followed["account"].alias("predicted_account"))
 
 
-def _account_with_most(measure: str) -> Column:
-    best = F.max(F.struct(measure, "predicted_account"))
-    return best["predicted_account"].alias("predicted_account")
+def _rules(examples: DataFrame, *cue: str) -> DataFrame:
+    """The ``rule`` of each cue: its ``reliability``, and the ``account`` that it came with most."""
+    reliability = F.max("count") / (F.sum("count") + _DOUBT)
+    account = F.max(F.struct("count", "account"))["account"]
+    rule = F.struct(reliability.alias("reliability"), account.alias("account"))
+    return examples.groupBy(*cue, "account").count().groupBy(*cue).agg(rule.alias("rule"))
 
 
 def _cues() -> Column:
-    """Hashes of what is known about an entry, from nothing at all to its words.
+    """Hashes of what is known about an entry, from its origin to its words.
 
     Words are paired with the opening one, since a reversal repeats the wording of another entry
     behind a word of its own and swaps the sides.
@@ -69,7 +66,6 @@ def _cues() -> Column:
         return F.xxhash64(F.lit(kind), *parts)
 
     general = F.array(
-        cue("any"),
         cue("origin", side, "origin"),
         cue("unit", side, "origin", "establishment", "business_unit"),
         cue("opening", side, "origin", opening),

@@ -45,7 +45,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     """
     members = materialize(members)
     owners = materialize(_owners_by_set(members, min_size))
-    sets = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"), _tile_count())
+    sets = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"))
     items = materialize(members.join(sets, "owner").select("set_id", "size", "item"))
 
     p, q = threshold.as_integer_ratio()
@@ -56,28 +56,33 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     identical = sets.selectExpr(
         "set_id AS set_a", "set_id AS set_b", "size AS shared", "size AS combined"
     )
-    tiled_owners = attach(owners, sets.select("set_id", "tiles"), ["set_id"])
-    return _owner_pairs(different.unionByName(identical), tiled_owners)
+    return owner_pairs(different.unionByName(identical), owners)
 
 
-def _tile_count() -> Column:
-    return F.ceil(F.count("*") / _TILE_SIDE).alias("tiles")
+def owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Spell pairs of sets out as pairs of their owners, one tile of the second set at a time.
 
-
-def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Spell pairs of sets out as pairs of their owners, one tile of the second set at a time."""
+    ``owners`` has each ``owner`` with its ``set_id``. The result has ``owner_a`` before ``owner_b``
+    in place of ``set_a`` and ``set_b``, and the other columns of ``set_pairs``.
+    """
     ones = owners.selectExpr("set_id AS set_a", "owner AS one")
-    others = owners.selectExpr(
+    others = attach(owners, owners.groupBy("set_id").agg(_tile_count()), ["set_id"]).selectExpr(
         "set_id AS set_b", "pmod(xxhash64(owner), tiles) AS tile", "owner AS other"
     )
     tiles = others.select("set_b", "tile").distinct()
     halves = set_pairs.join(tiles, "set_b").join(ones, "set_a")
     pairs = spread_by(halves, "set_b", "tile").join(others, ["set_b", "tile"])
     return pairs.where("set_a != set_b OR one < other").selectExpr(
-        "least(one, other) AS owner_a", "greatest(one, other) AS owner_b", "shared", "combined"
+        "least(one, other) AS owner_a",
+        "greatest(one, other) AS owner_b",
+        *set_pairs.drop("set_a", "set_b").columns,
     )
 
 
+def _tile_count() -> Column:
+    return F.ceil(F.count("*") / _TILE_SIDE).alias("tiles")
+
+
 def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
     """Each owner's set size, and a 128-bit fingerprint of its set that ignores order."""
     halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item"))) for seed in ("high", "low")]

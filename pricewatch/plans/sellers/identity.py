@@ -9,8 +9,8 @@ from pricewatch.functions.nulls import known
 from pricewatch.functions.owners import client_name, split_group_lenient
 from pricewatch.functions.text import fold_name, null_if_empty
 from pricewatch.operators.graphs import connected_components
-from pricewatch.operators.joins import attach
-from pricewatch.operators.similarity import one_edit_pairs, similar_sets
+from pricewatch.operators.joins import attach, attach_salted
+from pricewatch.operators.similarity import one_edit_pairs, owner_pairs, similar_sets
 from pricewatch.sources.tables import Tables
 from pricewatch.storage.scratch import materialize
 
@@ -89,7 +89,7 @@ def seller_client_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = members.groupBy("network").agg(
         F.count("*").alias("seller_count"), F.zeroifnull(F.sum("clients")).alias("client_count")
     )
-    return attach(members.drop("clients"), sizes, ["network"])
+    return attach_salted(members.drop("clients"), sizes, ["network"], "seller_count")
 
 
 def _near_matches(sightings: DataFrame, name: Column) -> DataFrame:
@@ -100,18 +100,13 @@ def _near_matches(sightings: DataFrame, name: Column) -> DataFrame:
         .where("word != ''")
     )
     words = names.select("word").distinct()
-    related = one_edit_pairs(words).selectExpr("word_a", "word_b", "1 AS distance")
+    related = one_edit_pairs(words).toDF("set_a", "set_b").withColumn("distance", F.lit(1))
     related = related.union(words.selectExpr("word", "word", "0"))
-    spelling = F.struct("name", "rows")
-    pairs = (
-        related.join(names.select(F.col("word").alias("word_a"), spelling.alias("one")), "word_a")
-        .join(names.select(F.col("word").alias("word_b"), spelling.alias("other")), "word_b")
-        .where("distance = 1 OR one < other")
-    )
-    return pairs.selectExpr(
-        "least(one, other).name AS name_a",
-        "greatest(one, other).name AS name_b",
+    spellings = names.select(F.col("word").alias("set_id"), F.struct("name", "rows").alias("owner"))
+    return owner_pairs(related, spellings).selectExpr(
+        "owner_a.name AS name_a",
+        "owner_b.name AS name_b",
         "distance",
-        "least(one, other).rows AS rows_a",
-        "greatest(one, other).rows AS rows_b",
+        "owner_a.rows AS rows_a",
+        "owner_b.rows AS rows_b",
     )
