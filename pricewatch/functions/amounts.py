@@ -8,6 +8,19 @@ from pricewatch.functions import ColumnOrName
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
+_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+
+
+def parse_number(text: Column, data_type: str) -> Column:
+    """A plain or exponent number rounded to a decimal type or ``bigint``; else, or too large, null.
+
+    Its size is judged as a double first, since exact arithmetic on a wild exponent would not end.
+    """
+    size = F.when(text.rlike(_NUMBER), F.abs(text.try_cast("double")))
+    digits = F.when(size < 1e-20, "0").when(size < 1e20, text)
+    rounded = digits.try_cast("decimal(20,0)") if data_type == "bigint" else digits
+    return rounded.try_cast(data_type)
+
 
 def parse_comma_decimal(text: ColumnOrName) -> Column:
     """An amount printed like ``1.234,56``; 0 if it is unreadable or too large."""

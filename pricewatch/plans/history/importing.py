@@ -5,9 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.sources.dumps import scan_snapshot_dump, scan_state_dump
-from pricewatch.sources.tables import Tables
-from pricewatch.storage.parquet import save_table
+from pricewatch.errors import reconcile
+from pricewatch.operators.joins import attach
+from pricewatch.sinks.state import write_state
+from pricewatch.sources.dumps import (
+    RECORD_TYPES,
+    parse_dump_records,
+    scan_dump_records,
+    scan_snapshot_dump,
+    scan_state_dump,
+)
+from pricewatch.sources.tables import Tables, table_path
+from pricewatch.storage.drop_folder import DropFolder
+from pricewatch.storage.parquet import save_by_day, save_table
+from pricewatch.storage.scratch import output_folder, scratch_folder
 
 # For each input table: the database's name for it, and how its dump is read.
 _DUMPS = {
@@ -18,12 +29,43 @@ _DUMPS = {
 }
 
 
+def database_import(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dump_folder: str | None = None
+) -> DataFrame:
+    """Load a database's comma-separated dump files into the typed tables that the reports read.
+
+    The files are those in ``dump_folder``, or else in the table of dumps. In a folder, the start
+    of a file's name tells its table, or else the name of its subfolder. The output folder gets both
+    histories by day and both state tables, and a rerun replaces them. Malformed records go to
+    quarantine with their bytes. Returns every record as stored, and fails if any is missing.
+    """
+    out_dir = output_folder(spark, out_dir)
+    records = _dumped_records(Tables(spark, data_dir), dump_folder)
+    parsed = parse_dump_records(records).withColumn("record", F.expr("IF(malformed, record, NULL)"))
+    typed = save_table(parsed, scratch_folder(spark, "records"), "malformed")
+    sound, name = typed.where("NOT malformed").drop("record"), F.col("table_name")
+
+    stored = [save_table(typed.where("malformed"), f"{out_dir}/quarantine/database_import")]
+    for table, (dumped_as, scan_dump) in _DUMPS.items():
+        write = write_state if scan_dump is scan_state_dump else save_by_day
+        stored.append(write(sound.where(name == dumped_as), table_path(out_dir, table)))
+    unknown = sound.where(~name.isin([dumped_as for dumped_as, _ in _DUMPS.values()]))
+    stored.append(save_table(unknown, f"{out_dir}/other_dumped_tables"))
+
+    columns = ["table_name", "file_name", "malformed", *RECORD_TYPES]
+    result = reduce(DataFrame.union, (rows.select(columns) for rows in stored))
+    read, written = (dict(rows.groupBy(name).count().collect()) for rows in (records, result))
+    for table, count in read.items():
+        reconcile(f"records of {table}", count, written.get(table, 0))
+    return result
+
+
 def import_database_dumps(
     spark: SparkSession, dump_dir: str, data_dir: str, fmt: str = "csv"
 ) -> DataFrame:
     """Turn the dumps ``<dump_dir>/<database table>.<fmt>`` into input tables of ``data_dir``.
 
-    Returns the number of rows stored for each table.
+    This is for clean dumps in any format that Spark reads. Returns each table's number of rows.
     """
     tables, counts = Tables(spark, data_dir), []
     for table, (dumped_as, scan_dump) in _DUMPS.items():
@@ -31,3 +73,18 @@ def import_database_dumps(
         stored = save_table(rows, tables.path(table))
         counts.append(stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count")))
     return reduce(DataFrame.union, counts)
+
+
+def _dumped_records(tables: Tables, dump_folder: str | None) -> DataFrame:
+    """The unparsed records, each with its ``table_name``."""
+    if dump_folder:
+        longest_first = sorted((name for name, _ in _DUMPS.values()), reverse=True)
+        by_file = F.regexp_substr("file_name", F.lit(rf"\A(?:{'|'.join(longest_first)})"))
+        table = F.coalesce(by_file, F.split_part("path", F.lit("/"), F.lit(-2)))
+        records = scan_dump_records(tables.spark, dump_folder)
+        return records.withColumn("table_name", table).drop("path")
+    dumps = tables.read("database_dumps")
+    folder = DropFolder(tables.spark, scratch_folder(tables.spark, "dumps"))
+    folder.place(dumps)
+    records = folder.with_delivered_names(scan_dump_records(tables.spark, folder.path))
+    return attach(records.drop("path"), dumps.select("file_name", "table_name"), ["file_name"])

@@ -2,12 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricewatch.functions.amounts import parse_number
+from pricewatch.functions.dates import parse_day_first
+from pricewatch.operators.joins import attach, broadcast_if_small
 from pricewatch.sources.scans import require_columns
-from pricewatch.sources.schemas import FEED_NAMES, TEXT_DATED_SNAPSHOTS, TEXT_DATED_STATE
+from pricewatch.sources.schemas import (
+    FEED_NAMES,
+    SNAPSHOTS,
+    STATE,
+    TEXT_DATED_SNAPSHOTS,
+    TEXT_DATED_STATE,
+)
+from pricewatch.sources.text_files import LATIN_1, read_splits
+from pricewatch.storage.scratch import materialize
 
 # The database's name for each column of a history and of a state table.
 _SNAPSHOT_NAMES = {**FEED_NAMES, "snapshot_date": "data"}
@@ -17,6 +28,75 @@ _STATE_NAMES = {
     "violation_days": "dias_irregular",
 }
 
+RECORD_TYPES = {field.name: field.dataType.simpleString() for field in (*SNAPSHOTS, *STATE)}
+
+# A comma and the field after it, quoted or bare.
+_FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'
+
+
+def scan_dump_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the comma-separated files in and below a folder, which have one on each line.
+
+    A row has its file's ``path`` and ``file_name``, the bytes of the ``record``, and the ``header``
+    with that file's column names. Files are read in splits, and stored once as lines.
+    """
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    # Latin-1 carries any bytes through unchanged, so that invalid UTF-8 can be told and kept.
+    record = F.encode(F.regexp_replace("line", r"\r\z", ""), LATIN_1).alias("record")
+    place = F.struct("split_start", F.monotonically_increasing_id().alias("tick")).alias("place")
+    split = read_splits(reader, folder, LATIN_1).select("path", "file_name", place, record)
+    lines = materialize(split.where("length(record) > 0"))
+    first_lines = lines.groupBy("path").agg(F.min(F.struct("place", "record")).alias("top"))
+    headers = first_lines.select(
+        "path",
+        F.col("top.place").alias("header_place"),
+        F.transform(_fields(F.col("top.record").cast("string")), _unquoted).alias("header"),
+    )
+    headed = attach(lines, broadcast_if_small(materialize(headers)), ["path"])
+    return headed.where("place != header_place").drop("place", "header_place")
+
+
+def parse_dump_records(records: DataFrame) -> DataFrame:
+    """Add ``malformed`` and the typed columns of a history and a state table, found by name.
+
+    A record is malformed if it has invalid UTF-8, a misplaced quote or the wrong number of fields;
+    all its values are then null. So is an absent column, and an unreadable date or number.
+    """
+    text = F.col("record").cast("string")
+    sound = (
+        F.is_valid_utf8(text)
+        & (F.array_join("fields", ",") == text)
+        & (F.size("fields") == F.size("header"))
+    )
+
+    def field(dumped_as: str) -> Column:
+        position = (F.array_position("header", dumped_as) - 1).cast("int")
+        return F.when(~F.col("malformed"), F.get("fields", position))
+
+    def typed(name: str, data_type: str) -> Column:
+        if data_type == "date":
+            return parse_day_first(name)
+        return F.col(name) if data_type == "string" else parse_number(F.col(name), data_type)
+
+    return (
+        records.withColumn("fields", _fields(text))
+        .withColumn("malformed", ~sound)
+        .withColumns({name: field(own) for name, own in (_SNAPSHOT_NAMES | _STATE_NAMES).items()})
+        .withColumns({name: _unquoted(F.col(name)) for name in RECORD_TYPES})
+        .withColumns({name: typed(name, data_type) for name, data_type in RECORD_TYPES.items()})
+        .drop("fields", "header")
+    )
+
+
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    """A bare empty field is null, and a quoted one the empty text."""
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).when(field != "", field)
+
 
 def scan_snapshot_dump(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """A dumped history in the layout of the ``listing_snapshots`` input."""
@@ -32,7 +112,7 @@ def _scan_dump(
     spark: SparkSession, path: str, fmt: str, schema: StructType, names: Mapping[str, str]
 ) -> DataFrame:
     """Columns are found by name, further ones are ignored, and an unreadable number is null."""
-    options = {"header": True, "escape": '"', "multiLine": True} if fmt == "csv" else {}
+    options = {"header": True, "escape": '"'} if fmt == "csv" else {}
     dump = spark.read.load(path, fmt, **options)
     require_columns(dump, names.values(), path)
     columns = [F.col(names[field.name]).try_cast(field.dataType) for field in schema]
