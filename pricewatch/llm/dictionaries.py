@@ -27,7 +27,7 @@ def build_dictionary(
     """
     cut = map_texts(column, _cut, "array<binary>")
     drawn = rows.select(F.explode(cut).alias("piece")).orderBy(F.xxhash64("piece"))
-    return train_dictionary([bytes(row.piece) for row in drawn.take(sample_pieces)], size)
+    return train_dictionary(drawn.limit(sample_pieces).toArrow()["piece"].to_pylist(), size)
 
 
 def train_dictionary(samples: list[bytes], size: int) -> bytes:
