@@ -19,12 +19,12 @@ _PARSERS = {date: date.fromisoformat, int: int, float: float}
 _PLACES = ("spark", "data_dir", "out_dir")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job and show the first rows of its result.
 
     A job that writes nothing itself has its result stored under its name in the output folder.
     """
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = build_parser(jobs).parse_args(argv)
     spark = build_session(f"pricewatch {options.job}")
     try:
