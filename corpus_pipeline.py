@@ -8,18 +8,19 @@ is, whatever its name. An empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch.llm.decontamination import drop_contaminated
-from pricewatch.llm.jobs import DECISION_THRESHOLD, read_table, tokenize
+from pricewatch.llm.jobs import DECISION_THRESHOLD, tokenize
 from pricewatch.llm.language_id import fit_language_identifier
 from pricewatch.llm.simhash import drop_near_duplicates
 from pricewatch.llm.toxicity import fit_toxicity_model
 from pricewatch.llm.training import in_fold
+from pricewatch.sources.tables import table_path
 from pricewatch.storage.parquet import save_table
 from pricewatch.storage.scratch import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Null and empty texts are not, and stay."""
-    labels = read_table(spark, sf_dir, "labels").where(~in_fold(3, 1))
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~in_fold(3, 1))
     return docs.where(fit_toxicity_model(docs, labels).score("text") < DECISION_THRESHOLD)
 
 
@@ -38,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item. Null and very short texts contain none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     executor never costs more than its share of one stage.
     """
     folder = output_folder(spark, out_dir)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
