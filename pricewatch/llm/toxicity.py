@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
 The lexicon starts from hand-written English terms and learns further words and stems, in any
-language, from labelled documents. The weight matched in a text is divided by the text's length,
+language, from labelled documents. The weight matched in a text is normalised by its length,
 and a fitted logistic curve turns that density into a probability.
 """
 
@@ -25,7 +25,7 @@ MAX_LEARNED_TERMS = 20_000
 
 # Added to the length of every text, so that one word does not condemn a short one.
 _PADDING_WORDS = 100
-_TYPICAL_DENSITIES = (0.0, 0.1)
+_TYPICAL_DENSITIES = (0.0, 0.3)
 
 _STEM_LENGTHS = range(3, 13)
 _MIN_STEM_BRANCHES = 3
@@ -121,8 +121,11 @@ def _surprise(share: Column, expected: float) -> Column:
 
 
 def _density(matches: Column) -> Column:
-    """The root evens out the spread, which in counts grows with their size."""
-    return F.sqrt(matches["weight"] / (matches["n_words"] + _PADDING_WORDS))
+    """The weight per root of the length, so that boilerplate around an insult does not hide it.
+
+    The outer root evens out the spread, which in counts grows with their size.
+    """
+    return F.sqrt(matches["weight"] / F.sqrt(matches["n_words"] + _PADDING_WORDS))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
