@@ -16,11 +16,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricewatch.llm.batches import map_texts, offsets_of, utf8
-from pricewatch.llm.selection import without_documents
 from pricewatch.llm.words import fold_texts, split_words
 
 SHINGLE_WORDS = 5
@@ -50,14 +49,8 @@ def find_contamination(
     Nothing is shuffled. The index that goes to the tasks covers about ``index_bytes`` of items at
     most; a larger benchmark is dealt over several indexes, with a pass over the corpus for each.
     """
-    items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
-    total_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 1
-    passes = math.ceil(total_bytes / index_bytes)
-    found = []
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        index = ContainmentIndex(share.collect(), shingle_words, min_containment)
-        found.append(docs.select("doc_id", F.inline(map_texts("text", index.search, _MATCHES))))
+    searches = _searches(benchmark, shingle_words, min_containment, index_bytes)
+    found = [docs.select("doc_id", F.inline(matches)) for matches in searches]
     containment = F.col("shared_shingles") / F.col("item_shingles")
     return reduce(DataFrame.union, found).withColumn("containment", containment)
 
@@ -67,10 +60,24 @@ def drop_contaminated(
     benchmark: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_containment: float = MIN_CONTAINMENT,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
-    """The documents that contain no item, with all their columns. Rows without an id stay."""
-    leaks = find_contamination(docs, benchmark, shingle_words, min_containment)
-    return without_documents(docs, leaks)
+    """The rows whose ``text`` contains no item, with all their columns. Nothing is shuffled."""
+    for matches in _searches(benchmark, shingle_words, min_containment, index_bytes):
+        docs = docs.where(F.size(matches) == 0)
+    return docs
+
+
+def _searches(
+    benchmark: DataFrame, shingle_words: int, min_containment: float, index_bytes: int
+) -> Iterator[Column]:
+    """For each index, a column with those of its items that ``text`` contains."""
+    items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
+    indexes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / index_bytes)
+    for number in range(indexes):
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == number)
+        index = ContainmentIndex(share.collect(), shingle_words, min_containment)
+        yield map_texts("text", index.search, _MATCHES)
 
 
 class ContainmentIndex:

@@ -23,7 +23,6 @@ from xxhash import xxh64_intdigest
 
 from pricewatch.functions.nulls import known
 from pricewatch.llm.batches import map_texts
-from pricewatch.llm.selection import without_documents
 from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.graphs import connected_components
 from pricewatch.operators.joins import attach, attach_salted, broadcast_if_small
@@ -89,14 +88,15 @@ def drop_near_duplicates(
 
     If that row is itself repeated, one of the repeats stays. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius).groupBy("doc_id")
+    identified = docs.where(known("doc_id"))
+    groups = near_duplicate_groups(identified, shingle_words, radius).groupBy("doc_id")
     first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")
     surplus = materialize(groups.agg(first, F.count("*").alias("n")).where("NOT first OR n > 1"))
-    kept, repeated = without_documents(docs, surplus), surplus.where("first")
+    surplus = broadcast_if_small(surplus)
+    kept, repeated = attach(docs, surplus, ["doc_id"], "left_anti"), surplus.where("first")
     if repeated.isEmpty():
         return kept
-    repeats = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
-    return kept.unionByName(repeats.dropDuplicates(["doc_id"]))
+    return kept.union(attach(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:

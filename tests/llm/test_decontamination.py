@@ -52,7 +52,7 @@ def test_the_search_finds_exactly_what_comparing_all_pairs_finds(spark, document
 
 
 def test_an_item_at_the_end_of_a_very_long_text_removes_it(spark, documents):
-    docs = documents([*ODD_DOCUMENTS, (99, f"{prose(1, 100_000)} {ITEMS[0][1]}")])
+    docs = documents([*ODD_DOCUMENTS, (None, f"{prose(1, 100_000)} {ITEMS[0][1]}")])
     kept = drop_contaminated(docs, benchmark_of(spark, ITEMS))
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == rows_of(documents(ODD_DOCUMENTS), "doc_id")
