@@ -27,20 +27,15 @@ from pricewatch.storage.scratch import output_folder
 DECISION_THRESHOLD = 0.7
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, table))
-
-
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licenses that each document names, with the places where it does."""
-    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    scanned = scan_licenses(_table(spark, data_dir, "documents"))
     return scanned.withColumn("detections", F.to_json("detections"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the pages with each payload stored once, and describe them as they are read back."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = _table(spark, data_dir, "pages")
     manifest = write_archives(pages, f"{output_folder(spark, out_dir)}/warc")
     archived = resolve_revisits(read_archives(manifest))
     reconcile("archived pages", pages.count(), manifest.agg(F.sum("records")).first()[0] or 0)
@@ -49,13 +44,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each document with the benchmark items that it contains."""
-    docs = read_table(spark, data_dir, "documents")
-    return find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    docs = _table(spark, data_dir, "documents")
+    return find_contamination(docs, _table(spark, data_dir, "benchmark"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode each document and decode it again, and give the digests of the ids and the bytes."""
-    return tokenize(read_table(spark, data_dir, "documents"), rank_file).drop("token_ids")
+    return tokenize(_table(spark, data_dir, "documents"), rank_file).drop("token_ids")
 
 
 def tokenize(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -74,7 +69,7 @@ def tokenize(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's main language, and count its spans of one language."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    docs, held_out = _table(spark, data_dir, "documents"), in_fold(3, 1)
     identifier = fit_language_identifier(docs.where(~held_out))
     return docs.select("doc_id", identifier.identify("text").alias("found")).select(
         "doc_id",
@@ -87,26 +82,26 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its log10 probability under a trigram model of the corpus."""
-    return score_texts(read_table(spark, data_dir, "documents"), trains=~in_fold(7, 2))
+    return score_texts(_table(spark, data_dir, "documents"), trains=~in_fold(7, 2))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the id of its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the probability that it is of good quality."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
-    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    docs, held_out = _table(spark, data_dir, "documents"), in_fold(4, 2)
+    labels = _table(spark, data_dir, "labels").where(~held_out)
     return _decisions(docs, held_out, fit_quality_classifier(docs, labels).score("text"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the probability that it is toxic."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
-    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    docs, held_out = _table(spark, data_dir, "documents"), in_fold(3, 1)
+    labels = _table(spark, data_dir, "labels").where(~held_out)
     return _decisions(docs, held_out, fit_toxicity_model(docs, labels).score("text"))
 
 
@@ -114,11 +109,15 @@ def nearest_embeddings(
     spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100, scale: int = 1024
 ) -> DataFrame:
     """Find the ``k`` highest inner products for each vector whose id ``query_every`` divides."""
-    embeddings = read_table(spark, data_dir, "embeddings")
+    embeddings = _table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize("embedding", scale).alias("vector"))
     return top_k_join(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def _decisions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))

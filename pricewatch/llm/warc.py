@@ -104,7 +104,8 @@ def write_archives(
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the smallest id is a
     response and the others are revisits of it. Null HTML is an empty payload, a page without a URL
     gets ``about:blank``, and one without an id is always a response. A repeated row gives a
-    repeated record. The capture time defaults to now.
+    repeated record. The capture time defaults to now. The dictionary, which affects only the size
+    of the archives, is trained on the opening bytes of 1,000 pages.
 
     The manifest lists each ``archive`` with its ``records``. An archive appears under its name only
     once it is whole, and a task that runs again writes the same names.

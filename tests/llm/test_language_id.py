@@ -5,7 +5,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from pricewatch.llm.jobs import language_predictions, read_table
+from pricewatch.llm.jobs import language_predictions
 from pricewatch.llm.language_id import fit_language_identifier, viterbi
 from tests.llm.corpus import ODD_DOCUMENTS, SYLLABLES, frame_of, prose
 from tests.support import rows_of
@@ -78,6 +78,6 @@ def test_without_labels_nothing_is_predicted_and_no_prose_rejected(documents):
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
-    truth = read_table(spark, sample_dir, "documents").select("doc_id", "lang")
+    truth = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "lang")
     held_out = language_predictions(spark, sample_dir).where("held_out").join(truth, "doc_id")
     assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.99

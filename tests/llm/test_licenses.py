@@ -5,10 +5,13 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
+from pricewatch.catalog import jobs_of
+from pricewatch.cli import main
+from pricewatch.llm import jobs
 from pricewatch.llm.license_rules import MAX_RULE_WORDS, RULES, parse_rules
 from pricewatch.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_DOCUMENTS
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, stored_rows
 
 BASE = {
     "gnu general public license": "gpl",
@@ -91,3 +94,9 @@ def test_a_rule_without_a_keyword_is_refused():
 def test_the_scan_uses_neither_python_nor_a_shuffle(odd_documents, documents):
     assert not re.search("Python|Exchange", plan_of(scan_licenses(odd_documents)))
     assert scan_licenses(documents([])).collect() == []
+
+
+def test_the_scan_runs_from_the_command_line(documents, tmp_path, out):
+    documents([(1, "MIT License")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["license_scan", "--data", str(tmp_path), "--out", str(out)], jobs_of(jobs))
+    assert [row["labels"] for row in stored_rows(out / "license_scan")] == ["mit"]

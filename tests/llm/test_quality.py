@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pricewatch.llm.jobs import quality_scores, read_table
+from pricewatch.llm.jobs import quality_scores
 from pricewatch.llm.quality import fit_quality_classifier
 from pricewatch.llm.training import calibrate, labelled_sample
 from tests.llm.corpus import ODD_DOCUMENTS, prose
@@ -66,10 +66,11 @@ def test_calibration_recovers_a_known_curve(spark):
 
 def test_held_out_documents_are_classified_without_their_labels(spark, sample_dir, tmp_path):
     scored = quality_scores(spark, sample_dir).cache()
-    labels = read_table(spark, sample_dir, "labels").join(scored, "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").join(scored, "doc_id")
     assert labels.where("held_out").selectExpr("avg(int(predicted = quality))").first()[0] > 0.93
 
-    read_table(spark, sample_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     flipped = labels.selectExpr("doc_id", "IF(held_out, 1 - quality, quality) AS quality")
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     assert rows_of(quality_scores(spark, str(tmp_path))) == rows_of(scored)

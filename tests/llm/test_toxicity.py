@@ -2,7 +2,7 @@
 
 import pytest
 
-from pricewatch.llm.jobs import read_table, toxicity_scores
+from pricewatch.llm.jobs import toxicity_scores
 from pricewatch.llm.toxic_lexicon import EXCEPTION_PHRASES, SEED_TERMS, Lexicon
 from pricewatch.llm.toxicity import fit_toxicity_model
 from tests.llm.corpus import ODD_DOCUMENTS, prose
@@ -74,7 +74,7 @@ def test_without_labels_the_seed_terms_still_work(spark, documents):
 
 
 def test_held_out_documents_are_classified(spark, sample_dir):
-    labels = read_table(spark, sample_dir, "labels")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     held_out = toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
     flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
     assert flagged[0] < 0.02
