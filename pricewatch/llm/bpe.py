@@ -23,7 +23,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pricewatch.llm.batches import BATCH_BYTES, map_texts, offsets_of, reuse_memory, runs
+from pricewatch.llm.batches import (
+    BATCH_BYTES,
+    map_texts,
+    offsets_of,
+    reuse_memory,
+    runs,
+    struct_array,
+)
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -68,6 +75,8 @@ class ByteBpe:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self.splitter = regex.compile(split_pattern)
         self.processor = SentencePieceProcessor(model_proto=serialize_model(tokens), num_threads=1)
+        pieces = self.processor.id_to_piece(list(range(len(tokens))))
+        self.bytes_of_id = pa.array([_as_bytes(piece) for piece in pieces], pa.binary())
 
     @classmethod
     def from_rank_file(cls, path: str | None = None, split_pattern: str = SPLIT_PATTERN):
@@ -89,14 +98,32 @@ class ByteBpe:
 
         def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reuse_memory()
-            pieces = self.processor.id_to_piece(list(range(self.processor.unk_id())))
-            tokens = pa.array([_as_bytes(piece) for piece in pieces], pa.binary())
             for lists in columns:
                 for rows in runs(lists.value_lengths().fill_null(0).to_numpy(), BATCH_BYTES):
-                    yield _joined_tokens(lists[rows], tokens)
+                    yield self._decode_batch(lists[rows])
 
         return F.arrow_udf(apply, "binary")(token_ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids`` and the bytes ``decoded`` from them.
+
+        It takes one Python worker per task, where ``decode`` of ``encode`` would take two.
+        """
+
+        def both_ways(texts: list[bytes]) -> pa.Array:
+            token_ids = self._encode_batch(texts)
+            return struct_array(token_ids=token_ids, decoded=self._decode_batch(token_ids))
+
+        returns = "token_ids array<int>, decoded binary"
+        return map_texts(text, both_ways, returns, _ENCODING_BATCH_BYTES)
+
+    def _decode_batch(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        of_no_token = (ids < 0) | (ids >= len(self.bytes_of_id))
+        found = self.bytes_of_id.take(pa.array(ids, mask=of_no_token))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=lists.is_null()), b"")
+
     def _encode_batch(self, texts: list[bytes]) -> pa.Array:
         """Encode each distinct pre-token of the batch once, and lay the ids out text by text."""
         pre_tokens = pa.array(map(self._split, texts), pa.list_(pa.binary()), size=len(texts))
@@ -136,13 +163,6 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
     return b"".join(_message({_PIECES: piece}) for piece in vocabulary) + _message(specs)
 
 
-def _joined_tokens(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.Array:
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    found = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=lists.is_null()), b"")
-
-
 def _as_letters(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _LETTER_OF_BYTE)[0]
 

@@ -55,14 +55,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
 
 def tokenize(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids``."""
-    tokenizer = ByteBpe.from_rank_file(rank_file)
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("token_ids"))
+    both_ways = ByteBpe.from_rank_file(rank_file).round_trip("text")
+    encoded = docs.select("doc_id", both_ways.alias("both")).select("doc_id", "both.*")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
