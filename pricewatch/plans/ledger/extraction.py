@@ -1,5 +1,7 @@
 """Turning printed general ledgers, whose entries span lines and pages, into a typed table."""
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from pricewatch.sinks.reports import ROWS_PER_FILE, part_manifest, report_parts
 from pricewatch.sinks.workbooks import publish_workbooks, table_workbooks
 from pricewatch.sources.tables import Tables
 from pricewatch.sources.text_files import scan_text_lines
-from pricewatch.storage.drop_folder import DropFolder
+from pricewatch.storage.drop_folder import DropFolder, stored_name
 from pricewatch.storage.parquet import save_table
 from pricewatch.storage.scratch import output_folder, scratch_folder
 
@@ -42,8 +44,10 @@ LEDGER_HEADINGS = {
 def ledger_text_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the delivered Latin-1 files into a folder and store their lines, numbered in order."""
     folder = DropFolder(spark, scratch_folder(spark, "ledger-files"))
-    folder.place(Tables(spark, data_dir).read("ledger_files"))
-    lines = folder.with_delivered_names(scan_text_lines(spark, folder.path))
+    files = Tables(spark, data_dir).read("ledger_files")
+    folder.place(files)
+    marked = files.where(F.startswith("file_bytes", F.lit(BOM_UTF8))).select(stored_name())
+    lines = folder.with_delivered_names(scan_text_lines(spark, folder.path, marked=marked))
     return save_table(lines, f"{output_folder(spark, out_dir)}/scanned_ledger_lines")
 
 

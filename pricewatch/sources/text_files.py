@@ -25,6 +25,7 @@ def scan_text_lines(
     charset: str = LATIN_1,
     only: list[str] | None = None,
     staging: str | None = None,
+    marked: DataFrame | None = None,
 ) -> DataFrame:
     """(``file_name``, ``line_no``, ``line``) for each line; CRLF, LF and CR all end a line.
 
@@ -32,14 +33,16 @@ def scan_text_lines(
     those in ``staging``, by default a new scratch folder.
 
     Spark's line reader swallows the bytes EF BB BF at the start of a file, although they are text
-    in a single-byte charset. So each file's first bytes are looked at, and put back if need be.
+    in a single-byte charset. So each file's first bytes are looked at, and put back if need be. A
+    caller that knows the ``file_name`` of each file so ``marked`` can spare that look.
     """
     staging = staging or scratch_folder(spark, "lines")
     wanted = F.lit(True) if only is None else _is_one_of(only)
     splits = read_splits(spark.read, folder, charset).where(wanted).drop("path")
     lines = number_lines(splits, f"{staging}/lines")
-    files = list_files(spark.read, folder).where(wanted)
-    marked = save_table(files.where(_starts_with(BOM_UTF8, "path")), f"{staging}/marked")
+    if marked is None:
+        files = list_files(spark.read, folder).where(wanted)
+        marked = save_table(files.where(_starts_with(BOM_UTF8, "path")), f"{staging}/marked")
     if marked.isEmpty():
         return lines
     swallowed = marked.select(

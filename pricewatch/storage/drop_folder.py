@@ -1,6 +1,6 @@
 """A folder into which delivered files are unpacked, whatever their names are like."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators.evaluation import spread_by
@@ -9,6 +9,11 @@ from pricewatch.sinks.files import write_files
 from pricewatch.storage.versions import VersionedTable
 
 
+def stored_name() -> Column:
+    """The name that a delivered ``file_name`` has in a drop folder."""
+    return F.sha2("file_name", 256).alias("file_name")
+
+
 class DropFolder:
     """Files stored under the digest of their name, with a table of the names beside them.
 
@@ -24,13 +29,13 @@ class DropFolder:
         """Store the ``file_bytes`` of each ``file_name`` that has not been placed before."""
         if self._names.versions():
             files = files.join(self._placed(), "file_name", "left_anti")
-        named = spread_by(files, "file_name").withColumn("file_name", F.sha2("file_name", 256))
+        named = spread_by(files, "file_name").withColumn("file_name", stored_name())
         write_files(named, self.path)
         self._names.publish(files.select("file_name"))
 
     def with_delivered_names(self, rows: DataFrame) -> DataFrame:
         """Turn the ``file_name`` of rows read from here back; any other file keeps its own."""
-        names = self._placed().selectExpr("sha2(file_name, 256) AS file_name", "file_name AS given")
+        names = self._placed().select(stored_name(), F.col("file_name").alias("given"))
         named = attach(rows, names, ["file_name"])
         return named.withColumn("file_name", F.coalesce("given", "file_name")).drop("given")
 
