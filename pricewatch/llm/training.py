@@ -27,7 +27,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
 
     The choice follows a hash of the id, so it is fair and repeatable. Copies and near copies are
     thinned to about one, or else a much copied text would pass for a whole class. Rows without an
-    id, a text or a label are left out, and a document with several labels takes the highest.
+    id, a text or a label are left out, and a document with several labels takes the highest. Of
+    several rows with one id, that whose text has the smallest hash stands for all.
     """
     chosen = (
         labels.where(known("doc_id") & F.col(label).isin(0, 1))
@@ -37,11 +38,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         .limit(rows)
     )
     sample = docs.select("doc_id", "text").where(known("text")).join(F.broadcast(chosen), "doc_id")
-    keyed = materialize(sample.withColumn("keys", map_texts("text", _min_hashes, "array<long>")))
-    firsts = keyed.select("doc_id", F.posexplode("keys")).groupBy("pos", "col")
-    wins = firsts.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
-    originals = wins.where(F.col("count") >= _COPY_KEYS)
-    return keyed.drop("keys").join(F.broadcast(originals), "doc_id", "left_semi")
+    mark = F.struct(
+        F.xxhash64("text").alias("digest"),
+        F.monotonically_increasing_id().alias("row"),
+        map_texts("text", _min_hashes, "array<long>").alias("keys"),
+    )
+    marked = materialize(sample.withColumn("mark", mark))
+    one_each = marked.groupBy("doc_id").agg(F.min("mark").alias("mark"))
+    firsts = one_each.select("doc_id", "mark.row", F.posexplode("mark.keys")).groupBy("pos", "col")
+    wins = firsts.agg(F.min_by("row", "doc_id").alias("row")).groupBy("row").count()
+    # One row for each chosen id at most.
+    originals = F.broadcast(materialize(wins.where(F.col("count") >= _COPY_KEYS)))
+    return marked.join(originals, F.col("mark.row") == F.col("row"), "left_semi").drop("mark")
 
 
 def _min_hashes(texts: list[bytes]) -> pa.Array:

@@ -56,6 +56,14 @@ def test_a_sample_is_bounded_and_thins_out_near_copies(spark, documents):
     assert labelled_sample(docs, labels.where("doc_id < 50"), "quality", 10).count() == 10
 
 
+def test_a_much_repeated_id_is_one_row_of_a_sample(spark, documents):
+    rows = [*((1, prose(n % 100)) for n in range(300)), (2, prose(-1)), (2, prose(-1))]
+    labels = labels_of(spark, [(1, 1), (2, 0)])
+    sample = labelled_sample(documents(rows), labels, "quality", 2)
+    assert rows_of(sample, "doc_id", "label") == [(1, 1), (2, 0)]
+    assert rows_of(labelled_sample(documents(rows[::-1]), labels, "quality", 2)) == rows_of(sample)
+
+
 def test_calibration_recovers_a_known_curve(spark):
     draw = random.Random(8)
     measures = [draw.uniform(-1, 1) for _ in range(5000)]
