@@ -7,12 +7,12 @@ are skipped, since flipping a bit changes the count by one.
 
 Tiles alone would still meet a fixed share of all pairs. But fingerprints within radius r agree on
 at least one of r + 1 bands of bits, so only those that a band deals into the same cell are tiled
-together. No link is lost, and the work grows in proportion to the corpus.
+together. No link is lost. At radius 2 the work grows in proportion to the corpus up to some ten
+billion distinct fingerprints; beyond that each value of a band fills more than one cell.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pricewatch.functions.nulls import known
-from pricewatch.llm.batches import map_texts
+from pricewatch.llm.batches import map_texts, struct_array
 from pricewatch.operators.evaluation import spread_by
 from pricewatch.operators.graphs import connected_components
 from pricewatch.operators.joins import attach, attach_salted, broadcast_if_small
@@ -34,6 +34,8 @@ CELL_ROWS = 8192
 
 _SEED = 42
 _TILE_ROWS = 256
+# A node of the graph is a distinct fingerprint, ordered by the smallest id that bears it.
+_NODE = "struct<doc_id: long, fingerprint: long>"
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -59,10 +61,10 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the
     smallest id that links lead to. Null and blank texts form a group like any other. A repeated
-    row gives a repeated result. A row without an id joins no group, and its component is null.
+    row gives a repeated result, and rows are not linked by merely sharing an id. A row without an
+    id joins no group, and its component is null.
     """
-    prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    return group_fingerprints(materialize(prints), radius)
+    return group_fingerprints(_stored_fingerprints(docs, shingle_words), radius)
 
 
 def group_fingerprints(
@@ -72,13 +74,8 @@ def group_fingerprints(
 
     A task compares about ``cell_rows`` fingerprints with as many others, however they cluster.
     """
-    copies = prints.where(known("doc_id")).groupBy("fingerprint")
-    distinct = materialize(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    roots = connected_components(_links(distinct, radius, cell_rows))
-    grouped = distinct.join(roots, "node", "left")
-    component = F.when(known("doc_id"), F.coalesce("root", "node")).alias("component_id")
-    joined = attach_salted(prints, grouped, ["fingerprint"], "copies")
-    return joined.select("doc_id", "fingerprint", component)
+    component = F.when(known("doc_id"), F.col("root.doc_id")).alias("component_id")
+    return _with_roots(prints, radius, cell_rows).select("doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(
@@ -86,17 +83,40 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    If that row is itself repeated, one of the repeats stays. Rows without an id all stay.
+    If several rows of a group have that id, one of them stays. Rows that share an id but lie in
+    different groups are judged apart. Rows without an id all stay.
     """
-    identified = docs.where(known("doc_id"))
-    groups = near_duplicate_groups(identified, shingle_words, radius).groupBy("doc_id")
-    first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")
-    surplus = materialize(groups.agg(first, F.count("*").alias("n")).where("NOT first OR n > 1"))
-    surplus = broadcast_if_small(surplus)
+    prints = _stored_fingerprints(docs.where(known("doc_id")), shingle_words)
+    is_root = F.expr("doc_id = root.doc_id AND fingerprint = root.fingerprint")
+    rooted = _with_roots(prints, radius, CELL_ROWS)
+    by_id = rooted.groupBy("doc_id").agg(F.bool_or(is_root).alias("first"), F.count("*").alias("n"))
+    surplus = broadcast_if_small(materialize(by_id.where("NOT first OR n > 1")))
     kept, repeated = attach(docs, surplus, ["doc_id"], "left_anti"), surplus.where("first")
     if repeated.isEmpty():
         return kept
-    return kept.union(attach(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+    # An id does not tell these rows apart, so their fingerprints are taken once more.
+    keys = ["doc_id", "fingerprint"]
+    contested = attach(docs, repeated, ["doc_id"], "left_semi").select(
+        "doc_id", fingerprint("text", shingle_words).alias(keys[1]), F.struct("*").alias("row")
+    )
+    winners = attach(contested, rooted.where(is_root).select(keys).distinct(), keys, "left_semi")
+    return kept.union(winners.dropDuplicates(keys).select("row.*"))
+
+
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
+    return materialize(prints)
+
+
+def _with_roots(prints: DataFrame, radius: int, cell_rows: int) -> DataFrame:
+    """Add the ``root`` of each fingerprint: the smallest node of its group."""
+    copies = prints.where(known("doc_id")).groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.expr("bigint(min(doc_id)) doc_id"), F.expr("count(*) n")))
+    roots = connected_components(_links(distinct, radius, cell_rows))
+    nodes = distinct.withColumn("node", F.struct("doc_id", "fingerprint"))
+    root = F.coalesce("root", "node").alias("root")
+    grouped = nodes.join(roots, "node", "left").select("fingerprint", "n", root)
+    return attach_salted(prints, grouped, ["fingerprint"], "n").drop("n")
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
@@ -118,7 +138,7 @@ def _links(distinct: DataFrame, radius: int, cell_rows: int) -> DataFrame:
         F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(cells)) + band * cells
         for band, mask in enumerate(_band_masks(radius + 1))
     ]
-    dealt = distinct.select("node", "fingerprint", F.explode(F.array(*cell_of_band)).alias("cell"))
+    dealt = distinct.withColumn("cell", F.explode(F.array(*cell_of_band)))
     sizes = dealt.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("parts"))
     crowded = broadcast_if_small(materialize(sizes.where("parts > 1")))
     # A crowded cell is cut into parts, and each pair of parts meets in a task of its own.
@@ -130,7 +150,7 @@ def _links(distinct: DataFrame, radius: int, cell_rows: int) -> DataFrame:
         "least(part, other) * parts + greatest(part, other) AS meeting",
         "part <= other AS on_left",
         "part >= other AS on_right",
-        "node",
+        "doc_id",
         "fingerprint",
     )
 
@@ -138,7 +158,7 @@ def _links(distinct: DataFrame, radius: int, cell_rows: int) -> DataFrame:
         return _spanning_links(meeting, radius)
 
     meetings = spread_by(paired, "cell", "meeting").groupBy("cell", "meeting")
-    return meetings.applyInArrow(compare, "node long, other long")
+    return meetings.applyInArrow(compare, f"node {_NODE}, other {_NODE}")
 
 
 def _band_masks(bands: int) -> list[int]:
@@ -149,14 +169,14 @@ def _band_masks(bands: int) -> list[int]:
 
 def _spanning_links(meeting: pa.Table, radius: int) -> pa.Table:
     """Link each fingerprint to one member of its local group: fewer rows out than came in."""
-    nodes, prints = meeting["node"].to_numpy(), meeting["fingerprint"].to_numpy().view(np.uint64)
+    prints = meeting["fingerprint"].to_numpy()
+    nodes = struct_array(doc_id=meeting["doc_id"].to_numpy(), fingerprint=prints)
     left, right = (np.flatnonzero(meeting[side].to_numpy()) for side in ("on_left", "on_right"))
     leaders = np.arange(len(nodes))
-    for ends in _close_pairs(prints, left, right, radius):
+    for ends in _close_pairs(prints.view(np.uint64), left, right, radius):
         leaders = _merged(leaders, *ends)
     led = leaders != np.arange(len(nodes))
-    as_long = partial(pa.array, type=pa.int64())
-    return pa.table({"node": as_long(nodes[led]), "other": as_long(nodes[leaders[led]])})
+    return pa.table({"node": nodes.filter(led), "other": nodes.take(leaders[led])})
 
 
 def _close_pairs(

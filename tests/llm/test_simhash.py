@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from pricewatch.llm.jobs import simhash_groups
-from pricewatch.llm.simhash import drop_near_duplicates, group_fingerprints
+from pricewatch.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from tests.llm.corpus import ODD_DOCUMENTS, ascii_words, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -61,3 +61,25 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_documents, documen
     assert kept.columns == odd_documents.columns
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, -9, 1, 4, 5, 6, 11, 2**62]
     assert drop_near_duplicates(documents([])).collect() == []
+
+
+def texts_that_share_ids():
+    """Id 5 bears a near copy of document 1 and two texts of its own; id 6 bears two copies."""
+    original = prose(1, 900)
+    edits = (f"{original} {prose(n, 5)}" for n in range(100))
+    near = next(text for text in edits if (simhash(text) ^ simhash(original)).bit_count() in (1, 2))
+    originals = [(1, original), (5, prose(2)), (5, prose(3))]
+    return originals, [(5, near), (5, prose(3)), (6, original), (6, prose(2))]
+
+
+def test_a_shared_id_is_no_link(documents):
+    originals, copies = texts_that_share_ids()
+    groups = near_duplicate_groups(documents(copies + originals))
+    expected = [(1, 1), (5, 1), (5, 5), (5, 5), (5, 5), (6, 1), (6, 5)]
+    assert rows_of(groups, "doc_id", "component_id") == expected
+
+
+def test_no_group_is_lost_to_a_shared_id(documents):
+    originals, copies = texts_that_share_ids()
+    kept = drop_near_duplicates(documents(copies + originals))
+    assert rows_of(kept, "doc_id", "text") == sorted(originals)
