@@ -31,6 +31,7 @@ from pricewatch.storage.folders import full_uri, make_folder
 from pricewatch.storage.scratch import materialize
 
 ARCHIVE_BYTES = 128 << 20
+SPLIT_BYTES = 256 << 20
 PAGE_ID_FIELD = "page-id"
 
 _SUFFIX = ".warc.zst"
@@ -70,7 +71,9 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archives(
-    archives: DataFrame, max_record_bytes: int = warc_format.MAX_RECORD_BYTES
+    archives: DataFrame,
+    max_record_bytes: int = warc_format.MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """One row for each record of the files that the ``archive`` column names.
 
@@ -79,17 +82,26 @@ def read_archives(
     mandatory fields, length and digests are validated. A damaged record, or one of more than
     ``max_record_bytes``, has an ``error`` in place of its payload and stops no other. An empty
     file and a null address give no rows, and a file that is named twice is read once.
+
+    A file larger than ``split_bytes`` is cut between frames and decoded by several tasks.
     """
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["archive"].to_pylist()):
+            with _open(uri) as file:
+                starts, stops = zip(*warc_format.ArchiveReader(file).splits(split_bytes))
+            yield pa.record_batch({"archive": [uri] * len(starts), "start": starts, "stop": stops})
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uris = (uri for batch in batches for uri in batch["archive"].to_pylist())
-        rows = (row for uri in uris for row in _read_archive(uri, max_record_bytes))
+        splits = (split.values() for batch in batches for split in batch.to_pylist())
+        rows = (row for split in splits for row in _read_split(*split, max_record_bytes))
         for run in _sized_runs(rows, BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(list(run), _RECORDS)
 
     files = archives.select("archive").where(known("archive")).distinct()
-    dealt = files.repartition(shuffle_partitions(files))
-    return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
+    tasks = shuffle_partitions(files)
+    ranges = files.repartition(tasks).mapInArrow(cut, "archive string, start long, stop long")
+    return ranges.repartition(tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def write_archives(
@@ -227,11 +239,12 @@ def _write_archive(uri: str, dictionary: bytes, frames: Iterable[bytes]) -> int:
     return written
 
 
-def _read_archive(uri: str, max_record_bytes: int) -> Iterator[tuple[int, dict]]:
-    """The rows of one archive, each with its size."""
-    file_system, path = _locate(uri)
-    with file_system.open_input_file(path) as file:
-        for frame in warc_format.ArchiveReader(file, max_record_bytes).frames():
+def _read_split(
+    uri: str, start: int, stop: int, max_record_bytes: int
+) -> Iterator[tuple[int, dict]]:
+    """The rows of one range of an archive, each with its size."""
+    with _open(uri) as file:
+        for frame in warc_format.ArchiveReader(file, max_record_bytes).frames(start, stop):
             row = {"archive": uri, "offset": frame.offset, "length": frame.length}
             if frame.error:
                 yield len(uri), {**row, "error": frame.error}
@@ -241,6 +254,11 @@ def _read_archive(uri: str, max_record_bytes: int) -> Iterator[tuple[int, dict]]
             yield len(uri) + len(frame.content), {**row, **named, **record._asdict()}
 
 
+def _open(uri: str) -> pa.NativeFile:
+    file_system, path = _locate(uri)
+    return file_system.open_input_file(path)
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=punctuation)))
 

@@ -9,6 +9,8 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -19,6 +21,9 @@ _DICTIONARY_FRAME = 0x184D2A5D
 _SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
 _SKIPPABLE_HEADER_BYTES = 8
 _DICTIONARY_MAGIC = b"\x37\xa4\x30\xec"
+# Sizes and a block type of the Zstandard format (RFC 8878).
+_MAX_FRAME_HEADER_BYTES, _BLOCK_HEADER_BYTES, _CHECKSUM_BYTES = 18, 3, 4
+_RUN_LENGTH_BLOCK = 1
 _READ_BYTES = 1 << 20
 _FEED_BYTES = 1 << 12
 
@@ -108,15 +113,37 @@ class ArchiveReader:
     """Reads the frames of one archive through a small window, however large the file is."""
 
     def __init__(self, file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> None:
-        self._file = file
+        self._file, self._size = file, file.seek(0, 2)
         self._max_record_bytes = max_record_bytes
         self._window, self._window_start = b"", 0
         self._decompressor = zstandard.ZstdDecompressor()
 
-    def frames(self) -> Iterator[Frame]:
-        """Every frame but the skippable ones. After damage, reading goes on with the next frame."""
-        offset = 0
-        while header := self._read(offset, _SKIPPABLE_HEADER_BYTES):
+    def splits(self, split_bytes: int) -> list[tuple[int, int]]:
+        """Ranges of whole frames, of about ``split_bytes`` each, that cover the archive.
+
+        They are found by stepping from header to header, which decodes nothing. Searching for the
+        frames' magic number instead would be misled by a payload that is itself compressed.
+        """
+        starts, offset = [0], 0
+        while max(offset, starts[-1] + split_bytes) < self._size:
+            try:
+                end = self._step_over(offset)
+                if offset >= starts[-1] + split_bytes:
+                    starts.append(offset)
+            except (zstandard.ZstdError, EOFError):
+                end = self._next_frame(offset + 1)
+            offset = end
+        return list(pairwise([*starts, self._size]))
+
+    def frames(self, start: int = 0, stop: int | None = None) -> Iterator[Frame]:
+        """The frames that begin in a range, but for skippable ones. Damage costs only its frame."""
+        if start:
+            with suppress(zstandard.ZstdError, EOFError):
+                # This loads the dictionary. If that is damaged, the first range reports it.
+                self._step_over(0)
+        offset = start
+        while offset < (self._size if stop is None else stop):
+            header = self._read(offset, _SKIPPABLE_HEADER_BYTES)
             try:
                 if int.from_bytes(header[:4], "little") in _SKIPPABLE_FRAMES:
                     end = self._skip(offset, header)
@@ -130,11 +157,26 @@ class ArchiveReader:
                 yield Frame(offset, end - offset, None, error)
             offset = end
 
+    def _step_over(self, offset: int) -> int:
+        """The end of any frame, by the sizes of its blocks."""
+        header = self._read(offset, _MAX_FRAME_HEADER_BYTES)
+        if int.from_bytes(header[:4], "little") in _SKIPPABLE_FRAMES:
+            return self._skip(offset, header[:_SKIPPABLE_HEADER_BYTES])
+        has_checksum = zstandard.get_frame_parameters(header).has_checksum
+        offset, is_last = offset + zstandard.frame_header_size(header), False
+        while not is_last:
+            block = int.from_bytes(self._read(offset, _BLOCK_HEADER_BYTES), "little")
+            is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
+            offset += _BLOCK_HEADER_BYTES + (1 if kind == _RUN_LENGTH_BLOCK else size)
+            if offset > self._size:
+                raise EOFError
+        return offset + has_checksum * _CHECKSUM_BYTES
+
     def _skip(self, offset: int, header: bytes) -> int:
         """The end of a skippable frame. The dictionary is loaded on the way."""
         size = int.from_bytes(header[4:], "little")
         start = offset + _SKIPPABLE_HEADER_BYTES
-        if start + size > self._file.seek(0, 2):
+        if start + size > self._size:
             raise EOFError
         if offset == 0 and int.from_bytes(header[:4], "little") == _DICTIONARY_FRAME:
             dictionary = self._read(start, size)
