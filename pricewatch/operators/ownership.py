@@ -35,8 +35,15 @@ def fill_seller_group(rows: DataFrame, history: DataFrame) -> DataFrame:
 
     Any listing of the seller can supply the owner, so ``history`` has to be unfiltered, while
     ``rows`` can be any selection or summary of it.
+
+    A heavy seller is spread by its days. Rows without a seller or a day can match nothing, so each
+    task sends its own under a different stand-in day, and they never gather in one place.
     """
-    return attach(rows, owners_by_day(history), SELLER_DAY)
+    stand_in = F.date_from_unix_date(F.spark_partition_id())
+    join_day = F.when(known(*SELLER_DAY), F.col("snapshot_date")).otherwise(stand_in)
+    owners = owners_by_day(history).withColumnRenamed("snapshot_date", "_day")
+    dealt = rows.withColumn("_day", join_day)
+    return attach(dealt, owners, ["seller", "_day"], where=known("snapshot_date")).drop("_day")
 
 
 def latest_seller_group(snapshots: DataFrame) -> DataFrame:

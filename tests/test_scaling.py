@@ -84,6 +84,16 @@ def test_owners_of_a_heavy_seller_are_filled_by_many_tasks(lopsided):
     assert largest_share(filled.where("filled_group = 'A-B'")) < 0.15
 
 
+def test_sightings_without_seller_or_day_do_not_gather_in_one_task(lopsided):
+    sightings = lopsided.selectExpr(
+        "IF(id % 3 = 1, NULL, key) AS seller",
+        "IF(id % 3 = 2 OR id = 0, date_from_unix_date(int(id % 16)), NULL) AS snapshot_date",
+        "'A-B' AS seller_group",
+    )
+    filled = fill_seller_group(sightings, sightings)
+    assert largest_share(filled.where("isnull(filled_group) = isnull(snapshot_date)")) < 0.2
+
+
 def test_a_long_ledger_file_is_assembled_by_many_tasks(lopsided):
     lines = lopsided.selectExpr(
         "'only.txt' AS file_name",
