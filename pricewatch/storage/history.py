@@ -71,12 +71,15 @@ class StoredHistory:
         whichever job has changed a day since, and wherever it stopped.
         """
         rows = self.read()
-        stamp = _stamp_of_day(rows.inputFiles())
+        stamps = _stamps_by_day(rows.inputFiles())
+        day = F.coalesce(F.col("snapshot_date").cast("string"), F.lit(_NO_DAY))
         kept = VersionedTable(self.spark, f"{self._log}/figures", _FIGURES)
-        valid = kept.read().where(F.col("stamp") == stamp)
-        changed = rows.where(~stamp.isin([row.stamp for row in valid.select("stamp").collect()]))
-        fresh = day_figures(changed).withColumn("stamp", stamp)
-        return kept.publish(valid.unionByName(fresh)).drop("stamp")
+        earlier = kept.read()
+        noted = earlier.select(day, "stamp").collect() if kept.versions() else []
+        unchanged = day.isin([name for name, stamp in noted if stamps.get(name) == stamp])
+        stamp = F.str_to_map(F.lit(",".join(map(":".join, stamps.items()))))[day]
+        fresh = day_figures(rows.where(~unchanged)).withColumn("stamp", stamp)
+        return kept.publish(earlier.where(unchanged).unionByName(fresh)).drop("stamp")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files; existing files are not touched."""
@@ -116,9 +119,7 @@ def _stored_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*SNAPSHOT_COLUMNS, *(name for name in PROVENANCE if name in rows.columns))
 
 
-def _stamp_of_day(files: Iterable[str]) -> Column:
-    """A digest of the names of the files of a row's day; Spark never uses such a name twice."""
+def _stamps_by_day(files: Iterable[str]) -> dict[str, str]:
+    """A digest of the names of the files of each day; Spark never uses such a name twice."""
     by_day = groupby(sorted(files), lambda file: file.split("/")[-2].removeprefix("snapshot_date="))
-    stamps = [f"{day}:{hashlib.md5(''.join(own).encode()).hexdigest()}" for day, own in by_day]
-    day = F.coalesce(F.col("snapshot_date").cast("string"), F.lit(_NO_DAY))
-    return F.str_to_map(F.lit(",".join(stamps)))[day]
+    return {day: hashlib.md5("".join(own).encode()).hexdigest() for day, own in by_day}
