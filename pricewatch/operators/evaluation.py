@@ -1,11 +1,15 @@
 """Control over how often, and by how many tasks, costly work is done."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# This many whole sightings take about 150 MB to sort or to group.
+ROWS_PER_TASK = 400_000
+
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """The same rows, with the named columns computed only once per row.
@@ -39,3 +43,38 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def small_tasks(table: DataFrame) -> Iterator[None]:
+    """Give the scans and shuffles that a block runs a task for each ``ROWS_PER_TASK`` of ``table``.
+
+    Spark sizes tasks by compressed bytes, and sightings are over ten times as large in memory. A
+    task of the usual size would have to sort or group millions of them.
+    """
+    spark = table.sparkSession
+    needed = math.ceil(table.count() / ROWS_PER_TASK)
+    cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(table)
+    settings = {
+        "spark.sql.files.minPartitionNum": max(needed, cores),
+        "spark.sql.shuffle.partitions": max(needed, partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings if needed > min(cores, partitions) else {}):
+        yield

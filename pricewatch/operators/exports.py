@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricewatch.functions.dates import parse_day_first
 from pricewatch.functions.nulls import known
 from pricewatch.functions.text import is_blank
-from pricewatch.operators.joins import attach, flag_matches
+from pricewatch.operators.joins import attach, attach_by_day, flag_matches
 from pricewatch.operators.ordering import first_rows
 from pricewatch.operators.streaks import LISTING_DAY
 from pricewatch.sources.schemas import EXPORTS, FEED_NAMES, PROVENANCE, SNAPSHOT_COLUMNS, SNAPSHOTS
@@ -71,7 +71,7 @@ def drop_superseded(winners: DataFrame, stored: DataFrame) -> DataFrame:
 
 def overlay_sightings(history: DataFrame, winners: DataFrame) -> DataFrame:
     """The history with each winner in place of all rows of its listing and day."""
-    kept = attach(history, winners.select(LISTING_DAY), LISTING_DAY, "left_anti")
+    kept = attach_by_day(history, winners.select(LISTING_DAY), LISTING_DAY, "left_anti")
     return kept.unionByName(winners.select(history.columns))
 
 

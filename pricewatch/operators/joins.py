@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,26 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def attach_by_day(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``attach`` for a long history and a stored lookup; ``keys`` include ``snapshot_date``.
+
+    The days on which the lookup has the fewest rows are broadcast, as many as fit the limit. Only
+    the remaining days of the history are shuffled, so a few late rows never move a whole day.
+    """
+    day = F.expr("coalesce(string(unix_date(snapshot_date)), 'undated')")
+    # One row per calendar day.
+    sizes = sorted((size, name) for name, size in lookup.groupBy(day).count().collect())
+    totals = accumulate(size for size, _ in sizes)
+    fitting = sum(total <= MAX_BROADCAST_ROWS for total in totals)
+    if fitting == len(sizes):
+        return attach(rows, F.broadcast(lookup), keys, how)
+    busy = day.isin([name for _, name in sizes[fitting:]])
+    in_place = attach(rows.where(~busy), F.broadcast(lookup.where(~busy)), keys, how)
+    return in_place.unionByName(attach(rows.where(busy), lookup.where(busy), keys, how))
+
+
 def attach_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "left"
 ) -> DataFrame:

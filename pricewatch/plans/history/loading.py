@@ -18,7 +18,7 @@ from pricewatch.operators.exports import (
     validate_exports,
 )
 from pricewatch.operators.filters import distinct_days, keep_restricted
-from pricewatch.operators.joins import attach
+from pricewatch.operators.joins import attach, attach_by_day
 from pricewatch.operators.streaks import LISTING_DAY
 from pricewatch.sinks.quarantine import quarantine_exports
 from pricewatch.sources.schemas import SNAPSHOT_COLUMNS
@@ -80,7 +80,7 @@ def export_history_upsert(
     history.rewrite_days(overlay_sightings(history.read_days(distinct_days(winners)), winners))
 
     actions = winners.select(*LISTING_DAY, "merge_action")
-    return attach(history.read(), actions, LISTING_DAY).fillna({"merge_action": "kept"})
+    return attach_by_day(history.read(), actions, LISTING_DAY).fillna({"merge_action": "kept"})
 
 
 def restricted_feed_sync(

@@ -12,7 +12,7 @@ from pricewatch.functions.amounts import MONEY_TOTAL
 from pricewatch.functions.dates import parse_day_first
 from pricewatch.sources.schemas import PROVENANCE, SNAPSHOT_COLUMNS, SNAPSHOTS_BY_DAY
 from pricewatch.storage.folders import exists, matching_paths, run_once
-from pricewatch.storage.parquet import day_writer, replacing, replacing_partitions
+from pricewatch.storage.parquet import copy_by_day, day_writer, replacing, replacing_partitions
 from pricewatch.storage.versions import VersionedTable
 
 _FIGURES = (
@@ -34,7 +34,7 @@ def day_figures(history: DataFrame, *further: Column) -> DataFrame:
 
 def ingest_snapshot(rows: DataFrame, path: str) -> None:
     """Store ``rows`` in a history kept by day. They replace their days and touch no other."""
-    replacing_partitions(day_writer(_stored_columns(rows))).parquet(path)
+    copy_by_day(_stored_columns(rows), path, replacing_partitions)
 
 
 class StoredHistory:
@@ -107,7 +107,7 @@ class StoredHistory:
         typed = text_dated.withColumns(
             {"snapshot_date": day, "unread_date": F.when(day.isNull(), F.col("snapshot_date"))}
         )
-        replacing(day_writer(typed)).parquet(self.path)
+        copy_by_day(typed, self.path, replacing)
 
     def _apply_staged(self) -> None:
         if staged := self._staged.versions():

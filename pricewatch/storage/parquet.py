@@ -1,8 +1,14 @@
 """Writing a table and reading it back, so that later steps work from what was really stored."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from pricewatch.operators.evaluation import small_tasks
+
+MIN_ROWS_PER_FILE = 10_000
 
 
 def dated_folder(path: str, as_of: date) -> str:
@@ -43,6 +49,23 @@ def day_writer(rows: DataFrame, *subfolders: str) -> DataFrameWriter:
     return rows.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date", *subfolders)
 
 
+def copy_by_day(
+    rows: DataFrame, path: str, mode: Callable[[DataFrameWriter], DataFrameWriter]
+) -> None:
+    """Store rows that are cheap to read again by ``snapshot_date``, with no shuffle if it can be.
+
+    Each task writes the days that it has read. Only if that would give many small files are the
+    rows of a day brought together first.
+    """
+    with small_tasks(rows):
+        files = rows.groupBy(F.spark_partition_id(), "snapshot_date").count()
+        surplus = (F.count("*") - 1 - F.sum("count") / MIN_ROWS_PER_FILE).alias("surplus")
+        days = files.groupBy("snapshot_date").agg(surplus)
+        scattered = days.agg(F.sum("surplus") > 0).first()[0]
+        writer = day_writer(rows) if scattered else rows.write.partitionBy("snapshot_date")
+        mode(writer).parquet(path)
+
+
 def read_like(template: DataFrame, *paths: str) -> DataFrame:
     """Read Parquet with the columns of ``template``; a folder without files is an empty table."""
     stored = template.sparkSession.read.schema(template.schema).parquet(*paths)
