@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions.nulls import is_true, known
-from pricewatch.operators.joins import attach, attach_salted
+from pricewatch.operators.joins import attach_salted
+from pricewatch.operators.weeks import attach_daily, daily_figures, week_number
 
 SELLER_DAY = ["seller", "snapshot_date"]
 
@@ -33,17 +34,14 @@ def owners_by_day(snapshots: DataFrame) -> DataFrame:
 def fill_seller_group(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``filled_group`` and ``group_date``: the seller's owner as of each row's day.
 
-    Any listing of the seller can supply the owner, so ``history`` has to be unfiltered, while
-    ``rows`` can be any selection or summary of it.
+    Any listing of the seller can supply the owner, so ``history`` has to keep every row that names
+    one, while ``rows`` can be any selection or summary of it.
 
-    A heavy seller is spread by its days. Rows without a seller or a day can match nothing, so each
-    task sends its own under a different stand-in day, and they never gather in one place.
+    A heavy seller is spread by its weeks. Rows without a seller or a day can match nothing, so each
+    task sends its own under a different stand-in week, and they never gather in one place.
     """
-    stand_in = F.date_from_unix_date(F.spark_partition_id())
-    join_day = F.when(known(*SELLER_DAY), F.col("snapshot_date")).otherwise(stand_in)
-    owners = owners_by_day(history).withColumnRenamed("snapshot_date", "_day")
-    dealt = rows.withColumn("_day", join_day)
-    return attach(dealt, owners, ["seller", "_day"], where=known("snapshot_date")).drop("_day")
+    week = F.when(known(*SELLER_DAY), week_number()).otherwise(F.spark_partition_id())
+    return attach_daily(rows, owners_by_day(history), "seller", week=week)
 
 
 def latest_seller_group(snapshots: DataFrame) -> DataFrame:
@@ -84,4 +82,4 @@ def ownership_periods(snapshots: DataFrame) -> DataFrame:
 
 def _stated_groups(snapshots: DataFrame) -> DataFrame:
     dated = snapshots.where(known(*SELLER_DAY))
-    return dated.groupBy(SELLER_DAY).agg(F.max("seller_group").alias("seller_group"))
+    return daily_figures(dated, "seller", seller_group=(F.max, F.col("seller_group")))

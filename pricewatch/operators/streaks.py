@@ -18,9 +18,9 @@ from pricewatch.operators.filters import (
     flag_violation,
     keep_violations,
 )
-from pricewatch.operators.joins import attach
 from pricewatch.operators.ordering import number_rows
 from pricewatch.operators.ownership import fill_seller_group
+from pricewatch.operators.weeks import attach_daily, daily_figures
 from pricewatch.settings import FEED_MARKS, ProductMarks
 
 LISTING_DAY = ["listing_id", "snapshot_date"]
@@ -37,17 +37,14 @@ def listing_timeline() -> WindowSpec:
 
 def listing_days(snapshots: DataFrame) -> DataFrame:
     """One row per listing and day, with what its sightings showed. Nulls form groups too."""
-    return (
-        flag_violation(snapshots)
-        .groupBy(LISTING_DAY)
-        .agg(
-            F.count_if(violates()).alias("violating_rows"),
-            F.count_if(F.col("is_violation") == 0).alias("compliant_rows"),
-            F.min(F.when(violates(), F.col("price"))).alias("lowest_violating_price"),
-            F.bool_or(is_restricted()).alias("restricted"),
-        )
-        .withColumn("violating", F.col("violating_rows") > 0)
-    )
+    return daily_figures(
+        flag_violation(snapshots),
+        "listing_id",
+        violating_rows=(F.count_if, violates()),
+        compliant_rows=(F.count_if, F.col("is_violation") == 0),
+        lowest_violating_price=(F.min, F.when(violates(), F.col("price"))),
+        restricted=(F.bool_or, is_restricted()),
+    ).withColumn("violating", F.col("violating_rows") > 0)
 
 
 def violating_after(days: int) -> Column:
@@ -64,7 +61,7 @@ def streak_days(snapshots: DataFrame) -> DataFrame:
 
 def assign_streak_id(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Keep the rows that have one of ``days``, taken from ``streak_days``, and add its streak."""
-    return attach(rows, days.select(*LISTING_DAY, "streak_id"), LISTING_DAY, "inner")
+    return attach_daily(rows, days.select(*LISTING_DAY, "streak_id"), "listing_id", "inner")
 
 
 def aggregate_streaks(violations: DataFrame) -> DataFrame:
@@ -86,7 +83,10 @@ def violation_streaks(
     """
     violations = drop_unmonitored(keep_violations(snapshots), marks.unmonitored_prefix)
     days = exclude_listings(streak_days(snapshots).where("violating"), excluded)
-    streaks = aggregate_streaks(assign_streak_id(fill_seller_group(violations, snapshots), days))
+    # Side by side, the offers of one product compress far better on their way to the first join.
+    violations = violations.sortWithinPartitions("product", "url")
+    owned = fill_seller_group(violations, snapshots.where(known("seller_group") | violates()))
+    streaks = aggregate_streaks(assign_streak_id(owned, days))
     category = F.when(is_restricted(marks.restricted_prefix), "restricted").otherwise("monitored")
     labelled = streaks.withColumns({"category": category, **split_group_lenient("filled_group")})
     return labelled.select("category", *STREAK_COLUMNS)

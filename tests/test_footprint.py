@@ -7,6 +7,7 @@ import pytest
 
 from pricewatch.operators import evaluation, joins
 from pricewatch.plans.history.loading import export_history_upsert
+from pricewatch.plans.reports.refresh import streak_report_refresh
 from pricewatch.storage.parquet import copy_by_day, replacing
 from tests.support import Stop, assert_matches_statement, data_files, export_row, sighting
 
@@ -76,3 +77,14 @@ def test_task_sizes_are_restored_after_a_stop(spark, monkeypatch):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
         raise Stop
     assert spark.conf.getAll == before
+
+
+@pytest.fixture
+def wordy_dir(tables):
+    """Four weeks of unchanged offers whose product names take 256 bytes, and one late row."""
+    rows = [listing(n, day, length=8) for day in range(1, DAYS + 1) for n in range(LISTINGS)]
+    return tables(listing_snapshots=rows, listing_exports=[export_row(1, 14)])
+
+
+def test_a_refresh_shuffles_an_offer_in_full_about_once_per_report(wordy_dir, footprint):
+    assert footprint(streak_report_refresh, wordy_dir).shuffled_bytes < 4 * 256 * SIGHTINGS
