@@ -1,7 +1,7 @@
 """One-off repairs of the histories. None changes its input; each writes a new table."""
 
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricewatch.errors import reconcile
 from pricewatch.functions.dates import parse_day_first, run_date
 from pricewatch.functions.nulls import known, or_zero
+from pricewatch.operators.evaluation import small_tasks
 from pricewatch.operators.joins import attach, broadcast_if_small, flag_matches
 from pricewatch.operators.ownership import latest_seller_group, restate_seller_group
 from pricewatch.settings import RUN_DATE
@@ -104,7 +105,13 @@ def _purge(tables: Tables, table: str, excluded: DataFrame, folder: str) -> Data
     rows, path = tables.read(table), f"{folder}/{table}"
     flagged = flag_matches(rows, excluded, ["listing_id"], "removed")
     stamp = fingerprint(tables.spark, tables.path(table), tables.path("excluded_listings"))
-    run_once(tables.spark, f"{path}/_PURGED-{stamp}", partial(save_table, flagged, path, "removed"))
+
+    def write() -> None:
+        # A task sorts all of its rows to tell the two folders apart.
+        with small_tasks(rows):
+            save_table(flagged, path, "removed")
+
+    run_once(tables.spark, f"{path}/_PURGED-{stamp}", write)
     removed = F.col("removed")
     counts = read_like(flagged, path).agg(
         F.count_if(removed).alias("rows_removed"),

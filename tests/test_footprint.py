@@ -1,14 +1,17 @@
 """How much the jobs shuffle, and how many and how large their tasks are."""
 
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from pricewatch.operators import evaluation, joins
 from pricewatch.plans.history.loading import export_history_upsert
+from pricewatch.plans.history.maintenance import excluded_listing_purge
 from pricewatch.plans.reports.refresh import streak_report_refresh
 from pricewatch.storage.parquet import copy_by_day, replacing
+from tests import support
 from tests.support import Stop, assert_matches_statement, data_files, export_row, sighting
 
 LISTINGS = 1_000
@@ -40,6 +43,10 @@ def footprint(spark, configured):
         return SimpleNamespace(
             shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in stages),
             shuffled_rows=sum(stage.shuffleWriteRecords() for stage in stages),
+            task_rows=max(
+                (stage.shuffleWriteRecords() + stage.outputRecords()) / tasks
+                for stage, tasks in ran
+            ),
             most_tasks=max(tasks for _, tasks in ran),
         )
 
@@ -88,3 +95,29 @@ def wordy_dir(tables):
 
 def test_a_refresh_shuffles_an_offer_in_full_about_once_per_report(wordy_dir, footprint):
     assert footprint(streak_report_refresh, wordy_dir).shuffled_bytes < 4 * 256 * SIGHTINGS
+
+
+@pytest.fixture
+def task_growth(spark, tables, footprint, monkeypatch):
+    """By what factor the tasks of a job grow when its history has four times as many files."""
+    monkeypatch.setattr(evaluation, "ROWS_PER_TASK", 1_000)
+
+    def history(files):
+        data = tables()
+        folder = Path(data, "listing_snapshots.parquet")
+        folder.unlink()
+        for file in range(files):
+            rows = [listing(file * 250 + n, day) for n in range(250) for day in (1, 2, 3, 4)]
+            support.write_rows(folder / f"{file}.parquet", "listing_snapshots", rows)
+        return data
+
+    def growth(job):
+        cores = spark.sparkContext.defaultParallelism
+        small, large = (footprint(job, history(files)).task_rows for files in (cores, 4 * cores))
+        return large / small
+
+    return growth
+
+
+def test_the_tasks_of_a_purge_do_not_grow_with_the_history(task_growth):
+    assert task_growth(excluded_listing_purge) < 1.5
