@@ -12,11 +12,12 @@ from pricewatch.functions.nulls import known, or_zero
 from pricewatch.operators.evaluation import small_tasks
 from pricewatch.operators.joins import attach, broadcast_if_small, flag_matches
 from pricewatch.operators.ownership import latest_seller_group, restate_seller_group
+from pricewatch.operators.repeats import collapse_repeats
 from pricewatch.settings import RUN_DATE
 from pricewatch.sources.tables import Tables, table_path
 from pricewatch.storage.folders import fingerprint, run_once
 from pricewatch.storage.history import day_figures
-from pricewatch.storage.parquet import dated_folder, read_like, save_by_day, save_table
+from pricewatch.storage.parquet import dated_folder, read_like, save_table
 from pricewatch.storage.scratch import materialize, output_folder
 from pricewatch.storage.versions import VersionedTable
 
@@ -54,15 +55,13 @@ def history_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
     typed, day = tables.snapshots(), parse_day_first("snapshot_date")
     undated = tables.read("listing_snapshots").where(day.isNull())
     quarantine = save_table(undated, f"{out_dir}/quarantine/history_migration")
-    distinct = (
-        typed.where(known("snapshot_date"))
-        .groupBy(typed.columns)
-        .agg((F.count("*") - 1).alias("repeats"))
-    )
-    stored = save_by_day(distinct, table_path(f"{out_dir}/migrated", "listing_snapshots"))
-
     set_aside = quarantine.withColumn("snapshot_date", day)
-    days = materialize(_migration_figures(typed, stored, set_aside))
+    path = table_path(f"{out_dir}/migrated", "listing_snapshots")
+    with small_tasks(tables.read("listing_snapshots")):
+        distinct = collapse_repeats(typed.where(known("snapshot_date")))
+        stored = save_table(distinct, path, "snapshot_date")
+        days = materialize(_migration_figures(typed, stored, set_aside))
+
     unbalanced = days.where("source_rows != stored_rows + repeated_rows + quarantined_rows")
     reconcile("days whose rows do not add up", 0, unbalanced.count())
     return days

@@ -8,7 +8,7 @@ import pytest
 
 from pricewatch.operators import evaluation, joins
 from pricewatch.plans.history.loading import export_history_upsert
-from pricewatch.plans.history.maintenance import excluded_listing_purge
+from pricewatch.plans.history.maintenance import excluded_listing_purge, history_migration
 from pricewatch.plans.reports.refresh import streak_report_refresh
 from pricewatch.storage.parquet import copy_by_day, replacing
 from tests import support
@@ -121,3 +121,14 @@ def task_growth(spark, tables, footprint, monkeypatch):
 
 def test_the_tasks_of_a_purge_do_not_grow_with_the_history(task_growth):
     assert task_growth(excluded_listing_purge) < 1.5
+
+
+def test_the_tasks_of_a_migration_do_not_grow_with_the_history(task_growth):
+    assert task_growth(history_migration) < 1.5
+
+
+def test_a_migration_counts_common_copies_before_it_shuffles(spark, tables, footprint):
+    others = [listing(number, 2, price) for number in range(50) for price in (90, 90, None)]
+    data = tables(listing_snapshots=[sighting(1, seller=None)] * SIGHTINGS + others)
+    assert footprint(history_migration, data).shuffled_rows < SIGHTINGS / 10
+    assert_matches_statement(history_migration(spark, data), data, "history_migration")
