@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricewatch.functions.listings import discount, violates
 from pricewatch.functions.nulls import is_true
 from pricewatch.models.linear import fit_probability
+from pricewatch.operators.evaluation import small_tasks
 from pricewatch.operators.streaks import LISTING_DAY, listing_timeline, violating_after
 from pricewatch.settings import NOTICE_DEADLINE_DAYS
 from pricewatch.sources.tables import Tables
@@ -25,9 +26,9 @@ def violation_persistence_model(
     learns from the cases decided before ``score_from`` and scores those from that day on, which are
     returned with their true outcome. A case's features use nothing dated after it.
     """
+    tables = Tables(spark, data_dir)
     days = (
-        Tables(spark, data_dir)
-        .dated_snapshots("listing_id")
+        tables.dated_snapshots("listing_id")
         .groupBy(LISTING_DAY)
         .agg(
             F.bool_or(is_true(violates())).alias("violating"),
@@ -35,13 +36,14 @@ def violation_persistence_model(
         )
     )
     features = _features()
-    cases = materialize(
-        _with_track_record(days)
-        .withColumn("still_violating", violating_after(NOTICE_DEADLINE_DAYS))
-        .where("violating AND still_violating IS NOT NULL")
-        .withColumns(features)
-        .select(*LISTING_DAY, "still_violating", *features)
-    )
+    with small_tasks(tables.read("listing_snapshots")):
+        cases = materialize(
+            _with_track_record(days)
+            .withColumn("still_violating", violating_after(NOTICE_DEADLINE_DAYS))
+            .where("violating AND still_violating IS NOT NULL")
+            .withColumns(features)
+            .select(*LISTING_DAY, "still_violating", *features)
+        )
     day = F.col("snapshot_date")
     decided = cases.where(day < score_from - timedelta(days=NOTICE_DEADLINE_DAYS))
     probability = fit_probability(decided, list(features), "still_violating", penalty=0.001)

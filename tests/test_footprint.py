@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from pricewatch.models.persistence import violation_persistence_model
 from pricewatch.operators import evaluation, joins
 from pricewatch.plans.history.loading import export_history_upsert
 from pricewatch.plans.history.maintenance import excluded_listing_purge, history_migration
@@ -132,3 +133,7 @@ def test_a_migration_counts_common_copies_before_it_shuffles(spark, tables, foot
     data = tables(listing_snapshots=[sighting(1, seller=None)] * SIGHTINGS + others)
     assert footprint(history_migration, data).shuffled_rows < SIGHTINGS / 10
     assert_matches_statement(history_migration(spark, data), data, "history_migration")
+
+
+def test_the_tasks_of_the_persistence_model_do_not_grow_with_the_history(task_growth):
+    assert task_growth(violation_persistence_model) < 1.5
