@@ -33,9 +33,15 @@ class DropFolder:
         write_files(named, self.path)
         self._names.publish(files.select("file_name"))
 
-    def with_delivered_names(self, rows: DataFrame) -> DataFrame:
-        """Turn the ``file_name`` of rows read from here back; any other file keeps its own."""
+    def with_delivered_names(self, rows: DataFrame, only: list[str] | None = None) -> DataFrame:
+        """Turn the ``file_name`` of rows read from here back; any other file keeps its own.
+
+        If the rows come from ``only`` some paths, the names of other files stay out of the join.
+        """
         names = self._placed().select(stored_name(), F.col("file_name").alias("given"))
+        if only is not None:
+            digests = filter(str.isalnum, (path.rsplit("/", 1)[-1] for path in only))
+            names = names.where("file_name IN ('{}')".format("', '".join(digests)))
         named = attach(rows, names, ["file_name"])
         return named.withColumn("file_name", F.coalesce("given", "file_name")).drop("given")
 

@@ -68,7 +68,7 @@ def watch_ledger_folder(
         part = f"batch_id={batch_id}"
         paths = [row.path for row in batch.select("path").distinct().collect()]
         scanned = scan_text_lines(spark, inbox, only=paths, staging=f"{folder}/staging")
-        with cached(DropFolder(spark, inbox).with_delivered_names(scanned)) as lines:
+        with cached(DropFolder(spark, inbox).with_delivered_names(scanned, only=paths)) as lines:
             parsed = parse_ledger(lines, company_banner)
             entries, rejects = write_ledger(parsed, f"{folder}/ledger/{part}")
             save_table(_file_totals(lines, entries, rejects), f"{folder}/files/{part}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from pricewatch.functions.nulls import known
+from pricewatch.operators.evaluation import session_settings
 from pricewatch.sources.scans import is_stored_by_day, with_typed_date
 from pricewatch.sources.schemas import TABLES
 from pricewatch.sources.tables import Tables
@@ -16,6 +17,9 @@ from pricewatch.storage.versions import KeyedTable
 # By default Spark skips a file whose timestamp is a week older than that of the newest one.
 _ANY_AGE = "36500d"
 
+# By default Spark looks up each file of a batch in a task of its own, and every task reports back.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -66,17 +70,19 @@ def run_stream(
 ) -> None:
     """Feed each batch and its id to ``on_batch``, with the checkpoint kept in ``folder``."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .foreachBatch(on_batch)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    spark = stream.sparkSession
+    with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:

@@ -11,7 +11,9 @@ from pricewatch.operators import evaluation, joins
 from pricewatch.plans.history.loading import export_history_upsert
 from pricewatch.plans.history.maintenance import excluded_listing_purge, history_migration
 from pricewatch.plans.reports.refresh import streak_report_refresh
+from pricewatch.storage.drop_folder import DropFolder, stored_name
 from pricewatch.storage.parquet import copy_by_day, replacing
+from pricewatch.streaming.ledger import stream_ledger_folder
 from tests import support
 from tests.support import Stop, assert_matches_statement, data_files, export_row, sighting
 
@@ -137,3 +139,18 @@ def test_a_migration_counts_common_copies_before_it_shuffles(spark, tables, foot
 
 def test_the_tasks_of_the_persistence_model_do_not_grow_with_the_history(task_growth):
     assert task_growth(violation_persistence_model) < 1.5
+
+
+def test_a_stream_does_not_start_a_task_for_each_file(tables, footprint):
+    files = [{"file_name": f"{number}.txt", "file_bytes": b"line"} for number in range(400)]
+    assert footprint(stream_ledger_folder, tables(ledger_files=files)).most_tasks < len(files) / 2
+
+
+def test_a_batch_looks_up_only_the_names_of_its_own_files(spark, out):
+    files = spark.createDataFrame([("a", b"1"), ("b", b"2")], ["file_name", "file_bytes"])
+    folder = DropFolder(spark, str(out))
+    folder.place(files)
+    stored = files.select(stored_name())
+    first, second = (row.file_name for row in stored.collect())
+    named = folder.with_delivered_names(stored, only=[f"{out}/{first}"])
+    assert {row.file_name for row in named.collect()} == {"a", second}
