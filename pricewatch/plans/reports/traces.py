@@ -26,9 +26,8 @@ def streak_report_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     snapshots = tables.snapshots()
-    placed = assign_streak_id(fill_seller_group(snapshots, snapshots), streak_days(snapshots))
     excluded = broadcast_if_small(tables.read("excluded_listings"))
-    flagged = flag_matches(placed, excluded, ["listing_id"], "excluded")
+    flagged = flag_matches(snapshots, excluded, ["listing_id"], "excluded")
     outcome = (
         F.when(F.col("is_violation") == 0, "compliant")
         .when(~is_true(violates()), "difference_disagrees")
@@ -37,13 +36,13 @@ def streak_report_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_restricted(), "restricted")
         .otherwise("monitored")
     )
-    return flag_violation(flagged).select(
-        *LISTING_DAY,
-        "seller",
-        "filled_group",
-        "is_violation",
-        "streak_id",
-        outcome.alias("outcome"),
+    # Judged first, so that product names and amounts stay out of the joins.
+    judged = flag_violation(flagged).select(
+        *LISTING_DAY, "seller", "is_violation", outcome.alias("outcome")
+    )
+    placed = assign_streak_id(fill_seller_group(judged, snapshots), streak_days(snapshots))
+    return placed.select(
+        *LISTING_DAY, "seller", "filled_group", "is_violation", "streak_id", "outcome"
     )
 
 

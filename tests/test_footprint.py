@@ -11,6 +11,7 @@ from pricewatch.operators import evaluation, joins
 from pricewatch.plans.history.loading import export_history_upsert
 from pricewatch.plans.history.maintenance import excluded_listing_purge, history_migration
 from pricewatch.plans.reports.refresh import streak_report_refresh
+from pricewatch.plans.reports.traces import streak_report_trace
 from pricewatch.storage.drop_folder import DropFolder, stored_name
 from pricewatch.storage.parquet import copy_by_day, replacing
 from pricewatch.streaming.ledger import stream_ledger_folder
@@ -154,3 +155,7 @@ def test_a_batch_looks_up_only_the_names_of_its_own_files(spark, out):
     first, second = (row.file_name for row in stored.collect())
     named = folder.with_delivered_names(stored, only=[f"{out}/{first}"])
     assert {row.file_name for row in named.collect()} == {"a", second}
+
+
+def test_a_trace_shuffles_no_product_names(wordy_dir, footprint):
+    assert footprint(streak_report_trace, wordy_dir).shuffled_bytes < 128 * SIGHTINGS
