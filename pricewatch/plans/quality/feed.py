@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.dates import parse_day_first
 from pricewatch.functions.nulls import known, or_zero
+from pricewatch.operators.evaluation import small_tasks
 from pricewatch.operators.feed_health import feed_status
 from pricewatch.operators.joins import attach
 from pricewatch.sources.tables import Tables
+from pricewatch.storage.scratch import materialize
 
 # What makes a sighting count towards each flaw.
 _FLAWS = {
@@ -54,7 +56,8 @@ def snapshot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, (key, value) in conflicts.items():
         counts = _conflicts_by_day(typed, key, value).withColumnRenamed("count", name)
         profile = attach(profile, counts, ["snapshot_date"]).withColumn(name, or_zero(name))
-    return profile
+    with small_tasks(stored):
+        return materialize(profile)
 
 
 def _conflicts_by_day(sightings: DataFrame, key: str, value: str) -> DataFrame:

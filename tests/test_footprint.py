@@ -10,13 +10,20 @@ from pricewatch.models.persistence import violation_persistence_model
 from pricewatch.operators import evaluation, joins
 from pricewatch.plans.history.loading import export_history_upsert
 from pricewatch.plans.history.maintenance import excluded_listing_purge, history_migration
+from pricewatch.plans.quality.feed import snapshot_quality_profile
 from pricewatch.plans.reports.refresh import streak_report_refresh
 from pricewatch.plans.reports.traces import streak_report_trace
 from pricewatch.storage.drop_folder import DropFolder, stored_name
 from pricewatch.storage.parquet import copy_by_day, replacing
 from pricewatch.streaming.ledger import stream_ledger_folder
-from tests import support
-from tests.support import Stop, assert_matches_statement, data_files, export_row, sighting
+from tests.support import (
+    Stop,
+    assert_matches_statement,
+    data_files,
+    export_row,
+    sighting,
+    write_rows,
+)
 
 LISTINGS = 1_000
 DAYS = 28
@@ -42,7 +49,9 @@ def footprint(spark, configured):
         tracker = spark.sparkContext.statusTracker()
         jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
         stage_ids = {stage for info in jobs if info for stage in info.stageIds}
-        stages = [context.statusStore().lastStageAttempt(stage) for stage in stage_ids]
+        # A long session soon forgets the stages that it skipped.
+        remembered = filter(tracker.getStageInfo, stage_ids)
+        stages = [context.statusStore().lastStageAttempt(stage) for stage in remembered]
         ran = [(stage, tasks) for stage in stages if (tasks := stage.numCompleteTasks())]
         return SimpleNamespace(
             shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in stages),
@@ -112,7 +121,7 @@ def task_growth(spark, tables, footprint, monkeypatch):
         folder.unlink()
         for file in range(files):
             rows = [listing(file * 250 + n, day) for n in range(250) for day in (1, 2, 3, 4)]
-            support.write_rows(folder / f"{file}.parquet", "listing_snapshots", rows)
+            write_rows(folder / f"{file}.parquet", "listing_snapshots", rows)
         return data
 
     def growth(job):
@@ -159,3 +168,7 @@ def test_a_batch_looks_up_only_the_names_of_its_own_files(spark, out):
 
 def test_a_trace_shuffles_no_product_names(wordy_dir, footprint):
     assert footprint(streak_report_trace, wordy_dir).shuffled_bytes < 128 * SIGHTINGS
+
+
+def test_the_tasks_of_a_quality_profile_do_not_grow_with_the_history(task_growth):
+    assert task_growth(snapshot_quality_profile) < 1.5
